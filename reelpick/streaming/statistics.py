@@ -1,0 +1,107 @@
+"""Statistics and charts that follow the rating topic.
+
+Late messages always count, so there are no watermarks. The state is one small row per row of the result, or a sketch.
+"""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from reelpick.functions.dates import year_month_day
+from reelpick.operators.catalog import genre_members
+from reelpick.operators.ranking import most_first, nest, top_per_group
+from reelpick.operators.records import rating_events
+from reelpick.operators.statistics import genre_charts, movie_totals
+from reelpick.plans.statistics import genre_names
+from reelpick.settings import CHART_LENGTH
+from reelpick.sources import tables
+from reelpick.sources.lookups import matching
+from reelpick.sources.scratch import materialize
+from reelpick.sources.store import Store
+from reelpick.streaming.runner import start_batches
+
+# The frequent-items sketch overcounts by less than 3.5 / counters of the total. With this many counters for each
+# movie that can reach the reported share, that is less than a tenth of the share.
+COUNTERS_PER_REPORTED_MOVIE = 50
+
+
+def track_movie_statistics(messages: DataFrame, store: Store, out: Store, *, drain: bool = False) -> StreamingQuery:
+    """Keep each movie's rating count and mean score current, starting from the stored ratings."""
+    return _track_totals(messages, store, out, drain, lambda sink: None)
+
+
+def track_genre_charts(
+    messages: DataFrame, store: Store, out: Store, *, length: int = CHART_LENGTH, drain: bool = False
+) -> StreamingQuery:
+    """Track the movie statistics, and redraw the genre charts from them after each batch.
+
+    A mean that falls makes room for a movie that got no message, so each chart is drawn from all its movies.
+    """
+    if not out.was_written(tables.GENRE_MEMBERS):
+        out.replace(tables.GENRE_MEMBERS, genre_members(store.read(tables.MOVIES), genre_names(store)))
+
+    def redraw(sink: Store) -> None:
+        means = sink.read(tables.LIVE_MOVIE_STATISTICS).select("mid", "avg")
+        charts = genre_charts(sink.read(tables.GENRE_MEMBERS), means, length)
+        sink.replace(tables.LIVE_GENRE_CHARTS, nest(charts, ["genre"]))
+
+    return _track_totals(messages, store, out, drain, redraw)
+
+
+def track_daily_charts(
+    messages: DataFrame, out: Store, *, length: int = CHART_LENGTH, drain: bool = False
+) -> StreamingQuery:
+    """Chart each day's most rated movies, by the time of the rating.
+
+    Counts only rise, so a day's new chart lies within its old chart and the counts that the batch changed.
+    """
+    counts = rating_events(messages).groupBy(year_month_day(F.col("ts")).alias("day"), "mid").count()
+
+    def apply(changed: DataFrame, sink: Store) -> None:
+        climbers = materialize(top_per_group(changed, ["day"], most_first(), length))
+        charted = sink.read_or_empty(tables.DAILY_CHARTS, matching(climbers, "day"))
+        latest = charted.unionByName(climbers).groupBy("day", "mid").agg(F.max("count").alias("count"))
+        sink.upsert(tables.DAILY_CHARTS, top_per_group(latest, ["day"], most_first(), length))
+
+    return start_batches("track_daily_charts", counts, apply, out, drain, mode="update")
+
+
+def track_most_rated(messages: DataFrame, out: Store, *, share: float = 0.005, drain: bool = False) -> StreamingQuery:
+    """List the movies that have at least `share` of all live ratings, with state that doesn't grow with the catalog.
+
+    Counts are estimates, too high by at most a tenth of that share, so a movie just below it may be listed too.
+    """
+    reported = math.ceil(1.25 / share)
+    leaders = F.expr(f"approx_top_k(mid, {reported}, {math.ceil(COUNTERS_PER_REPORTED_MOVIE / share)})")
+    sketch = rating_events(messages).agg(leaders.alias("leaders"), F.count("*").alias("total"))
+
+    def apply(summary: DataFrame, sink: Store) -> None:
+        movies = summary.select(F.inline("leaders").alias("mid", "count"), "total")
+        sink.replace(tables.MOST_RATED_LIVE, movies.where(F.col("count") >= 0.95 * share * F.col("total")))
+
+    return start_batches("track_most_rated", sketch, apply, out, drain, mode="complete")
+
+
+def _track_totals(
+    messages: DataFrame, store: Store, out: Store, drain: bool, afterwards: Callable[[Store], None]
+) -> StreamingQuery:
+    """The stream's state holds the live totals. The table keeps the stored ones beside them, to add them to."""
+    if not out.was_written(tables.LIVE_MOVIE_STATISTICS):
+        history = {"n_live": F.lit(0).cast("bigint"), "stored": F.struct("count", "n_scores", "total")}
+        out.replace(tables.LIVE_MOVIE_STATISTICS, movie_totals(store.read(tables.RATINGS)).withColumns(history))
+    live = rating_events(messages).groupBy("mid").agg(F.count("*").alias("n_live"), F.sum("score").alias("total"))
+
+    def apply(changed: DataFrame, sink: Store) -> None:
+        changed = materialize(changed)
+        history = sink.read(tables.LIVE_MOVIE_STATISTICS, matching(changed, "mid")).select("mid", "stored")
+        totals = {
+            "count": F.col("n_live") + F.zeroifnull("stored.count"),
+            "avg": (F.col("total") + F.zeroifnull("stored.total")) / (F.col("n_live") + F.zeroifnull("stored.n_scores")),
+        }
+        sink.upsert(tables.LIVE_MOVIE_STATISTICS, changed.join(history, "mid", "left").withColumns(totals))
+        afterwards(sink)
+
+    return start_batches("track_movie_statistics", live, apply, out, drain, mode="update")
