@@ -92,7 +92,7 @@ class VectorSimilarity:
         both = pairs.join(vectors.toDF("rec_mid", "rec_terms", "rec_vector"), "rec_mid").join(
             vectors.toDF("rated_mid", "rated_terms", "rated_vector"), "rated_mid"
         )
-        related = both.where(F.arrays_overlap("rec_terms", "rated_terms"))
+        related = both.where((F.col("rec_mid") != F.col("rated_mid")) & F.arrays_overlap("rec_terms", "rated_terms"))
         return related.select(*pairs.columns, comparable(sparse_dot("rec_vector", "rated_vector")).alias("similarity"))
 
 

@@ -14,7 +14,7 @@ KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 1 << 16
 
 # A backlog is worked off in batches of at most this size.
-MAX_BYTES_PER_BATCH = "1g"
+MAX_BYTES_PER_BATCH = 1 << 30
 MAX_RECORDS_PER_BATCH = 20_000_000
 
 
