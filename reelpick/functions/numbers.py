@@ -16,7 +16,7 @@ def is_finite(number: Column | str) -> Column:
 
 def finite_or_null(number: Column) -> Column:
     """The number if it is finite, else null, which aggregates skip."""
-    return F.when(is_finite(number), number)
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def comparable(score: Column | str) -> Column:
@@ -26,13 +26,13 @@ def comparable(score: Column | str) -> Column:
 
 def parse_integer(text: Column, data_type: str) -> Column:
     """Optionally signed and padded ASCII digits as `data_type`; null for other text and on overflow."""
-    return _unpadded_match(text, INTEGER).try_cast(data_type)
+    return F.when(_spells(text, INTEGER), text.try_cast(data_type))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number as a double; null for other text, even for 'NaN' or '4d', which a cast accepts."""
-    return finite_or_null(_unpadded_match(text, DECIMAL).try_cast("double"))
+    return F.when(_spells(text, DECIMAL), finite_or_null(text.try_cast("double")))
 
 
-def _unpadded_match(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A[\x00-\x20]*+({pattern})[\x00-\x20]*+\z", 1)
+def _spells(text: Column, number: str) -> Column:
+    return text.rlike(rf"\A[\x00-\x20]*+{number}[\x00-\x20]*+\z")

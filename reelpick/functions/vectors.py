@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelpick.functions.numbers import is_finite
+from reelpick.settings import MODEL_RANK
 
 
 def is_usable(vector: Column | str, length: int) -> Column:
@@ -11,8 +12,19 @@ def is_usable(vector: Column | str, length: int) -> Column:
     return (F.size(vector) == length) & F.forall(vector, is_finite)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    return _total(F.zip_with(left, right, lambda a, b: a * b))
+def is_nonzero(vector: Column | str) -> Column:
+    return F.exists(vector, lambda component: component != 0)
+
+
+def dot(left: str, right: str) -> Column:
+    """The dot product of two columns that hold equally many numbers; null if either vector is null.
+
+    Spark interprets higher-order functions, so the first products are written out and get compiled. The higher-order
+    rest also keeps them out of whole-stage code, whose one method would grow too long for the JVM to compile.
+    """
+    first = " + ".join(f"coalesce(get({left}, {i}) * get({right}, {i}), 0D)" for i in range(MODEL_RANK))
+    rests = (F.slice(vector, MODEL_RANK + 1, F.size(vector)) for vector in (left, right))
+    return F.expr(first) + _total(F.zip_with(*rests, lambda a, b: a * b))
 
 
 def sparse_dot(left: Column | str, right: Column | str) -> Column:

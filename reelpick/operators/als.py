@@ -1,31 +1,31 @@
-"""Fitting latent factors to explicit ratings by alternating least squares, as joins and grouped regressions.
+"""Fitting latent factors to explicit ratings by alternating least squares, as one grouped regression after another.
 
 The objective is that of Zhou et al., "Large-scale Parallel Collaborative Filtering for the Netflix Prize" (2008), and
 of `pyspark.ml.recommendation.ALS`. That class can't serve here: it takes only 32-bit ids, can't start from given
 vectors or show its iterations, and keeps all ratings of a hot user or movie in one task.
+
+Users and movies are hashed into blocks, where their ratings stay. A step is one shuffle, which sends each new vector
+once to each block that needs it, not once per rating. A hot id is cut into parts that lie in different blocks.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpick.operators.factors import FactorModel
-from reelpick.operators.least_squares import solve_block, solve_parts, summarize_part
+from reelpick.operators.least_squares import solve_block, solve_parts
 from reelpick.operators.skew import bucket, crowded_keys
-from reelpick.session import cached, concurrently
+from reelpick.session import cached, task_count
 from reelpick.settings import MODEL_RANK
 from reelpick.sources.scratch import materialize
 
-# Blocks are sized so that the fixed vectors of one hold at most about this many numbers.
-NUMBERS_PER_BLOCK = 32_000_000
-
-# An id is never split if it has no more rows than this.
-MIN_SPLIT_ROWS = 20_000
+_OTHER_SIDE = {"uid": "mid", "mid": "uid"}
 
 
 @dataclass(frozen=True)
@@ -42,129 +42,172 @@ class AlsParams:
             raise ValueError(f"rank, iterations and reg must be positive: {self}")
 
 
-class Side:
-    """Rating pairs, arranged for solving the vectors of the users (`own` is 'uid') or of the movies ('mid').
+@dataclass(frozen=True)
+class BlockLimits:
+    """Sizes that decide how the ratings are spread. None of them changes the model.
 
-    Ids are hashed into blocks, and a fixed vector is sent once to each block that needs it, not once per rating. An
-    id with more than `split_rows` pairs is cut into parts instead, whose normal equations are added up.
+    The vectors sent to a block hold about `numbers` at most. An id is cut into parts if it would fill more than half
+    a block, unless it has no more than `whole_pairs` pairs.
     """
 
-    def __init__(self, pairs: DataFrame, own: str, blocks: int, split_rows: int, caches: ExitStack):
-        self._own, self._other = own, "mid" if own == "uid" else "uid"
-        self._blocks = blocks
-        rows = pairs.select(F.col(own).alias("id"), F.col(self._other).alias("other"), "n", "mean")
-        self._split = None
-        if not (crowded := crowded_keys(rows, "id", split_rows)).isEmpty():
-            crowded = materialize(crowded)
-            self._split = materialize(rows.join(crowded, "id").withColumn("part", bucket(["other"], F.col("parts"))))
-            rows = rows.join(crowded, "id", "left_anti")
-        rows = rows.withColumn("block", bucket(["id"], blocks))
-        self._rows = caches.enter_context(cached(rows.repartitionById(blocks, "block")))
-        self._needs = caches.enter_context(cached(rows.select("other", "block").distinct().repartition(blocks, "other")))
+    numbers: int = 32_000_000
+    whole_pairs: int = 20_000
+
+
+@dataclass(frozen=True)
+class Side:
+    """The ratings of the users or of the movies: a row per block and id, with the blocks of its partners as `routes`."""
+
+    rows: DataFrame
+    tasks: int
+    has_parts: bool
+
+    def with_vectors(self, factors: DataFrame, own: str) -> DataFrame:
+        """Given vectors of this side, in the form in which the other side's `solve` takes them."""
+        return self.rows.select("id", "routes").join(factors.select(F.col(own).alias("id"), "features"), "id")
 
     def solve(self, fixed: DataFrame, reg: float) -> DataFrame:
-        """This side's best vectors and their `n_ratings`, given `features` for every id of the other side."""
-        vector_type = fixed.schema["features"].dataType.simpleString()
-        fixed = fixed.select(F.col(self._other).alias("other"), "features")
-        sent = self._needs.join(fixed.hint("shuffle_hash"), "other").toDF("other", "block", "features")
-        blocks = self._rows.groupBy("block").cogroup(sent.repartitionById(self._blocks, "block").groupBy("block"))
-        solved = blocks.applyInArrow(
-            lambda rows, vectors: solve_block(rows, vectors, reg), f"id bigint, features {vector_type}, n_ratings bigint"
+        """This side's best vectors, given (id, routes, features) for the other side. They keep that precision."""
+        schema = (
+            f"id bigint, routes array<int>, n_ratings bigint, features {dict(fixed.dtypes)['features']}, "
+            "squared_error double, loss double, moments array<double>"
         )
-        if self._split is not None:
-            split = self._solve_split(fixed, reg)
-            solved = solved.unionByName(split.withColumn("features", F.col("features").cast(vector_type)))
-        return solved.withColumnRenamed("id", self._own)
+        sent = fixed.select(F.explode("routes").alias("block"), "id", "features").repartitionById(self.tasks, "block")
+        blocks = self.rows.groupBy("block").cogroup(sent.groupBy("block"))
+        solved = blocks.applyInArrow(lambda rows, vectors: solve_block(rows, vectors, reg), schema)
+        if not self.has_parts:
+            return solved
 
-    @property
-    def reads_fixed_twice(self) -> bool:
-        return self._split is not None
+        def join_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from solve_parts(parts, reg).to_batches()
 
-    def _solve_split(self, fixed: DataFrame, reg: float) -> DataFrame:
-        def solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield solve_parts(parts, reg)
+        solved = materialize(solved)
+        joined = solved.where(F.isnotnull("moments")).groupBy("id").applyInArrow(join_parts, schema)
+        return solved.where(F.isnull("moments")).unionByName(joined)
 
-        parts = self._split.join(fixed, "other").groupBy("id", "part")
-        summaries = parts.applyInArrow(summarize_part, "id bigint, moments array<double>, n_ratings bigint")
-        return summaries.groupBy("id").applyInArrow(solve, "id bigint, features array<double>, n_ratings bigint")
+
+@dataclass(frozen=True)
+class Fit:
+    """A fitted model, and the movies' solutions in each of the iterations that led to it."""
+
+    model: FactorModel
+    iterations: list[DataFrame]
+
+    def history(self) -> DataFrame:
+        """(iteration, n_ratings, rmse, loss) on the training ratings, after each iteration."""
+        totals = (
+            F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"),
+            F.sqrt(F.sum("squared_error") / F.sum("n_ratings")).alias("rmse"),
+            F.sum("loss").alias("loss"),
+        )
+        rows = (movies.agg(F.lit(n).alias("iteration"), *totals) for n, movies in enumerate(self.iterations, 1))
+        return reduce(DataFrame.unionByName, rows)
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Rating pairs arranged for both sides, on which any number of models can be fitted."""
+    """Ratings arranged for both sides, on which any number of models can be fitted."""
 
-    pairs: DataFrame
     users: Side
     movies: Side
 
-    def fit(self, params: AlsParams, start: DataFrame | None = None) -> FactorModel:
-        """The model after the last iteration, from the movie vectors `start` or from random ones."""
-        movies = self._random_start(params) if start is None else start
-        for remaining in reversed(range(params.iterations)):
-            users, movies = self._iteration(movies, params.reg, keep_users=remaining == 0)
-        return FactorModel(_as_doubles(users), _as_doubles(movies))
-
-    def trace(self, params: AlsParams) -> list[FactorModel]:
-        """The models after each iteration of one fit."""
-        movies, models = self._random_start(params), []
-        for _ in range(params.iterations):
-            users, movies = self._iteration(movies, params.reg, keep_users=True)
-            models.append(FactorModel(_as_doubles(users), _as_doubles(movies)))
-        return models
-
-    def _iteration(self, movies: DataFrame, reg: float, keep_users: bool) -> tuple[DataFrame, DataFrame]:
-        """Solve the users, then the movies. The result is written, which bounds what a lost executor costs."""
-        users = self.users.solve(movies, reg)
-        if keep_users or self.movies.reads_fixed_twice:
-            users = materialize(users)
-        return users, materialize(self.movies.solve(users, reg))
-
-    def _random_start(self, params: AlsParams) -> DataFrame:
-        """Single-precision vectors scattered around one common direction.
-
-        The common direction lets the first step learn each user's mean score. From directions that are all random,
-        five iterations end with a hold-out error above that of predicting the global mean.
-        """
-
-        def component(dimension):
-            uniform = F.xxhash64("mid", dimension, F.lit(params.seed)) / 2.0**64
-            return ((1 + uniform) / math.sqrt(params.rank)).cast("float")
+    def fit(self, params: AlsParams, start: DataFrame | None = None) -> Fit:
+        """Fit a model from random movie vectors, or from `start`, which must have one for every rated movie.
 
-        features = F.transform(F.sequence(F.lit(1), F.lit(params.rank)), component)
-        return materialize(self.pairs.select("mid").distinct().select("mid", features.alias("features")))
+        Each iteration is written to scratch space, which bounds the work that a lost executor costs.
+        """
+        if start is None:
+            movies = self.movies.rows.select("id", "routes", _random_vector(params).alias("features"))
+        else:
+            movies = self.movies.with_vectors(start, "mid")
+        iterations = []
+        for remaining in reversed(range(params.iterations)):
+            users = self.users.solve(movies, params.reg)
+            users = users if remaining else materialize(users)
+            movies = materialize(self.movies.solve(users, params.reg))
+            iterations.append(movies)
+        return Fit(FactorModel(_factors(users, "uid"), _factors(movies, "mid")), iterations)
 
 
 @contextmanager
-def trainer(pairs: DataFrame, rank: int, split_rows: int | None = None) -> Iterator[Trainer]:
-    """A `Trainer` for models of up to `rank` factors on `ratings.rating_pairs`, cached for the `with` block."""
-    with _sides(pairs, ["uid", "mid"], rank, split_rows) as (pairs, sides):
-        yield Trainer(pairs, *sides)
+def trainer(pairs: DataFrame, rank: int, limits: BlockLimits = BlockLimits()) -> Iterator[Trainer]:
+    """A `Trainer` for models of up to `rank` factors, cached for the `with` block.
+
+    Here and below, `pairs` comes from `ratings.rating_pairs`. It is read several times, so it should be materialized.
+    """
+    sides = _arrange(pairs, rank, limits)
+    with cached(sides["uid"].rows), cached(sides["mid"].rows):
+        yield Trainer(sides["uid"], sides["mid"])
 
 
-def fit(pairs: DataFrame, params: AlsParams = AlsParams(), start: DataFrame | None = None) -> FactorModel:
-    """Fit one model. If `start` is given, it must have a vector for every movie in `pairs`."""
+def fit(pairs: DataFrame, params: AlsParams = AlsParams(), start: DataFrame | None = None) -> Fit:
+    """Fit a single model, as `Trainer.fit` does."""
     with trainer(pairs, params.rank) as prepared:
         return prepared.fit(params, start)
 
 
-def solve_users(pairs: DataFrame, movies: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
-    """The best vectors for the users in `pairs`, with the vectors of their `movies` held fixed."""
-    with _sides(pairs, ["uid"], params.rank) as (_, [users]):
-        return materialize(users.solve(movies, params.reg))
+def solve_side(pairs: DataFrame, own: str, fixed: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
+    """The best vectors for the users (`own` is 'uid') or the movies ('mid'), with those of the other side `fixed`."""
+    sides, other = _arrange(pairs, params.rank, BlockLimits()), _OTHER_SIDE[own]
+    return _factors(sides[own].solve(sides[other].with_vectors(fixed, other), params.reg), own)
 
 
-@contextmanager
-def _sides(
-    pairs: DataFrame, ids: list[str], rank: int, split_rows: int | None = None
-) -> Iterator[tuple[DataFrame, list[Side]]]:
+def _arrange(pairs: DataFrame, rank: int, limits: BlockLimits) -> dict[str, Side]:
+    """Both sides, by the name of their id."""
     spark = pairs.sparkSession
-    pairs = materialize(pairs.select("uid", "mid", "n", "mean"))
-    count = pairs.count()
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(count * rank / NUMBERS_PER_BLOCK))
-    split_rows = split_rows or max(count // blocks // 2, MIN_SPLIT_ROWS)
-    with ExitStack() as caches:
-        yield pairs, concurrently(spark, *(lambda own=own: Side(pairs, own, blocks, split_rows, caches) for own in ids))
+    count, longest = _count_pairs(pairs)
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(count * rank / limits.numbers))
+    part_size = max(count // blocks // 2, limits.whole_pairs)
+    tasks = min(blocks, task_count(spark))
+
+    placed = pairs
+    for own, other in _OTHER_SIDE.items():
+        if longest[own] > part_size:
+            # There are at most two crowded ids for each block.
+            placed = placed.join(F.broadcast(crowded_keys(pairs, own, part_size)), own, "left").fillna({"parts": 1})
+        else:
+            placed = placed.withColumn("parts", F.lit(1))
+        block = (bucket([own], blocks) + bucket([other], F.col("parts"))) % blocks
+        placed = placed.withColumns({f"{own}_block": block, f"{own}_is_part": F.col("parts") > 1}).drop("parts")
+    return {own: Side(_gather(placed, own, tasks), tasks, longest[own] > part_size) for own in _OTHER_SIDE}
+
+
+def _count_pairs(pairs: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of all pairs, and the most pairs that one uid and one mid have."""
+    per_id = pairs.unpivot([], list(_OTHER_SIDE), "side", "id").groupBy("side", "id").count()
+    longest = (F.max(F.when(F.col("side") == side, F.col("count"))).alias(side) for side in _OTHER_SIDE)
+    found = per_id.agg(F.sum("count").alias("both_sides"), *longest).fillna(0).first().asDict()
+    return found.pop("both_sides") // 2, found
+
+
+def _gather(placed: DataFrame, own: str, tasks: int) -> DataFrame:
+    other = _OTHER_SIDE[own]
+    rows = placed.withColumnsRenamed({own: "id", other: "other", f"{own}_block": "block", f"{own}_is_part": "is_part"})
+    return (
+        rows.repartitionById(tasks, "block")
+        .groupBy("block", "id", "is_part")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("other", "n", "mean"))).alias("pairs"),
+            F.collect_set(f"{other}_block").alias("routes"),
+            F.sum("n").alias("n_ratings"),
+            F.sum(F.col("n") * F.col("variance")).alias("scatter"),
+        )
+    )
+
+
+def _random_vector(params: AlsParams) -> Column:
+    """A single-precision vector for each `id`, scattered around one common direction.
+
+    The common direction lets the first step learn each user's mean score. From directions that are all random, a few
+    iterations end with a far higher hold-out error.
+    """
+
+    def component(dimension: Column) -> Column:
+        uniform = F.xxhash64("id", dimension, F.lit(params.seed)) / 2.0**64
+        return ((1 + uniform) / math.sqrt(params.rank)).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(params.rank)), component)
 
 
-def _as_doubles(factors: DataFrame) -> DataFrame:
-    return factors.withColumn("features", F.col("features").cast("array<double>"))
+def _factors(solved: DataFrame, own: str) -> DataFrame:
+    return solved.select(F.col("id").alias(own), F.col("features").cast("array<double>"), "n_ratings")

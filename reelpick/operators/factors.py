@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpick.functions.vectors import dot, is_usable, unit
+from reelpick.functions.vectors import dot, is_nonzero, is_usable, unit
 from reelpick.operators.search.index import MovieIndex
 from reelpick.settings import LIST_LENGTH
 
@@ -46,8 +46,7 @@ def usable(factors: DataFrame, rank: int) -> DataFrame:
 
 def directions(movies: DataFrame) -> DataFrame:
     """(mid, features) scaled to length 1. Zero vectors have no direction and are left out."""
-    nonzero = movies.where(F.exists("features", lambda component: component != 0))
-    return nonzero.select("mid", unit("features").alias("features"))
+    return movies.where(is_nonzero("features")).select("mid", unit("features").alias("features"))
 
 
 def error_totals() -> list[Column]:

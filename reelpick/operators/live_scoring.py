@@ -18,6 +18,7 @@ from reelpick.functions.vectors import sparse_dot
 from reelpick.operators.ranking import best_first, nest, top_per_group, unnest, with_lists
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.skew import join_summary
+from reelpick.session import task_count
 from reelpick.settings import LIKED_ABOVE, LIST_LENGTH, RECENT_RATINGS, SIMILAR_ABOVE
 from reelpick.sources.lookups import matching
 from reelpick.sources.scratch import materialize
@@ -49,28 +50,35 @@ class Similarity(Protocol):
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """For each row with a `uid` and a `mid`, the `k` most similar movies not `seen`, as rec_mid, score and pos."""
 
-    def measure(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Add the `similarity` from `rec_mid`, one of the `candidates`, to `rated_mid`. May drop unrelated pairs."""
+    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+        """Add the `similarity` from `rec_mid`, a mid among `movies`, to `rated_mid`. May drop unrelated pairs."""
 
 
 @dataclass(frozen=True)
 class ListedSimilarity:
-    """Similarities that are looked up in a table made by `flatten_neighbors`."""
+    """Similarities that are looked up in a table made by `flatten_neighbors`.
+
+    If `selective`, the needed lists are picked out first, which pays when a batch asks for few of them.
+    """
 
     neighbors: DataFrame
+    selective: bool = False
 
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         # A user who has seen n movies needs at most the first k + n entries of a list, however long it is.
         n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
-        lists = matching(requests, "mid")(self.neighbors).withColumnRenamed("pos", "listed")
+        lists = self._lists_of(requests).withColumnRenamed("pos", "listed")
         offers = join_summary(requests, n_seen, "uid", "left").join(lists, "mid")
-        offers = offers.where(F.col("listed") <= k + F.coalesce("n_seen", F.lit(0)))
+        offers = offers.where(F.col("listed") <= k + F.zeroifnull("n_seen"))
         unseen = offers.join(seen.withColumnRenamed("mid", "rec_mid"), ["uid", "rec_mid"], "left_anti")
         return top_per_group(unseen, requests.columns, ["listed"], k).drop("listed", "n_seen")
 
-    def measure(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-        listed = self.neighbors.select("mid", "rec_mid", "score").toDF("rec_mid", "rated_mid", "similarity")
-        return pairs.join(matching(candidates, "rec_mid")(listed), ["rec_mid", "rated_mid"])
+    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+        listed = self._lists_of(movies).select("mid", "rec_mid", "score").toDF("rec_mid", "rated_mid", "similarity")
+        return pairs.join(listed, ["rec_mid", "rated_mid"])
+
+    def _lists_of(self, movies: DataFrame) -> DataFrame:
+        return matching(movies, "mid")(self.neighbors) if self.selective else self.neighbors
 
 
 class VectorSimilarity:
@@ -87,7 +95,7 @@ class VectorSimilarity:
         lists = self._index.best(queries, k, SIMILAR_ABOVE, exclude).withColumnRenamed("id", "uid")
         return unnest(requests.join(lists, "uid"), *requests.columns)
 
-    def measure(self, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
         vectors = self._vectors.select("mid", "terms", F.map_from_arrays("terms", "weights"))
         both = pairs.join(vectors.toDF("rec_mid", "rec_terms", "rec_vector"), "rec_mid").join(
             vectors.toDF("rated_mid", "rated_terms", "rated_vector"), "rated_mid"
@@ -97,27 +105,36 @@ class VectorSimilarity:
 
 
 def flatten_neighbors(lists: DataFrame) -> DataFrame:
-    """(mid, rec_mid, score, pos) from lists of similar movies. Of a movie's valid entries in a list, the last counts."""
-    entries = unnest(lists, "mid").where(F.isnotnull("rec_mid") & is_finite("score"))
-    last = entries.repartition("mid").groupBy("mid", "rec_mid").agg(F.max_by("score", "pos").alias("score"))
+    """(mid, rec_mid, score, pos) from lists of similar movies. Of a movie's valid entries in a list, the last counts.
+
+    The lists are shuffled once, whole and by ranges of mid. That serves the grouping, the ranking and a sorted write.
+    """
+    entries = unnest(lists.repartitionByRange(task_count(lists.sparkSession), "mid"), "mid")
+    valid = entries.where(F.isnotnull("rec_mid") & is_finite("score"))
+    last = valid.groupBy("mid", "rec_mid").agg(F.max_by("score", "pos").alias("score"))
     return top_per_group(last, ["mid"], [F.desc("score"), "rec_mid"], None)
 
 
 def score_candidates(
-    events: DataFrame, candidates: DataFrame, event: Sequence[str], similarity: Similarity, rule: ScoringRule
+    events: DataFrame, request: Sequence[str], seen: DataFrame, similarity: Similarity, rule: ScoringRule
 ) -> DataFrame:
-    """The `event` columns, mid, score, n_high and n_low for each candidate with a hit among the event's `recents`.
+    """Replace each event's `recents` by a row of (rec_mid, score, n_high, n_low) for every candidate with a hit.
 
-    `candidates` comes from `Similarity.candidates`, and is joined with `events` on the columns of the requests.
+    An event has a `uid` and the `mid` just rated. Those two and any further `request` columns are answered once.
     """
-    request = [column for column in candidates.columns if column not in ("rec_mid", "score", "pos")]
-    proposed = events.join(candidates.select(*request, "rec_mid"), request)
-    pairs = proposed.select(*event, "rec_mid", F.posexplode("recents").alias("age", "recent")).select(
-        *event, "rec_mid", "age", F.col("recent.mid").alias("rated_mid"), F.col("recent.score").alias("rating")
+    candidates = similarity.candidates(events.select(*request).distinct(), seen, rule.candidates)
+    proposals = materialize(candidates.groupBy(*request).agg(F.collect_list("rec_mid").alias("rec_mids")))
+    event = events.drop("recents").columns
+    pairs = (
+        events.join(proposals.hint("merge"), list(request))
+        .select(*event, "recents", F.explode("rec_mids").alias("rec_mid"))
+        .select(*event, "rec_mid", F.posexplode("recents").alias("age", "recent"))
+        .withColumns({"rated_mid": F.col("recent.mid"), "rating": F.col("recent.score")})
     )
-    hits = similarity.measure(pairs, candidates).where(F.col("similarity") > SIMILAR_ABOVE)
+    measured = similarity.measure(pairs, proposals.select(F.explode("rec_mids").alias("mid")))
+    hits = measured.where(F.col("similarity") > SIMILAR_ABOVE)
     liked = F.col("rating") > LIKED_ABOVE
-    totals = hits.groupBy(*event, F.col("rec_mid").alias("mid")).agg(
+    totals = hits.groupBy(*event, "rec_mid").agg(
         F.avg(F.col("similarity") * F.col("rating")).alias("mean"),
         F.count_if(liked).cast("int").alias("n_high"),
         F.count_if(~liked).cast("int").alias("n_low"),
@@ -125,15 +142,16 @@ def score_candidates(
         F.max(F.when(~liked, F.col("age"))).alias("oldest_low"),
     )
     score = F.col("mean") + F.log10(F.greatest("n_high", F.lit(1))) - F.log10(F.greatest(_penalty(rule), F.lit(1)))
-    return totals.select(*event, "mid", score.alias("score"), "n_high", "n_low")
+    return totals.select(*event, "rec_mid", score.alias("score"), "n_high", "n_low")
 
 
 def live_lists(users: DataFrame, seen: DataFrame, similarity: Similarity, rule: ScoringRule) -> DataFrame:
     """Add ranked, possibly empty `recs` to rows of (uid, recents). The newest rating proposes the candidates."""
-    events = users.withColumn("mid", F.col("recents")[0]["mid"])
-    candidates = materialize(similarity.candidates(events.select("uid", "mid"), seen, rule.candidates))
-    ranked = top_per_group(score_candidates(events, candidates, ["uid"], similarity, rule), ["uid"], best_first(), None)
-    return with_lists(users, nest(ranked, ["uid"], ["mid", "score", "n_high", "n_low"]), "uid")
+    event = ["uid", "mid"]
+    scores = score_candidates(users.withColumn("mid", F.col("recents")[0]["mid"]), event, seen, similarity, rule)
+    ranked = top_per_group(scores, event, best_first("rec_mid"), None)
+    lists = nest(ranked, event, [F.col("rec_mid").alias("mid"), "score", "n_high", "n_low"])
+    return with_lists(users, lists.drop("mid"), "uid")
 
 
 def _penalty(rule: ScoringRule) -> Column:

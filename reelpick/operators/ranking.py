@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +34,18 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 
 def nest(
-    ranked: DataFrame, group: Sequence[str], fields: Sequence[str] = ("mid", "score"), name: str = "recs"
+    ranked: DataFrame, group: Sequence[str], fields: Sequence[Column | str] = ("mid", "score"), name: str = "recs"
 ) -> DataFrame:
     """One row per group, with a list of the `fields` of its rows in the order of `pos`."""
     entries = F.sort_array(F.collect_list(F.struct("pos", F.struct(*fields).alias("entry"))))
     return ranked.groupBy(*group).agg(entries.getField("entry").alias(name))
 
 
+def ranked_lists(scores: DataFrame, owner: str, k: int | None = None) -> DataFrame:
+    """(owner, recs): the other columns of each owner's `k` best rows, or all, in the order of `best_first`."""
+    return nest(top_per_group(scores, [owner], best_first(), k), [owner], scores.drop(owner).columns)
+
+
 def unnest(lists: DataFrame, *group: str, name: str = "recs") -> DataFrame:
     """The reverse of `nest`. Where a list belongs to a `mid`, the listed movie is called `rec_mid`."""
     fields = lists.schema[name].dataType.elementType.names
@@ -68,11 +72,15 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str], slices: int | None
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Number all rows from 1 as `pos`, without moving them through one task as an unpartitioned window would."""
-    sliced = in_slices(rows, order, slices)
-    # One row per partition, so it is small enough to collect and to broadcast.
-    sizes = sliced.groupBy("slice").agg(F.count("*").alias("rows"), F.min("serial").alias("first")).toArrow()
-    sizes = sizes.sort_by("slice")
-    counts = sizes["rows"].to_numpy()
-    shifts = pa.table({"slice": sizes["slice"], "shift": np.cumsum(counts) - counts + 1 - sizes["first"].to_numpy()})
-    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "slice")
-    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("pos"))
+    return number_runs(in_slices(rows, order, slices), ["slice"])
+
+
+def number_runs(rows: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Replace a `serial`, which counts up within each `run` of rows, by a `pos` that counts through all the runs."""
+    # A run is the share of one task, so there are few enough of them to collect and to broadcast.
+    runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.min("serial").alias("first")).toArrow()
+    runs = runs.sort_by([(column, "ascending") for column in run])
+    sizes = np.asarray(runs["size"])
+    shifts = runs.select(run).append_column("shift", [np.cumsum(sizes) - sizes + 1 - np.asarray(runs["first"])])
+    shifted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), list(run))
+    return shifted.withColumn("pos", F.col("serial") + F.col("shift")).drop(*run, "serial", "shift")

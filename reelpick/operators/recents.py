@@ -10,6 +10,8 @@ from reelpick.session import task_count
 
 ARRIVAL_ORDER = ("seq", "mid", "score")
 
+_LOWEST_SEQ = -(2**63)
+
 
 def recent_lists(ratings: DataFrame, order: Sequence[str], length: int) -> DataFrame:
     """(uid, recents): the columns in `order` of each user's `length` last ratings by those columns."""
@@ -23,6 +25,16 @@ def merge_recents(new: DataFrame, earlier: DataFrame, length: int) -> DataFrame:
     return both.select("uid", _newest(F.col("recents"), F.col("earlier"), length).alias("recents"))
 
 
+def before_all_messages(lists: DataFrame) -> DataFrame:
+    """Lists of stored ratings in the form of lists of messages: in the same order, but older than any real message."""
+
+    def as_message(rating: Column, age: Column) -> Column:
+        seq = F.lit(_LOWEST_SEQ) + (F.size("recents") - age)
+        return F.struct(seq.alias("seq"), rating["mid"].alias("mid"), rating["score"].alias("score"))
+
+    return lists.withColumn("recents", F.transform("recents", as_message))
+
+
 def with_recents(events: DataFrame, length: int, slices: int | None = None) -> DataFrame:
     """Give every event the `recents` of its user as of that event, and the `slice` of the events that it lies in.
 

@@ -42,7 +42,7 @@ RATING_MESSAGE = replace(RATING_LINE, separator="|")
 
 
 def parse_records(rows: DataFrame, text: str, record: RecordFormat) -> DataFrame:
-    """Add the fields of the column `text`, and a `reason` that is null if the record is good.
+    """Add the fields of the column `text`, and a `reason` if the record is bad. Only a bad one keeps its text.
 
     The reason is 'fields' if there are too few of them, or else that of the first bad one. Surplus fields are ignored.
     """
@@ -58,6 +58,7 @@ def parse_records(rows: DataFrame, text: str, record: RecordFormat) -> DataFrame
         # A filter can't be pushed through a generator. If it were, it would split the line again for every field.
         .select(*rows.columns, F.inline(F.array(F.struct(*values, short))))
         .withColumn("reason", reason)
+        .withColumn(text, F.when(F.isnotnull("reason"), F.col(text)))
         .drop("short")
     )
 

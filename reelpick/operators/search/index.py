@@ -4,21 +4,19 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpick.operators.ranking import best_first, nest, top_per_group
-from reelpick.operators.search.kernel import count_matches, list_matches
+from reelpick.operators.ranking import ranked_lists, top_per_group
+from reelpick.operators.search.kernel import COUNTS, LISTS, count_matches, list_matches
 from reelpick.operators.search.prefixes import prefix_postings, promising_pairs, score_pairs
 from reelpick.operators.search.tiles import Kernel, run_in_tiles
 from reelpick.operators.skew import bucket, crowded_keys, join_summary
 from reelpick.session import task_count
 from reelpick.settings import SIMILAR_ABOVE
 from reelpick.sources.scratch import materialize
-from reelpick.sources.tables import RECS
-
-_LISTS = f"id bigint, {RECS}"
 
 
 @dataclass(frozen=True)
@@ -36,15 +34,14 @@ class MovieIndex:
     """The movies' vectors, with equal ones folded together so that a group of copies is scored once.
 
     `vectors` has a `mid` and dense `features`, or sparse `terms` and `weights` as `Corpus.unit_vectors` makes them, or
-    both. Queries have an `id` and the same vector columns. Dense vectors may also be assigned to a `cell`; a query
-    that lists `cells` then searches only those.
+    both. Queries have an `id` and the same vector columns.
 
     A catalog that is measured to be small is broadcast, and the queries stream past it. Otherwise dense vectors meet
     in tiles, and sparse ones where their prefixes share a term.
     """
 
     def __init__(self, vectors: DataFrame, limits: SearchLimits = SearchLimits()):
-        self._limits = limits
+        self.limits = limits
         self._columns = [column for column in vectors.columns if column != "mid"]
         self._is_sparse = "terms" in self._columns
         self.groups = materialize(self._fold_copies(vectors))
@@ -54,43 +51,47 @@ class MovieIndex:
 
         The (id, mid) pairs in `exclude` are removed before the cut.
         """
-        if self._broadcast is not None and (k is not None or "cells" not in queries.columns):
-            return self._run(queries, partial(list_matches, k=k, above=above), _LISTS, exclude)
-        return nest(top_per_group(self.matches(queries, k, above, exclude), ["id"], best_first(), k), ["id"])
-
-    def matches(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None = None) -> DataFrame:
-        """(id, mid, score), unranked: distinct matches that include each query's `k` best, or all for None."""
-        if self._broadcast is None and self._is_sparse:
-            return self._sparse_matches(materialize(queries), k, above, exclude)
-        lists = self._run(queries, partial(list_matches, k=k, above=above), _LISTS, exclude, k)
-        return lists.select("id", F.inline("recs"))
+        if self._broadcast is not None:
+            return self._run(queries, partial(list_matches, k=k, above=above), LISTS, exclude)
+        return ranked_lists(self._matches(queries, k, above, exclude), "id", k)
 
     def neighbors(self, k: int | None = None, above: float = SIMILAR_ABOVE) -> DataFrame:
         """(mid, recs): each movie's `k` most similar other movies, or all. Empty lists are left out."""
-        lists = self._for_each_copy(self.best(self.groups.drop("mids"), None if k is None else k + 1, above))
-        others = F.filter("recs", lambda rec: rec["mid"] != F.col("mid"))
-        has_others = (F.size("recs") > 1) | (F.col("recs")[0]["mid"] != F.col("mid"))
-        return lists.where(has_others).select("mid", (others if k is None else F.slice(others, 1, k)).alias("recs"))
+        lists = self.for_each_copy(self.best(self.groups.drop("mids"), None if k is None else k + 1, above))
+        lists = lists.withColumn("own", F.array_position("recs.mid", F.col("mid")))
+        around = F.concat(F.slice("recs", 1, F.col("own") - 1), F.slice("recs", F.col("own") + 1, F.size("recs")))
+        others = F.when(F.col("own") > 0, around).otherwise(F.col("recs") if k is None else F.slice("recs", 1, k))
+        return lists.where("size(recs) > 1 OR own = 0").select("mid", others.alias("recs"))
 
     def neighbor_counts(self, above: float = SIMILAR_ABOVE) -> DataFrame:
         """(mid, count): the number of other movies similar to each dense unit vector, without listing them."""
-        counts = self._run(self.groups.drop("mids"), partial(count_matches, above=above), "id bigint, count bigint")
-        return self._for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
+        counts = self._run(self.groups.drop("mids"), partial(count_matches, above=above), COUNTS)
+        return self.for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
+
+    def for_each_copy(self, results: DataFrame) -> DataFrame:
+        """Repeat each row about a group's `id` for every `mid` in the group."""
+        members = self.groups.select("id", "mids")
+        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
+        copies = results.join(members.hint("merge" if self._broadcast is None else "broadcast"), "id")
+        return copies.select(F.explode("mids").alias("mid"), *results.drop("id").columns)
+
+    def contenders(self, k: int | None) -> DataFrame:
+        """The groups, less the copies that lose every tie to `k` lower mids and so can't make a list of that length."""
+        if k is None:
+            return self.groups
+        lowest = top_per_group(self.groups, self._columns, ["id"], k).drop("pos")
+        return lowest.withColumn("mids", F.slice("mids", 1, k))
 
     def _fold_copies(self, vectors: DataFrame) -> DataFrame:
         """(id, mids, vector): a row per distinct vector, or several where very many movies share one."""
         keyed = vectors.withColumn("fingerprint", F.xxhash64(*self._columns))
-        crowded = crowded_keys(keyed, "fingerprint", self._limits.copies_per_row)
+        crowded = crowded_keys(keyed, "fingerprint", self.limits.copies_per_row)
         salted = join_summary(keyed, crowded, "fingerprint", "left").withColumn("salt", bucket(["mid"], F.col("parts")))
         groups = salted.groupBy(*self._columns, "salt").agg(
             F.min("mid").alias("id"), F.sort_array(F.collect_list("mid")).alias("mids")
         )
         return groups.select("id", "mids", *self._columns)
 
-    def _for_each_copy(self, results: DataFrame) -> DataFrame:
-        copies = results.join(self.groups.select("id", "mids"), "id")
-        return copies.select(F.explode("mids").alias("mid"), *results.drop("id").columns)
-
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         """The groups as a broadcast variable, or None if they are too large for that, as stored or as a matrix."""
@@ -98,26 +99,32 @@ class MovieIndex:
         if "features" in self._columns:
             size += 8 * F.size("features")
         if self._is_sparse:
-            terms = self.groups.select(F.explode("terms")).distinct().count()
-            if terms > self._limits.broadcast_terms:
-                return None
-            size += 8 * terms + F.octet_length(F.array_join("terms", ""))
-        if (self.groups.agg(F.sum(size)).first()[0] or 0) > self._limits.broadcast_bytes:
+            size += 8 * F.size("terms") + F.octet_length(F.array_join("terms", ""))
+        if (self.groups.agg(F.sum(size)).first()[0] or 0) > self.limits.broadcast_bytes:
+            return None
+        groups = self.groups.toArrow().combine_chunks()
+        terms = len(pc.unique(pc.list_flatten(groups["terms"]))) if self._is_sparse else 0
+        if terms > self.limits.broadcast_terms or 8 * terms * len(groups) > self.limits.broadcast_bytes:
             return None
-        return self.groups.sparkSession.sparkContext.broadcast(self.groups.toArrow().combine_chunks())
+        return self.groups.sparkSession.sparkContext.broadcast(groups)
+
+    def _matches(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None) -> DataFrame:
+        """(id, mid, score), unranked: distinct matches that include each query's `k` best, or all for None."""
+        if self._is_sparse:
+            return self._sparse_matches(materialize(queries), k, above, exclude)
+        lists = self._run(queries, partial(list_matches, k=k, above=above), LISTS, exclude, k)
+        return lists.select("id", F.inline("recs"))
 
     def _run(
         self, queries: DataFrame, kernel: Kernel, schema: str, exclude: DataFrame | None = None, k: int | None = None
     ) -> DataFrame:
-        """Let every query meet all movies, or those of its cells, in one or more calls of `kernel`."""
+        """Let every query meet all movies, in one or more calls of `kernel`."""
         if self._broadcast is not None:
             return self._run_past_broadcast(queries, kernel, schema, exclude)
-        movies = self._reachable(k, exclude)
-        if "cells" not in queries.columns:
-            everywhere = F.array(F.lit(0))
-            queries, movies = queries.withColumn("cells", everywhere), movies.withColumn("cell", F.explode(everywhere))
-        queries = materialize(queries).withColumn("cell", F.explode("cells")).drop("cells")
-        return run_in_tiles(queries, movies, exclude, kernel, schema, self._limits.block_size)
+        one_cell = F.explode(F.array(F.lit(0)))
+        queries = materialize(queries).withColumn("cell", one_cell)
+        movies = self._reachable(k, exclude).withColumn("cell", one_cell)
+        return run_in_tiles(queries, movies, exclude, kernel, schema, self.limits.block_size)
 
     def _run_past_broadcast(
         self, queries: DataFrame, kernel: Kernel, schema: str, exclude: DataFrame | None
@@ -137,18 +144,15 @@ class MovieIndex:
         return queries.repartition(task_count(queries.sparkSession), "id").mapInArrow(search_batches, schema)
 
     def _reachable(self, k: int | None, exclude: DataFrame | None) -> DataFrame:
-        """The groups, less the copies that lose every tie to `k` lower mids and so can't make any list."""
-        if k is None or exclude is not None:
-            return self.groups
-        lowest = top_per_group(self.groups, self._columns, ["id"], k).drop("pos")
-        return materialize(lowest.withColumn("mids", F.slice("mids", 1, k)))
+        """The `contenders`, unless exclusions could make room for any copy."""
+        return self.groups if k is None or exclude is not None else materialize(self.contenders(k))
 
     def _sparse_matches(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None) -> DataFrame:
         """Rare prefix terms have few partners and are joined. Crowded ones would flood the join, and go to tiles."""
         movies = self._reachable(k, exclude)
         query_postings = prefix_postings(queries, above)
         movie_postings = materialize(prefix_postings(movies, above))
-        crowded = materialize(crowded_keys(movie_postings, "cell", self._limits.partners_per_term))
+        crowded = materialize(crowded_keys(movie_postings, "cell", self.limits.partners_per_term))
 
         pairs = promising_pairs(query_postings, movie_postings.join(crowded, "cell", "left_anti"), above)
         found = score_pairs(pairs, queries, movies, above).select("id", F.explode("mids").alias("mid"), "score")
@@ -165,8 +169,8 @@ class MovieIndex:
             in_crowded_cells(movies, movie_postings),
             exclude,
             partial(list_matches, k=k, above=above),
-            _LISTS,
-            self._limits.block_size,
+            LISTS,
+            self.limits.block_size,
         )
         found = found.unionByName(lists.select("id", F.inline("recs")))
         return found.groupBy("id", "mid").agg(F.max("score").alias("score"))

@@ -1,8 +1,7 @@
 """What one task does with a bounded piece of a search: multiply two matrices and keep only the wanted entries.
 
-`queries` has an `id`, a vector, and perhaps the movies to leave out (`excluded`) and the `cells` to look in. `movies`
-has a vector, the ascending `mids` that share it, and perhaps a `cell`. A vector is dense (`features`), sparse (`terms`
-and `weights`) or both.
+`queries` has an `id`, a vector, and perhaps the movies to leave out (`excluded`). `movies` has a vector and the
+ascending `mids` that share it. A vector is dense (`features`), sparse (`terms` and `weights`) or both.
 """
 
 from collections.abc import Iterator
@@ -15,6 +14,10 @@ import pyarrow.compute as pc
 from reelpick.operators.arrays import flatten, ranges, to_matrix
 from reelpick.settings import SCORE_DECIMALS
 
+# The schemas of the two kinds of result.
+LISTS = "id bigint, recs array<struct<mid: bigint, score: double>>"
+COUNTS = "id bigint, count bigint"
+
 # Scores held in memory at a time.
 SLAB_SIZE = 1 << 21
 
@@ -39,15 +42,9 @@ class Matches(NamedTuple):
 
 
 def list_matches(queries: pa.Table, movies: pa.Table, k: int | None, above: float) -> Iterator[pa.RecordBatch]:
-    """(id, recs) for the queries with a match. Without `k`, a query that names `cells` gets one list from each."""
-    if "cells" in queries.column_names:
-        parts = _matches_in_cells(queries, movies, k, above)
-        if k is not None and (parts := list(parts)):
-            parts = [Matches(*map(np.concatenate, zip(*parts))).best(k)]
-    else:
-        parts = _matches(queries, movies, k, above)
+    """`LISTS` of the `k` best matches, or all, for the queries that have any."""
     ids = np.asarray(queries["id"])
-    for found in parts:
+    for found in _matches(queries, movies, k, above):
         starts = np.flatnonzero(np.diff(found.rows, prepend=-1))
         entries = pa.StructArray.from_arrays([found.mids, found.scores], ["mid", "score"])
         recs = pa.ListArray.from_arrays(np.append(starts, len(entries)).astype(np.int32), entries)
@@ -55,22 +52,13 @@ def list_matches(queries: pa.Table, movies: pa.Table, k: int | None, above: floa
 
 
 def count_matches(queries: pa.Table, movies: pa.Table, above: float) -> Iterator[pa.RecordBatch]:
-    """(id, count): how many movies each query matches."""
+    """`COUNTS` of how many movies each query matches."""
     ids, sizes = np.asarray(queries["id"]), np.asarray(pc.list_value_length(movies["mids"]), dtype=np.int64)
     for start, scores in _slabs(queries, movies, above, len(movies)):
         counts = (scores.round(SCORE_DECIMALS) > above) @ sizes
         yield pa.record_batch({"id": ids[start : start + len(scores)], "count": counts})
 
 
-def _matches_in_cells(queries: pa.Table, movies: pa.Table, k: int | None, above: float) -> Iterator[Matches]:
-    rows, cells = flatten(queries["cells"])
-    homes = np.asarray(movies["cell"])
-    for cell in np.intersect1d(cells, homes):
-        visitors = rows[cells == cell]
-        for found in _matches(queries.take(visitors), movies.filter(homes == cell), k, above):
-            yield found._replace(rows=visitors[found.rows])
-
-
 def _matches(queries: pa.Table, movies: pa.Table, k: int | None, above: float) -> Iterator[Matches]:
     """The best matches of one slab of queries after another. Vectors are scored first, then expanded to movies."""
     vector_of, mids = flatten(movies["mids"])

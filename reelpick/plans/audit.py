@@ -1,4 +1,4 @@
-"""A data-quality report on the store."""
+"""Reports on the state of the store."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def audit_store(store: Store, out: Store) -> DataFrame:
     return out.replace(tables.STORE_AUDIT, _facts_per_movie(store).select(F.inline(F.array(*findings))))
 
 
+def list_obsolete_folders(store: Store) -> list[str]:
+    """List the folders of earlier table versions. Jobs leave them in place; delete them once nothing reads them."""
+    return [folder for table in tables.BY_NAME.values() for folder in store.obsolete_folders(table)]
+
+
 def _facts_per_movie(store: Store) -> DataFrame:
     ratings, movies = store.read(tables.RATINGS), store.read(tables.MOVIES)
     rated = ratings.groupBy("mid").agg(

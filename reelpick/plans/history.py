@@ -10,12 +10,12 @@ from reelpick.operators.live_scoring import (
     live_lists,
     score_candidates,
 )
-from reelpick.operators.ranking import nest
+from reelpick.operators.ranking import best_first, nest, top_per_group
 from reelpick.operators.ratings import TIME_ORDER, newest_ratings, rated_pairs
-from reelpick.operators.recents import with_recents
+from reelpick.operators.recents import before_all_messages, with_recents
 from reelpick.operators.records import rating_events
-from reelpick.session import concurrently
-from reelpick.settings import RECENT_RATINGS
+from reelpick.session import concurrently, task_count
+from reelpick.settings import LIKED_ABOVE, RECENT_RATINGS
 from reelpick.sources import tables
 from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
@@ -51,9 +51,13 @@ def publish_recent_lists(store: Store, out: Store, *, length: int = RECENT_RATIN
 
 
 def bootstrap_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
-    """Fill the live table from the stored history, as if each user had just given their newest rating."""
+    """Fill the live table from the stored history, as if each user had just given their newest rating.
+
+    A live recommender that writes to `out` afterwards goes on from these users' recent ratings.
+    """
+    recents = before_all_messages(stored_recents(store, rule.recents))
     users, similarity = concurrently(
-        out.spark, lambda: materialize(stored_recents(store, rule.recents)), lambda: _stored_similarity(store)
+        out.spark, lambda: out.replace(tables.LIVE_RECENTS, recents), lambda: _stored_similarity(store)
     )
     lists = live_lists(users, rated_pairs(store.read(tables.RATINGS)), similarity, rule)
     return out.replace(tables.LIVE_RECS, lists.withColumn("seq", F.lit(None).cast("bigint")))
@@ -67,9 +71,28 @@ def replay_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRul
         lambda: _stored_similarity(store),
     )
     # Equal requests are answered once per slice. The slice keeps a hot pair of user and movie spread out.
-    requests = events.select("uid", "mid", "slice").distinct()
-    candidates = materialize(similarity.candidates(requests, rated_pairs(store.read(tables.RATINGS)), rule.candidates))
-    return out.replace(tables.REPLAYED_RECS, score_candidates(events, candidates, ["seq", "uid"], similarity, rule))
+    request = ["uid", "mid", "slice"]
+    events = events.select("seq", *request, "recents").repartition(task_count(out.spark), *request)
+    scores = score_candidates(events, request, rated_pairs(store.read(tables.RATINGS)), similarity, rule)
+    return out.replace(tables.REPLAYED_RECS, scores.withColumn("mid", F.col("rec_mid")))
+
+
+def measure_live_uptake(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
+    """Judge a scoring rule on the recorded topic: how often did users go on to rate each place of their list?
+
+    Only lists that were followed by another message of their user count as offered.
+    """
+    lists = top_per_group(replay_live_recs(store, out, rule=rule), ["seq"], best_first(), None)
+    events = with_recents(rating_events(store.read(tables.RATING_MESSAGES)), 2).where(F.size("recents") == 2)
+    following = events.select(F.get("recents", 1)["seq"], "mid", "score").toDF("seq", "next_mid", "next_score")
+    rated = F.col("mid") == F.col("next_mid")
+    uptake = lists.join(following.hint("merge"), "seq").groupBy("pos")
+    counts = uptake.agg(
+        F.count("*").alias("n_offered"),
+        F.count_if(rated).alias("n_rated"),
+        F.count_if(rated & (F.col("next_score") > LIKED_ABOVE)).alias("n_liked"),
+    )
+    return out.replace(tables.LIVE_UPTAKE, counts)
 
 
 def stored_recents(store: Store, length: int) -> DataFrame:

@@ -97,6 +97,23 @@ REPLAYED_RECS_SQL = f"""
 """
 
 
+def live_recs_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place in the live lists, how often the user's next message rated and liked the movie in it."""
+    return history.measure_live_uptake(*workspace(spark, data_dir))
+
+
+LIVE_UPTAKE_SQL = f"""
+    WITH following AS (
+        SELECT seq, lead(mid) OVER own AS next_mid, lead(score) OVER own AS next_score
+        FROM {sql.EVENTS} WINDOW own AS (PARTITION BY uid ORDER BY seq) QUALIFY next_mid IS NOT NULL
+    )
+    SELECT pos, count(*) AS n_offered, count(*) FILTER (mid = next_mid) AS n_rated,
+           count(*) FILTER (mid = next_mid AND next_score > 3) AS n_liked
+    FROM {sql.top(f"({REPLAYED_RECS_SQL})", "seq", "round(score, 9) DESC, mid", 20)} JOIN following USING (seq)
+    GROUP BY pos
+"""
+
+
 def live_recs_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live list from their stored history."""
     return unnest(history.bootstrap_live_recs(*workspace(spark, data_dir)), "uid").select("uid", "mid", "score")
@@ -108,6 +125,22 @@ BOOTSTRAP_RECS_SQL = f"""
 """
 
 
+def live_recs_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final live lists of a stream that began with each user's stored ratings as their recent ones."""
+    data, out = workspace(spark, data_dir)
+    history.bootstrap_live_recs(data, out)
+    drain(live.recommend_live, data, tables.RATING_MESSAGES, data, out)
+    return live_entries(out)
+
+
+CONTINUED_RECS_SQL = f"""
+    WITH everything AS (SELECT * FROM {sql.EVENTS} UNION ALL BY NAME SELECT * FROM {sql.SCORED_RATINGS} WHERE ts NOTNULL),
+    newest AS {sql.top("everything", "uid", "seq DESC NULLS LAST, ts DESC, mid DESC, score DESC", 21)}
+    SELECT uid, mid, score, (SELECT max(seq) FROM newest WHERE uid = scores.uid) AS seq
+    FROM {_live_scores("(SELECT uid, 0 AS seq, pos AS age, mid, score AS rating FROM newest)")} scores
+"""
+
+
 def live_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rating message, the 20 most similar movies that the user hasn't rated."""
     data, out = workspace(spark, data_dir)

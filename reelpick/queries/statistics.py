@@ -51,6 +51,21 @@ def genres_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 GENRE_CHARTS_SQL = f"SELECT genre, pos, mid, score FROM {sql.genre_charts(sql.CATALOG, 'ratings')}"
 
 
+def damped_genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best movies for each name on the genre list, by means that are drawn towards the overall mean."""
+    return unnest(statistics.publish_damped_genre_charts(*workspace(spark, data_dir)), "genre")
+
+
+DAMPED_GENRE_CHARTS_SQL = f"""
+    WITH padded AS (
+        SELECT mid, score FROM ratings
+        UNION ALL SELECT mid, (SELECT avg(score) FROM {sql.SCORED_RATINGS})
+        FROM (SELECT DISTINCT mid FROM {sql.SCORED_RATINGS}), range(25)
+    )
+    SELECT genre, pos, mid, score FROM {sql.genre_charts(sql.CATALOG, "padded")}
+"""
+
+
 def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four statistics tables in one, told apart by `stat`."""
     data, out = workspace(spark, data_dir)

@@ -7,7 +7,7 @@ from reelpick.operators.ranking import unnest
 from reelpick.queries import shared_sql as sql
 from reelpick.queries.workspace import drain, workspace
 from reelpick.sources import tables
-from reelpick.streaming import ingest, monitoring, search_index, statistics
+from reelpick.streaming import charts, ingest, monitoring, search_index
 
 _DAY = sql.utc("ts", "%Y%m%d")
 
@@ -56,7 +56,7 @@ THROUGHPUT_SQL = f"""
 def stream_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's count and mean score over the stored ratings and the messages."""
     data, out = workspace(spark, data_dir)
-    drain(statistics.track_movie_statistics, data, tables.RATING_MESSAGES, data, out)
+    drain(charts.track_movie_statistics, data, tables.RATING_MESSAGES, data, out)
     return out.read(tables.LIVE_MOVIE_STATISTICS).drop("stored")
 
 
@@ -69,7 +69,7 @@ LIVE_MOVIE_STATISTICS_SQL = f"""
 def stream_genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten best-rated movies over the stored ratings and the messages."""
     data, out = workspace(spark, data_dir)
-    drain(statistics.track_genre_charts, data, tables.RATING_MESSAGES, data, out)
+    drain(charts.track_genre_charts, data, tables.RATING_MESSAGES, data, out)
     return unnest(out.read(tables.LIVE_GENRE_CHARTS), "genre")
 
 
@@ -79,7 +79,7 @@ LIVE_GENRE_CHARTS_SQL = f"SELECT genre, pos, mid, score FROM {sql.genre_charts(s
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most rated movies in the messages."""
     data, out = workspace(spark, data_dir)
-    drain(statistics.track_daily_charts, data, tables.RATING_MESSAGES, out)
+    drain(charts.track_daily_charts, data, tables.RATING_MESSAGES, out)
     return out.read_or_empty(tables.DAILY_CHARTS)
 
 
@@ -92,7 +92,7 @@ DAILY_CHARTS_SQL = f"""
 def approx_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with at least half a percent of the messages, with estimated counts."""
     data, out = workspace(spark, data_dir)
-    drain(statistics.track_most_rated, data, tables.RATING_MESSAGES, out)
+    drain(charts.track_most_rated, data, tables.RATING_MESSAGES, out)
     return out.read_or_empty(tables.MOST_RATED_LIVE)
 
 

@@ -10,13 +10,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
+    # Split a hot join key even if that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many stages turn a row into hundreds, so few bytes already make a task's worth of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Join by hash instead of by sorting where all partitions of one side are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep the streams' state off the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream plans the same queries for every batch, so planning should be cheap and compiled code should last.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -32,20 +32,20 @@ def scratch_path(spark: SparkSession) -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without the setting."""
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write `frame` to scratch space and read it back.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `frame` to scratch space and read it back, in its own session or in `spark`.
 
     This cuts the lineage, fixes the rows for every later reader, and gives the planner their true size, on which
     it bases the choice between a broadcast and a shuffle.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = scratch_path(spark)
     if (written := _scope.get()) is not None:
         written.append(path)

@@ -128,17 +128,19 @@ class Store:
             raise ValueError(f"{table.name} has no key to upsert by")
         return self._commit(table, rows, whole=False)
 
-    def compact(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Merge runs of small commits in the tables written through this object, as a long-lived stream must.
-
-        Of the folders that are no longer part of a table, only those that this object wrote are removed.
-        """
-        for table, own in self._own_commits.items():
+    def compact(self) -> None:
+        """Merge runs of small commits in the tables written through this object, so that reads stay cheap."""
+        for table in self._own_commits:
             current = _current(self._commits(table))
             while len(run := _newest_run(current)) >= COMPACTION_FAN_IN:
                 merged = _sorted(table, self._merge(table, run))
                 current[-len(run) :] = [self._write(table, merged, run[0].first, run[-1].last, label="")]
-            now = time.monotonic()
+
+    def remove_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
+        """Remove the commits that this object wrote and that have been out of use for a while, with their labels."""
+        now = time.monotonic()
+        for table, own in self._own_commits.items():
+            current = _current(self._commits(table))
             for commit in own.keys() - set(current):
                 unused_since = own[commit] = own[commit] or now
                 if now - unused_since >= grace_seconds and commit.last < current[-1].last:
@@ -146,6 +148,13 @@ class Store:
                     self._files.remove_own(self._path(table, commit.folder))
                     del own[commit]
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The table's folders that no new reader will use: earlier versions, merged commits and failed writes."""
+        current = _current(self._commits(table))
+        folders = set(self._files.names_in(self._path(table, ""))) - {commit.folder for commit in current}
+        older = (name for name in folders if current and name[:10].isdigit() and int(name[:10]) < current[-1].last)
+        return sorted(self._path(table, name) for name in older)
+
     def _commit(self, table: Table, rows: DataFrame, whole: bool) -> DataFrame:
         commits = self._commits(table)
         commit = self._applied(commits)

@@ -75,6 +75,7 @@ MONTHLY_COUNTS = Table(
 )
 MEAN_SCORES = Table("mean_scores", "mid bigint, avg double")
 GENRE_CHARTS = Table("genre_charts", f"genre string, {RECS}")
+DAMPED_GENRE_CHARTS = replace(GENRE_CHARTS, name="damped_genre_charts")
 CATALOG_GENRE_CHARTS = Table(
     "catalog_genre_charts", "genre string, pos int, mid bigint, score double, n_ratings bigint"
 )
@@ -91,6 +92,7 @@ GENRE_VECTORS = Table(
     "genre_vectors", "mid bigint, vector array<struct<term: string, tf: int, df: bigint, weight: double>>"
 )
 GENRE_VOCABULARY = Table("genre_vocabulary", "term string, df bigint, n_documents bigint")
+HASH_COLLISIONS = Table("hash_collisions", "bucket int, term string, df bigint, bucket_df bigint")
 CONTENT_NEIGHBORS = Table("content_neighbors", f"mid bigint, {RECS}")
 GENRE_NEIGHBORS = replace(CONTENT_NEIGHBORS, name="genre_neighbors")
 TAG_NEIGHBORS = replace(CONTENT_NEIGHBORS, name="tag_neighbors")
@@ -152,6 +154,7 @@ LIVE_RECS = Table(
 )
 LIVE_CANDIDATES = Table("live_candidates", "seq bigint, pos int, uid bigint, mid bigint, rec_mid bigint, score double")
 REPLAYED_RECS = Table("replayed_recs", "seq bigint, uid bigint, mid bigint, score double")
+LIVE_UPTAKE = Table("live_uptake", "pos int, n_offered bigint, n_rated bigint, n_liked bigint")
 THROUGHPUT = Table(
     "throughput", "slot bigint, n_messages bigint, n_valid bigint, max_delay bigint", key=("slot",), order=("slot",)
 )
@@ -168,3 +171,6 @@ DAILY_MODEL_ERROR = Table(
     "daily_model_error", "day int, n_ratings bigint, n_scored bigint, rmse double, squared_error double", key=("day",)
 )
 MOST_RATED_LIVE = Table("most_rated_live", "mid bigint, count bigint, total bigint")
+
+# Where a table is declared again with further columns, its name stands for the first, plain declaration.
+BY_NAME = {table.name: table for table in reversed(list(globals().values())) if isinstance(table, Table)}

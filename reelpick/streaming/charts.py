@@ -19,7 +19,6 @@ from reelpick.plans.statistics import genre_names
 from reelpick.settings import CHART_LENGTH
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
-from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
 from reelpick.streaming.runner import start_batches
 
@@ -61,8 +60,8 @@ def track_daily_charts(
     counts = rating_events(messages).groupBy(year_month_day(F.col("ts")).alias("day"), "mid").count()
 
     def apply(changed: DataFrame, sink: Store) -> None:
-        climbers = materialize(top_per_group(changed, ["day"], most_first(), length))
-        charted = sink.read_or_empty(tables.DAILY_CHARTS, matching(climbers, "day"))
+        climbers = top_per_group(changed, ["day"], most_first(), length)
+        charted = sink.read_or_empty(tables.DAILY_CHARTS, matching(changed, "day"))
         latest = charted.unionByName(climbers).groupBy("day", "mid").agg(F.max("count").alias("count"))
         sink.upsert(tables.DAILY_CHARTS, top_per_group(latest, ["day"], most_first(), length))
 
@@ -95,7 +94,6 @@ def _track_totals(
     live = rating_events(messages).groupBy("mid").agg(F.count("*").alias("n_live"), F.sum("score").alias("total"))
 
     def apply(changed: DataFrame, sink: Store) -> None:
-        changed = materialize(changed)
         history = sink.read(tables.LIVE_MOVIE_STATISTICS, matching(changed, "mid")).select("mid", "stored")
         totals = {
             "count": F.col("n_live") + F.zeroifnull("stored.count"),

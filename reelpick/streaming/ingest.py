@@ -8,7 +8,6 @@ from reelpick.operators import records
 from reelpick.session import concurrently
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
-from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
 from reelpick.sources.topics import topic_writer
 from reelpick.streaming.runner import start_batches, start_writer
@@ -45,8 +44,9 @@ def ingest_logged_ratings(log: DataFrame, out: Store, *, drain: bool = False) ->
     rating = list(tables.LOGGED_RATINGS.key)
 
     def add_new_ratings(parsed: DataFrame, sink: Store) -> None:
-        firsts = materialize(records.accepted(parsed).groupBy(*rating).agg(F.min("seq").alias("seq")))
-        known = sink.read_or_empty(tables.LOGGED_RATINGS, matching(firsts, "ts")).withColumnRenamed("seq", "known_seq")
+        events = records.accepted(parsed)
+        firsts = events.groupBy(*rating).agg(F.min("seq").alias("seq"))
+        known = sink.read_or_empty(tables.LOGGED_RATINGS, matching(events, "ts")).withColumnRenamed("seq", "known_seq")
         new = firsts.join(known, rating, "left").where("known_seq IS NULL OR seq < known_seq")
         sink.upsert(tables.LOGGED_RATINGS, new)
 
@@ -57,4 +57,5 @@ def ingest_logged_ratings(log: DataFrame, out: Store, *, drain: bool = False) ->
             lambda: sink.append(tables.REJECTED_LOG_RECORDS, records.rejected(parsed)),
         )
 
-    return start_batches("ingest_logged_ratings", records.parse_messages(records.marked_messages(log)), apply, out, drain)
+    parsed = records.parse_messages(records.marked_messages(log))
+    return start_batches("ingest_logged_ratings", parsed, apply, out, drain)

@@ -12,11 +12,10 @@ from reelpick.operators.ratings import TIME_ORDER, rated_pairs
 from reelpick.operators.recents import ARRIVAL_ORDER, merge_recents, recent_lists
 from reelpick.operators.tfidf import genre_corpus
 from reelpick.plans.history import publish_live_neighbors, stored_recents
-from reelpick.session import cached, concurrently
+from reelpick.session import concurrently
 from reelpick.settings import LIST_LENGTH, RECENT_RATINGS
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
-from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
 from reelpick.streaming.runner import start_batches
 
@@ -53,12 +52,11 @@ def emit_candidates(
     """Append, for every valid message, the movies most similar to the rated one that its user hasn't rated."""
     similarity = _published_similarity(store, out)
 
-    def apply(events: DataFrame, sink: Store) -> None:
-        requests = materialize(events.select("seq", "uid", "mid"))
+    def apply(requests: DataFrame, sink: Store) -> None:
         seen = rated_pairs(store.read(tables.RATINGS, matching(requests, "uid")))
         sink.append(tables.LIVE_CANDIDATES, similarity().candidates(requests, seen, length))
 
-    return start_batches("emit_candidates", records.rating_events(messages), apply, out, drain)
+    return start_batches("emit_candidates", records.rating_events(messages).drop("score", "ts"), apply, out, drain)
 
 
 def track_latest_ratings(
@@ -69,9 +67,8 @@ def track_latest_ratings(
         out.replace(tables.LATEST_RATINGS, stored_recents(store, length))
 
     def apply(events: DataFrame, sink: Store) -> None:
-        with cached(recent_lists(events, TIME_ORDER, length)) as new:
-            earlier = sink.read(tables.LATEST_RATINGS, matching(new, "uid"))
-            sink.upsert(tables.LATEST_RATINGS, merge_recents(new, earlier, length))
+        earlier = sink.read(tables.LATEST_RATINGS, matching(events, "uid"))
+        sink.upsert(tables.LATEST_RATINGS, merge_recents(recent_lists(events, TIME_ORDER, length), earlier, length))
 
     return start_batches("track_latest_ratings", records.rating_events(messages), apply, out, drain)
 
@@ -79,7 +76,7 @@ def track_latest_ratings(
 def _published_similarity(store: Store, out: Store) -> Callable[[], Similarity]:
     if not out.was_written(tables.LIVE_NEIGHBORS):
         publish_live_neighbors(store, out)
-    return lambda: ListedSimilarity(out.read(tables.LIVE_NEIGHBORS))
+    return lambda: ListedSimilarity(out.read(tables.LIVE_NEIGHBORS), selective=True)
 
 
 def _start(
@@ -88,12 +85,13 @@ def _start(
     """Only a user's last message in a batch decides their list, so a hot user costs no more than any other."""
 
     def update_lists(parsed: DataFrame, sink: Store) -> None:
-        with cached(recent_lists(records.accepted(parsed), ARRIVAL_ORDER, rule.recents)) as new:
-            in_batch = matching(new, "uid")
-            earlier = sink.read_or_empty(tables.LIVE_RECENTS, in_batch)
-            users = sink.upsert(tables.LIVE_RECENTS, merge_recents(new, earlier, rule.recents))
-            lists = live_lists(users, rated_pairs(store.read(tables.RATINGS, in_batch)), similarity(), rule)
-            sink.upsert(tables.LIVE_RECS, lists.withColumn("seq", F.col("recents")[0]["seq"]))
+        events = records.accepted(parsed)
+        in_batch = matching(events, "uid")
+        new = recent_lists(events, ARRIVAL_ORDER, rule.recents)
+        earlier = sink.read_or_empty(tables.LIVE_RECENTS, in_batch)
+        users = sink.upsert(tables.LIVE_RECENTS, merge_recents(new, earlier, rule.recents))
+        lists = live_lists(users, rated_pairs(store.read(tables.RATINGS, in_batch)), similarity(), rule)
+        sink.upsert(tables.LIVE_RECS, lists.withColumn("seq", F.col("recents")[0]["seq"]))
 
     def apply(parsed: DataFrame, sink: Store) -> None:
         concurrently(

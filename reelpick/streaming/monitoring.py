@@ -11,7 +11,6 @@ from reelpick.operators.records import parse_messages, rating_events
 from reelpick.plans.models import load_model
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
-from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
 from reelpick.streaming.runner import start_batches
 
@@ -41,10 +40,9 @@ def monitor_model_error(messages: DataFrame, model: Store, out: Store, *, drain:
     events = rating_events(messages).withColumn("day", year_month_day(F.col("ts")))
 
     def apply(batch: DataFrame, sink: Store) -> None:
-        pairs = materialize(rating_pairs(batch, "day"))
-        needed = FactorModel(matching(pairs, "uid")(saved.users), matching(pairs, "mid")(saved.movies))
-        new = needed.predict(pairs).groupBy("day").agg(*error_totals())
-        old = sink.read_or_empty(tables.DAILY_MODEL_ERROR, matching(pairs, "day")).drop("rmse")
+        needed = FactorModel(matching(batch, "uid")(saved.users), matching(batch, "mid")(saved.movies))
+        new = needed.predict(rating_pairs(batch, "day")).groupBy("day").agg(*error_totals())
+        old = sink.read_or_empty(tables.DAILY_MODEL_ERROR, matching(batch, "day")).drop("rmse")
         sums = [F.sum(column).alias(column) for column in new.drop("day").columns]
         sink.upsert(tables.DAILY_MODEL_ERROR, old.unionByName(new).groupBy("day").agg(*sums).withColumn("rmse", rmse()))
 

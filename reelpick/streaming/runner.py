@@ -6,11 +6,13 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelpick.sources.scratch import scratch_scope
+from reelpick.sources.scratch import materialize, scratch_scope
 from reelpick.sources.store import Store
 
 BATCH_INTERVAL = "2 seconds"
 
+ApplyBatch = Callable[[DataFrame, Store], object]
+
 
 def start_writer(name: str, writer: DataStreamWriter, out: Store, drain: bool) -> StreamingQuery:
     """Start a writer with its checkpoint under `name` in `out`."""
@@ -19,19 +21,24 @@ def start_writer(name: str, writer: DataStreamWriter, out: Store, drain: bool) -
 
 
 def start_batches(
-    name: str, rows: DataFrame, apply: Callable[[DataFrame, Store], object], out: Store, drain: bool, mode: str = "append"
+    name: str, rows: DataFrame, apply: ApplyBatch, out: Store, drain: bool, mode: str = "append"
 ) -> StreamingQuery:
     """Call `apply(batch, sink)` for every micro-batch of `rows` in the given output mode.
 
+    The batch is materialized, so the stream's state moves on by exactly one step, however often `apply` reads it.
+
     Spark repeats a batch that was interrupted. `sink` is `out` labelled with the batch, so the repeat writes only to
     the tables that the first attempt didn't reach.
     """
     query_id: Future[str] = Future()
+    # An object of its own, so that the stream tidies up only what it wrote itself.
+    sink = Store(out.spark, out.root)
 
     def run_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(out.spark):
-            apply(batch, out.once(f"{query_id.result()}-{number}"))
-        out.compact()
+            apply(materialize(batch, out.spark), sink.once(f"{query_id.result()}-{number}"))
+        sink.compact()
+        sink.remove_superseded()
 
     query = start_writer(name, rows.writeStream.outputMode(mode).foreachBatch(run_batch), out, drain)
     query_id.set_result(query.id)

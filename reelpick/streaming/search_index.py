@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpick.operators.catalog import tag_sets, with_tags_text
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
-from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
 from reelpick.streaming.runner import start_batches
 
@@ -19,8 +18,8 @@ def index_new_tags(tags: DataFrame, store: Store, out: Store, *, drain: bool = F
         out.replace(tables.SEARCH_INDEX, with_tags_text(untagged))
 
     def apply(batch: DataFrame, sink: Store) -> None:
-        new = materialize(tag_sets(batch).withColumnRenamed("tag_set", "new_tags"))
-        touched = sink.read(tables.SEARCH_INDEX, matching(new, "mid")).join(new, "mid")
+        new = tag_sets(batch).withColumnRenamed("tag_set", "new_tags")
+        touched = sink.read(tables.SEARCH_INDEX, matching(batch, "mid")).join(new, "mid")
         merged = touched.withColumn("tag_set", F.coalesce(F.array_union("tag_set", "new_tags"), "new_tags"))
         sink.upsert(tables.SEARCH_INDEX, with_tags_text(merged))
 
