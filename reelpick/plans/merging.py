@@ -1,7 +1,7 @@
 """Merging a delivered file into a table, instead of reloading everything.
 
-If `out` already holds the table, only the delivered keys are read and written. Otherwise the table is created there
-from the one in `store`, in the same pass.
+If `out` already holds the table, only the delivered keys are read and upserted. Otherwise the table is created there
+from the one in `store`, in the same pass. Either way the whole merged table is returned, and merging again is harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -15,39 +15,50 @@ from reelpick.sources import tables
 from reelpick.sources.lookups import matching
 from reelpick.sources.store import Store
 
+_PAIR = ["uid", "mid"]
+
 
 def merge_movies(delivery: Store, store: Store, out: Store) -> DataFrame:
-    """Insert new movies and update known ones from a delivered file. No movie is deleted."""
+    """Insert new movies and update known ones from a delivered file.
+
+    `action` tells whether this merge 'inserted', 'updated' or 'kept' a movie. None is deleted.
+    """
     delivered = latest_entries(MOVIE_FILE.admit(delivery, out)).drop("line_no")
-    in_place = out.was_written(tables.MOVIES)
-    stored = out.read(tables.MOVIES, matching(delivered, "mid")) if in_place else store.read(tables.MOVIES)
-    known = stored.select("mid", F.lit("updated").alias("action")).distinct()
-    changes = delivered.join(known, "mid", "left").fillna({"action": "inserted"})
-    if in_place:
-        out.upsert(tables.MERGED_MOVIES, changes)
-        out.compact()
-    else:
-        kept = stored.join(delivered, "mid", "left_anti").distinct().withColumn("action", F.lit("kept"))
-        out.replace(tables.MERGED_MOVIES, changes.unionByName(kept))
-    return out.read(tables.MERGED_MOVIES).fillna({"action": "kept"})
+
+    def changes_to(stored: DataFrame) -> DataFrame:
+        known = stored.select("mid").distinct().withColumn("action", F.lit("updated"))
+        return delivered.join(known, "mid", "left").fillna({"action": "inserted"})
+
+    def rest_of(stored: DataFrame) -> DataFrame:
+        return stored.distinct().join(delivered, "mid", "left_anti").withColumn("action", F.lit("kept"))
+
+    if not out.was_written(tables.MOVIES):
+        stored = store.read(tables.MOVIES)
+        return out.replace(tables.MERGED_MOVIES, changes_to(stored).unionByName(rest_of(stored)))
+    changes = out.upsert(tables.MERGED_MOVIES, changes_to(out.read(tables.MOVIES, matching(delivered, "mid"))))
+    out.compact()
+    return changes.unionByName(rest_of(out.read(tables.MOVIES)))
 
 
 def merge_ratings(delivery: Store, store: Store, out: Store) -> DataFrame:
-    """Merge a delivered rating file, keeping only the latest rating of each user and movie that is written."""
-    delivered = RATING_FILE.admit(delivery, out).drop("line_no")
-    if out.was_written(tables.RATINGS):
-        stored = out.read(tables.RATINGS, matching(delivered, "uid")).join(delivered, ["uid", "mid"], "left_semi")
-        changes = out.upsert(tables.MERGED_RATINGS, _latest_ratings(stored, delivered))
-        if out.was_written(tables.RATINGS_BY_MOVIE):
-            out.upsert(tables.RATINGS_BY_MOVIE, changes.withColumn("line_no", F.lit(None).cast("bigint")))
-        out.compact()
-    else:
-        out.replace(tables.MERGED_RATINGS, _latest_ratings(store.read(tables.RATINGS), delivered))
-    return out.read(tables.MERGED_RATINGS).fillna({"source": "store"})
+    """Merge a delivered rating file, keeping only the latest rating of each user and movie that is written.
+
+    `source` tells whether a rating came from this 'file' or from the 'store'.
+    """
+    delivered = RATING_FILE.admit(delivery, out).drop("line_no").withColumn("source", F.lit("file"))
+    if not out.was_written(tables.RATINGS):
+        return out.replace(tables.MERGED_RATINGS, _latest_ratings(store.read(tables.RATINGS), delivered))
+    pairs = delivered.select(*_PAIR).distinct()
+    touched = out.read(tables.RATINGS, matching(delivered, "uid")).join(pairs, _PAIR, "left_semi")
+    changes = out.upsert(tables.MERGED_RATINGS, _latest_ratings(touched, delivered))
+    if out.was_written(tables.RATINGS_BY_MOVIE):
+        out.upsert(tables.RATINGS_BY_MOVIE, changes.withColumn("line_no", F.lit(None).cast("bigint")))
+    out.compact()
+    rest = out.read(tables.RATINGS).join(pairs, _PAIR, "left_anti")
+    return changes.unionByName(rest.withColumn("source", F.lit("store")))
 
 
 def _latest_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The highest ts wins, and a missing one is the oldest. Then the file beats the store, then the higher score."""
-    both = scored(stored).withColumn("source", F.lit("store")).unionByName(delivered.withColumn("source", F.lit("file")))
-    order = [F.desc_nulls_last("ts"), (F.col("source") == "file").desc(), F.desc("score")]
-    return first_per_group(both, ["uid", "mid"], order)
+    both = scored(stored).withColumn("source", F.lit("store")).unionByName(delivered)
+    return first_per_group(both, _PAIR, [F.desc_nulls_last("ts"), (F.col("source") == "file").desc(), F.desc("score")])

@@ -37,13 +37,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame, statement: str, data_dir: str) -> int:
-    """The DataFrame has the columns, types and rows of the statement's result. Returns the number of rows."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str) -> None:
+    """The table has the columns, types and rows of the statement's result."""
+    expected = run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
-    return len(actual)
 
 
 def _plain(value):
