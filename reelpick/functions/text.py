@@ -19,9 +19,9 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def split_fields(line: Column | str, separator: str, wanted: int) -> Column:
+def split_fields(line: str, separator: str, wanted: int) -> Column:
     """The first `wanted` unquoted fields of a line, then its unsplit rest. Trailing empty fields are dropped."""
-    return F.split(F.rtrim(line, F.lit(separator)), re.escape(separator), wanted + 1)
+    return F.split(F.expr(f"trim(TRAILING '{separator}' FROM {line})"), re.escape(separator), wanted + 1)
 
 
 def genre_words(genres: Column | str) -> Column:

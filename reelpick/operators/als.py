@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 
 from reelpick.operators.factors import FactorModel
 from reelpick.operators.least_squares import solve_block, solve_parts
-from reelpick.operators.skew import bucket, crowded_keys
+from reelpick.operators.skew import broadcast_if_small, bucket, crowded_keys
 from reelpick.session import cached, task_count
 from reelpick.settings import MODEL_RANK
 from reelpick.sources.scratch import materialize
 
+# About the root of a typical score, so that both sides start equally long. Shorter movie vectors make the penalty pull
+# the predictions for users with few ratings towards zero.
+START_LENGTH = 2.0
+
+# The vectors are written to scratch space this often, which bounds the work that a lost executor costs.
+ITERATIONS_PER_WRITE = 5
+
 _OTHER_SIDE = {"uid": "mid", "mid": "uid"}
 
 
@@ -87,46 +94,42 @@ class Side:
 
 
 @dataclass(frozen=True)
-class Fit:
-    """A fitted model, and the movies' solutions in each of the iterations that led to it."""
+class Trainer:
+    """Ratings arranged for both sides, on which any number of models can be fitted."""
 
-    model: FactorModel
-    iterations: list[DataFrame]
+    users: Side
+    movies: Side
 
-    def history(self) -> DataFrame:
-        """(iteration, n_ratings, rmse, loss) on the training ratings, after each iteration."""
+    def fit(self, params: AlsParams, start: DataFrame | None = None) -> FactorModel:
+        """Fit a model from random movie vectors, or from `start`, which must have one for every rated movie."""
+        return self._iterate(params, start, ITERATIONS_PER_WRITE)[0]
+
+    def trace(self, params: AlsParams, start: DataFrame | None = None) -> tuple[FactorModel, DataFrame]:
+        """`fit`, along with (iteration, n_ratings, rmse, loss) on the training ratings after each iteration."""
+        model, solutions = self._iterate(params, start, 1)
         totals = (
             F.zeroifnull(F.sum("n_ratings")).alias("n_ratings"),
             F.sqrt(F.sum("squared_error") / F.sum("n_ratings")).alias("rmse"),
             F.sum("loss").alias("loss"),
         )
-        rows = (movies.agg(F.lit(n).alias("iteration"), *totals) for n, movies in enumerate(self.iterations, 1))
-        return reduce(DataFrame.unionByName, rows)
-
-
-@dataclass(frozen=True)
-class Trainer:
-    """Ratings arranged for both sides, on which any number of models can be fitted."""
-
-    users: Side
-    movies: Side
-
-    def fit(self, params: AlsParams, start: DataFrame | None = None) -> Fit:
-        """Fit a model from random movie vectors, or from `start`, which must have one for every rated movie.
+        rows = (movies.agg(F.lit(n).alias("iteration"), *totals) for n, movies in enumerate(solutions, 1))
+        return model, reduce(DataFrame.unionByName, rows)
 
-        Each iteration is written to scratch space, which bounds the work that a lost executor costs.
-        """
+    def _iterate(self, params: AlsParams, start: DataFrame | None, per_write: int) -> tuple[FactorModel, list[DataFrame]]:
+        """The last model, and the movies' solutions of all iterations."""
         if start is None:
             movies = self.movies.rows.select("id", "routes", _random_vector(params).alias("features"))
         else:
             movies = self.movies.with_vectors(start, "mid")
-        iterations = []
-        for remaining in reversed(range(params.iterations)):
-            users = self.users.solve(movies, params.reg)
-            users = users if remaining else materialize(users)
-            movies = materialize(self.movies.solve(users, params.reg))
-            iterations.append(movies)
-        return Fit(FactorModel(_factors(users, "uid"), _factors(movies, "mid")), iterations)
+        solutions = []
+        for iteration in range(1, params.iterations):
+            movies = self.movies.solve(self.users.solve(movies, params.reg), params.reg)
+            if iteration % per_write == 0:
+                movies = materialize(movies)
+            solutions.append(movies)
+        users = materialize(self.users.solve(movies, params.reg))
+        movies = materialize(self.movies.solve(users, params.reg))
+        return FactorModel(_factors(users, "uid"), _factors(movies, "mid")), [*solutions, movies]
 
 
 @contextmanager
@@ -140,7 +143,7 @@ def trainer(pairs: DataFrame, rank: int, limits: BlockLimits = BlockLimits()) ->
         yield Trainer(sides["uid"], sides["mid"])
 
 
-def fit(pairs: DataFrame, params: AlsParams = AlsParams(), start: DataFrame | None = None) -> Fit:
+def fit(pairs: DataFrame, params: AlsParams = AlsParams(), start: DataFrame | None = None) -> FactorModel:
     """Fit a single model, as `Trainer.fit` does."""
     with trainer(pairs, params.rank) as prepared:
         return prepared.fit(params, start)
@@ -163,8 +166,8 @@ def _arrange(pairs: DataFrame, rank: int, limits: BlockLimits) -> dict[str, Side
     placed = pairs
     for own, other in _OTHER_SIDE.items():
         if longest[own] > part_size:
-            # There are at most two crowded ids for each block.
-            placed = placed.join(F.broadcast(crowded_keys(pairs, own, part_size)), own, "left").fillna({"parts": 1})
+            crowded = broadcast_if_small(materialize(crowded_keys(pairs, own, part_size)))
+            placed = placed.join(crowded, own, "left").fillna({"parts": 1})
         else:
             placed = placed.withColumn("parts", F.lit(1))
         block = (bucket([own], blocks) + bucket([other], F.col("parts"))) % blocks
@@ -181,13 +184,14 @@ def _count_pairs(pairs: DataFrame) -> tuple[int, dict[str, int]]:
 
 
 def _gather(placed: DataFrame, own: str, tasks: int) -> DataFrame:
+    """The rows of a `Side`. The lists are as short as a part, and line up because one pass fills all three."""
     other = _OTHER_SIDE[own]
     rows = placed.withColumnsRenamed({own: "id", other: "other", f"{own}_block": "block", f"{own}_is_part": "is_part"})
     return (
         rows.repartitionById(tasks, "block")
         .groupBy("block", "id", "is_part")
         .agg(
-            F.sort_array(F.collect_list(F.struct("other", "n", "mean"))).alias("pairs"),
+            *(F.collect_list(column).alias(column) for column in ("other", "n", "mean")),
             F.collect_set(f"{other}_block").alias("routes"),
             F.sum("n").alias("n_ratings"),
             F.sum(F.col("n") * F.col("variance")).alias("scatter"),
@@ -198,13 +202,12 @@ def _gather(placed: DataFrame, own: str, tasks: int) -> DataFrame:
 def _random_vector(params: AlsParams) -> Column:
     """A single-precision vector for each `id`, scattered around one common direction.
 
-    The common direction lets the first step learn each user's mean score. From directions that are all random, a few
-    iterations end with a far higher hold-out error.
+    The common direction lets the very first step learn each user's mean score.
     """
 
     def component(dimension: Column) -> Column:
         uniform = F.xxhash64("id", dimension, F.lit(params.seed)) / 2.0**64
-        return ((1 + uniform) / math.sqrt(params.rank)).cast("float")
+        return ((START_LENGTH + uniform) / math.sqrt(params.rank)).cast("float")
 
     return F.transform(F.sequence(F.lit(1), F.lit(params.rank)), component)
 

@@ -26,6 +26,8 @@ from reelpick.sources.scratch import materialize
 # The ages of a candidate's liked hits are kept as the bits of one 64-bit integer.
 MAX_RECENTS = 63
 
+_FIRST_TIER = 6
+
 
 @dataclass(frozen=True)
 class ScoringRule:
@@ -67,11 +69,13 @@ class ListedSimilarity:
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         # A user who has seen n movies needs at most the first k + n entries of a list, however long it is.
         n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
-        lists = self._lists_of(requests).withColumnRenamed("pos", "listed")
-        offers = join_summary(requests, n_seen, "uid", "left").join(lists, "mid")
-        offers = offers.where(F.col("listed") <= k + F.zeroifnull("n_seen"))
+        reach = k + F.zeroifnull("n_seen")
+        tiers = F.explode(F.sequence(F.lit(_FIRST_TIER), _tier(reach)))
+        lists = self._lists_of(requests).withColumn("tier", _tier(F.col("pos"))).withColumnRenamed("pos", "listed")
+        offers = join_summary(requests, n_seen, "uid", "left").withColumn("tier", tiers).join(lists, ["mid", "tier"])
+        offers = offers.where(F.col("listed") <= reach).select(*requests.columns, "rec_mid", "score", "listed")
         unseen = offers.join(seen.withColumnRenamed("mid", "rec_mid"), ["uid", "rec_mid"], "left_anti")
-        return top_per_group(unseen, requests.columns, ["listed"], k).drop("listed", "n_seen")
+        return top_per_group(unseen, requests.columns, ["listed"], k).drop("listed")
 
     def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
         listed = self._lists_of(movies).select("mid", "rec_mid", "score").toDF("rec_mid", "rated_mid", "similarity")
@@ -154,6 +158,11 @@ def live_lists(users: DataFrame, seen: DataFrame, similarity: Similarity, rule:
     return with_lists(users, lists.drop("mid"), "uid")
 
 
+def _tier(place: Column) -> Column:
+    """Cuts a list into pieces that double in length, so that a join can fetch its beginning without the rest."""
+    return F.greatest(F.ceil(F.log2(place)).cast("int"), F.lit(_FIRST_TIER))
+
+
 def _penalty(rule: ScoringRule) -> Column:
     if rule.penalty == "count":
         return F.col("n_low")

@@ -13,7 +13,7 @@ from reelpick.operators.ranking import ranked_lists, top_per_group
 from reelpick.operators.search.kernel import COUNTS, LISTS, count_matches, list_matches
 from reelpick.operators.search.prefixes import prefix_postings, promising_pairs, score_pairs
 from reelpick.operators.search.tiles import Kernel, run_in_tiles
-from reelpick.operators.skew import bucket, crowded_keys, join_summary
+from reelpick.operators.skew import crowded_keys
 from reelpick.session import task_count
 from reelpick.settings import SIMILAR_ABOVE
 from reelpick.sources.scratch import materialize
@@ -26,7 +26,7 @@ class SearchLimits:
     broadcast_bytes: int = 64 << 20
     broadcast_terms: int = 256
     block_size: int = 1 << 16
-    copies_per_row: int = 1024
+    copies_per_row: int = 256
     partners_per_term: int = 512
 
 
@@ -41,7 +41,7 @@ class MovieIndex:
     """
 
     def __init__(self, vectors: DataFrame, limits: SearchLimits = SearchLimits()):
-        self.limits = limits
+        self._limits = limits
         self._columns = [column for column in vectors.columns if column != "mid"]
         self._is_sparse = "terms" in self._columns
         self.groups = materialize(self._fold_copies(vectors))
@@ -57,8 +57,11 @@ class MovieIndex:
 
     def neighbors(self, k: int | None = None, above: float = SIMILAR_ABOVE) -> DataFrame:
         """(mid, recs): each movie's `k` most similar other movies, or all. Empty lists are left out."""
-        lists = self.for_each_copy(self.best(self.groups.drop("mids"), None if k is None else k + 1, above))
-        lists = lists.withColumn("own", F.array_position("recs.mid", F.col("mid")))
+        return self.neighbors_from(self.best(self.groups.drop("mids"), None if k is None else k + 1, above), k)
+
+    def neighbors_from(self, group_lists: DataFrame, k: int | None = None) -> DataFrame:
+        """(mid, recs): hand each group's list of up to `k` + 1 movies to all its members, less the member itself."""
+        lists = self._for_each_copy(group_lists).withColumn("own", F.array_position("recs.mid", F.col("mid")))
         around = F.concat(F.slice("recs", 1, F.col("own") - 1), F.slice("recs", F.col("own") + 1, F.size("recs")))
         others = F.when(F.col("own") > 0, around).otherwise(F.col("recs") if k is None else F.slice("recs", 1, k))
         return lists.where("size(recs) > 1 OR own = 0").select("mid", others.alias("recs"))
@@ -66,14 +69,7 @@ class MovieIndex:
     def neighbor_counts(self, above: float = SIMILAR_ABOVE) -> DataFrame:
         """(mid, count): the number of other movies similar to each dense unit vector, without listing them."""
         counts = self._run(self.groups.drop("mids"), partial(count_matches, above=above), COUNTS)
-        return self.for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
-
-    def for_each_copy(self, results: DataFrame) -> DataFrame:
-        """Repeat each row about a group's `id` for every `mid` in the group."""
-        members = self.groups.select("id", "mids")
-        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
-        copies = results.join(members.hint("merge" if self._broadcast is None else "broadcast"), "id")
-        return copies.select(F.explode("mids").alias("mid"), *results.drop("id").columns)
+        return self._for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
 
     def contenders(self, k: int | None) -> DataFrame:
         """The groups, less the copies that lose every tie to `k` lower mids and so can't make a list of that length."""
@@ -83,15 +79,26 @@ class MovieIndex:
         return lowest.withColumn("mids", F.slice("mids", 1, k))
 
     def _fold_copies(self, vectors: DataFrame) -> DataFrame:
-        """(id, mids, vector): a row per distinct vector, or several where very many movies share one."""
-        keyed = vectors.withColumn("fingerprint", F.xxhash64(*self._columns))
-        crowded = crowded_keys(keyed, "fingerprint", self.limits.copies_per_row)
-        salted = join_summary(keyed, crowded, "fingerprint", "left").withColumn("salt", bucket(["mid"], F.col("parts")))
-        groups = salted.groupBy(*self._columns, "salt").agg(
+        """(id, mids, vector): about one row per distinct vector, and several where very many movies share one.
+
+        Sorting brings copies together, and lets a large group of them span many tasks.
+        """
+        order = [F.xxhash64(*self._columns), F.col("mid")]
+        ordered = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
+        serial = F.col("serial")
+        runs = ordered.withColumn("serial", F.monotonically_increasing_id())
+        groups = runs.groupBy(*self._columns, serial - serial % self._limits.copies_per_row).agg(
             F.min("mid").alias("id"), F.sort_array(F.collect_list("mid")).alias("mids")
         )
         return groups.select("id", "mids", *self._columns)
 
+    def _for_each_copy(self, results: DataFrame) -> DataFrame:
+        """Repeat each row about a group's `id` for every `mid` in the group."""
+        members = self.groups.select("id", "mids")
+        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
+        copies = results.join(members.hint("merge" if self._broadcast is None else "broadcast"), "id")
+        return copies.select(F.explode("mids").alias("mid"), *results.drop("id").columns)
+
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         """The groups as a broadcast variable, or None if they are too large for that, as stored or as a matrix."""
@@ -100,11 +107,11 @@ class MovieIndex:
             size += 8 * F.size("features")
         if self._is_sparse:
             size += 8 * F.size("terms") + F.octet_length(F.array_join("terms", ""))
-        if (self.groups.agg(F.sum(size)).first()[0] or 0) > self.limits.broadcast_bytes:
+        if (self.groups.agg(F.sum(size)).first()[0] or 0) > self._limits.broadcast_bytes:
             return None
         groups = self.groups.toArrow().combine_chunks()
         terms = len(pc.unique(pc.list_flatten(groups["terms"]))) if self._is_sparse else 0
-        if terms > self.limits.broadcast_terms or 8 * terms * len(groups) > self.limits.broadcast_bytes:
+        if terms > self._limits.broadcast_terms or 8 * terms * len(groups) > self._limits.broadcast_bytes:
             return None
         return self.groups.sparkSession.sparkContext.broadcast(groups)
 
@@ -124,7 +131,7 @@ class MovieIndex:
         one_cell = F.explode(F.array(F.lit(0)))
         queries = materialize(queries).withColumn("cell", one_cell)
         movies = self._reachable(k, exclude).withColumn("cell", one_cell)
-        return run_in_tiles(queries, movies, exclude, kernel, schema, self.limits.block_size)
+        return run_in_tiles(queries, movies, exclude, kernel, schema, self._limits.block_size)
 
     def _run_past_broadcast(
         self, queries: DataFrame, kernel: Kernel, schema: str, exclude: DataFrame | None
@@ -152,7 +159,7 @@ class MovieIndex:
         movies = self._reachable(k, exclude)
         query_postings = prefix_postings(queries, above)
         movie_postings = materialize(prefix_postings(movies, above))
-        crowded = materialize(crowded_keys(movie_postings, "cell", self.limits.partners_per_term))
+        crowded = materialize(crowded_keys(movie_postings, "cell", self._limits.partners_per_term))
 
         pairs = promising_pairs(query_postings, movie_postings.join(crowded, "cell", "left_anti"), above)
         found = score_pairs(pairs, queries, movies, above).select("id", F.explode("mids").alias("mid"), "score")
@@ -170,7 +177,7 @@ class MovieIndex:
             exclude,
             partial(list_matches, k=k, above=above),
             LISTS,
-            self.limits.block_size,
+            self._limits.block_size,
         )
         found = found.unionByName(lists.select("id", F.inline("recs")))
         return found.groupBy("id", "mid").agg(F.max("score").alias("score"))

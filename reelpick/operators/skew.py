@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PAGE = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table of a few numbers per row for a broadcast if it is counted to be small enough for that."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,9 @@ class Files:
     """The file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -17,9 +19,11 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        if not self.exists(folder):
+        """The names in a folder. They come from the JVM as one text, since a call for each would slow streams down."""
+        path = self._path(folder)
+        if not self._system.exists(path) or not len(paths := self._paths_of(self._system.listStatus(path))):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        return self._as_text(paths)[1:-1].replace(f"{paths[0].getParent()}/", "").split(",")
 
     def create_empty(self, path: str) -> None:
         """Create an empty file, failing if it exists."""

@@ -33,8 +33,8 @@ COMPACTION_FAN_IN = 16
 # How long a merged commit stays on disk for readers that started before the merge.
 READER_GRACE_SECONDS = 600
 
-# Sorted tables get small row groups, since the row group is what a lookup can skip.
-LOOKUP_ROW_GROUP_BYTES = 16 << 20
+# Row groups are small, since one is what a lookup can skip, and what a reader of long lists must hold in memory.
+ROW_GROUP_BYTES = 16 << 20
 
 
 class Commit(NamedTuple):
@@ -170,9 +170,8 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, first: int, last: int, label: str) -> Commit:
         commit = Commit(first, last, uuid4().hex[:12], label)
-        writer = rows.write
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
         if table.order:
-            writer.option("parquet.block.size", LOOKUP_ROW_GROUP_BYTES)
             writer.option(f"parquet.bloom.filter.enabled#{table.order[0]}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
         writer.parquet(self._path(table, commit.folder))
