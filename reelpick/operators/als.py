@@ -63,7 +63,7 @@ class BlockLimits:
 
 @dataclass(frozen=True)
 class Side:
-    """The ratings of the users or of the movies: a row per block and id, with the blocks of its partners as `routes`."""
+    """The ratings of the users or of the movies: a row per block and id, with its partners' blocks as `routes`."""
 
     rows: DataFrame
     tasks: int
@@ -115,7 +115,9 @@ class Trainer:
         rows = (movies.agg(F.lit(n).alias("iteration"), *totals) for n, movies in enumerate(solutions, 1))
         return model, reduce(DataFrame.unionByName, rows)
 
-    def _iterate(self, params: AlsParams, start: DataFrame | None, per_write: int) -> tuple[FactorModel, list[DataFrame]]:
+    def _iterate(
+        self, params: AlsParams, start: DataFrame | None, per_write: int
+    ) -> tuple[FactorModel, list[DataFrame]]:
         """The last model, and the movies' solutions of all iterations."""
         if start is None:
             movies = self.movies.rows.select("id", "routes", _random_vector(params).alias("features"))

@@ -1,5 +1,5 @@
 """Finding the movies whose vectors have the highest dot products with given vectors.
 
-`index` is the exact search and `approximate` the one that skips most of the catalog. They divide the work by means of
-`tiles`, `prefixes` and `cells`, and leave the arithmetic on each piece to `kernel`.
+`index` is the exact search. It divides the work by means of `broadcast`, `tiles` or `prefixes`, whichever suits the
+catalog, and leaves the arithmetic on each piece to `kernel`. `approximate` skips most of the catalog, using `cells`.
 """

@@ -1,63 +1,47 @@
 """Exact search of the movies' vectors by dot product, which for unit vectors is the cosine."""
 
-from dataclasses import dataclass
-from functools import cached_property, partial
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpick.operators.ranking import ranked_lists, top_per_group
-from reelpick.operators.search.kernel import COUNTS, LISTS, count_matches, list_matches
-from reelpick.operators.search.prefixes import prefix_postings, promising_pairs, score_pairs
-from reelpick.operators.search.tiles import Kernel, run_in_tiles
-from reelpick.operators.skew import crowded_keys
-from reelpick.session import task_count
-from reelpick.settings import SIMILAR_ABOVE
+from reelpick.operators.search.broadcast import BroadcastCatalog
+from reelpick.operators.search.kernel import BestMatches, Kernel, MatchCounts
+from reelpick.operators.search.limits import SearchLimits
+from reelpick.operators.search.prefixes import prefix_matches
+from reelpick.operators.search.tiles import run_in_tiles
 from reelpick.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class SearchLimits:
-    """Sizes at which the search changes its method. None of them changes its result."""
-
-    broadcast_bytes: int = 64 << 20
-    broadcast_terms: int = 256
-    block_size: int = 1 << 16
-    copies_per_row: int = 256
-    partners_per_term: int = 512
-
-
 class MovieIndex:
-    """The movies' vectors, with equal ones folded together so that a group of copies is scored once.
+    """The movies' vectors, with equal ones folded into `groups` so that a group of copies is scored once.
 
     `vectors` has a `mid` and dense `features`, or sparse `terms` and `weights` as `Corpus.unit_vectors` makes them, or
     both. Queries have an `id` and the same vector columns.
 
-    A catalog that is measured to be small is broadcast, and the queries stream past it. Otherwise dense vectors meet
-    in tiles, and sparse ones where their prefixes share a term.
+    A catalog that is measured to be small is broadcast, and the queries stream past it. A larger one meets them in
+    tiles or, if it has many different terms, only where their prefixes share one.
     """
 
     def __init__(self, vectors: DataFrame, limits: SearchLimits = SearchLimits()):
         self._limits = limits
-        self._columns = [column for column in vectors.columns if column != "mid"]
-        self._is_sparse = "terms" in self._columns
+        self._vector = vectors.drop("mid").columns
         self.groups = materialize(self._fold_copies(vectors))
+        size, n_terms = self._measure()
+        self._is_sparse = n_terms > limits.dense_terms
+        is_small = size <= limits.broadcast_bytes and not self._is_sparse
+        self._broadcast = BroadcastCatalog(self.groups) if is_small else None
 
     def best(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None = None) -> DataFrame:
         """(id, recs): each query's `k` best movies, or all, that score above `above`. Empty lists are left out.
 
         The (id, mid) pairs in `exclude` are removed before the cut.
         """
-        if self._broadcast is not None:
-            return self._run(queries, partial(list_matches, k=k, above=above), LISTS, exclude)
-        return ranked_lists(self._matches(queries, k, above, exclude), "id", k)
+        return self._best(queries if self._broadcast else materialize(queries), BestMatches(k, above), exclude)
 
-    def neighbors(self, k: int | None = None, above: float = SIMILAR_ABOVE) -> DataFrame:
+    def neighbors(self, k: int | None, above: float) -> DataFrame:
         """(mid, recs): each movie's `k` most similar other movies, or all. Empty lists are left out."""
-        return self.neighbors_from(self.best(self.groups.drop("mids"), None if k is None else k + 1, above), k)
+        with_itself = BestMatches(None if k is None else k + 1, above)
+        return self.neighbors_from(self._best(self.groups.drop("mids"), with_itself), k)
 
     def neighbors_from(self, group_lists: DataFrame, k: int | None = None) -> DataFrame:
         """(mid, recs): hand each group's list of up to `k` + 1 movies to all its members, less the member itself."""
@@ -66,16 +50,14 @@ class MovieIndex:
         others = F.when(F.col("own") > 0, around).otherwise(F.col("recs") if k is None else F.slice("recs", 1, k))
         return lists.where("size(recs) > 1 OR own = 0").select("mid", others.alias("recs"))
 
-    def neighbor_counts(self, above: float = SIMILAR_ABOVE) -> DataFrame:
+    def neighbor_counts(self, above: float) -> DataFrame:
         """(mid, count): the number of other movies similar to each dense unit vector, without listing them."""
-        counts = self._run(self.groups.drop("mids"), partial(count_matches, above=above), COUNTS)
+        counts = self._meet_all(MatchCounts(above), self.groups.drop("mids"), self.groups)
         return self._for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
 
-    def contenders(self, k: int | None) -> DataFrame:
+    def contenders(self, k: int) -> DataFrame:
         """The groups, less the copies that lose every tie to `k` lower mids and so can't make a list of that length."""
-        if k is None:
-            return self.groups
-        lowest = top_per_group(self.groups, self._columns, ["id"], k).drop("pos")
+        lowest = top_per_group(self.groups, self._vector, ["id"], k).drop("pos")
         return lowest.withColumn("mids", F.slice("mids", 1, k))
 
     def _fold_copies(self, vectors: DataFrame) -> DataFrame:
@@ -83,101 +65,51 @@ class MovieIndex:
 
         Sorting brings copies together, and lets a large group of them span many tasks.
         """
-        order = [F.xxhash64(*self._columns), F.col("mid")]
+        order = [F.xxhash64(*self._vector), F.col("mid")]
         ordered = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
         serial = F.col("serial")
-        runs = ordered.withColumn("serial", F.monotonically_increasing_id())
-        groups = runs.groupBy(*self._columns, serial - serial % self._limits.copies_per_row).agg(
+        numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
+        groups = numbered.groupBy(*self._vector, serial - serial % self._limits.copies_per_row).agg(
             F.min("mid").alias("id"), F.sort_array(F.collect_list("mid")).alias("mids")
         )
-        return groups.select("id", "mids", *self._columns)
-
-    def _for_each_copy(self, results: DataFrame) -> DataFrame:
-        """Repeat each row about a group's `id` for every `mid` in the group."""
-        members = self.groups.select("id", "mids")
-        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
-        copies = results.join(members.hint("merge" if self._broadcast is None else "broadcast"), "id")
-        return copies.select(F.explode("mids").alias("mid"), *results.drop("id").columns)
-
-    @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        """The groups as a broadcast variable, or None if they are too large for that, as stored or as a matrix."""
-        size = 8 * F.size("mids")
-        if "features" in self._columns:
-            size += 8 * F.size("features")
+        return groups.select("id", "mids", *self._vector)
+
+    def _measure(self) -> tuple[int, int]:
+        """The bytes that the groups take in a task, as stored and as a matrix, and about how many terms they have."""
+        numbers = F.size("mids") + (F.size("features") if "features" in self._vector else 0)
+        terms = F.col("terms") if "terms" in self._vector else F.array().cast("array<string>")
+        entries = self.groups.select(numbers.alias("numbers"), F.posexplode_outer(terms).alias("place", "term"))
+        once_per_row = F.zeroifnull("place") == 0
+        found = entries.agg(
+            F.count_if(once_per_row).alias("rows"),
+            F.zeroifnull(F.sum(F.when(once_per_row, F.col("numbers")))).alias("numbers"),
+            F.zeroifnull(F.sum(F.octet_length("term") + 8)).alias("sparse_bytes"),
+            F.approx_count_distinct("term", 0.1).alias("terms"),
+        ).first()
+        return 8 * (found.numbers + found.rows * found.terms) + found.sparse_bytes, found.terms
+
+    def _best(self, queries: DataFrame, wanted: BestMatches, exclude: DataFrame | None = None) -> DataFrame:
+        if self._broadcast:
+            return self._broadcast.run(wanted, queries, exclude)
+        # Exclusions could make room in a list for any copy.
+        movies = self.groups if wanted.k is None or exclude is not None else materialize(self.contenders(wanted.k))
         if self._is_sparse:
-            size += 8 * F.size("terms") + F.octet_length(F.array_join("terms", ""))
-        if (self.groups.agg(F.sum(size)).first()[0] or 0) > self._limits.broadcast_bytes:
-            return None
-        groups = self.groups.toArrow().combine_chunks()
-        terms = len(pc.unique(pc.list_flatten(groups["terms"]))) if self._is_sparse else 0
-        if terms > self._limits.broadcast_terms or 8 * terms * len(groups) > self._limits.broadcast_bytes:
-            return None
-        return self.groups.sparkSession.sparkContext.broadcast(groups)
-
-    def _matches(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None) -> DataFrame:
-        """(id, mid, score), unranked: distinct matches that include each query's `k` best, or all for None."""
-        if self._is_sparse:
-            return self._sparse_matches(materialize(queries), k, above, exclude)
-        lists = self._run(queries, partial(list_matches, k=k, above=above), LISTS, exclude, k)
-        return lists.select("id", F.inline("recs"))
+            matches = prefix_matches(wanted, queries, movies, exclude, self._limits)
+        else:
+            matches = self._meet_all(wanted, queries, movies, exclude).select("id", F.inline("recs"))
+        return ranked_lists(matches, "id", wanted.k)
 
-    def _run(
-        self, queries: DataFrame, kernel: Kernel, schema: str, exclude: DataFrame | None = None, k: int | None = None
+    def _meet_all(
+        self, kernel: Kernel, queries: DataFrame, movies: DataFrame, exclude: DataFrame | None = None
     ) -> DataFrame:
         """Let every query meet all movies, in one or more calls of `kernel`."""
-        if self._broadcast is not None:
-            return self._run_past_broadcast(queries, kernel, schema, exclude)
-        one_cell = F.explode(F.array(F.lit(0)))
-        queries = materialize(queries).withColumn("cell", one_cell)
-        movies = self._reachable(k, exclude).withColumn("cell", one_cell)
-        return run_in_tiles(queries, movies, exclude, kernel, schema, self._limits.block_size)
-
-    def _run_past_broadcast(
-        self, queries: DataFrame, kernel: Kernel, schema: str, exclude: DataFrame | None
-    ) -> DataFrame:
-        movies = self._broadcast
-        if exclude is not None:
-            # The indexed movies were just measured to be few. Keeping only those bounds every query's list.
-            indexed = F.broadcast(self.groups.select(F.explode("mids").alias("mid")))
-            relevant = exclude.join(indexed, "mid", "left_semi")
-            queries = queries.join(relevant.groupBy("id").agg(F.collect_set("mid").alias("excluded")), "id", "left")
-
-        def search_batches(batches):
-            for batch in batches:
-                if len(batch) and len(movies.value):
-                    yield from kernel(pa.table(batch), movies.value)
-
-        return queries.repartition(task_count(queries.sparkSession), "id").mapInArrow(search_batches, schema)
-
-    def _reachable(self, k: int | None, exclude: DataFrame | None) -> DataFrame:
-        """The `contenders`, unless exclusions could make room for any copy."""
-        return self.groups if k is None or exclude is not None else materialize(self.contenders(k))
-
-    def _sparse_matches(self, queries: DataFrame, k: int | None, above: float, exclude: DataFrame | None) -> DataFrame:
-        """Rare prefix terms have few partners and are joined. Crowded ones would flood the join, and go to tiles."""
-        movies = self._reachable(k, exclude)
-        query_postings = prefix_postings(queries, above)
-        movie_postings = materialize(prefix_postings(movies, above))
-        crowded = materialize(crowded_keys(movie_postings, "cell", self._limits.partners_per_term))
-
-        pairs = promising_pairs(query_postings, movie_postings.join(crowded, "cell", "left_anti"), above)
-        found = score_pairs(pairs, queries, movies, above).select("id", F.explode("mids").alias("mid"), "score")
-        if exclude is not None:
-            found = found.join(exclude, ["id", "mid"], "left_anti")
-        if crowded.isEmpty():
-            return found
-
-        def in_crowded_cells(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-            return vectors.join(postings.join(crowded, "cell", "left_semi").select("id", "cell"), "id")
-
-        lists = run_in_tiles(
-            in_crowded_cells(queries, query_postings),
-            in_crowded_cells(movies, movie_postings),
-            exclude,
-            partial(list_matches, k=k, above=above),
-            LISTS,
-            self._limits.block_size,
-        )
-        found = found.unionByName(lists.select("id", F.inline("recs")))
-        return found.groupBy("id", "mid").agg(F.max("score").alias("score"))
+        if self._broadcast:
+            return self._broadcast.run(kernel, queries, exclude)
+        in_one_cell = (rows.withColumn("cell", F.explode(F.lit([0]))) for rows in (queries, movies))
+        return run_in_tiles(kernel, *in_one_cell, exclude, self._limits.block_size)
+
+    def _for_each_copy(self, results: DataFrame) -> DataFrame:
+        """Repeat each row about a group's `id` for every `mid` in the group."""
+        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
+        members = self.groups.select("id", "mids").hint("broadcast" if self._broadcast else "merge")
+        return results.join(members, "id").select(F.explode("mids").alias("mid"), *results.drop("id").columns)

@@ -5,7 +5,7 @@ ascending `mids` that share it. A vector is dense (`features`), sparse (`terms`
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,6 @@ import pyarrow.compute as pc
 from reelpick.operators.arrays import flatten, ranges, to_matrix
 from reelpick.settings import SCORE_DECIMALS
 
-# The schemas of the two kinds of result.
-LISTS = "id bigint, recs array<struct<mid: bigint, score: double>>"
-COUNTS = "id bigint, count bigint"
-
 # Scores held in memory at a time.
 SLAB_SIZE = 1 << 21
 
@@ -25,61 +21,79 @@ SLAB_SIZE = 1 << 21
 TIE_WIDTH = 2 * 10.0**-SCORE_DECIMALS
 
 
-class Matches(NamedTuple):
-    rows: np.ndarray
-    mids: np.ndarray
-    scores: np.ndarray
-
-    def take(self, selection: np.ndarray) -> "Matches":
-        return Matches(*(column[selection] for column in self))
-
-    def best(self, k: int | None) -> "Matches":
-        """Each row's first `k` matches, by descending score and then by mid."""
-        ordered = self.take(np.lexsort((self.mids, -self.scores.round(SCORE_DECIMALS), self.rows)))
-        if k is None:
-            return ordered
-        return ordered.take(np.arange(len(self.rows)) - np.searchsorted(ordered.rows, ordered.rows) < k)
-
-
-def list_matches(queries: pa.Table, movies: pa.Table, k: int | None, above: float) -> Iterator[pa.RecordBatch]:
-    """`LISTS` of the `k` best matches, or all, for the queries that have any."""
-    ids = np.asarray(queries["id"])
-    for found in _matches(queries, movies, k, above):
-        starts = np.flatnonzero(np.diff(found.rows, prepend=-1))
-        entries = pa.StructArray.from_arrays([found.mids, found.scores], ["mid", "score"])
-        recs = pa.ListArray.from_arrays(np.append(starts, len(entries)).astype(np.int32), entries)
-        yield pa.record_batch({"id": ids[found.rows[starts]], "recs": recs})
-
-
-def count_matches(queries: pa.Table, movies: pa.Table, above: float) -> Iterator[pa.RecordBatch]:
-    """`COUNTS` of how many movies each query matches."""
-    ids, sizes = np.asarray(queries["id"]), np.asarray(pc.list_value_length(movies["mids"]), dtype=np.int64)
-    for start, scores in _slabs(queries, movies, above, len(movies)):
-        counts = (scores.round(SCORE_DECIMALS) > above) @ sizes
-        yield pa.record_batch({"id": ids[start : start + len(scores)], "count": counts})
-
-
-def _matches(queries: pa.Table, movies: pa.Table, k: int | None, above: float) -> Iterator[Matches]:
-    """The best matches of one slab of queries after another. Vectors are scored first, then expanded to movies."""
-    vector_of, mids = flatten(movies["mids"])
-    sizes = np.bincount(vector_of)
-    starts = np.cumsum(sizes) - sizes
-    excluded_rows, excluded_members = _exclusions(queries, mids)
-    for start, scores in _slabs(queries, movies, above, len(mids) if k is None else len(movies)):
-        inside = slice(*np.searchsorted(excluded_rows, [start, start + len(scores)]))
-        barred_rows, barred_members = excluded_rows[inside] - start, excluded_members[inside]
-        # Positions in `scores`, one for each excluded movie. A vector drops out once all its movies are excluded.
-        barred = np.sort(barred_rows * len(movies) + vector_of[barred_members])
-        scores.flat[barred[_occurrences(barred, barred) == sizes[barred % len(movies)]]] = -np.inf
+@dataclass(frozen=True)
+class BestMatches:
+    """Lists the `k` best movies, or all, that score above `above`, for the queries that have any."""
+
+    k: int | None
+    above: float
+
+    schema = "id bigint, recs array<struct<mid: bigint, score: double>>"
+
+    def __call__(self, queries: pa.Table, movies: pa.Table) -> Iterator[pa.RecordBatch]:
+        k, ids, members = self.k, np.asarray(queries["id"]), _Members(movies["mids"])
+        barred_rows, barred = members.excluded_by(queries)
+        for start, scores in _slabs(queries, movies, self.above, len(members.mids) if k is None else len(movies)):
+            inside = slice(*np.searchsorted(barred_rows, [start, start + len(scores)]))
+            rows, found, values = members.contenders(scores, barred_rows[inside] - start, barred[inside], k, self.above)
+            order = _best_first(rows, values, members.ranks[found])
+            if k is not None:
+                order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            yield _lists(ids[start:], rows[order], members.mids[found[order]], values[order])
+
+
+@dataclass(frozen=True)
+class MatchCounts:
+    """Counts for each query the movies that score above `above`."""
+
+    above: float
+
+    schema = "id bigint, count bigint"
+
+    def __call__(self, queries: pa.Table, movies: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, sizes = np.asarray(queries["id"]), _Members(movies["mids"]).sizes
+        for start, scores in _slabs(queries, movies, self.above, len(movies)):
+            counts = _passes(scores, self.above) @ sizes
+            yield pa.record_batch({"id": ids[start : start + len(scores)], "count": counts})
+
+
+Kernel = BestMatches | MatchCounts
+
+
+class _Members:
+    """The movies of all vectors, numbered one after another."""
+
+    def __init__(self, mids: pa.ChunkedArray):
+        self.vectors, self.mids = flatten(mids)
+        self.ranks = self.mids.argsort().argsort()
+        self.sizes = np.bincount(self.vectors)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def excluded_by(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The query's row and the member's number for each excluded movie that is among the members."""
+        if "excluded" not in queries.column_names:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        rows, mids = flatten(queries["excluded"])
+        members = np.asarray(pc.index_in(mids, pa.array(self.mids)).fill_null(-1), dtype=np.int64)
+        return rows[members >= 0], members[members >= 0]
+
+    def contenders(
+        self, scores: np.ndarray, excluded_rows: np.ndarray, excluded: np.ndarray, k: int | None, above: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ascending rows, the members and the scores of allowed matches that include each row's `k` best."""
+        width = len(self.sizes)
+        # A position in `scores` for each excluded member. A vector drops out once all its members are excluded.
+        barred = np.sort(excluded_rows * width + self.vectors[excluded])
+        scores.flat[barred[_occurrences(barred, barred) == self.sizes[barred % width]]] = -np.inf
 
         kept = np.flatnonzero(scores >= _floor(scores, k, above) - TIE_WIDTH)
-        rows, vectors = np.divmod(kept, len(movies))
-        needed = sizes[vectors] if k is None else np.minimum(sizes[vectors], k + _occurrences(barred, kept))
-        members = ranges(starts[vectors], needed)
+        kept = kept[_passes(scores.ravel()[kept], above)]
+        rows, vectors = np.divmod(kept, width)
+        needed = self.sizes[vectors] if k is None else np.minimum(self.sizes[vectors], k + _occurrences(barred, kept))
+        members = ranges(self.starts[vectors], needed)
         rows, values = np.repeat(rows, needed), np.repeat(scores.ravel()[kept], needed)
-        allowed = ~np.isin(rows * len(mids) + members, barred_rows * len(mids) + barred_members)
-        allowed &= values.round(SCORE_DECIMALS) > above
-        yield Matches(rows + start, mids[members], values).take(allowed).best(k)
+        allowed = ~np.isin(rows * len(self.mids) + members, excluded_rows * len(self.mids) + excluded)
+        return rows[allowed], members[allowed], values[allowed]
 
 
 def _slabs(queries: pa.Table, movies: pa.Table, above: float, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,8 +109,7 @@ def _slabs(queries: pa.Table, movies: pa.Table, above: float, width: int) -> Ite
     for start in range(0, len(queries), height):
         scores, *others = (left[start : start + height] @ right.T for left, right in parts)
         for other in others:
-            both_pass = np.minimum(scores, other).round(SCORE_DECIMALS) > above
-            scores = np.where(both_pass, (scores + other) / 2, -np.inf)
+            scores = np.where(_passes(scores, above) & _passes(other, above), (scores + other) / 2, -np.inf)
         yield start, scores
 
 
@@ -109,6 +122,11 @@ def _term_matrix(vectors: pa.Table, terms: pa.Array) -> np.ndarray:
     return matrix
 
 
+def _passes(scores: np.ndarray, above: float) -> np.ndarray:
+    """Whether the scores, at `SCORE_DECIMALS`, are above the threshold."""
+    return scores >= above + 0.5 * 10.0**-SCORE_DECIMALS
+
+
 def _floor(scores: np.ndarray, k: int | None, above: float) -> np.ndarray | float:
     """For each row, a score that its `k` best reach. The maxima of a few lanes give one far faster than sorting."""
     height, width = scores.shape
@@ -119,13 +137,20 @@ def _floor(scores: np.ndarray, k: int | None, above: float) -> np.ndarray | floa
     return np.fmax(np.partition(maxima, -k, axis=1)[:, [-k]], above)
 
 
-def _exclusions(queries: pa.Table, mids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The query row and the position in `mids` of each excluded movie that is among them."""
-    if "excluded" not in queries.column_names:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    rows, excluded = flatten(queries["excluded"])
-    members = np.asarray(pc.index_in(excluded, pa.array(mids)).fill_null(-1), dtype=np.int64)
-    return rows[members >= 0], members[members >= 0]
+def _best_first(rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The order by row, descending score and rank. Where the three fit into one integer, sorting is much faster."""
+    levels = -np.rint(scores * 10.0**SCORE_DECIMALS)
+    n_rows, n_levels, n_ranks = rows.max(initial=0) + 1, 4 * np.abs(levels).max(initial=1), ranks.max(initial=0) + 1
+    if n_rows * n_levels * n_ranks > 2**62:
+        return np.lexsort((ranks, levels, rows))
+    return ((rows * int(n_levels) + levels.astype(np.int64)) * n_ranks + ranks).argsort()
+
+
+def _lists(ids: np.ndarray, rows: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    entries = pa.StructArray.from_arrays([mids, scores], ["mid", "score"])
+    recs = pa.ListArray.from_arrays(np.append(starts, len(entries)).astype(np.int32), entries)
+    return pa.record_batch({"id": ids[rows[starts]], "recs": recs})
 
 
 def _occurrences(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -11,42 +11,78 @@ from pyspark.sql import functions as F
 
 from reelpick.functions.numbers import comparable
 from reelpick.functions.vectors import dot, sparse_dot
+from reelpick.operators.search.kernel import BestMatches
+from reelpick.operators.search.limits import SearchLimits
+from reelpick.operators.search.tiles import run_in_tiles
+from reelpick.operators.skew import crowded_keys
+from reelpick.sources.scratch import materialize
 
 # Bounds are widened by this, so that floating-point error can only keep a pair, never lose one.
 SLACK = 1e-6
 
 
-def prefix_postings(vectors: DataFrame, above: float) -> DataFrame:
-    """One row per vector and prefix term (`cell`), with the vector's length after that term and after the prefix."""
+def prefix_matches(
+    wanted: BestMatches, queries: DataFrame, movies: DataFrame, exclude: DataFrame | None, limits: SearchLimits
+) -> DataFrame:
+    """Distinct (id, mid, score) that include the `wanted` matches, less the (id, mid) pairs in `exclude`.
+
+    Rare prefix terms have few partners and are joined. Crowded ones would flood the join, and go to tiles.
+    """
+    query_postings = _postings(queries, wanted.above)
+    movie_postings = materialize(_postings(movies, wanted.above))
+    crowded = materialize(crowded_keys(movie_postings, "term", limits.partners_per_term))
+
+    pairs = _promising_pairs(query_postings, movie_postings.join(crowded, "term", "left_anti"), wanted.above)
+    found = _score_pairs(pairs, queries, movies, wanted.above).select("id", F.explode("mids").alias("mid"), "score")
+    if exclude is not None:
+        found = found.join(exclude.distinct(), ["id", "mid"], "left_anti")
+    if crowded.isEmpty():
+        return found
+
+    def in_crowded_cells(vectors: DataFrame, postings: DataFrame) -> DataFrame:
+        cells = postings.join(crowded, "term", "left_semi").select("id", F.xxhash64("term").alias("cell"))
+        return vectors.join(cells, "id")
+
+    # Each term may widen a tile's matrices, so a sparse vector takes the room of many dense ones.
+    room = 4 * F.greatest(F.size("terms"), F.lit(16))
+    sides = in_crowded_cells(queries, query_postings), in_crowded_cells(movies, movie_postings)
+    lists = run_in_tiles(wanted, *sides, exclude, limits.block_size, room)
+    found = found.unionByName(lists.select("id", F.inline("recs")))
+    return found.groupBy("id", "mid").agg(F.max("score").alias("score"))
+
+
+def _postings(vectors: DataFrame, above: float) -> DataFrame:
+    """One row per vector and prefix term, with the vector's length after that term and after the prefix."""
     entries = vectors.select("id", F.posexplode(F.arrays_zip("terms", "weights")).alias("place", "entry"))
-    entries = entries.select("id", "place", F.col("entry.terms").alias("cell"), F.col("entry.weights").alias("weight"))
+    entries = entries.select("id", "place", "entry.*").toDF("id", "place", "term", "weight")
     vector = Window.partitionBy("id")
     later_terms = vector.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    after_term = F.sqrt(F.coalesce(F.sum(F.col("weight") ** 2).over(later_terms), F.lit(0.0)))
+    after_term = F.sqrt(F.zeroifnull(F.sum(F.col("weight") ** 2).over(later_terms)))
     prefix = entries.withColumn("after_term", after_term).where(F.hypot("weight", "after_term") > above - SLACK)
     return prefix.withColumn("after_prefix", F.min("after_term").over(vector)).drop("place")
 
 
-def promising_pairs(query_postings: DataFrame, movie_postings: DataFrame, above: float) -> DataFrame:
+def _promising_pairs(query_postings: DataFrame, movie_postings: DataFrame, above: float) -> DataFrame:
     """(id, partner) for the pairs whose shared prefix terms, plus the most that their rests can add, pass."""
-    shared = query_postings.alias("q").join(movie_postings.alias("m"), "cell")
+    shared = query_postings.alias("q").join(movie_postings.alias("m"), "term")
     rest = F.greatest(F.col("q.after_prefix") * F.col("m.after_term"), F.col("m.after_prefix") * F.col("q.after_term"))
     bound = F.sum(F.col("q.weight") * F.col("m.weight")) + F.min(rest)
     pairs = shared.groupBy(F.col("q.id").alias("id"), F.col("m.id").alias("partner")).agg(bound.alias("bound"))
     return pairs.where(F.col("bound") > above - SLACK).drop("bound")
 
 
-def score_pairs(pairs: DataFrame, queries: DataFrame, movies: DataFrame, above: float) -> DataFrame:
+def _score_pairs(pairs: DataFrame, queries: DataFrame, movies: DataFrame, above: float) -> DataFrame:
     """(id, mids, score) for those of the (id, partner) pairs that really pass."""
     both = pairs.join(queries.select("id", _vector(queries).alias("q")), "id").join(
         movies.select(F.col("id").alias("partner"), "mids", _vector(movies).alias("m")), "partner"
     )
-    sparse = sparse_dot("q.sparse", "m.sparse")
-    if "features" not in movies.columns:
-        return both.select("id", "mids", sparse.alias("score")).where(comparable("score") > above)
-    dense = dot("q.features", "m.features")
-    passing = both.where(comparable(F.least(sparse, dense)) > above)
-    return passing.select("id", "mids", ((sparse + dense) / 2).alias("score"))
+    products = [sparse_dot("q.sparse", "m.sparse")]
+    if "features" in movies.columns:
+        products.append(dot("q.features", "m.features"))
+    # The generator keeps the filter from being pushed into the join, where it would compute the products again.
+    scored = both.select("id", "mids", F.explode(F.array(F.array(*products))).alias("products"))
+    passing = scored.where(comparable(F.array_min("products")) > above)
+    return passing.select("id", "mids", ((F.array_min("products") + F.array_max("products")) / 2).alias("score"))
 
 
 def _vector(rows: DataFrame) -> Column:

@@ -4,38 +4,42 @@ Each side of a cell is hashed into as many blocks as its size demands. A tile is
 so a crowded cell becomes many equal tasks. Only the vectors are shuffled, never pairs of them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpick.operators.skew import bucket
+from reelpick.operators.search.kernel import Kernel
+from reelpick.operators.skew import broadcast_if_small, bucket
 from reelpick.session import task_count
 from reelpick.sources.scratch import materialize
 
-Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
-
-_TILE = ["cell", "query_block", "movie_block"]
-
 
 def run_in_tiles(
-    queries: DataFrame, movies: DataFrame, exclude: DataFrame | None, kernel: Kernel, schema: str, block_size: int
+    kernel: Kernel,
+    queries: DataFrame,
+    movies: DataFrame,
+    exclude: DataFrame | None,
+    block_size: int,
+    room: Column | int = 1,
 ) -> DataFrame:
-    """Apply `kernel` to every tile. Both inputs have a `cell`; `exclude` holds the (id, mid) pairs to leave out."""
-    grid = materialize(
-        _blocks(queries, block_size, "query_blocks").join(_blocks(movies, block_size, "movie_blocks"), "cell")
-    )
+    """Apply `kernel` to every tile. `exclude` holds the (id, mid) pairs to leave out.
+
+    Queries and movies have an integer `cell`, and each takes `room` places in a block.
+    """
+
+    def blocks_per_cell(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.sum(F.lit(room)) / block_size).alias(name))
+
+    grid = blocks_per_cell(queries, "query_blocks").join(blocks_per_cell(movies, "movie_blocks"), "cell")
+    grid = broadcast_if_small(materialize(grid))
     queries = queries.join(grid, "cell").withColumn("query_block", bucket(["id"], F.col("query_blocks")))
     movies = movies.join(grid, "cell").withColumn("movie_block", bucket(["id"], F.col("movie_blocks")))
     queries = queries.withColumn("movie_block", _each_of("movie_blocks"))
     if exclude is not None:
-        # A query carries only the exclusions that concern the tile, so the busiest user's stay bounded too.
-        places = movies.select("cell", "movie_block", F.explode("mids").alias("mid"))
-        per_tile = exclude.join(places, "mid").groupBy("id", "cell", "movie_block")
-        excluded = per_tile.agg(F.collect_set("mid").alias("excluded"))
-        queries = queries.join(excluded, ["id", "cell", "movie_block"], "left")
+        queries = queries.join(_exclusions_per_block(exclude, movies), ["id", "cell", "movie_block"], "left")
     movies = movies.withColumn("query_block", _each_of("query_blocks"))
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,19 +49,24 @@ def run_in_tiles(
         if len(tile_queries) and len(tile_movies):
             yield from kernel(tile_queries, tile_movies)
 
-    both = queries.unionByName(movies, allowMissingColumns=True).drop("query_blocks", "movie_blocks")
-    return both.repartition(task_count(both.sparkSession), *_TILE).groupBy(*_TILE).applyInArrow(search_tile, schema)
+    both = _deal_out(queries.unionByName(movies, allowMissingColumns=True))
+    return both.groupBy("task", "cell", "query_block", "movie_block").applyInArrow(search_tile, kernel.schema)
 
 
-def _blocks(rows: DataFrame, block_size: int, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.sum(_room(rows)) / block_size).cast("int").alias(name))
+def _exclusions_per_block(exclude: DataFrame, movies: DataFrame) -> DataFrame:
+    """A query carries only the exclusions that concern the tile, so the busiest user's stay bounded too."""
+    places = movies.select("cell", "movie_block", F.explode("mids").alias("mid"))
+    per_block = exclude.distinct().join(places, "mid").groupBy("id", "cell", "movie_block")
+    return per_block.agg(F.collect_list("mid").alias("excluded"))
 
 
-def _room(rows: DataFrame) -> Column:
-    """The room a row takes in a block, counted in dense vectors. Each sparse term may widen the tile's matrices."""
-    room = 4 * F.greatest(F.size("terms"), F.lit(16)) if "terms" in rows.columns else F.lit(1)
-    return room + F.size("mids") / 64 if "mids" in rows.columns else room
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """Give a cell's tiles to the tasks in turn. Hashing would balance them badly where there are few."""
+    tasks = task_count(rows.sparkSession)
+    turn = bucket(["cell"], tasks) + F.col("query_block") * F.col("movie_blocks") + F.col("movie_block")
+    dealt = rows.withColumn("task", (turn % tasks).cast("int")).drop("query_blocks", "movie_blocks")
+    return dealt.repartitionById(tasks, "task")
 
 
 def _each_of(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    return F.explode(F.sequence(F.lit(0), F.col(blocks).cast("int") - 1))

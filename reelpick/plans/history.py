@@ -78,7 +78,7 @@ def replay_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRul
 
 
 def measure_live_uptake(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
-    """Judge a scoring rule on the recorded topic: how often did users go on to rate each place of their list?
+    """Test a scoring rule on the recorded topic: how often did users go on to rate each place of their list?
 
     Only lists that were followed by another message of their user count as offered.
     """

@@ -134,8 +134,9 @@ def live_recs_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTINUED_RECS_SQL = f"""
-    WITH everything AS (SELECT * FROM {sql.EVENTS} UNION ALL BY NAME SELECT * FROM {sql.SCORED_RATINGS} WHERE ts NOTNULL),
-    newest AS {sql.top("everything", "uid", "seq DESC NULLS LAST, ts DESC, mid DESC, score DESC", 21)}
+    WITH everything AS (
+        SELECT * FROM {sql.EVENTS} UNION ALL BY NAME SELECT * FROM {sql.SCORED_RATINGS} WHERE ts IS NOT NULL
+    ), newest AS {sql.top("everything", "uid", "seq DESC NULLS LAST, ts DESC, mid DESC, score DESC", 21)}
     SELECT uid, mid, score, (SELECT max(seq) FROM newest WHERE uid = scores.uid) AS seq
     FROM {_live_scores("(SELECT uid, 0 AS seq, pos AS age, mid, score AS rating FROM newest)")} scores
 """

@@ -13,7 +13,8 @@ def utc(seconds: str, pattern: str) -> str:
 
 def top(rows: str, group: str, order: str, k: int) -> str:
     """Each group's first `k` rows, with `pos`."""
-    return f"(SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {order})::INT AS pos FROM {rows} QUALIFY pos <= {k})"
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
+    return f"(SELECT *, {place}::INT AS pos FROM {rows} QUALIFY pos <= {k})"
 
 
 def _fields(table: str, text: str, separator: str) -> str:
@@ -96,7 +97,8 @@ def mean_scores(ratings: str) -> str:
 def genre_charts(movies: str, ratings: str) -> str:
     matches = f"""(
         SELECT genre, mid, title, score
-        FROM {movies} JOIN {mean_scores(ratings)} USING (mid) JOIN genre_names ON contains(lower(genres), lower(genre)))"""
+        FROM {movies} JOIN {mean_scores(ratings)} USING (mid)
+        JOIN genre_names ON contains(lower(genres), lower(genre)))"""
     return top(matches, "genre", "round(score, 9) DESC, mid", 10)
 
 

@@ -95,9 +95,10 @@ def _track_totals(
 
     def apply(changed: DataFrame, sink: Store) -> None:
         history = sink.read(tables.LIVE_MOVIE_STATISTICS, matching(changed, "mid")).select("mid", "stored")
+        n_scores = F.col("n_live") + F.zeroifnull("stored.n_scores")
         totals = {
             "count": F.col("n_live") + F.zeroifnull("stored.count"),
-            "avg": (F.col("total") + F.zeroifnull("stored.total")) / (F.col("n_live") + F.zeroifnull("stored.n_scores")),
+            "avg": (F.col("total") + F.zeroifnull("stored.total")) / n_scores,
         }
         sink.upsert(tables.LIVE_MOVIE_STATISTICS, changed.join(history, "mid", "left").withColumns(totals))
         afterwards(sink)

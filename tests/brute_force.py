@@ -93,7 +93,8 @@ def genre_tokens(movies: list[tuple]) -> dict[int, list[str]]:
 
 def hashed_weights(movies: list[tuple]) -> list[tuple]:
     """(mid, bucket, tf, df, weight)."""
-    counts = {mid: Counter(murmur3(word.encode()) % 25 for word in words) for mid, words in genre_tokens(movies).items()}
+    documents = genre_tokens(movies).items()
+    counts = {mid: Counter(murmur3(word.encode()) % 25 for word in words) for mid, words in documents}
     df = Counter(bucket for buckets in counts.values() for bucket in buckets)
     return [
         (mid, bucket, tf, df[bucket], tf * math.log((len(counts) + 1) / (df[bucket] + 1)))
@@ -136,7 +137,8 @@ def solve(ratings: list[tuple], fixed: dict, reg: float = 0.01) -> dict[int, np.
     solved = {}
     for own, numbers in rows.items():
         design, target = np.array(numbers)[:, :-1], np.array(numbers)[:, -1]
-        solved[own] = np.linalg.solve(design.T @ design + reg * len(target) * np.eye(design.shape[1]), design.T @ target)
+        penalty = reg * len(target) * np.eye(design.shape[1])
+        solved[own] = np.linalg.solve(design.T @ design + penalty, design.T @ target)
     return solved
 
 

@@ -16,13 +16,16 @@ USERS = [GUEST, 0, -3, 2**63 - 1, *range(100, 140)]
 MOVIES = [HIT, 0, -5, -(2**63), *range(10, 90)]
 
 GENRES = [
-    *("Action|Adventure", "adventure | ACTION", "Science fiction|War", "Musical", "Music|Award", "Comedy|Comedy|Crime"),
+    *("Action|Adventure", "adventure | ACTION", "Science fiction|War", "Musical", "Music|Award", "War|War|Crime"),
     *("|Horror|", "Épopée\tWar", "Crime||Drama", "Drama\xa0War", "Tv movie", "100%_(x)", "|", " ", "", None),
 ]
-TAGS = ["funny", " Funny\t", "FUNNY", "a|b", "a", "b", "été", "e\u0301te\u0301", "🎬", "￮", 'say "hi"', "", " ", None]
+TAGS = ["fun", " Fun\t", "FUN", "a|b", "a", "b", "été", "e\u0301te\u0301", "🎬", "￮", 'say "hi"', "", " ", None]
 ODD_SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10.0]
 ODD_TIMES = [None, 0, -1, 2**31 - 1, -(2**31), 1704067199, 1704067200]
-BROKEN_FIELDS = ["", " ", "x", "NaN", "Infinity", "1e999", "4d", "12.0", "4,5", "١٢", "5\xa0", "9" * 20, "1704067200000"]
+BROKEN_FIELDS = [
+    *("", " ", "x", "NaN", "Infinity", "1e999", "4d", "12.0", "4,5"),
+    *("١٢", "5\xa0", "9" * 20, "1704067200000"),
+]
 
 
 def write_tables(folder, **rows: list[tuple]) -> str:

@@ -64,7 +64,7 @@ def test_epoch_seconds_drop_the_fraction_downwards(evaluate):
 def test_dot_product_takes_vectors_of_any_length(evaluate):
     pairs = [np.random.default_rng(length).normal(size=(2, length)) for length in (0, 1, 49, 50, 51, 200)]
     left, right = ([pair[side].tolist() for pair in pairs] for side in (0, 1))
-    found = evaluate(lambda *_: vectors.dot("c0", "c1"), [*left, None], [*right, [1.0]])
+    found = evaluate(vectors.dot, [*left, None], [*right, [1.0]])
     assert found == [*(pytest.approx(a @ b) for a, b in pairs), None]
 
 

@@ -4,16 +4,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelpick.operators.search import kernel
 from reelpick.operators.search.approximate import Approximation, approximate_best, approximate_neighbors
-from reelpick.operators.search.index import MovieIndex, SearchLimits
+from reelpick.operators.search.index import MovieIndex
+from reelpick.operators.search.kernel import BestMatches
+from reelpick.operators.search.limits import SearchLimits
 from reelpick.queries import content, scoring
 from tests import brute_force
 from tests.comparing import as_tuples, assert_same_rows, read_rows
 
 BROADCAST = SearchLimits()
-SPREAD = SearchLimits(broadcast_bytes=0, block_size=16, copies_per_row=4)
-SPREAD_SPARSE = SearchLimits(broadcast_bytes=0, block_size=640, copies_per_row=4, partners_per_term=5)
+TILES = SearchLimits(broadcast_bytes=0, block_size=16, copies_per_row=4)
+PREFIXES = SearchLimits(dense_terms=0, block_size=640, copies_per_row=4, partners_per_term=5)
 
 
 def with_copies(vectors: np.ndarray) -> dict[int, np.ndarray]:
@@ -60,18 +61,16 @@ def test_the_kernel_handles_ties_copies_and_exclusions(seed, n_vectors, k, scale
     movies, queries = dict(enumerate(vectors[owners])), dict(enumerate(draw.integers(-2, 3, (7, 3)) * 1.0))
     barred = exclusions(queries, movies)
     excluded = pa.array([[mid for own, mid in barred if own == key] for key in queries], pa.list_(pa.int64()))
-    batches = kernel.list_matches(
+    batches = BestMatches(k, 0.0)(
         pa.table({"id": list(queries), "features": list(queries.values()), "excluded": excluded}),
         pa.table({"mids": [np.flatnonzero(owners == row) for row in range(n_vectors)], "features": list(vectors)}),
-        k,
-        0.0,
     )
     expected = brute_force.best(queries, movies, k, 0.0, barred)
     found = [row for batch in batches for row in batch.to_pylist()]
     assert_same_rows(found, [(key, listed) for key, listed in expected.items() if listed])
 
 
-@pytest.mark.parametrize("limits", [BROADCAST, SPREAD], ids=["broadcast", "tiles"])
+@pytest.mark.parametrize("limits", [BROADCAST, TILES], ids=["broadcast", "tiles"])
 def test_dense_search_is_exact(spark, executed, limits):
     draw = np.random.default_rng(1)
     movies = brute_force.units(with_copies(draw.integers(-1, 3, (90, 4)) * 1.0))
@@ -81,13 +80,14 @@ def test_dense_search_is_exact(spark, executed, limits):
 
     found = index.best(asking, 5, 0.0, spark.createDataFrame([*barred, *barred], "id long, mid long"))
     assert_lists(found, brute_force.best(queries, movies, 5, 0.0, barred))
-    assert_lists(index.neighbors(5), brute_force.neighbors(movies, 5))
-    assert_lists(index.neighbors(), brute_force.neighbors(movies))
-    assert_same_rows(index.neighbor_counts(), [(mid, len(own)) for mid, own in brute_force.neighbors(movies).items()])
+    assert_lists(index.neighbors(5, 0.6), brute_force.neighbors(movies, 5))
+    assert_lists(index.neighbors(None, 0.6), brute_force.neighbors(movies))
+    counts = [(mid, len(listed)) for mid, listed in brute_force.neighbors(movies).items()]
+    assert_same_rows(index.neighbor_counts(0.6), counts)
     assert executed.unscalable_steps() == []
 
 
-@pytest.mark.parametrize("limits", [BROADCAST, SPREAD_SPARSE], ids=["broadcast", "prefixes"])
+@pytest.mark.parametrize("limits", [BROADCAST, TILES, PREFIXES], ids=["broadcast", "tiles", "prefixes"])
 def test_sparse_search_is_exact(spark, executed, limits):
     draw = np.random.default_rng(2)
     weights = draw.integers(1, 4, (140, 16)) * (draw.random((140, 16)) < np.geomspace(0.03, 0.7, 16)) * 1.0
@@ -97,8 +97,8 @@ def test_sparse_search_is_exact(spark, executed, limits):
 
     found = index.best(sparse(spark, queries, "id"), 5, 0.0, spark.createDataFrame(list(barred), "id long, mid long"))
     assert_lists(found, brute_force.best(queries, movies, 5, 0.0, barred))
-    assert_lists(index.neighbors(5), brute_force.neighbors(movies, 5))
-    assert_lists(index.neighbors(), brute_force.neighbors(movies))
+    assert_lists(index.neighbors(5, 0.6), brute_force.neighbors(movies, 5))
+    assert_lists(index.neighbors(None, 0.6), brute_force.neighbors(movies))
     assert executed.unscalable_steps() == []
 
 
@@ -110,7 +110,7 @@ def test_two_part_vectors_must_be_similar_in_both_parts(spark):
     apart = {(a, b) for a in words for b in words if round(min(words[a] @ words[b], factors[a] @ factors[b]), 9) <= 0.6}
     joined = brute_force.units({mid: np.concatenate([words[mid], factors[mid]]) for mid in words})
     expected = brute_force.best(joined, joined, 4, 0.6, apart | {(mid, mid) for mid in words})
-    assert_lists(MovieIndex(vectors, SPREAD_SPARSE).neighbors(4), expected)
+    assert_lists(MovieIndex(vectors, PREFIXES).neighbors(4, 0.6), expected)
 
 
 def test_hashed_genre_weights(on_all_data):

@@ -162,6 +162,7 @@ def test_kafka_records_become_messages_and_back(spark):
     messages = topics.from_kafka_records(records, tables.RATING_MESSAGES)
     seqs, times, payloads = zip(*as_tuples(messages))
     assert seqs[0] < seqs[1] < seqs[2] and set(times) == {moment.replace(tzinfo=None)} and payloads == ("a", "b", None)
-    assert topics.to_kafka_records(messages.selectExpr("*", "'k' AS msg_key")).first().asDict() == dict(key="k", value="a")
+    sent = topics.to_kafka_records(messages.selectExpr("*", "'k' AS msg_key"))
+    assert sent.first().asDict() == {"key": "k", "value": "a"}
     with pytest.raises(ValueError, match="expected kafka://"):
         topics.read_topic(spark, "kafka://servers-without-topic", tables.RATING_MESSAGES)
