@@ -1,20 +1,16 @@
 """A folder of Parquet tables that jobs can replace, append to and upsert into while others read them.
 
-Nothing is ever overwritten. Each write goes to a new folder and counts once an empty marker file names it:
+Plain Parquet has no atomic overwrite and no upsert. So every write adds a folder, as `commits` describes, and a read
+takes each key from the newest one. A job that is stopped halfway leaves the table as it was, and a job may write the
+table that it reads. A table takes one writer at a time.
 
-    <root>/ratings/0000000002-3f9a6c1e/part-....parquet
-    <root>/ratings/_commits/0000000002.0000000002.3f9a6c1e.<label>
-
-So a job that is stopped halfway leaves the table as it was, and a job may write the table that it reads. A table
-takes one writer at a time. A table that was never written here is read from the plain export `<root>/<name>.parquet`.
+A table that was never written here is read from the plain export `<root>/<name>.parquet`.
 """
 
 import time
 from collections.abc import Callable, Mapping
 from copy import copy
 from functools import partial
-from itertools import takewhile
-from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpick.session import concurrently
+from reelpick.sources.commits import MARKER_FOLDER, Commit, in_use, newest_run, write_number
 from reelpick.sources.files import Files
 from reelpick.sources.tables import Table
 
@@ -37,26 +34,8 @@ READER_GRACE_SECONDS = 600
 ROW_GROUP_BYTES = 16 << 20
 
 
-class Commit(NamedTuple):
-    """One written folder. It stands for the writes numbered `first` to `last`; a replacement has `first` 0."""
-
-    first: int
-    last: int
-    token: str
-    label: str
-
-    @classmethod
-    def from_marker(cls, name: str) -> "Commit":
-        first, last, token, label = name.split(".", 3)
-        return cls(int(first), int(last), token, label)
-
-    @property
-    def marker(self) -> str:
-        return f"_commits/{self.first:010d}.{self.last:010d}.{self.token}.{self.label}"
-
-    @property
-    def folder(self) -> str:
-        return f"{self.last:010d}-{self.token}"
+def all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Store:
@@ -67,6 +46,8 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._label = ""
+        self._oldest_scans: dict[Table, tuple[Commit, DataFrame]] = {}
+        # The commits written through this object, each with the time at which it was found to be out of use.
         self._own_commits: dict[Table, dict[Commit, float | None]] = {}
 
     def once(self, label: str) -> "Store":
@@ -78,6 +59,10 @@ class Store:
         labelled._label = quote(label, safe="")
         return labelled
 
+    def has(self, table: Table) -> bool:
+        """Whether the table can be read, be it only from an export."""
+        return self.was_written(table) or self._files.exists(self.export_path(table))
+
     def was_written(self, table: Table) -> bool:
         return bool(self._commits(table))
 
@@ -87,22 +72,19 @@ class Store:
 
     def origin(self, table: Table) -> str:
         """The label under which the table was last replaced, if any."""
-        current = _current(self._commits(table))
+        current = in_use(self._commits(table))
         return current[0].label if current else ""
 
-    def has(self, table: Table) -> bool:
-        return self.was_written(table) or self._files.exists(self.export_path(table))
-
     def export_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 
-    def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+    def read(self, table: Table, only: RowFilter = all_rows) -> DataFrame:
         """The table as it is now, whatever is written later. `only` selects keys before upserts are resolved."""
-        if current := _current(self._commits(table)):
+        if current := in_use(self._commits(table)):
             return self._merge(table, current, only)
-        return self._scan(table, [self.export_path(table)], only)
+        return only(self.spark.read.schema(table.columns).parquet(self.export_path(table)))
 
-    def read_or_empty(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, only: RowFilter = all_rows) -> DataFrame:
         if self.has(table):
             return self.read(table, only)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
@@ -131,16 +113,16 @@ class Store:
     def compact(self) -> None:
         """Merge runs of small commits in the tables written through this object, so that reads stay cheap."""
         for table in self._own_commits:
-            current = _current(self._commits(table))
-            while len(run := _newest_run(current)) >= COMPACTION_FAN_IN:
-                merged = _sorted(table, self._merge(table, run))
+            current = in_use(self._commits(table))
+            while len(run := newest_run(current)) >= COMPACTION_FAN_IN:
+                merged = _sorted(table, self._merge(table, run, all_rows))
                 current[-len(run) :] = [self._write(table, merged, run[0].first, run[-1].last, label="")]
 
     def remove_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
         """Remove the commits that this object wrote and that have been out of use for a while, with their labels."""
         now = time.monotonic()
         for table, own in self._own_commits.items():
-            current = _current(self._commits(table))
+            current = in_use(self._commits(table))
             for commit in own.keys() - set(current):
                 unused_since = own[commit] = own[commit] or now
                 if now - unused_since >= grace_seconds and commit.last < current[-1].last:
@@ -150,23 +132,25 @@ class Store:
 
     def obsolete_folders(self, table: Table) -> list[str]:
         """The table's folders that no new reader will use: earlier versions, merged commits and failed writes."""
-        current = _current(self._commits(table))
-        folders = set(self._files.names_in(self._path(table, ""))) - {commit.folder for commit in current}
-        older = (name for name in folders if current and name[:10].isdigit() and int(name[:10]) < current[-1].last)
-        return sorted(self._path(table, name) for name in older)
+        if not (current := in_use(self._commits(table))):
+            return []
+        others = set(self._files.names_in(self._path(table, ""))) - {commit.folder for commit in current}
+        return sorted(self._path(table, name) for name in others if write_number(name) in range(current[-1].last))
 
     def _commit(self, table: Table, rows: DataFrame, whole: bool) -> DataFrame:
         commits = self._commits(table)
-        commit = self._applied(commits)
-        if commit is None:
-            number = max((earlier.last for earlier in commits), default=0) + 1
-            rows = _declared_columns(table, rows)
-            if whole:
-                rows = _sorted(table, rows)
-            elif table.order:
-                rows = rows.sortWithinPartitions(*table.order)
-            commit = self._write(table, rows, 0 if whole else number, number, self._label)
-        return self._merge(table, [commit])
+        if applied := self._applied(commits):
+            return self._scan(table, [applied])
+        if not whole and not commits and self._files.exists(self.export_path(table)):
+            # An export is no longer read once the table has a commit, so it must become the first one.
+            commits = [self._write(table, _sorted(table, self.read(table)), 0, 1, label="")]
+        rows = _declared_columns(table, rows)
+        if whole:
+            rows = _sorted(table, rows)
+        elif table.order:
+            rows = rows.sortWithinPartitions(*table.order)
+        number = max((earlier.last for earlier in commits), default=0) + 1
+        return self._scan(table, [self._write(table, rows, 0 if whole else number, number, self._label)])
 
     def _write(self, table: Table, rows: DataFrame, first: int, last: int, label: str) -> Commit:
         commit = Commit(first, last, uuid4().hex[:12], label)
@@ -179,26 +163,30 @@ class Store:
         self._own_commits.setdefault(table, {})[commit] = None
         return commit
 
-    def _merge(self, table: Table, commits: list[Commit], only: RowFilter | None = None) -> DataFrame:
-        folders = [self._path(table, commit.folder) for commit in commits]
-        if not table.key or len(folders) == 1:
-            return self._scan(table, folders, only)
-        # The oldest commit is by far the largest. It is only filtered, so it is not shuffled while upserts are small.
-        upserts = self._scan(table, folders[1:]).withColumn(
-            "commit", F.element_at(F.split("_metadata.file_path", "/"), -2)
-        )
-        upserts = only(upserts) if only else upserts
+    def _merge(self, table: Table, commits: list[Commit], only: RowFilter) -> DataFrame:
+        """The oldest commit is by far the largest. It is only filtered, and not shuffled while the rest is small."""
+        oldest = only(self._scan_oldest(table, commits[0]))
+        if len(commits) == 1:
+            return oldest
+        later = self._scan(table, commits[1:])
+        if not table.key:
+            return oldest.unionByName(only(later))
+        upserts = only(later.withColumn("commit", F.element_at(F.split("_metadata.file_path", "/"), -2)))
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("commit")))
         newest = upserts.withColumn("age", age).where("age = 1").drop("age", "commit")
-        untouched = self._scan(table, folders[:1], only).join(upserts, list(table.key), "left_anti")
-        return newest.unionByName(untouched).select(table.schema.names)
+        return newest.unionByName(oldest.join(upserts, list(table.key), "left_anti"))
+
+    def _scan_oldest(self, table: Table, commit: Commit) -> DataFrame:
+        """A commit never changes, so a stream that reads a large table for every batch lists its files only once."""
+        if table not in self._oldest_scans or self._oldest_scans[table][0] != commit:
+            self._oldest_scans[table] = commit, self._scan(table, [commit])
+        return self._oldest_scans[table][1]
 
-    def _scan(self, table: Table, paths: list[str], only: RowFilter | None = None) -> DataFrame:
-        rows = self.spark.read.schema(table.columns).parquet(*paths)
-        return only(rows) if only else rows
+    def _scan(self, table: Table, commits: list[Commit]) -> DataFrame:
+        return self.spark.read.schema(table.columns).parquet(*(self._path(table, commit.folder) for commit in commits))
 
     def _commits(self, table: Table) -> list[Commit]:
-        return [Commit.from_marker(name) for name in self._files.names_in(self._path(table, "_commits"))]
+        return [Commit.from_marker(name) for name in self._files.names_in(self._path(table, MARKER_FOLDER))]
 
     def _applied(self, commits: list[Commit]) -> Commit | None:
         return next((commit for commit in commits if self._label and commit.label == self._label), None)
@@ -207,22 +195,6 @@ class Store:
         return f"{self.root}/{table.name}/{inside}"
 
 
-def _current(commits: list[Commit]) -> list[Commit]:
-    """The commits that make up the table now, oldest first: those that no replacement or merge covers."""
-    current: list[Commit] = []
-    for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
-        if not current or commit.last < current[-1].first:
-            current.append(commit)
-    return current[::-1]
-
-
-def _newest_run(current: list[Commit]) -> list[Commit]:
-    """The newest commits that each stand for the same number of appends or upserts."""
-    span = current[-1].last - current[-1].first
-    run = takewhile(lambda commit: commit.first > 0 and commit.last - commit.first == span, reversed(current))
-    return list(run)[::-1]
-
-
 def _sorted(table: Table, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*table.order) if table.order else rows
 
