@@ -1,4 +1,4 @@
-"""Strict number parsing, and the tests and comparisons used on scores."""
+"""Strict number parsing, repeatable random numbers, and the tests and comparisons used on scores."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
+def hashed_fraction(seed: int, *columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the values, so that a retried task repeats it."""
+    return F.xxhash64(F.lit(seed), *columns) / 2.0**64 + 0.5
+
+
 def parse_integer(text: Column, data_type: str) -> Column:
     """Optionally signed and padded ASCII digits as `data_type`; null for other text and on overflow."""
     return F.when(_spells(text, INTEGER), text.try_cast(data_type))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpick.functions.numbers import hashed_fraction
 from reelpick.operators.factors import FactorModel
 from reelpick.operators.least_squares import solve_block, solve_parts
 from reelpick.operators.skew import broadcast_if_small, bucket, crowded_keys
@@ -208,8 +209,8 @@ def _random_vector(params: AlsParams) -> Column:
     """
 
     def component(dimension: Column) -> Column:
-        uniform = F.xxhash64("id", dimension, F.lit(params.seed)) / 2.0**64
-        return ((START_LENGTH + uniform) / math.sqrt(params.rank)).cast("float")
+        noise = hashed_fraction(params.seed, "id", dimension) - 0.5
+        return ((START_LENGTH + noise) / math.sqrt(params.rank)).cast("float")
 
     return F.transform(F.sequence(F.lit(1), F.lit(params.rank)), component)
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpick.functions.numbers import is_finite
+from reelpick.functions.numbers import hashed_fraction, is_finite
 from reelpick.operators.ranking import top_per_group
 from reelpick.operators.skew import count_up
 from reelpick.sources.scratch import materialize
@@ -63,5 +63,5 @@ def random_split(ratings: DataFrame, seed: int, test_share: float = TEST_SHARE)
     """
     columns = ["uid", "mid", "score", "ts"]
     copies = count_up(scored(ratings).groupBy(*columns).count(), "count", "copy")
-    draw = F.xxhash64(F.lit(seed), *columns, "copy") / 2.0**64 + 0.5
+    draw = hashed_fraction(seed, *columns, "copy")
     return copies.select(*columns, F.when(draw < test_share, "test").otherwise("train").alias("split"))

@@ -26,7 +26,7 @@ class MovieIndex:
         self._limits = limits
         self._vector = vectors.drop("mid").columns
         self.groups = materialize(self._fold_copies(vectors))
-        size, n_terms = self._measure()
+        self.n_groups, n_terms, size = self._measure()
         self._is_sparse = n_terms > limits.dense_terms
         is_small = size <= limits.broadcast_bytes and not self._is_sparse
         self._broadcast = BroadcastCatalog(self.groups) if is_small else None
@@ -74,8 +74,8 @@ class MovieIndex:
         )
         return groups.select("id", "mids", *self._vector)
 
-    def _measure(self) -> tuple[int, int]:
-        """The bytes that the groups take in a task, as stored and as a matrix, and about how many terms they have."""
+    def _measure(self) -> tuple[int, int, int]:
+        """The number of groups, about how many terms they have, and their bytes as stored and as a matrix."""
         numbers = F.size("mids") + (F.size("features") if "features" in self._vector else 0)
         terms = F.col("terms") if "terms" in self._vector else F.array().cast("array<string>")
         entries = self.groups.select(numbers.alias("numbers"), F.posexplode_outer(terms).alias("place", "term"))
@@ -86,7 +86,7 @@ class MovieIndex:
             F.zeroifnull(F.sum(F.octet_length("term") + 8)).alias("sparse_bytes"),
             F.approx_count_distinct("term", 0.1).alias("terms"),
         ).first()
-        return 8 * (found.numbers + found.rows * found.terms) + found.sparse_bytes, found.terms
+        return found.rows, found.terms, 8 * (found.numbers + found.rows * found.terms) + found.sparse_bytes
 
     def _best(self, queries: DataFrame, wanted: BestMatches, exclude: DataFrame | None = None) -> DataFrame:
         if self._broadcast:
