@@ -45,7 +45,7 @@ class MovieIndex:
 
     def neighbors_from(self, group_lists: DataFrame, k: int | None = None) -> DataFrame:
         """(mid, recs): hand each group's list of up to `k` + 1 movies to all its members, less the member itself."""
-        lists = self._for_each_copy(group_lists).withColumn("own", F.array_position("recs.mid", F.col("mid")))
+        lists = self.for_each_member(group_lists).withColumn("own", F.array_position("recs.mid", F.col("mid")))
         around = F.concat(F.slice("recs", 1, F.col("own") - 1), F.slice("recs", F.col("own") + 1, F.size("recs")))
         others = F.when(F.col("own") > 0, around).otherwise(F.col("recs") if k is None else F.slice("recs", 1, k))
         return lists.where("size(recs) > 1 OR own = 0").select("mid", others.alias("recs"))
@@ -53,23 +53,29 @@ class MovieIndex:
     def neighbor_counts(self, above: float) -> DataFrame:
         """(mid, count): the number of other movies similar to each dense unit vector, without listing them."""
         counts = self._meet_all(MatchCounts(above), self.groups.drop("mids"), self.groups)
-        return self._for_each_copy(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
+        return self.for_each_member(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
 
     def contenders(self, k: int) -> DataFrame:
         """The groups, less the copies that lose every tie to `k` lower mids and so can't make a list of that length."""
         lowest = top_per_group(self.groups, self._vector, ["id"], k).drop("pos")
         return lowest.withColumn("mids", F.slice("mids", 1, k))
 
+    def for_each_member(self, results: DataFrame, group: str = "id") -> DataFrame:
+        """Repeat each row for every `mid` in the group whose id it holds."""
+        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
+        members = self.groups.select(F.col("id").alias(group), "mids").hint("broadcast" if self._broadcast else "merge")
+        return results.join(members, group).select(F.explode("mids").alias("mid"), *results.drop(group).columns)
+
     def _fold_copies(self, vectors: DataFrame) -> DataFrame:
         """(id, mids, vector): about one row per distinct vector, and several where very many movies share one.
 
         Sorting brings copies together, and lets a large group of them span many tasks.
         """
-        order = [F.xxhash64(*self._vector), F.col("mid")]
-        ordered = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
+        hashed = vectors.withColumn("hash", F.xxhash64(*self._vector))
+        ordered = hashed.repartitionByRange("hash", "mid").sortWithinPartitions("hash", "mid")
         serial = F.col("serial")
         numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
-        groups = numbered.groupBy(*self._vector, serial - serial % self._limits.copies_per_row).agg(
+        groups = numbered.groupBy("hash", *self._vector, serial - serial % self._limits.copies_per_row).agg(
             F.min("mid").alias("id"), F.sort_array(F.collect_list("mid")).alias("mids")
         )
         return groups.select("id", "mids", *self._vector)
@@ -107,9 +113,3 @@ class MovieIndex:
             return self._broadcast.run(kernel, queries, exclude)
         in_one_cell = (rows.withColumn("cell", F.explode(F.lit([0]))) for rows in (queries, movies))
         return run_in_tiles(kernel, *in_one_cell, exclude, self._limits.block_size)
-
-    def _for_each_copy(self, results: DataFrame) -> DataFrame:
-        """Repeat each row about a group's `id` for every `mid` in the group."""
-        # The planner can't tell how large a search's results are, so it is kept from broadcasting them.
-        members = self.groups.select("id", "mids").hint("broadcast" if self._broadcast else "merge")
-        return results.join(members, "id").select(F.explode("mids").alias("mid"), *results.drop("id").columns)

@@ -14,7 +14,6 @@ from reelpick.functions.vectors import dot, sparse_dot
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
 from reelpick.operators.search.tiles import run_in_tiles
-from reelpick.operators.skew import crowded_keys
 from reelpick.sources.scratch import materialize
 
 # Bounds are widened by this, so that floating-point error can only keep a pair, never lose one.
@@ -30,7 +29,7 @@ def prefix_matches(
     """
     query_postings = _postings(queries, wanted.above)
     movie_postings = materialize(_postings(movies, wanted.above))
-    crowded = materialize(crowded_keys(movie_postings, "term", limits.partners_per_term))
+    crowded = materialize(_crowded_terms(movie_postings, limits.partners_per_term))
 
     pairs = _promising_pairs(query_postings, movie_postings.join(crowded, "term", "left_anti"), wanted.above)
     found = _score_pairs(pairs, queries, movies, wanted.above).select("id", F.explode("mids").alias("mid"), "score")
@@ -40,8 +39,7 @@ def prefix_matches(
         return found
 
     def in_crowded_cells(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-        cells = postings.join(crowded, "term", "left_semi").select("id", F.xxhash64("term").alias("cell"))
-        return vectors.join(cells, "id")
+        return vectors.join(postings.join(crowded, "term").select("id", "cell").distinct(), "id")
 
     # Each term may widen a tile's matrices, so a sparse vector takes the room of many dense ones.
     room = 4 * F.greatest(F.size("terms"), F.lit(16))
@@ -62,6 +60,16 @@ def _postings(vectors: DataFrame, above: float) -> DataFrame:
     return prefix.withColumn("after_prefix", F.min("after_term").over(vector)).drop("place")
 
 
+def _crowded_terms(postings: DataFrame, limit: int) -> DataFrame:
+    """(term, cell) for the terms with more than `limit` vectors.
+
+    A cell is named after the lowest hash among the term's vectors. Terms that mostly occur together, as the words of a
+    boilerplate text do, thus share a cell, and their vectors are compared once instead of once per term.
+    """
+    per_term = postings.groupBy("term").agg(F.count("*").alias("count"), F.min(F.xxhash64("id")).alias("cell"))
+    return per_term.where(F.col("count") > limit).drop("count")
+
+
 def _promising_pairs(query_postings: DataFrame, movie_postings: DataFrame, above: float) -> DataFrame:
     """(id, partner) for the pairs whose shared prefix terms, plus the most that their rests can add, pass."""
     shared = query_postings.alias("q").join(movie_postings.alias("m"), "term")
