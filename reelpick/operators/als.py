@@ -52,13 +52,13 @@ class AlsParams:
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """Sizes that decide how the ratings are spread. None of them changes the model.
-
-    The vectors sent to a block hold about `numbers` at most. An id is cut into parts if it would fill more than half
-    a block, unless it has no more than `whole_pairs` pairs.
-    """
+    """Sizes that decide how the ratings are spread. None of them changes the model."""
 
+    # The most numbers in the vectors that are sent to one block.
     numbers: int = 32_000_000
+    # Every core gets a block, unless that would leave it fewer pairs than this.
+    min_pairs: int = 80_000
+    # An id that would fill more than half a block is cut into parts, unless it has no more pairs than this.
     whole_pairs: int = 20_000
 
 
@@ -162,7 +162,8 @@ def _arrange(pairs: DataFrame, rank: int, limits: BlockLimits) -> dict[str, Side
     """Both sides, by the name of their id."""
     spark = pairs.sparkSession
     count, longest = _count_pairs(pairs)
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(count * rank / limits.numbers))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / limits.min_pairs))
+    blocks = max(busy_cores, math.ceil(count * rank / limits.numbers), 2)
     part_size = max(count // blocks // 2, limits.whole_pairs)
     tasks = min(blocks, task_count(spark))
 
