@@ -30,7 +30,8 @@ def scored(ratings: DataFrame) -> DataFrame:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct (uid, mid), whatever their scores."""
-    return ratings.select("uid", "mid").distinct()
+    # A join would add this filter by itself. With it, all uses within a query look alike and share one scan.
+    return ratings.select("uid", "mid").where("uid IS NOT NULL AND mid IS NOT NULL").distinct()
 
 
 def rating_pairs(ratings: DataFrame, *within: str) -> DataFrame:

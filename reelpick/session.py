@@ -37,8 +37,11 @@ def build_session(name: str = "reelpick", settings: Mapping[str, str] | None = N
 
 
 def task_count(spark: SparkSession) -> int:
-    """The partitions to use for work that is heavy on computation, however few bytes it reads."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The partitions to use for work that is heavy on computation, however few bytes it reads.
+
+    That is one for each core, or the number of shuffle partitions if the session sets a higher one.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

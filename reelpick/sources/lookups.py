@@ -18,9 +18,9 @@ def matching(
     broadcast, so that the table is scanned but not shuffled. Beyond that, it is an ordinary semi-join.
     """
     keys = rows.select(key).distinct()
-    found = keys.limit(max(max_pushed, max_broadcast) + 1).toArrow()[key]
-    if len(found) <= max_pushed:
-        condition = F.expr(f"{key} IN ({', '.join(map(str, found.to_pylist()))})") if len(found) else F.lit(False)
+    few = keys.limit(max_pushed + 1).toArrow()[key].to_pylist()
+    if len(few) <= max_pushed:
+        condition = F.expr(f"{key} IN ({', '.join(map(str, few))})") if few else F.lit(False)
         return lambda table: table.where(condition)
-    wanted = F.broadcast(keys) if len(found) <= max_broadcast else keys
+    wanted = F.broadcast(keys) if keys.count() <= max_broadcast else keys
     return lambda table: table.join(wanted, key, "left_semi").select(table.columns)

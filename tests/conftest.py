@@ -12,7 +12,7 @@ from tests.event_log import EventLog
 def spark(tmp_path_factory):
     """A session far from UTC, since no result may depend on the time zone."""
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -15,7 +15,7 @@ class EventLog:
 
     def __init__(self, spark):
         self._bus = spark._jsc.sc().listenerBus()
-        [self._path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        [self._path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
         self.forget()
 
     @staticmethod
