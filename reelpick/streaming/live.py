@@ -1,6 +1,7 @@
 """The live recommender, which answers each rating with a new list for its user."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from reelpick.sources.lookups import matching
 from reelpick.sources.store import Store
 from reelpick.streaming.runner import start_batches
 
+# Up to this many rows, reading the whole similarity table for a batch is cheaper than picking out the needed lists.
+MAX_NEIGHBORS_READ_WHOLE = 200_000
+
 
 def recommend_live(
     messages: DataFrame, store: Store, out: Store, *, rule: ScoringRule = ScoringRule(), drain: bool = False
@@ -74,9 +78,15 @@ def track_latest_ratings(
 
 
 def _published_similarity(store: Store, out: Store) -> Callable[[], Similarity]:
+    """Gives the similarities that were last published to `out`, which at the first start are the store's."""
     if not out.was_written(tables.LIVE_NEIGHBORS):
         publish_live_neighbors(store, out)
-    return lambda: ListedSimilarity(out.read(tables.LIVE_NEIGHBORS), selective=True)
+
+    @lru_cache(maxsize=1)
+    def similarity(neighbors: DataFrame) -> Similarity:
+        return ListedSimilarity(neighbors, selective=neighbors.count() > MAX_NEIGHBORS_READ_WHOLE)
+
+    return lambda: similarity(out.read(tables.LIVE_NEIGHBORS))
 
 
 def _start(

@@ -83,6 +83,7 @@ def test_batches_arrival_order_and_stops_do_not_change_the_result(spark, odd_dir
 
     in_one_batch = query(spark, odd_dir)
     monkeypatch.setattr(f"{query.__module__}.drain", drain_with_stops)
+    monkeypatch.setattr("reelpick.streaming.live.MAX_NEIGHBORS_READ_WHOLE", 0)
     assert_same_rows(query(spark, odd_dir), in_one_batch)
 
 
