@@ -1,8 +1,8 @@
-"""Prefix filtering, which finds every pair of sparse unit vectors above a threshold without trying all pairs.
+"""Prefix filtering, which finds every pair of sparse vectors above a threshold without trying all pairs.
 
 With terms ordered from rare to common, a vector's prefix ends where the length of the rest no longer exceeds the
-threshold. Two vectors can pass the threshold only if their prefixes share a term, so common words, which would pair
-everything with everything, stay out of the join. See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
+threshold. Two vectors no longer than 1 can pass it only if their prefixes share a term, so common words, which would
+pair everything with everything, stay out of the join. See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity
 Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
 """
 

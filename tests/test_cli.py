@@ -1,4 +1,5 @@
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,11 @@ def test_every_job_is_a_command_with_help(capsys):
         assert "usage: reelpick" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [job.__name__ for job in JOBS if f"`{job.__name__.replace('_', '-')}`" not in text] == []
+
+
 def test_options_have_the_types_and_defaults_of_the_job():
     parser = cli.build_parser()
     options = parser.parse_args(shlex.split("tune-model --store a --out b --ranks 8 16 --conf x=y=z"))

@@ -4,13 +4,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelpick.operators.ranking import unnest
 from reelpick.operators.search.approximate import Approximation, approximate_best, approximate_neighbors
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
+from reelpick.operators.similar_documents import similar_documents
+from reelpick.operators.tfidf import tag_corpus
 from reelpick.queries import content, scoring
+from reelpick.sources import tables
+from reelpick.sources.store import Store
 from tests import brute_force
-from tests.comparing import as_tuples, assert_same_rows, read_rows
+from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows, read_rows
 
 BROADCAST = SearchLimits()
 TILES = SearchLimits(broadcast_bytes=0, block_size=16, copies_per_row=4)
@@ -113,6 +118,11 @@ def test_two_part_vectors_must_be_similar_in_both_parts(spark):
     assert_lists(MovieIndex(vectors, PREFIXES).neighbors(4, 0.6), expected)
 
 
+def test_movies_with_very_many_tags_are_compared_without_gathering_them(spark, odd_dir):
+    lists = similar_documents(tag_corpus(Store(spark, odd_dir).read(tables.USER_TAGS)), 20, 0.6, max_terms=3)
+    assert_matches_sql(unnest(lists, "mid").toArrow(), content.TAG_NEIGHBORS_SQL, odd_dir)
+
+
 def test_hashed_genre_weights(on_all_data):
     assert [brute_force.murmur3(word) % 25 for word in (b"action", b"adventure", b"")] == [8, 8, 22]
     for folder, result in on_all_data(content.genre_tfidf_hashed).items():
