@@ -27,6 +27,7 @@ JOBS = (
     loading.rebuild_search_index,
     merging.merge_movies,
     merging.merge_ratings,
+    merging.consolidate_ratings,
     connectors.import_table,
     connectors.export_table,
     audit.audit_store,

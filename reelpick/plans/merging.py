@@ -58,6 +58,12 @@ def merge_ratings(delivery: Store, store: Store, out: Store) -> DataFrame:
     return changes.unionByName(rest.withColumn("source", F.lit("store")))
 
 
+def consolidate_ratings(store: Store) -> None:
+    """Rewrite the ratings as one sorted version, so that readers no longer have to resolve the merges."""
+    copies = filter(store.has, (tables.RATINGS_BY_USER, tables.RATINGS_BY_MOVIE))
+    store.replace_all({table: store.read(table) for table in copies})
+
+
 def _latest_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The highest ts wins, and a missing one is the oldest. Then the file beats the store, then the higher score."""
     both = scored(stored).withColumn("source", F.lit("store")).unionByName(delivered)

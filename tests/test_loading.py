@@ -1,16 +1,18 @@
 """Loading and merging deliveries of text files, and runs of several stages. The files are made up for the tests."""
 
 import gzip
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelpick.operators.als import AlsParams
 from reelpick.plans import content, history, loading, merging, rebuild, statistics
+from reelpick.queries import loading as queries
 from reelpick.sources import tables
 from reelpick.sources.deliveries import read_lines
 from reelpick.sources.store import Store
-from tests.comparing import as_tuples, assert_same_rows
+from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 MOVIES = ["1^One^^^^^^Drama|War^^A", "mid^title", "2^Too^^^^^^Drama^^B", "2^Two^^^^^^War|Drama^^B", "3^3^^^^^^Tv^^C"]
 RATINGS = ["uid,mid,score,ts", "7,1,4.0,100", "7,2,2.0,100", "8,2,5.0,2678400", "8,9,1.0,5"]
@@ -89,8 +91,9 @@ def test_ratings_are_merged_in_place_and_an_older_line_never_wins(delivery_of, o
     loading.load_ratings(delivery_of(ratings=[*RATINGS, "7,1,3.0,50"]), out)
     revision = delivery_of(ratings=["7,1,1.0,99", "7,2,1.5,100", "9,1,3.0,7", "9,1,3.5,7"])
     expected = [(7, 1, 4.0, 100), (7, 2, 1.5, 100), (8, 2, 5.0, 2678400), (8, 9, 1.0, 5), (9, 1, 3.5, 7)]
-    for _ in range(2):
-        merging.merge_ratings(revision, out, out)
+    merge = partial(merging.merge_ratings, revision, out)
+    for step in (merge, merge, merging.consolidate_ratings):
+        step(out)
         assert_same_rows(out.read(tables.RATINGS), expected)
         assert_same_rows(out.read(tables.RATINGS_BY_MOVIE).drop("line_no"), expected)
 
@@ -127,3 +130,11 @@ def test_a_stopped_rebuild_resumes_at_the_unfinished_stage(delivery_of, out, mon
     assert sizes.items() < {(row.table_name, row.n_rows) for row in log}
     with pytest.raises(InterruptedError):
         rebuild.rebuild_all(delivery_of(ratings=RATINGS[:2]), out, params=params)
+
+
+def test_a_full_rebuild_accounts_for_every_delivered_rating(spark, odd_dir):
+    sizes = {row.table_name: row.n_rows for row in queries.full_rebuild(spark, odd_dir).collect()}
+    counts = "count(*), (SELECT count(*) FROM rating_lines) - count(*), count(DISTINCT uid), count(DISTINCT mid)"
+    [expected] = as_tuples(run_sql(f"SELECT {counts} FROM ({queries.LOADED_RATINGS_SQL})", odd_dir))
+    assert (sizes["ratings"], sizes["rejected_rating_lines"], sizes["user_factors"], sizes["popularity"]) == expected
+    assert all(sizes.values())
