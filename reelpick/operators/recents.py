@@ -41,7 +41,8 @@ def with_recents(events: DataFrame, length: int, slices: int | None = None) -> D
     A window over all events of a user would put the busiest one on a single task. So the events are cut into equal
     slices in (uid, seq) order, and only the last few of each slice are handed on to the following ones.
     """
-    sliced = in_slices(events, ["uid", "seq"], slices or task_count(events.sparkSession))
+    slices = slices or task_count(events.sparkSession)
+    sliced = in_slices(events, ["uid", "seq"], slices)
     last = top_per_group(sliced, ["uid", "slice"], [F.desc("seq")], length)
     earlier_slices = Window.partitionBy("uid").orderBy("slice").rowsBetween(-length, -1)
     handed_on = nest(last, ["uid", "slice"], ARRIVAL_ORDER, "last").select(
@@ -50,7 +51,8 @@ def with_recents(events: DataFrame, length: int, slices: int | None = None) -> D
     handed_on = handed_on.where(F.size("earlier") > 0).withColumn("earlier", _newest(F.col("earlier"), None, length))
 
     so_far = Window.partitionBy("uid", "slice").orderBy("seq").rowsBetween(1 - length, 0)
-    within = sliced.withColumn("recents", F.collect_list(F.struct(*ARRIVAL_ORDER)).over(so_far))
+    one_task_each = sliced.repartitionById(slices, "slice")
+    within = one_task_each.withColumn("recents", F.collect_list(F.struct(*ARRIVAL_ORDER)).over(so_far))
     both = within.join(handed_on, ["uid", "slice"], "left")
     return both.select(*events.columns, "slice", _newest(F.col("recents"), F.col("earlier"), length).alias("recents"))
 
