@@ -36,6 +36,11 @@ class Files:
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
 
+    def rename_own(self, path: str, new_path: str) -> None:
+        """Give a file that the caller has just written its final name."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def remove_own(self, path: str) -> None:
         """Remove a uniquely named file or folder that the caller created earlier in this run."""
         self._system.delete(self._path(path), True)
