@@ -31,20 +31,21 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._paths: list[str] = []
+        self._tables: dict[str, DataFrame | None] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        for path in self._paths:
+        for path in self._tables:
             Files(self._spark, path).remove_own(path)
 
     def table(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage and fixes them for every later reader."""
         with self._writing() as path:
             rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path, compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(path)
+        stored = self._tables[path] = self._spark.read.schema(rows.schema).parquet(path)
+        return stored
 
     def blocks(self, blocks: DataFrame) -> DataFrame:
         """Like `table`, but bucketed by `address`, so that replies are shuffled to the blocks and the blocks stay."""
@@ -54,16 +55,22 @@ class Scratch:
         with self._writing() as path:
             writer = blocks.write.bucketBy(buckets, "address").options(compression="none", **LARGE_ROW_OPTIONS)
             writer.saveAsTable(name, format="parquet", path=path)
-        stored = self._spark.table(name)
+        stored = self._tables[path] = self._spark.table(name)
         # The table is external: its files stay, and the plan of `stored` remembers how they are bucketed.
         self._spark.sql(f"DROP TABLE {name}")
         return stored
 
+    def release(self, table: DataFrame) -> None:
+        """Remove a table early, if it was written here."""
+        for path, stored in self._tables.items():
+            if stored is table:
+                Files(self._spark, path).remove_own(path)
+
     @contextmanager
     def _writing(self) -> Iterator[str]:
         """A new path. The shuffles behind what is written there are freed at once, not at some garbage collection."""
         path, before = scratch_path(self._spark), self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._paths.append(path)
+        self._tables[path] = None
         self._spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
             yield path
