@@ -6,15 +6,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpick.llm import bpe, language_id, mixing
+from reelpick.llm import bpe, language_id, minhash, mixing, nearest_neighbours, warc
+from reelpick.llm.embedding_dedup import near_duplicate_vectors
+from reelpick.llm.scratch import Scratch
+from reelpick.llm.substring_dedup import remove_repeated_words
+from reelpick.llm.suffix_dedup import remove_repeated_bytes
 from reelpick.llm.token_counts import PieceModel, count_tokens
 from reelpick.llm.vocabulary import Vocabulary
+from reelpick.llm.words import single_spaced
+from reelpick.sources.scratch import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 MIX = {"weights": mixing.in_turn(5, 2, 1), "budget": 1.5, "max_passes": 2}
 LANGUAGE_FOLDS = 5
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,5 +73,60 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.withColumn("found", language_id.identify("text", model)).select("doc_id", "held_out", "found.*")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is read back from WARC archives: its full payload's size and digest, and what it revisits."""
+    folder = scratch_path(spark)
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_warc(spark, folder).select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.try_element_at("headers", F.lit("warc-page-id")).cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    payload = ("payload_bytes", "payload_digest")
+    return warc.with_revisited(Scratch(spark).table(records), "page_id", *payload).select(
+        "page_id",
+        *(F.coalesce(f"revisited.{name}", name).alias(name) for name in payload),
+        "record_type",
+        F.col("revisited.page_id").alias("refers_to"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when every string of 200 bytes that occurs twice is removed."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when every window of 20 words that occurred before is removed."""
+    cut = remove_repeated_words(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced("text")).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.Similarity(shingle_words=4))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies among those with its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours, among all embeddings, of those whose id is divisible by `QUERY_EVERY`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours.search(nearest_neighbours.build_index(embeddings), queries, NEIGHBOURS)
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 import re
 
@@ -20,6 +21,12 @@ ODD_TEXTS = [
     "nul\x00byte \x00",
 ]
 
+ODD_VECTORS = [None, [], [0.0] * 16, *([odd] + [1.0] * 15 for odd in (None, math.nan, math.inf, -math.inf))]
+
+
+def is_usable(vector: list | None) -> bool:
+    return bool(vector) and all(part is not None and math.isfinite(part) for part in vector) and any(vector)
+
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     chooser = random.Random(seed)
