@@ -18,7 +18,7 @@ from reelpick.jobs import JOBS
 from reelpick.session import build_session
 from reelpick.sources import tables
 from reelpick.sources.store import Store
-from reelpick.sources.topics import read_topic
+from reelpick.sources.topics import Options, read_topic
 
 # The records that a stream job expects, by the name of its parameter.
 TOPICS = {"messages": tables.RATING_MESSAGES, "log": tables.APP_LOG, "tags": tables.USER_TAGS}
@@ -27,6 +27,12 @@ LOCATIONS = {
     "delivery": "folder with the delivered files",
     "store": "folder with the stored movies, ratings and tags",
     "model": "folder with the saved model",
+    "challenger": "folder to save the new model in, apart from the one in use",
+    "recording": "rating topic to read in one go: kafka://<servers>/<topic>, or Parquet files",
+    "source_format": "Spark data source that the ratings come from, such as kafka or parquet",
+    "source_options": "options for Spark's reader, such as startingOffsets=earliest",
+    "sink_format": "Spark data source that the lists go to",
+    "sink_options": "options for Spark's writer",
     "out": "folder that the job writes to; may be one of the others",
     "messages": "rating topic: kafka://<servers>/<topic>, or a folder that Parquet files arrive in",
     "log": "log topic: kafka://<servers>/<topic>, or a folder that Parquet files arrive in",
@@ -76,6 +82,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s"}
         command.add_argument(f"--{_dashed(name)}", **presence, **_syntax(parameter.annotation))
+        if parameter.annotation is DataFrame:
+            command.add_argument("--source-options", default=[], help=LOCATIONS["source_options"], **_syntax(Options))
 
 
 def _call(function: Callable, spark: SparkSession, options: argparse.Namespace) -> Any:
@@ -86,10 +94,10 @@ def _call(function: Callable, spark: SparkSession, options: argparse.Namespace)
         if kind is Store:
             return Store(spark, value)
         if kind is DataFrame:
-            return read_topic(spark, value, TOPICS[name])
+            return read_topic(spark, value, TOPICS[name], dict(options.source_options))
         if kind is tables.Table:
             return tables.BY_NAME[value]
-        return dict(value) if get_origin(kind) is Mapping else value
+        return dict(value or []) if kind in (Options, Options | None) else value
 
     parameters = inspect.signature(function).parameters
     return function(**{name: argument(name, parameter.annotation) for name, parameter in parameters.items()})
@@ -109,7 +117,7 @@ def _syntax(kind: Any) -> dict[str, Any]:
     if origin is Sequence:
         return {"type": members[0], "nargs": "+"}
     if origin is UnionType:
-        return {"type": members[0]}
+        return _syntax(members[0])
     return {"type": kind if kind in (int, float) else str}
 
 

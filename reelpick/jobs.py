@@ -8,6 +8,7 @@ from reelpick.plans import (
     history,
     loading,
     merging,
+    promotion,
     rebuild,
     scoring,
     statistics,
@@ -27,7 +28,7 @@ JOBS = (
     loading.rebuild_search_index,
     merging.merge_movies,
     merging.merge_ratings,
-    merging.consolidate_ratings,
+    merging.consolidate,
     connectors.import_table,
     connectors.export_table,
     audit.audit_store,
@@ -62,6 +63,7 @@ JOBS = (
     training.split_ratings,
     training.tune_model,
     training.recommend_tuned,
+    promotion.promote_model,
     scoring.publish_user_recs,
     scoring.publish_movie_neighbors,
     scoring.publish_approximate_user_recs,
@@ -76,6 +78,7 @@ JOBS = (
     evaluation.measure_coverage,
     evaluation.measure_neighbor_drift,
     history.publish_live_neighbors,
+    history.publish_live_seen,
     history.publish_seen_movies,
     history.publish_recent_lists,
     history.bootstrap_live_recs,
@@ -85,6 +88,7 @@ JOBS = (
     ingest.parse_rating_topic,
     ingest.ingest_logged_ratings,
     live.recommend_live,
+    live.serve_live,
     live.recommend_live_from_log,
     live.recommend_live_by_content,
     live.emit_candidates,

@@ -22,6 +22,7 @@ from reelpick.session import task_count
 from reelpick.settings import LIKED_ABOVE, LIST_LENGTH, RECENT_RATINGS, SIMILAR_ABOVE
 from reelpick.sources.lookups import matching
 from reelpick.sources.scratch import materialize
+from reelpick.sources.store import RowFilter, all_rows
 
 # The ages of a candidate's liked hits are kept as the bits of one 64-bit integer.
 MAX_RECENTS = 63
@@ -49,6 +50,9 @@ class ScoringRule:
 class Similarity(Protocol):
     """What live scoring needs to know about which movies are alike."""
 
+    def on_offer(self, requests: DataFrame) -> RowFilter:
+        """A filter on `mid` that keeps at least the movies that `candidates` could propose for the requests."""
+
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """For each row with a `uid` and a `mid`, the `k` most similar movies not `seen`, as rec_mid, score and pos."""
 
@@ -66,6 +70,11 @@ class ListedSimilarity:
     neighbors: DataFrame
     selective: bool = False
 
+    def on_offer(self, requests: DataFrame) -> RowFilter:
+        if not self.selective:
+            return all_rows
+        return matching(self._lists_of(requests).select(F.col("rec_mid").alias("mid")), "mid")
+
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         # A user who has seen n movies needs at most the first k + n entries of a list, however long it is.
         n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
@@ -92,6 +101,9 @@ class VectorSimilarity:
         self._vectors = vectors
         self._index = MovieIndex(vectors)
 
+    def on_offer(self, requests: DataFrame) -> RowFilter:
+        return all_rows
+
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         """As in `Similarity`, for one request per user."""
         queries = requests.join(self._vectors, "mid").select(F.col("uid").alias("id"), "terms", "weights")

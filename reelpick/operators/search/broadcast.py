@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelpick.operators.search.kernel import Kernel
 from reelpick.session import task_count
+from reelpick.sources.scratch import broadcast
 
 
 class BroadcastCatalog:
@@ -15,7 +16,7 @@ class BroadcastCatalog:
 
     def __init__(self, movies: DataFrame):
         self._mids = F.broadcast(movies.select(F.explode("mids").alias("mid")))
-        self._movies = movies.sparkSession.sparkContext.broadcast(movies.toArrow().combine_chunks())
+        self._movies = broadcast(movies.sparkSession, movies.toArrow().combine_chunks())
 
     def run(self, kernel: Kernel, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """Let each query meet all movies in one call of `kernel`. `exclude` holds the (id, mid) pairs to leave out."""

@@ -30,8 +30,8 @@ def audit_store(store: Store, out: Store) -> DataFrame:
 
 
 def list_obsolete_folders(store: Store) -> list[str]:
-    """List the folders of earlier table versions. Jobs leave them in place; delete them once nothing reads them."""
-    return [folder for table in tables.BY_NAME.values() for folder in store.obsolete_folders(table)]
+    """List the folders and markers of earlier table versions. Jobs leave them; delete them once nothing reads them."""
+    return [path for table in tables.BY_NAME.values() for path in store.obsolete_paths(table)]
 
 
 def _facts_per_movie(store: Store) -> DataFrame:

@@ -17,7 +17,7 @@ from reelpick.operators.records import rating_events
 from reelpick.session import concurrently, task_count
 from reelpick.settings import LIKED_ABOVE, RECENT_RATINGS
 from reelpick.sources import tables
-from reelpick.sources.scratch import materialize
+from reelpick.sources.scratch import materialize, scratch_scope
 from reelpick.sources.store import Store
 
 
@@ -29,6 +29,14 @@ def publish_live_neighbors(store: Store, out: Store) -> DataFrame:
     return out.replace(tables.LIVE_NEIGHBORS, flatten_neighbors(store.read(tables.MOVIE_NEIGHBORS)))
 
 
+def publish_live_seen(store: Store, out: Store) -> DataFrame:
+    """Condense the store's ratings into the sorted pairs in which a live recommender looks up what a user has seen.
+
+    A running recommender that writes to `out` switches to the new table with its next batch.
+    """
+    return out.replace(tables.LIVE_SEEN, rated_pairs(store.read(tables.RATINGS)))
+
+
 def publish_seen_movies(store: Store, out: Store) -> DataFrame:
     """List each user's rated movies. Repeats are counted first, so no list is longer than the number of movies."""
     pairs = store.read(tables.RATINGS).groupBy("uid", "mid").count()
@@ -50,6 +58,7 @@ def publish_recent_lists(store: Store, out: Store, *, length: int = RECENT_RATIN
     return out.replace(tables.RECENT_LISTS, lists)
 
 
+@scratch_scope()
 def bootstrap_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
     """Fill the live table from the stored history, as if each user had just given their newest rating.
 
@@ -63,6 +72,7 @@ def bootstrap_live_recs(store: Store, out: Store, *, rule: ScoringRule = Scoring
     return out.replace(tables.LIVE_RECS, lists.withColumn("seq", F.lit(None).cast("bigint")))
 
 
+@scratch_scope()
 def replay_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
     """Reproduce the live list that followed every valid message of the store's recorded rating topic."""
     events, similarity = concurrently(
@@ -77,6 +87,7 @@ def replay_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRul
     return out.replace(tables.REPLAYED_RECS, scores.withColumn("mid", F.col("rec_mid")))
 
 
+@scratch_scope()
 def measure_live_uptake(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
     """Test a scoring rule on the recorded topic: how often did users go on to rate each place of their list?
 

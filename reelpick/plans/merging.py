@@ -1,7 +1,7 @@
 """Merging a delivered file into a table, instead of reloading everything.
 
-If `out` already holds the table, only the delivered keys are read and upserted. Otherwise the table is created there
-from the one in `store`, in the same pass. Either way the whole merged table is returned, and merging again is harmless.
+Only the delivered keys are read and upserted. The first merge starts the table in `out` from the one that is there, or
+else from that in `store`. The whole merged table is returned, and merging again is harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,16 @@ from reelpick.operators.catalog import latest_entries
 from reelpick.operators.ranking import first_per_group
 from reelpick.operators.ratings import scored
 from reelpick.plans.loading import MOVIE_FILE, RATING_FILE
+from reelpick.plans.models import finished
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
 from reelpick.sources.store import Store
 
 _PAIR = ["uid", "mid"]
 
+# The label of the replacement that leaves a rating table with one row per pair. Loading the table anew undoes that.
+_LATEST_ONLY = "latest-only"
+
 
 def merge_movies(delivery: Store, store: Store, out: Store) -> DataFrame:
     """Insert new movies and update known ones from a delivered file.
@@ -24,44 +28,45 @@ def merge_movies(delivery: Store, store: Store, out: Store) -> DataFrame:
     `action` tells whether this merge 'inserted', 'updated' or 'kept' a movie. None is deleted.
     """
     delivered = latest_entries(MOVIE_FILE.admit(delivery, out)).drop("line_no")
-
-    def changes_to(stored: DataFrame) -> DataFrame:
-        known = stored.select("mid").distinct().withColumn("action", F.lit("updated"))
-        return delivered.join(known, "mid", "left").fillna({"action": "inserted"})
-
-    def rest_of(stored: DataFrame) -> DataFrame:
-        return stored.distinct().join(delivered, "mid", "left_anti").withColumn("action", F.lit("kept"))
-
     if not out.was_written(tables.MOVIES):
-        stored = store.read(tables.MOVIES)
-        return out.replace(tables.MERGED_MOVIES, changes_to(stored).unionByName(rest_of(stored)))
-    changes = out.upsert(tables.MERGED_MOVIES, changes_to(out.read(tables.MOVIES, matching(delivered, "mid"))))
-    out.compact()
-    return changes.unionByName(rest_of(out.read(tables.MOVIES)))
+        out.replace(tables.MOVIES, store.read(tables.MOVIES).distinct())
+    known = out.read(tables.MOVIES, matching(delivered, "mid")).select("mid", F.lit("updated").alias("action"))
+    changes = delivered.join(known.distinct(), "mid", "left").fillna({"action": "inserted"})
+    changes = out.upsert(tables.MERGED_MOVIES, changes)
+    rest = out.read(tables.MOVIES).distinct().join(changes, "mid", "left_anti")
+    return changes.unionByName(rest.withColumn("action", F.lit("kept")))
 
 
 def merge_ratings(delivery: Store, store: Store, out: Store) -> DataFrame:
-    """Merge a delivered rating file, keeping only the latest rating of each user and movie that is written.
+    """Merge a delivered rating file, keeping only the latest rating with a score of each user and movie.
 
     `source` tells whether a rating came from this 'file' or from the 'store'.
     """
     delivered = RATING_FILE.admit(delivery, out).drop("line_no").withColumn("source", F.lit("file"))
-    if not out.was_written(tables.RATINGS):
-        return out.replace(tables.MERGED_RATINGS, _latest_ratings(store.read(tables.RATINGS), delivered))
+    has_copy, unnumbered = out.was_written(tables.RATINGS_BY_MOVIE), F.lit(None).cast("bigint")
+    stored, once = (out if out.was_written(tables.RATINGS) else store).read(tables.RATINGS), out.once(_LATEST_ONLY)
+    if not once.was_applied(tables.RATINGS):
+        once.replace(tables.RATINGS, _latest_ratings(stored, delivered.limit(0)))
+    if has_copy and not once.was_applied(tables.RATINGS_BY_MOVIE):
+        once.replace(tables.RATINGS_BY_MOVIE, out.read(tables.RATINGS).withColumn("line_no", unnumbered))
+
     pairs = delivered.select(*_PAIR).distinct()
     touched = out.read(tables.RATINGS, matching(delivered, "uid")).join(pairs, _PAIR, "left_semi")
     changes = out.upsert(tables.MERGED_RATINGS, _latest_ratings(touched, delivered))
-    if out.was_written(tables.RATINGS_BY_MOVIE):
-        out.upsert(tables.RATINGS_BY_MOVIE, changes.withColumn("line_no", F.lit(None).cast("bigint")))
-    out.compact()
-    rest = out.read(tables.RATINGS).join(pairs, _PAIR, "left_anti")
+    if has_copy:
+        out.upsert(tables.RATINGS_BY_MOVIE, changes.withColumn("line_no", unnumbered))
+    rest = out.read(tables.RATINGS).join(changes, _PAIR, "left_anti")
     return changes.unionByName(rest.withColumn("source", F.lit("store")))
 
 
-def consolidate_ratings(store: Store) -> None:
-    """Rewrite the ratings as one sorted version, so that readers no longer have to resolve the merges."""
-    copies = filter(store.has, (tables.RATINGS_BY_USER, tables.RATINGS_BY_MOVIE))
-    store.replace_all({table: store.read(table) for table in copies})
+def consolidate(store: Store) -> None:
+    """Rewrite every table that has taken upserts or appends as one sorted folder, to make reading it cheap again.
+
+    This may run while streams write to the store, and should, every few hundred batches.
+    """
+    complete = finished(store)
+    for table in tables.WIDEST_BY_NAME.values():
+        complete.rewrite(table)
 
 
 def _latest_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:

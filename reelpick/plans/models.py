@@ -1,4 +1,8 @@
-"""Saving and loading a latent-factor model, which is three tables: its users, its movies and its parameters."""
+"""Saving and loading a latent-factor model, which is three tables: its users, its movies and its parameters.
+
+The parameters are written last, and factors count only from then on. So a save that is stopped halfway leaves the
+earlier model in use.
+"""
 
 from dataclasses import asdict
 from uuid import uuid4
@@ -11,6 +15,8 @@ from reelpick.operators.factors import FactorModel, usable
 from reelpick.sources import tables
 from reelpick.sources.store import Store
 
+_SAVE_LABEL = "model-"
+
 
 class IncompleteModel(RuntimeError):
     """The user and the movie factors stem from different fits, so their products would be meaningless."""
@@ -19,11 +25,27 @@ class IncompleteModel(RuntimeError):
 def save_model(out: Store, model: FactorModel, params: AlsParams) -> FactorModel:
     """Save the model and return it as read back."""
     settings = out.spark.createDataFrame(pa.Table.from_pylist([asdict(params)]), tables.MODEL_PARAMS.schema)
-    contents = {tables.FITTED_USERS: model.users, tables.FITTED_MOVIES: model.movies, tables.MODEL_PARAMS: settings}
-    users, movies, _ = out.once(f"model-{uuid4().hex}").replace_all(contents)
+    saving = out.once(f"{_SAVE_LABEL}{uuid4().hex}")
+    users, movies = saving.replace_all({tables.FITTED_USERS: model.users, tables.FITTED_MOVIES: model.movies})
+    saving.replace(tables.MODEL_PARAMS, settings)
     return FactorModel(users, movies)
 
 
+def copy_model(model: Store, out: Store) -> None:
+    """Make the saved model that of `out` too, unless the two are the same store."""
+    if out.root != model.root:
+        saved = finished(model)
+        factors = FactorModel(saved.read(tables.FITTED_USERS), saved.read(tables.FITTED_MOVIES))
+        save_model(out, factors, load_params(saved))
+
+
+def finished(model: Store) -> Store:
+    """The store without the factors of saves that are under way or were stopped."""
+    begun = model.labels(tables.USER_FACTORS) | model.labels(tables.MOVIE_FACTORS)
+    unfinished = begun - model.labels(tables.MODEL_PARAMS)
+    return model.without({label for label in unfinished if label.startswith(_SAVE_LABEL)})
+
+
 def load_params(model: Store) -> AlsParams:
     """The parameters that the model was saved with, or the defaults for factors that came without any."""
     if not model.has(tables.MODEL_PARAMS):
@@ -33,12 +55,14 @@ def load_params(model: Store) -> AlsParams:
 
 def load_model(model: Store) -> FactorModel:
     """The saved model as it is now, less vectors of the wrong length or with a value that isn't finite."""
+    model = finished(model)
     if len({model.origin(table) for table in (tables.USER_FACTORS, tables.MOVIE_FACTORS, tables.MODEL_PARAMS)}) > 1:
-        raise IncompleteModel(f"saving the model in {model.root} has not finished; run its training again")
+        raise IncompleteModel(f"the tables of the model in {model.root} were not saved together; train it again")
     rank = load_params(model).rank
     return FactorModel(usable(model.read(tables.USER_FACTORS), rank), usable(model.read(tables.MOVIE_FACTORS), rank))
 
 
 def load_movie_factors(model: Store) -> DataFrame:
     """The movie half of `load_model`, which is of use on its own."""
+    model = finished(model)
     return usable(model.read(tables.MOVIE_FACTORS), load_params(model).rank)

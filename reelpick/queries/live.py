@@ -10,6 +10,7 @@ from reelpick.queries import shared_sql as sql
 from reelpick.queries.workspace import drain, workspace
 from reelpick.sources import tables
 from reelpick.sources.store import Store
+from reelpick.sources.topics import locate
 from reelpick.streaming import live
 
 _POSITIONAL_PENALTY = "1 + count(*) FILTER (rating > 3 AND age < oldest_low)"
@@ -49,6 +50,23 @@ def streaming_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_RECS_SQL = f"SELECT uid, mid, score, seq FROM {_live_scores(_last_messages(21))}"
 
 
+def live_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked lists that a serving system holds after the last message. A folder stands in for that system."""
+    data, out = workspace(spark, data_dir)
+    source = locate(spark, data.export_path(tables.RATING_MESSAGES))
+    sink = "parquet", {"path": out.export_path(tables.SERVED_LISTS)}
+    live.serve_live(data, out, *source, *sink, drain=True).awaitTermination()
+    return served_entries(out.read_or_empty(tables.SERVED_LISTS))
+
+
+SERVED_LISTS_SQL = f"""
+    WITH scores AS {_live_scores(_last_messages(21))}
+    SELECT uid, coalesce(pos, 0) AS pos, mid, score, seq
+    FROM (SELECT uid, max(seq) AS seq FROM {sql.EVENTS} GROUP BY uid)
+    LEFT JOIN {sql.top("scores", "uid", "round(score, 9) DESC, mid", 20)} USING (uid, seq)
+"""
+
+
 def live_recs_counted_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked live lists from 20 recent ratings, with a penalty that counts the low ones."""
     data, out = workspace(spark, data_dir)
@@ -205,6 +223,13 @@ def stream_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_RATINGS_SQL = f"SELECT uid, pos, mid, score, ts FROM {sql.newest_ratings(sql.RATINGS_AND_EVENTS)}"
 
 
+def served_entries(sent: DataFrame) -> DataFrame:
+    """The entries of each user's newest record among those `sent`. An empty list gives one row, with `pos` 0."""
+    served = sent.groupBy("uid").agg(F.max("seq").alias("seq"), F.max_by("recs", "seq").alias("recs"))
+    entries = served.select("uid", "seq", F.posexplode_outer("recs").alias("index", "rec"))
+    return entries.select("uid", F.coalesce(F.col("index") + 1, F.lit(0)).alias("pos"), "rec.mid", "rec.score", "seq")
+
+
 def live_entries(out: Store) -> DataFrame:
     """The entries of the live lists in `out`, each with the `seq` of the message that its list answers."""
     return unnest(out.read_or_empty(tables.LIVE_RECS), "uid", "seq").select("uid", "mid", "score", "seq")

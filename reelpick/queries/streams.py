@@ -57,7 +57,7 @@ def stream_movie_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's count and mean score over the stored ratings and the messages."""
     data, out = workspace(spark, data_dir)
     drain(charts.track_movie_statistics, data, tables.RATING_MESSAGES, data, out)
-    return out.read(tables.LIVE_MOVIE_STATISTICS).drop("stored")
+    return out.read(tables.LIVE_MOVIE_STATISTICS)
 
 
 LIVE_MOVIE_STATISTICS_SQL = f"""

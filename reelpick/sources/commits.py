@@ -6,14 +6,13 @@ Each write goes to a new folder, and counts once an empty marker file names it:
     <table>/_commits/0000000002.0000000002.3f9a6c1e.<label>
 """
 
-from itertools import takewhile
 from typing import NamedTuple
 
 MARKER_FOLDER = "_commits"
 
 
 class Commit(NamedTuple):
-    """One written folder. It stands for the writes numbered `first` to `last`; a replacement has `first` 0."""
+    """One written folder, for the writes numbered `first` to `last`. A replacement has `first` 0, a rewrite 1."""
 
     first: int
     last: int
@@ -41,7 +40,7 @@ def write_number(folder: str) -> int | None:
 
 
 def in_use(commits: list[Commit]) -> list[Commit]:
-    """The commits that make up the table now, oldest first: those that no replacement or merge covers."""
+    """The commits that make up the table now, oldest first: those that no replacement or rewrite covers."""
     current: list[Commit] = []
     for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
         if not current or commit.last < current[-1].first:
@@ -49,8 +48,7 @@ def in_use(commits: list[Commit]) -> list[Commit]:
     return current[::-1]
 
 
-def newest_run(current: list[Commit]) -> list[Commit]:
-    """The newest commits in use that each stand for the same number of appends or upserts."""
-    span = current[-1].last - current[-1].first
-    run = takewhile(lambda commit: commit.first > 0 and commit.last - commit.first == span, reversed(current))
-    return list(run)[::-1]
+def since_replacement(commits: list[Commit]) -> list[Commit]:
+    """The commits whose rows still count, in their own folder or in a rewrite: the last replacement and all later."""
+    start = max((commit.last for commit in commits if not commit.first), default=0)
+    return [commit for commit in commits if commit.last >= start]

@@ -1,26 +1,48 @@
 """Reading just the rows of a large table that a small batch of work needs."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpick.sources.store import RowFilter
 
-MAX_PUSHED_KEYS = 2_000
+MAX_LISTED_KEYS = 2_000
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_RANGES = 128
+
+# Among many keys, a gap is worth skipping if it is this many times as wide as the usual one.
+WIDE_GAP = 64
 
 
 def matching(
-    rows: DataFrame, key: str, max_pushed: int = MAX_PUSHED_KEYS, max_broadcast: int = MAX_BROADCAST_KEYS
+    rows: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> RowFilter:
     """A filter that keeps the rows whose integer `key` occurs in `rows`.
 
-    A few keys are pushed into the scan, which then skips row groups of a table sorted by that key. More keys are
-    broadcast, so that the table is scanned but not shuffled. Beyond that, it is an ordinary semi-join.
+    The ranges that the keys lie in are pushed into the scan, which then reads only their pages of a table sorted by
+    that key. Within those, a few keys are picked by a list and more by a broadcast, so the table is not shuffled.
+    Beyond `max_broadcast` keys, it is an ordinary semi-join.
     """
     keys = rows.select(key).distinct()
-    few = keys.limit(max_pushed + 1).toArrow()[key].to_pylist()
-    if len(few) <= max_pushed:
-        condition = F.expr(f"{key} IN ({', '.join(map(str, few))})") if few else F.lit(False)
+    found = np.sort(keys.limit(max_broadcast + 1).toArrow()[key])
+    if len(found) > max_broadcast:
+        return lambda table: table.join(keys, key, "left_semi").select(table.columns)
+    if not len(found):
+        return lambda table: table.limit(0)
+    if len(found) <= max_listed:
+        condition = f"{_in_ranges(key, found, 1)} AND {key} IN ({', '.join(map(str, found))})"
         return lambda table: table.where(condition)
-    wanted = F.broadcast(keys) if keys.count() <= max_broadcast else keys
-    return lambda table: table.join(wanted, key, "left_semi").select(table.columns)
+    condition = _in_ranges(key, found, WIDE_GAP * np.median(_gaps(found)) if len(found) > 1 else 1)
+    return lambda table: table.where(condition).join(F.broadcast(keys), key, "left_semi").select(table.columns)
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending.astype(np.uint64))
+
+
+def _in_ranges(key: str, ascending: np.ndarray, narrow: float) -> str:
+    """SQL for ranges that hold all the values, and leave out the widest of the gaps that are wider than `narrow`."""
+    gaps = _gaps(ascending)
+    widest = np.sort(np.argsort(gaps)[1 - MAX_RANGES :])
+    runs = np.split(ascending, widest[gaps[widest] > narrow] + 1)
+    return f"({' OR '.join(f'{key} >= {run[0]} AND {key} <= {run[-1]}' for run in runs)})"

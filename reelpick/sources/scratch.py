@@ -2,11 +2,12 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpick.sources.files import Files
@@ -15,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = Lock()
-_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -47,20 +48,26 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
-    if (written := _scope.get()) is not None:
-        written.append(path)
+    if scope := _scope.get():
+        scope.callback(lambda: Files(spark, path).remove_own(path))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Give every executor a copy of a value of bounded size, until the `scratch_scope` ends, if there is one."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside a `with` block at its end, so that a stream does not pile them up."""
-    written: list[str] = []
-    token = _scope.set(written)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Free what was materialized or broadcast in a `with` block, or in a job that it decorates, when that ends.
+
+    Nothing that outlives the scope may read them, so such a job must return only what it has written to a store.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        for path in written:
-            Files(spark, path).remove_own(path)

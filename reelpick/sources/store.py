@@ -2,12 +2,11 @@
 
 Plain Parquet has no atomic overwrite and no upsert. So every write adds a folder, as `commits` describes, and a read
 takes each key from the newest one. A job that is stopped halfway leaves the table as it was, and a job may write the
-table that it reads. A table takes one writer at a time.
+table that it reads. A table takes one writer at a time, and `rewrite` may run beside that one.
 
 A table that was never written here is read from the plain export `<root>/<name>.parquet`.
 """
 
-import time
 from collections.abc import Callable, Mapping
 from copy import copy
 from functools import partial
@@ -18,20 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpick.session import concurrently
-from reelpick.sources.commits import MARKER_FOLDER, Commit, in_use, newest_run, write_number
+from reelpick.sources.commits import MARKER_FOLDER, Commit, in_use, since_replacement, write_number
 from reelpick.sources.files import Files
 from reelpick.sources.tables import Table
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-# This many small commits are merged into one, and this many of those into a larger one, and so on.
-COMPACTION_FAN_IN = 16
+# Labels that start with this name a micro-batch, and are of no use once the next batch has been written.
+BATCH_LABEL = "batch-"
 
-# How long a merged commit stays on disk for readers that started before the merge.
-READER_GRACE_SECONDS = 600
-
-# Row groups are small, since one is what a lookup can skip, and what a reader of long lists must hold in memory.
+# A reader of long lists must hold a row group in memory, and a lookup in a sorted table must read a page.
 ROW_GROUP_BYTES = 16 << 20
+PAGE_ROWS = 4_000
 
 
 def all_rows(rows: DataFrame) -> DataFrame:
@@ -46,19 +43,28 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._label = ""
+        self._hidden_labels: set[str] = set()
         self._oldest_scans: dict[Table, tuple[Commit, DataFrame]] = {}
-        # The commits written through this object, each with the time at which it was found to be out of use.
-        self._own_commits: dict[Table, dict[Commit, float | None]] = {}
 
     def once(self, label: str) -> "Store":
         """This store, but skipping a write to any table that has taken a write under `label` before.
 
         Labelled with a delivery or a micro-batch, a rerun completes what is missing and applies nothing twice.
+        Replacing a table discards the earlier writes, so their labels can be applied again.
         """
         labelled = copy(self)
         labelled._label = quote(label, safe="")
         return labelled
 
+    def without(self, labels: set[str]) -> "Store":
+        """This store as it would read if the writes under some of its `labels` had never happened."""
+        view = copy(self)
+        view._hidden_labels = labels
+        return view
+
+    def labels(self, table: Table) -> set[str]:
+        return {commit.label for commit in self._commits(table)}
+
     def has(self, table: Table) -> bool:
         """Whether the table can be read, be it only from an export."""
         return self.was_written(table) or self._files.exists(self.export_path(table))
@@ -72,8 +78,7 @@ class Store:
 
     def origin(self, table: Table) -> str:
         """The label under which the table was last replaced, if any."""
-        current = in_use(self._commits(table))
-        return current[0].label if current else ""
+        return next((commit.label for commit in since_replacement(self._commits(table)) if not commit.first), "")
 
     def export_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
@@ -90,6 +95,11 @@ class Store:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
         return self.spark.range(0).select(nulls).limit(0)
 
+    def read_as_stream(self, table: Table) -> DataFrame:
+        """A table that was written once, as a stream that delivers it whole in its first batch."""
+        [commit] = in_use(self._commits(table))
+        return self.spark.readStream.schema(table.columns).parquet(self._path(table, commit.folder))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Like the other writes, this returns the rows as they were written."""
         return self._commit(table, rows, whole=True)
@@ -110,32 +120,20 @@ class Store:
             raise ValueError(f"{table.name} has no key to upsert by")
         return self._commit(table, rows, whole=False)
 
-    def compact(self) -> None:
-        """Merge runs of small commits in the tables written through this object, so that reads stay cheap."""
-        for table in self._own_commits:
-            current = in_use(self._commits(table))
-            while len(run := newest_run(current)) >= COMPACTION_FAN_IN:
-                merged = _sorted(table, self._merge(table, run, all_rows))
-                current[-len(run) :] = [self._write(table, merged, run[0].first, run[-1].last, label="")]
-
-    def remove_superseded(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Remove the commits that this object wrote and that have been out of use for a while, with their labels."""
-        now = time.monotonic()
-        for table, own in self._own_commits.items():
-            current = in_use(self._commits(table))
-            for commit in own.keys() - set(current):
-                unused_since = own[commit] = own[commit] or now
-                if now - unused_since >= grace_seconds and commit.last < current[-1].last:
-                    self._files.remove_own(self._path(table, commit.marker))
-                    self._files.remove_own(self._path(table, commit.folder))
-                    del own[commit]
-
-    def obsolete_folders(self, table: Table) -> list[str]:
-        """The table's folders that no new reader will use: earlier versions, merged commits and failed writes."""
-        if not (current := in_use(self._commits(table))):
+    def rewrite(self, table: Table) -> None:
+        """Put the table's rows into one sorted folder, so that reads no longer have to resolve its many writes."""
+        if len(current := in_use(self._commits(table))) > 1:
+            self._write(table, _sorted(table, self._merge(table, current, all_rows)), 1, current[-1].last, label="")
+
+    def obsolete_paths(self, table: Table) -> list[str]:
+        """What no new reader will use: earlier versions, rewritten commits, failed writes and old batches' markers."""
+        if not (current := in_use(commits := self._commits(table))):
             return []
-        others = set(self._files.names_in(self._path(table, ""))) - {commit.folder for commit in current}
-        return sorted(self._path(table, name) for name in others if write_number(name) in range(current[-1].last))
+        past, others = range(current[-1].last), set(commits) - set(current)
+        folders = set(self._files.names_in(self._path(table, ""))) - {commit.folder for commit in current}
+        names = [name for name in folders if write_number(name) in past]
+        names += [commit.marker for commit in others if commit.last in past and commit.label.startswith(BATCH_LABEL)]
+        return sorted(self._path(table, name) for name in names)
 
     def _commit(self, table: Table, rows: DataFrame, whole: bool) -> DataFrame:
         commits = self._commits(table)
@@ -158,9 +156,9 @@ class Store:
         if table.order:
             writer.option(f"parquet.bloom.filter.enabled#{table.order[0]}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(self._path(table, commit.folder))
         self._files.create_empty(self._path(table, commit.marker))
-        self._own_commits.setdefault(table, {})[commit] = None
         return commit
 
     def _merge(self, table: Table, commits: list[Commit], only: RowFilter) -> DataFrame:
@@ -186,10 +184,12 @@ class Store:
         return self.spark.read.schema(table.columns).parquet(*(self._path(table, commit.folder) for commit in commits))
 
     def _commits(self, table: Table) -> list[Commit]:
-        return [Commit.from_marker(name) for name in self._files.names_in(self._path(table, MARKER_FOLDER))]
+        commits = map(Commit.from_marker, self._files.names_in(self._path(table, MARKER_FOLDER)))
+        return [commit for commit in commits if commit.label not in self._hidden_labels]
 
     def _applied(self, commits: list[Commit]) -> Commit | None:
-        return next((commit for commit in commits if self._label and commit.label == self._label), None)
+        labelled = (commit for commit in since_replacement(commits) if commit.label == self._label)
+        return next(labelled, None) if self._label else None
 
     def _path(self, table: Table, inside: str) -> str:
         return f"{self.root}/{table.name}/{inside}"

@@ -126,6 +126,10 @@ BASELINE_ERRORS = Table("baseline_errors", f"predictor string, {HOLDOUT_ERROR.co
 HOLDOUT_PLACES = Table("holdout_places", "uid bigint, mid bigint, pos int")
 HOLDOUT_HIT_RATE = Table("holdout_hit_rate", "n_users bigint, n_hits bigint, hit_rate double")
 HIT_RATES = Table("hit_rates", "strategy string, n_users bigint, n_liked bigint, n_hits bigint, hit_rate double")
+TRIAL_PREDICTIONS = Table(
+    "trial_predictions", "seq bigint, uid bigint, mid bigint, score double, old_prediction double, new_prediction double"
+)
+PROMOTIONS = Table("promotions", "n_test bigint, old_rmse double, new_rmse double, promoted boolean")
 COVERAGE = Table("coverage", "mid bigint, n_lists bigint, best_pos int, n_ratings bigint")
 NEIGHBOR_DRIFT = Table("neighbor_drift", "mid bigint, n_old bigint, n_new bigint, n_common bigint, jaccard double")
 
@@ -147,6 +151,8 @@ LIVE_RECENTS = Table(
     "live_recents", "uid bigint, recents array<struct<seq: bigint, mid: bigint, score: double>>", **_BY_USER
 )
 LIVE_NEIGHBORS = Table("live_neighbors", "mid bigint, rec_mid bigint, score double, pos int", order=("mid", "pos"))
+LIVE_SEEN = Table("live_seen", "uid bigint, mid bigint", order=("uid", "mid"))
+SERVED_LISTS = Table("served_lists", f"uid bigint, seq bigint, {RECS}")
 LIVE_RECS = Table(
     "live_recs",
     "uid bigint, seq bigint, recs array<struct<mid: bigint, score: double, n_high: int, n_low: int>>",
@@ -158,13 +164,11 @@ LIVE_UPTAKE = Table("live_uptake", "pos int, n_offered bigint, n_rated bigint, n
 THROUGHPUT = Table(
     "throughput", "slot bigint, n_messages bigint, n_valid bigint, max_delay bigint", key=("slot",), order=("slot",)
 )
+STORED_TOTALS = Table("stored_totals", "mid bigint, count bigint, n_scores bigint, total double")
 LIVE_MOVIE_STATISTICS = Table(
-    "live_movie_statistics",
-    "mid bigint, count bigint, n_live bigint, avg double, "
-    "stored struct<count: bigint, n_scores: bigint, total: double>",
-    **_BY_MOVIE,
+    "live_movie_statistics", "mid bigint, count bigint, n_live bigint, avg double", **_BY_MOVIE
 )
-GENRE_MEMBERS = Table("genre_members", "genre string, mid bigint")
+GENRE_MEMBERS = Table("genre_members", "genre string, mid bigint", order=("mid",))
 LIVE_GENRE_CHARTS = replace(GENRE_CHARTS, name="live_genre_charts")
 DAILY_CHARTS = Table("daily_charts", "day int, pos int, mid bigint, count bigint", key=("day",))
 DAILY_MODEL_ERROR = Table(
@@ -174,3 +178,6 @@ MOST_RATED_LIVE = Table("most_rated_live", "mid bigint, count bigint, total bigi
 
 # Where a table is declared again with further columns, its name stands for the first, plain declaration.
 BY_NAME = {table.name: table for table in reversed(list(globals().values())) if isinstance(table, Table)}
+
+# The declarations that a rewrite must use to keep the line numbers, and the numbers of ratings behind the factors.
+WIDEST_BY_NAME = BY_NAME | {table.name: table for table in (RATINGS_BY_USER, TAGS_BY_USER, FITTED_USERS, FITTED_MOVIES)}

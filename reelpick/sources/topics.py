@@ -1,15 +1,22 @@
 """Message topics. A location is `kafka://<servers>/<topic>`, or a Parquet file or folder that new files arrive in.
 
 Either way a message is (seq, received_at, payload). Kafka needs the `spark-sql-kafka` connector on the class path.
+`options` go to Spark's reader or writer unchanged, and override the defaults: `startingOffsets`, `kafka.group.id`,
+`kafka.sasl.jaas.config` and the like.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelpick.functions.text import trimmed
 from reelpick.sources.files import Files
 from reelpick.sources.tables import FORWARDED_MESSAGES, Table
 
+Options = Mapping[str, str]
+
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 1 << 16
 
@@ -18,27 +25,55 @@ MAX_BYTES_PER_BATCH = 1 << 30
 MAX_RECORDS_PER_BATCH = 20_000_000
 
 
-def read_topic(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """The topic as a stream with the columns of `table`. A Kafka topic starts at its latest offsets."""
+def read_topic(spark: SparkSession, location: str, table: Table, options: Options | None = None) -> DataFrame:
+    """The topic as a stream with the columns of `table`. By default, a Kafka topic starts at its latest offsets."""
+    source_format, address = locate(spark, location)
+    return read_source(spark, source_format, {**address, **(options or {})}, table)
+
+
+def read_source(spark: SparkSession, source_format: str, options: Options, table: Table) -> DataFrame:
+    """A stream from Kafka, or from any other Spark source that has the columns of `table`."""
+    reader = spark.readStream.format(source_format)
+    if source_format == "kafka":
+        reader = reader.option("maxOffsetsPerTrigger", MAX_RECORDS_PER_BATCH)
+        return from_kafka_records(reader.options(**options).load(), table)
+    if "maxfilespertrigger" not in map(str.lower, options):
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return reader.schema(table.columns).options(**options).load()
+
+
+def read_recording(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """All the messages that the topic holds now, as a batch."""
+    source_format, address = locate(spark, location)
+    reader = spark.read.format(source_format).options(**address)
+    return from_kafka_records(reader.load(), table) if source_format == "kafka" else reader.schema(table.columns).load()
+
+
+def locate(spark: SparkSession, location: str) -> tuple[str, Options]:
+    """The format and the options with which Spark reads a topic."""
     if location.startswith(KAFKA_SCHEME):
         servers, topic = _kafka_address(location)
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-        records = reader.load(subscribe=topic, startingOffsets="latest", maxOffsetsPerTrigger=MAX_RECORDS_PER_BATCH)
-        return from_kafka_records(records, table)
+        return "kafka", {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if Files(spark, location).is_file(location):
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(table.columns).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(location)
+    return "parquet", {"path": location}
 
 
-def topic_writer(messages: DataFrame, location: str) -> DataStreamWriter:
+def topic_writer(
+    messages: DataFrame, location: str, partitions: int | None = None, options: Options | None = None
+) -> DataStreamWriter:
     """A writer that appends messages with a `msg_key`: exactly once to a folder, at least once to Kafka."""
     if location.startswith(KAFKA_SCHEME):
+        if not partitions:
+            raise ValueError(f"give the number of partitions of {location}, so that the messages can be spread out")
         servers, topic = _kafka_address(location)
-        writer = to_kafka_records(messages).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", servers).option("topic", topic)
-    return messages.select(FORWARDED_MESSAGES.schema.names).writeStream.format("parquet").option("path", location)
+        writer = to_kafka_records(messages, partitions).writeStream.format("kafka")
+        writer = writer.option("kafka.bootstrap.servers", servers).option("topic", topic)
+    else:
+        writer = messages.select(FORWARDED_MESSAGES.schema.names).writeStream.format("parquet").option("path", location)
+    return writer.options(**(options or {}))
 
 
 def from_kafka_records(records: DataFrame, table: Table) -> DataFrame:
@@ -50,8 +85,11 @@ def from_kafka_records(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
+    """All messages may have one key, so the partition follows their first field instead. That keeps a user's order."""
+    user = trimmed(F.substring_index("payload", "|", 1))
+    partition = F.pmod(F.xxhash64(user), F.lit(partitions)).cast("int")
+    return messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"), partition.alias("partition"))
 
 
 def _kafka_address(location: str) -> tuple[str, str]:

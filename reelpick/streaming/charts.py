@@ -4,23 +4,24 @@ Late messages always count, so there are no watermarks. The state is one small r
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpick.functions.dates import year_month_day
+from reelpick.functions.numbers import comparable
 from reelpick.operators.catalog import genre_members
-from reelpick.operators.ranking import most_first, nest, top_per_group
+from reelpick.operators.ranking import best_first, most_first, nest, top_per_group, unnest
 from reelpick.operators.records import rating_events
 from reelpick.operators.statistics import genre_charts, movie_totals
 from reelpick.plans.statistics import genre_names
 from reelpick.settings import CHART_LENGTH
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
+from reelpick.sources.scratch import materialize
 from reelpick.sources.store import Store
-from reelpick.streaming.runner import start_batches
+from reelpick.streaming.runner import ApplyBatch, claim_checkpoint, start_batches
 
 # The frequent-items sketch overcounts by less than 3.5 / counters of the total. With this many counters for each
 # movie that can reach the reported share, that is less than a tenth of the share.
@@ -29,7 +30,7 @@ COUNTERS_PER_REPORTED_MOVIE = 50
 
 def track_movie_statistics(messages: DataFrame, store: Store, out: Store, *, drain: bool = False) -> StreamingQuery:
     """Keep each movie's rating count and mean score current, starting from the stored ratings."""
-    return _track_totals(messages, store, out, drain, lambda sink: None)
+    return _track_totals("track_movie_statistics", messages, store, out, drain, lambda changed, sink: None)
 
 
 def track_genre_charts(
@@ -37,17 +38,29 @@ def track_genre_charts(
 ) -> StreamingQuery:
     """Track the movie statistics, and redraw the genre charts from them after each batch.
 
-    A mean that falls makes room for a movie that got no message, so each chart is drawn from all its movies.
+    A chart is drawn from its old entries and the movies that the batch changed. Only if its last place has become
+    worse by that could a movie without a message move up, and only then is it drawn from all the genre's movies.
     """
     if not out.was_written(tables.GENRE_MEMBERS):
         out.replace(tables.GENRE_MEMBERS, genre_members(store.read(tables.MOVIES), genre_names(store)))
 
-    def redraw(sink: Store) -> None:
-        means = sink.read(tables.LIVE_MOVIE_STATISTICS).select("mid", "avg")
-        charts = genre_charts(sink.read(tables.GENRE_MEMBERS), means, length)
+    def last_place(charts: DataFrame, name: str) -> DataFrame:
+        merit = F.struct(comparable("score").alias("score"), F.bitwise_not("mid").alias("tie"))
+        return charts.where(F.col("pos") == length).select("genre", merit.alias(name))
+
+    def redraw(changed: DataFrame, sink: Store) -> None:
+        old = unnest(sink.read_or_empty(tables.LIVE_GENRE_CHARTS), "genre")
+        members = sink.read(tables.GENRE_MEMBERS, matching(changed, "mid"))
+        entries = genre_charts(members, changed["mid", "avg"], length).unionByName(old.join(changed, "mid", "left_anti"))
+        charts = materialize(top_per_group(entries, ["genre"], best_first(), length))
+        fallen = last_place(charts, "now").join(last_place(old, "before"), "genre").where("now < before")
+        if not fallen.isEmpty():
+            members = sink.read(tables.GENRE_MEMBERS).join(fallen, "genre", "left_semi")
+            redrawn = genre_charts(members, sink.read(tables.LIVE_MOVIE_STATISTICS)["mid", "avg"], length)
+            charts = charts.join(fallen, "genre", "left_anti").unionByName(redrawn)
         sink.replace(tables.LIVE_GENRE_CHARTS, nest(charts, ["genre"]))
 
-    return _track_totals(messages, store, out, drain, redraw)
+    return _track_totals("track_genre_charts", messages, store, out, drain, redraw)
 
 
 def track_daily_charts(
@@ -85,22 +98,22 @@ def track_most_rated(messages: DataFrame, out: Store, *, share: float = 0.005, d
 
 
 def _track_totals(
-    messages: DataFrame, store: Store, out: Store, drain: bool, afterwards: Callable[[Store], None]
+    job: str, messages: DataFrame, store: Store, out: Store, drain: bool, afterwards: ApplyBatch
 ) -> StreamingQuery:
-    """The stream's state holds the live totals. The table keeps the stored ones beside them, to add them to."""
-    if not out.was_written(tables.LIVE_MOVIE_STATISTICS):
-        history = {"n_live": F.lit(0).cast("bigint"), "stored": F.struct("count", "n_scores", "total")}
-        out.replace(tables.LIVE_MOVIE_STATISTICS, movie_totals(store.read(tables.RATINGS)).withColumns(history))
-    live = rating_events(messages).groupBy("mid").agg(F.count("*").alias("n_live"), F.sum("score").alias("total"))
+    """The stored ratings' totals enter the stream's state with its first batch, so no batch has to look them up."""
+    claim_checkpoint("track_movie_totals", job, out)
+    if not out.was_written(tables.STORED_TOTALS):
+        out.replace(tables.STORED_TOTALS, movie_totals(store.read(tables.RATINGS)))
+    ones = dict.fromkeys(["count", "n_scores", "n_live"], F.lit(1))
+    live = rating_events(messages).select("mid", F.col("score").alias("total")).withColumns(ones)
+    both = live.unionByName(out.read_as_stream(tables.STORED_TOTALS).withColumn("n_live", F.lit(0)))
+    totals = both.groupBy("mid").agg(
+        F.sum("count").alias("count"),
+        F.sum("n_live").alias("n_live"),
+        F.try_divide(F.sum("total"), F.sum("n_scores")).alias("avg"),
+    )
 
     def apply(changed: DataFrame, sink: Store) -> None:
-        history = sink.read(tables.LIVE_MOVIE_STATISTICS, matching(changed, "mid")).select("mid", "stored")
-        n_scores = F.col("n_live") + F.zeroifnull("stored.n_scores")
-        totals = {
-            "count": F.col("n_live") + F.zeroifnull("stored.count"),
-            "avg": (F.col("total") + F.zeroifnull("stored.total")) / n_scores,
-        }
-        sink.upsert(tables.LIVE_MOVIE_STATISTICS, changed.join(history, "mid", "left").withColumns(totals))
-        afterwards(sink)
-
-    return start_batches("track_movie_statistics", live, apply, out, drain, mode="update")
+        afterwards(sink.upsert(tables.LIVE_MOVIE_STATISTICS, changed), sink)
+
+    return start_batches("track_movie_totals", totals, apply, out, drain, mode="update")

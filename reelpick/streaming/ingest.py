@@ -9,17 +9,28 @@ from reelpick.session import concurrently
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
 from reelpick.sources.store import Store
-from reelpick.sources.topics import topic_writer
+from reelpick.sources.topics import Options, topic_writer
 from reelpick.streaming.runner import start_batches, start_writer
 
 # The key of every message that the log filter forwards.
 FORWARDED_KEY = "logProcessor"
 
 
-def filter_log(log: DataFrame, topic: str, out: Store, *, drain: bool = False) -> StreamingQuery:
-    """Forward the rating records of the application log to the rating topic. `out` only holds the checkpoint."""
+def filter_log(
+    log: DataFrame,
+    topic: str,
+    out: Store,
+    *,
+    partitions: int | None = None,
+    sink_options: Options | None = None,
+    drain: bool = False,
+) -> StreamingQuery:
+    """Forward the rating records of the application log to the rating topic. `out` only holds the checkpoint.
+
+    A Kafka topic needs its number of `partitions`, over which the users are spread.
+    """
     messages = records.forwarded_messages(log).withColumn("msg_key", F.lit(FORWARDED_KEY))
-    return start_writer("filter_log", topic_writer(messages, topic), out, drain)
+    return start_writer("filter_log", topic_writer(messages, topic, partitions, sink_options), out, drain)
 
 
 def parse_rating_topic(messages: DataFrame, out: Store, *, drain: bool = False) -> StreamingQuery:
@@ -39,7 +50,7 @@ def ingest_logged_ratings(log: DataFrame, out: Store, *, drain: bool = False) ->
     """Add each distinct rating in the application log to a table once, and quarantine marked records that don't parse.
 
     A repeat may come after any time, so no watermark could expire a record of what was seen. The table itself is that
-    record: it is sorted by `ts`, and a batch reads only the seconds that it touches.
+    record: it is sorted by `ts`, and a batch reads only the spans of time that it touches.
     """
     rating = list(tables.LOGGED_RATINGS.key)
 

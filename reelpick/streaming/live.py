@@ -1,7 +1,7 @@
 """The live recommender, which answers each rating with a new list for its user."""
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,56 +9,88 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpick.operators import records
 from reelpick.operators.live_scoring import ListedSimilarity, ScoringRule, Similarity, VectorSimilarity, live_lists
-from reelpick.operators.ratings import TIME_ORDER, rated_pairs
+from reelpick.operators.ratings import TIME_ORDER
 from reelpick.operators.recents import ARRIVAL_ORDER, merge_recents, recent_lists
 from reelpick.operators.tfidf import genre_corpus
-from reelpick.plans.history import publish_live_neighbors, stored_recents
-from reelpick.session import concurrently
+from reelpick.plans.history import publish_live_neighbors, publish_live_seen, stored_recents
+from reelpick.session import cached, concurrently
 from reelpick.settings import LIST_LENGTH, RECENT_RATINGS
 from reelpick.sources import tables
 from reelpick.sources.lookups import matching
 from reelpick.sources.store import Store
-from reelpick.streaming.runner import start_batches
+from reelpick.sources.topics import Options, read_source
+from reelpick.streaming.runner import claim_checkpoint, start_batches
 
 # Up to this many rows, reading the whole similarity table for a batch is cheaper than picking out the needed lists.
 MAX_NEIGHBORS_READ_WHOLE = 200_000
 
+# Readies a kind of similarity from a store for a stream that writes to another. Its result gives the one to use now.
+SimilaritySource = Callable[[Store, Store], Callable[[], Similarity]]
+
 
 def recommend_live(
     messages: DataFrame, store: Store, out: Store, *, rule: ScoringRule = ScoringRule(), drain: bool = False
 ) -> StreamingQuery:
     """Keep each user's live list current from the rating topic, using the store's table of similar movies.
 
-    That table is copied at the first start, and stays in use, also after a restart, until `publish_live_neighbors`
-    is run again.
+    That table and the users' seen movies are copied at the first start. They stay in use, also after a restart, until
+    `publish_live_neighbors` or `publish_live_seen` is run again.
+    """
+    return _start("recommend_live", messages, _published_similarity, store, out, rule, drain)
+
+
+def serve_live(
+    store: Store,
+    out: Store,
+    source_format: str,
+    source_options: Options,
+    sink_format: str,
+    sink_options: Options,
+    *,
+    rule: ScoringRule = ScoringRule(),
+    drain: bool = False,
+) -> StreamingQuery:
+    """Run the live recommender between any Spark source and sink, and send out each new list as its batch ends.
+
+    The sink gets a record (uid, seq, recs) for each user of the batch, also if the list is empty; Kafka gets it as JSON
+    under the user's key. After a stop, a record may be sent again, unchanged. Serve each user's highest `seq`.
     """
-    return _start(messages, _published_similarity(store, out), store, out, rule, drain)
+
+    def deliver(lists: DataFrame) -> None:
+        sent = lists.select("uid", "seq", F.transform("recs", lambda rec: rec.dropFields("n_high", "n_low")).alias("recs"))
+        if sink_format == "kafka":
+            sent = sent.select(F.col("uid").cast("string").alias("key"), F.to_json(F.struct("*")).alias("value"))
+        sent.write.format(sink_format).options(**sink_options).mode("append").save()
+
+    messages = read_source(out.spark, source_format, source_options, tables.RATING_MESSAGES)
+    return _start("serve_live", messages, _published_similarity, store, out, rule, drain, deliver)
 
 
 def recommend_live_from_log(
     log: DataFrame, store: Store, out: Store, *, rule: ScoringRule = ScoringRule(), drain: bool = False
 ) -> StreamingQuery:
     """Run the log filter and the live recommender as one stream, with no topic between them."""
-    return recommend_live(records.forwarded_messages(log), store, out, rule=rule, drain=drain)
+    messages = records.forwarded_messages(log)
+    return _start("recommend_live_from_log", messages, _published_similarity, store, out, rule, drain)
 
 
 def recommend_live_by_content(
     messages: DataFrame, store: Store, out: Store, *, rule: ScoringRule = ScoringRule(), drain: bool = False
 ) -> StreamingQuery:
     """Keep the live lists by similarity of genres, so that movies that no model has seen can be recommended."""
-    similarity = VectorSimilarity(genre_corpus(store.read(tables.MOVIES)).unit_vectors())
-    return _start(messages, lambda: similarity, store, out, rule, drain)
+    return _start("recommend_live_by_content", messages, _genre_similarity, store, out, rule, drain)
 
 
 def emit_candidates(
     messages: DataFrame, store: Store, out: Store, *, length: int = LIST_LENGTH, drain: bool = False
 ) -> StreamingQuery:
     """Append, for every valid message, the movies most similar to the rated one that its user hasn't rated."""
-    similarity = _published_similarity(store, out)
+    current_similarity = _prepare(_published_similarity, store, out)
 
     def apply(requests: DataFrame, sink: Store) -> None:
-        seen = rated_pairs(store.read(tables.RATINGS, matching(requests, "uid")))
-        sink.append(tables.LIVE_CANDIDATES, similarity().candidates(requests, seen, length))
+        similarity = current_similarity()
+        with cached(similarity.on_offer(requests)(sink.read(tables.LIVE_SEEN, matching(requests, "uid")))) as seen:
+            sink.append(tables.LIVE_CANDIDATES, similarity.candidates(requests, seen, length))
 
     return start_batches("emit_candidates", records.rating_events(messages).drop("score", "ts"), apply, out, drain)
 
@@ -84,24 +116,45 @@ def _published_similarity(store: Store, out: Store) -> Callable[[], Similarity]:
 
     @lru_cache(maxsize=1)
     def similarity(neighbors: DataFrame) -> Similarity:
-        return ListedSimilarity(neighbors, selective=neighbors.count() > MAX_NEIGHBORS_READ_WHOLE)
+        return ListedSimilarity(neighbors, selective=not neighbors.offset(MAX_NEIGHBORS_READ_WHOLE).isEmpty())
 
     return lambda: similarity(out.read(tables.LIVE_NEIGHBORS))
 
 
+def _genre_similarity(store: Store, _: Store) -> Callable[[], Similarity]:
+    similarity = VectorSimilarity(genre_corpus(store.read(tables.MOVIES)).unit_vectors())
+    return lambda: similarity
+
+
+def _prepare(source: SimilaritySource, store: Store, out: Store) -> Callable[[], Similarity]:
+    missing = [] if out.was_written(tables.LIVE_SEEN) else [publish_live_seen]
+    return concurrently(out.spark, *(partial(step, store, out) for step in (source, *missing)))[0]
+
+
 def _start(
-    messages: DataFrame, similarity: Callable[[], Similarity], store: Store, out: Store, rule: ScoringRule, drain: bool
+    job: str,
+    messages: DataFrame,
+    source: SimilaritySource,
+    store: Store,
+    out: Store,
+    rule: ScoringRule,
+    drain: bool,
+    deliver: Callable[[DataFrame], None] = lambda lists: None,
 ) -> StreamingQuery:
-    """Only a user's last message in a batch decides their list, so a hot user costs no more than any other."""
+    """Only a user's last message in a batch is scored, against one read of those seen movies that it could propose."""
+    claim_checkpoint("recommend_live", job, out)
+    current_similarity = _prepare(source, store, out)
 
     def update_lists(parsed: DataFrame, sink: Store) -> None:
-        events = records.accepted(parsed)
+        events, similarity, newest = records.accepted(parsed), current_similarity(), F.col("recents")[0]
         in_batch = matching(events, "uid")
         new = recent_lists(events, ARRIVAL_ORDER, rule.recents)
         earlier = sink.read_or_empty(tables.LIVE_RECENTS, in_batch)
         users = sink.upsert(tables.LIVE_RECENTS, merge_recents(new, earlier, rule.recents))
-        lists = live_lists(users, rated_pairs(store.read(tables.RATINGS, in_batch)), similarity(), rule)
-        sink.upsert(tables.LIVE_RECS, lists.withColumn("seq", F.col("recents")[0]["seq"]))
+        on_offer = similarity.on_offer(users.select(newest["mid"].alias("mid")))
+        with cached(on_offer(sink.read(tables.LIVE_SEEN, in_batch))) as seen:
+            lists = live_lists(users, seen, similarity, rule)
+            deliver(sink.upsert(tables.LIVE_RECS, lists.withColumn("seq", newest["seq"])))
 
     def apply(parsed: DataFrame, sink: Store) -> None:
         concurrently(

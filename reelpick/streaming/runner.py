@@ -6,8 +6,9 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelpick.sources.files import Files
 from reelpick.sources.scratch import materialize, scratch_scope
-from reelpick.sources.store import Store
+from reelpick.sources.store import BATCH_LABEL, Store
 
 BATCH_INTERVAL = "2 seconds"
 
@@ -17,7 +18,16 @@ ApplyBatch = Callable[[DataFrame, Store], object]
 def start_writer(name: str, writer: DataStreamWriter, out: Store, drain: bool) -> StreamingQuery:
     """Start a writer with its checkpoint under `name` in `out`."""
     paced = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=BATCH_INTERVAL)
-    return paced.option("checkpointLocation", f"{out.root}/_checkpoints/{name}").start()
+    return paced.option("checkpointLocation", _checkpoint(name, out)).start()
+
+
+def claim_checkpoint(name: str, job: str, out: Store) -> None:
+    """Jobs that keep the same tables share a checkpoint's name. Refuse to go on from the offsets of another one."""
+    files, folder = Files(out.spark, out.root), f"{_checkpoint(name, out)}/owner"
+    if not (owners := files.names_in(folder)):
+        files.create_empty(f"{folder}/{job}")
+    elif owners != [job]:
+        raise ValueError(f"{out.root} holds the tables and the checkpoint of {owners[0]}; give {job} another folder")
 
 
 def start_batches(
@@ -31,15 +41,15 @@ def start_batches(
     the tables that the first attempt didn't reach.
     """
     query_id: Future[str] = Future()
-    # An object of its own, so that the stream tidies up only what it wrote itself.
-    sink = Store(out.spark, out.root)
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(out.spark):
-            apply(materialize(batch, out.spark), sink.once(f"{query_id.result()}-{number}"))
-        sink.compact()
-        sink.remove_superseded()
+        with scratch_scope():
+            apply(materialize(batch, out.spark), out.once(f"{BATCH_LABEL}{query_id.result()}-{number}"))
 
     query = start_writer(name, rows.writeStream.outputMode(mode).foreachBatch(run_batch), out, drain)
     query_id.set_result(query.id)
     return query
+
+
+def _checkpoint(name: str, out: Store) -> str:
+    return f"{out.root}/_checkpoints/{name}"

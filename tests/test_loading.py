@@ -92,12 +92,31 @@ def test_ratings_are_merged_in_place_and_an_older_line_never_wins(delivery_of, o
     revision = delivery_of(ratings=["7,1,1.0,99", "7,2,1.5,100", "9,1,3.0,7", "9,1,3.5,7"])
     expected = [(7, 1, 4.0, 100), (7, 2, 1.5, 100), (8, 2, 5.0, 2678400), (8, 9, 1.0, 5), (9, 1, 3.5, 7)]
     merge = partial(merging.merge_ratings, revision, out)
-    for step in (merge, merge, merging.consolidate_ratings):
+    for step in (merge, merge, merging.consolidate):
         step(out)
         assert_same_rows(out.read(tables.RATINGS), expected)
         assert_same_rows(out.read(tables.RATINGS_BY_MOVIE).drop("line_no"), expected)
 
 
+def test_a_merge_in_place_also_reduces_the_pairs_that_were_not_delivered(delivery_of, store_with):
+    stored = [(1, 1, 2.0, 5), (1, 1, 2.0, 5), (1, 1, 4.0, 4), (1, 2, None, 9), (1, 3, float("nan"), 9), (2, 1, 3.0, None)]
+    delivery, fresh, in_place = delivery_of(ratings=["2,1,1.0,0", "3,1,5.0,1"]), store_with(), store_with()
+    expected = [(1, 1, 2.0, 5, "store"), (2, 1, 1.0, 0, "file"), (3, 1, 5.0, 1, "file")]
+    assert_same_rows(merging.merge_ratings(delivery, store_with(ratings=stored), fresh), expected)
+
+    loaded = store_with(ratings=stored).read(tables.RATINGS_BY_USER)
+    for _ in range(2):
+        in_place.replace_all(dict.fromkeys([tables.RATINGS_BY_USER, tables.RATINGS_BY_MOVIE], loaded))
+        assert_same_rows(merging.merge_ratings(delivery, in_place, in_place), expected)
+        assert_same_rows(in_place.read(tables.RATINGS_BY_MOVIE).drop("line_no"), [row[:4] for row in expected])
+
+
+def test_a_delivery_is_added_again_after_a_recount(delivery_of, store_with, out):
+    for _ in range(2):
+        statistics.publish_monthly_counts(store_with(ratings=[(1, 1, 2.0, 0)]), out)
+        assert_same_rows(statistics.add_to_monthly_counts(delivery_of(ratings=["1,1,1,1"]), out), [(197001, 1, 2, 1)])
+
+
 def test_a_delivery_is_added_to_the_monthly_counts_once(delivery_of, store_with, out):
     statistics.publish_monthly_counts(store_with(ratings=[(1, 1, None, 0), (1, 4, 2.0, 0), (1, 4, 2.0, None)]), out)
     for ratings in (RATINGS, ["1,1,1,1", "1,1,1,1"], RATINGS):

@@ -2,25 +2,31 @@ import math
 import random
 import time
 from collections import Counter
-from contextlib import suppress
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from reelpick.operators.live_scoring import ScoringRule
 from reelpick.plans.history import publish_live_neighbors, publish_recent_lists
+from reelpick.plans.merging import consolidate
 from reelpick.queries import live, streams
 from reelpick.sources import tables, topics
 from reelpick.sources.store import Store
 from reelpick.streaming import charts, ingest
-from reelpick.streaming.live import recommend_live
+from reelpick.streaming.live import recommend_live, recommend_live_from_log, serve_live
 from tests import brute_force, samples
 from tests.comparing import as_tuples, assert_same_rows, read_rows
 
 STREAMS = [
     live.streaming_recommender_job,
+    live.live_recs_counted_penalty,
+    live.live_recs_by_content,
+    live.log_to_live_recs,
     live.live_candidates,
     live.stream_recent_ratings,
     streams.log_filter_job,
@@ -69,17 +75,33 @@ def test_batches_arrival_order_and_stops_do_not_change_the_result(spark, odd_dir
     def stop_before_last_table(self, table, *arguments):
         return (stop if table in (tables.LIVE_RECS, tables.REJECTED_MESSAGES) else write)(self, table, *arguments)
 
+    @contextmanager
+    def stop_after_batch():
+        yield
+        stop()
+
     def drain_with_stops(job, data, table, *arguments, **options):
-        """The first batch is stopped among its writes or after them, and must be repeated."""
-        rows, topic = pq.read_table(data.export_path(table)), Topic(spark, tmp_path, table)
+        """The first batch is stopped among its writes or after them, and repeated. Later the tables are rewritten."""
+        rows, topic, out = pq.read_table(data.export_path(table)), Topic(spark, tmp_path, table), arguments[-1]
         order = random.Random(0).sample(range(len(rows)), len(rows))
-        topic.send_rows(rows.take(order[::2]))
-        with monkeypatch.context() as patch, suppress(StreamingQueryException):
-            patch.setattr(Store, "_write", stop_before_last_table)
-            patch.setattr(Store, "compact", stop)
+
+        def drain(part: int) -> None:
+            topic.send_rows(rows.take(order[part::3]))
             job(topic.stream(), *arguments, drain=True, **options).awaitTermination()
-        topic.send_rows(rows.take(order[1::2]))
-        job(topic.stream(), *arguments, drain=True, **options).awaitTermination()
+
+        if job is ingest.filter_log:
+            # It runs no code of ours in a batch, so it is put back to where it had written but not yet committed.
+            drain(0)
+            for name in ("0", ".0.crc"):
+                Path(out.root, "_checkpoints/filter_log/commits", name).unlink()
+        else:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patch.setattr(Store, "_write", stop_before_last_table)
+                patch.setattr("reelpick.streaming.runner.scratch_scope", stop_after_batch)
+                drain(0)
+        drain(1)
+        consolidate(out)
+        drain(2)
 
     in_one_batch = query(spark, odd_dir)
     monkeypatch.setattr(f"{query.__module__}.drain", drain_with_stops)
@@ -163,7 +185,65 @@ def test_kafka_records_become_messages_and_back(spark):
     messages = topics.from_kafka_records(records, tables.RATING_MESSAGES)
     seqs, times, payloads = zip(*as_tuples(messages))
     assert seqs[0] < seqs[1] < seqs[2] and set(times) == {moment.replace(tzinfo=None)} and payloads == ("a", "b", None)
-    sent = topics.to_kafka_records(messages.selectExpr("*", "'k' AS msg_key"))
-    assert sent.first().asDict() == {"key": "k", "value": "a"}
+    sent = topics.to_kafka_records(messages.selectExpr("*", "'k' AS msg_key"), 1)
+    assert sent.first().asDict() == {"key": "k", "value": "a", "partition": 0}
     with pytest.raises(ValueError, match="expected kafka://"):
         topics.read_topic(spark, "kafka://servers-without-topic", tables.RATING_MESSAGES)
+
+
+def test_forwarded_messages_keep_their_key_and_are_spread_by_user(spark):
+    messages = spark.range(600).selectExpr("'k' AS msg_key", "concat(id % 100, repeat(' ', id % 3), '|', id) AS payload")
+    sent = as_tuples(topics.to_kafka_records(messages, 8))
+    assert {key for key, _, _ in sent} == {"k"} and {partition for _, _, partition in sent} == set(range(8))
+    assert len({(int(value.split("|")[0]), partition) for _, value, partition in sent}) == 100
+    with pytest.raises(ValueError, match="number of partitions"):
+        topics.topic_writer(messages, "kafka://broker/ratings")
+
+
+def test_the_callers_options_reach_the_kafka_reader_and_writer(spark, topic, monkeypatch):
+    # The account is made up for the test.
+    options, passed = {"startingOffsets": "earliest", "kafka.sasl.jaas.config": 'user="me";'}, []
+    messages = topic.stream().selectExpr("*", "'k' AS msg_key")
+    records = spark.createDataFrame([], "partition int, offset long, timestamp timestamp, value binary")
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: records)
+    for builder in (DataStreamReader, DataStreamWriter):
+        monkeypatch.setattr(builder, "options", lambda self, **given: passed.append(given) or self)
+    topics.read_topic(spark, "kafka://broker/ratings", tables.RATING_MESSAGES, options)
+    topics.topic_writer(messages, "kafka://broker/ratings", 4, options)
+    assert passed == [{"kafka.bootstrap.servers": "broker", "subscribe": "ratings", **options}, options]
+
+
+def test_a_job_refuses_the_checkpoint_of_another(store_with, out, topic):
+    store = store_with(ratings=[], movie_neighbors=[], movies=[], genre_names=[])
+    rivals = [(recommend_live, recommend_live_from_log), (charts.track_movie_statistics, charts.track_genre_charts)]
+    for first, second in rivals:
+        first(topic.stream(), store, out, drain=True).awaitTermination()
+        with pytest.raises(ValueError, match=f"checkpoint of {first.__name__};"):
+            second(topic.stream(), store, out, drain=True)
+
+
+def test_each_batch_sends_its_own_users_lists_and_a_failed_delivery_is_repeated(spark, store_with, out, topic, tmp_path):
+    store, sink = store_with(ratings=[], movie_neighbors=[(1, [(2, 0.9)]), (2, [(1, 0.8)])]), Path(out.root, "sink")
+
+    def serve(path: Path) -> None:
+        source_options, sink_options = {"path": str(tmp_path), "maxFilesPerTrigger": "1"}, {"compression": "gzip"}
+        options = "parquet", source_options, "json", sink_options | {"path": str(path)}
+        serve_live(store, out, *options, drain=True).awaitTermination()
+
+    topic.send("7|1|5|0", "8|1|2|0", "9|broken")
+    with pytest.raises(StreamingQueryException):
+        serve(tmp_path / "1.parquet" / "not-a-folder")
+    topic.send("7|3|5|0")
+    serve(sink)
+    sent = spark.read.schema(tables.SERVED_LISTS.columns).json(str(sink / "*.json.gz"))
+    assert_same_rows(sent, [(7, 0, [(2, 4.0)]), (8, 3, [(2, 1.6)]), (7, 10**6, [])])
+    assert_same_rows(live.served_entries(sent), [(7, 0, None, None, 10**6), (8, 1, 2, 1.6, 3)])
+
+
+def test_a_falling_mean_makes_room_for_a_movie_without_messages(store_with, out, topic):
+    movies, ratings = [samples.movie(mid) for mid in (1, 2, 3, 4)], [(7, mid, 6.0 - mid, 0) for mid in (1, 2, 3, 4)]
+    store = store_with(movies=movies, ratings=ratings, genre_names=[("Drama",)])
+    for message, chart in [("7|4|5|0", (1, 2)), ("7|1|1|0", (2, 4)), ("7|3|5|0", (2, 3))]:
+        topic.send(message)
+        charts.track_genre_charts(topic.stream(), store, out, length=2, drain=True).awaitTermination()
+        assert as_tuples(out.read(tables.LIVE_GENRE_CHARTS).select("recs.mid")) == [(chart,)]
