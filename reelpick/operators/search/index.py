@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpick.operators.ranking import ranked_lists, top_per_group
+from reelpick.operators.search.bands import best_by_bands
 from reelpick.operators.search.broadcast import BroadcastCatalog
-from reelpick.operators.search.kernel import BestMatches, Kernel, MatchCounts
+from reelpick.operators.search.kernel import BestMatches, MatchCounts
 from reelpick.operators.search.limits import SearchLimits
 from reelpick.operators.search.prefixes import prefix_matches
-from reelpick.operators.search.tiles import run_in_tiles
+from reelpick.operators.search.tiles import merge_lists, run_in_tiles, run_in_triangle
 from reelpick.sources.scratch import materialize
 
 
@@ -41,7 +42,10 @@ class MovieIndex:
     def neighbors(self, k: int | None, above: float) -> DataFrame:
         """(mid, recs): each movie's `k` most similar other movies, or all. Empty lists are left out."""
         with_itself = BestMatches(None if k is None else k + 1, above)
-        return self.neighbors_from(self._best(self.groups.drop("mids"), with_itself), k)
+        if self._broadcast or self._is_sparse:
+            return self.neighbors_from(self._best(self.groups.drop("mids"), with_itself), k)
+        partial_lists = run_in_triangle(with_itself, self.groups, self.n_groups, self._limits.block_size)
+        return self.neighbors_from(merge_lists(with_itself, partial_lists), k)
 
     def neighbors_from(self, group_lists: DataFrame, k: int | None = None) -> DataFrame:
         """(mid, recs): hand each group's list of up to `k` + 1 movies to all its members, less the member itself."""
@@ -52,7 +56,10 @@ class MovieIndex:
 
     def neighbor_counts(self, above: float) -> DataFrame:
         """(mid, count): the number of other movies similar to each dense unit vector, without listing them."""
-        counts = self._meet_all(MatchCounts(above), self.groups.drop("mids"), self.groups)
+        if self._broadcast:
+            counts = self._broadcast.run(MatchCounts(above), self.groups.drop("mids"), None)
+        else:
+            counts = run_in_triangle(MatchCounts(above), self.groups, self.n_groups, self._limits.block_size)
         return self.for_each_member(counts.groupBy("id").agg((F.sum("count") - 1).alias("count")))
 
     def contenders(self, k: int) -> DataFrame:
@@ -100,16 +107,8 @@ class MovieIndex:
         # Exclusions could make room in a list for any copy.
         movies = self.groups if wanted.k is None or exclude is not None else materialize(self.contenders(wanted.k))
         if self._is_sparse:
-            matches = prefix_matches(wanted, queries, movies, exclude, self._limits)
-        else:
-            matches = self._meet_all(wanted, queries, movies, exclude).select("id", F.inline("recs"))
-        return ranked_lists(matches, "id", wanted.k)
-
-    def _meet_all(
-        self, kernel: Kernel, queries: DataFrame, movies: DataFrame, exclude: DataFrame | None = None
-    ) -> DataFrame:
-        """Let every query meet all movies, in one or more calls of `kernel`."""
-        if self._broadcast:
-            return self._broadcast.run(kernel, queries, exclude)
+            return ranked_lists(prefix_matches(wanted, queries, movies, exclude, self._limits), "id", wanted.k)
+        if self._vector == ["features"] and wanted.k is not None:
+            return best_by_bands(wanted, queries, movies, exclude, self._limits.block_size)
         in_one_cell = (rows.withColumn("cell", F.explode(F.lit([0]))) for rows in (queries, movies))
-        return run_in_tiles(kernel, *in_one_cell, exclude, self._limits.block_size)
+        return merge_lists(wanted, run_in_tiles(wanted, *in_one_cell, exclude, self._limits.block_size))

@@ -2,6 +2,8 @@
 
 `queries` has an `id`, a vector, and perhaps the movies to leave out (`excluded`). `movies` has a vector and the
 ascending `mids` that share it. A vector is dense (`features`), sparse (`terms` and `weights`) or both.
+
+With `both_ways`, the queries are movies too, and the same products also answer for the other side.
 """
 
 from collections.abc import Iterator
@@ -30,16 +32,25 @@ class BestMatches:
 
     schema = "id bigint, recs array<struct<mid: bigint, score: double>>"
 
-    def __call__(self, queries: pa.Table, movies: pa.Table) -> Iterator[pa.RecordBatch]:
+    def __call__(self, queries: pa.Table, movies: pa.Table, both_ways: bool = False) -> Iterator[pa.RecordBatch]:
         k, ids, members = self.k, np.asarray(queries["id"]), _Members(movies["mids"])
-        barred_rows, barred = members.excluded_by(queries)
+        (barred_rows, barred), leaders = members.excluded_by(queries), _ColumnLeaders(ids, len(movies), k, self.above)
         for start, scores in _slabs(queries, movies, self.above, len(members.mids) if k is None else len(movies)):
+            if both_ways:
+                leaders.add(start, scores)
             inside = slice(*np.searchsorted(barred_rows, [start, start + len(scores)]))
             rows, found, values = members.contenders(scores, barred_rows[inside] - start, barred[inside], k, self.above)
-            order = _best_first(rows, values, members.ranks[found])
-            if k is not None:
-                order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            order = _best_first(rows, values, members.ranks[found], k)
             yield _lists(ids[start:], rows[order], members.mids[found[order]], values[order])
+        if both_ways:
+            yield from leaders.lists(np.asarray(movies["id"]), _Members(queries["mids"]))
+
+    def merge(self, lists: pa.RecordBatch) -> pa.RecordBatch:
+        """Sort and cut lists that were joined from those of several pieces of the search."""
+        rows, entries = np.asarray(pc.list_parent_indices(lists["recs"]), np.int64), lists["recs"].flatten()
+        mids, scores = np.asarray(entries.field("mid")), np.asarray(entries.field("score"))
+        order = _best_first(rows, scores, np.unique(mids, return_inverse=True)[1], self.k)
+        return _lists(np.asarray(lists["id"]), rows[order], mids[order], scores[order])
 
 
 @dataclass(frozen=True)
@@ -50,11 +61,16 @@ class MatchCounts:
 
     schema = "id bigint, count bigint"
 
-    def __call__(self, queries: pa.Table, movies: pa.Table) -> Iterator[pa.RecordBatch]:
+    def __call__(self, queries: pa.Table, movies: pa.Table, both_ways: bool = False) -> Iterator[pa.RecordBatch]:
         ids, sizes = np.asarray(queries["id"]), _Members(movies["mids"]).sizes
+        own_sizes, backward = _Members(queries["mids"]).sizes if both_ways else None, 0
         for start, scores in _slabs(queries, movies, self.above, len(movies)):
-            counts = _passes(scores, self.above) @ sizes
-            yield pa.record_batch({"id": ids[start : start + len(scores)], "count": counts})
+            passed, rows = _passes(scores, self.above), slice(start, start + len(scores))
+            yield pa.record_batch({"id": ids[rows], "count": passed @ sizes})
+            if both_ways:
+                backward += own_sizes[rows] @ passed
+        if both_ways:
+            yield pa.record_batch({"id": np.asarray(movies["id"]), "count": backward})
 
 
 Kernel = BestMatches | MatchCounts
@@ -96,6 +112,38 @@ class _Members:
         return rows[allowed], members[allowed], values[allowed]
 
 
+class _ColumnLeaders:
+    """The `k` best rows, or all that pass, of each column of a score matrix that comes a few rows at a time."""
+
+    def __init__(self, row_ids: np.ndarray, width: int, k: int | None, above: float):
+        self._ranks, self._k, self._above = row_ids.argsort().argsort(), k, above
+        self._floors, self._held = np.full(width, above), []
+
+    def add(self, start: int, scores: np.ndarray) -> None:
+        kept = np.flatnonzero(scores >= self._floors - TIE_WIDTH)
+        kept = kept[_passes(scores.ravel()[kept], self._above)]
+        self._held.append((kept % len(self._floors), start + kept // len(self._floors), scores.ravel()[kept]))
+        if self._k is not None and sum(len(columns) for columns, *_ in self._held) > 2 * self._k * len(self._floors):
+            columns, _, values = self._cut()
+            last = _places(columns) == self._k - 1
+            self._floors[columns[last]] = values[last]
+
+    def lists(self, ids: np.ndarray, members: _Members) -> Iterator[pa.RecordBatch]:
+        columns, vectors, values = self._cut()
+        needed = members.sizes[vectors].clip(max=self._k)
+        slabs = (np.cumsum(needed) - needed)[np.searchsorted(columns, columns)] // SLAB_SIZE
+        for part in np.split(np.arange(len(columns)), np.flatnonzero(np.diff(slabs)) + 1):
+            found, entry = ranges(members.starts[vectors[part]], needed[part]), np.repeat(part, needed[part])
+            order = _best_first(columns[entry], values[entry], members.ranks[found], self._k)
+            yield _lists(ids, columns[entry[order]], members.mids[found[order]], values[entry[order]])
+
+    def _cut(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        columns, rows, values = map(np.concatenate, zip(*self._held))
+        order = _best_first(columns, values, self._ranks[rows], self._k)
+        self._held = [(columns[order], rows[order], values[order])]
+        return self._held[0]
+
+
 def _slabs(queries: pa.Table, movies: pa.Table, above: float, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """The score matrix, a few rows at a time. A dense and a sparse part must both pass, and score their mean."""
     parts = []
@@ -137,13 +185,21 @@ def _floor(scores: np.ndarray, k: int | None, above: float) -> np.ndarray | floa
     return np.fmax(np.partition(maxima, -k, axis=1)[:, [-k]], above)
 
 
-def _best_first(rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The order by row, descending score and rank. Where the three fit into one integer, sorting is much faster."""
+def _best_first(rows: np.ndarray, scores: np.ndarray, ranks: np.ndarray, k: int | None) -> np.ndarray:
+    """Each row's `k` first entries, or all, by descending score and then rank. One integer key sorts much faster."""
     levels = -np.rint(scores * 10.0**SCORE_DECIMALS)
     n_rows, n_levels, n_ranks = rows.max(initial=0) + 1, 4 * np.abs(levels).max(initial=1), ranks.max(initial=0) + 1
     if n_rows * n_levels * n_ranks > 2**62:
-        return np.lexsort((ranks, levels, rows))
-    return ((rows * int(n_levels) + levels.astype(np.int64)) * n_ranks + ranks).argsort()
+        order = np.lexsort((ranks, levels, rows))
+    else:
+        order = ((rows * int(n_levels) + levels.astype(np.int64)) * n_ranks + ranks).argsort()
+    return order if k is None else order[_places(rows[order]) < k]
+
+
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """For each value, the number of equal ones before it."""
+    counts = np.bincount(ascending)
+    return ranges(np.zeros_like(counts), counts)
 
 
 def _lists(ids: np.ndarray, rows: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:

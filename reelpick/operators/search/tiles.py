@@ -4,6 +4,7 @@ Each side of a cell is hashed into as many blocks as its size demands. A tile is
 so a crowded cell becomes many equal tasks. Only the vectors are shuffled, never pairs of them.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,11 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpick.operators.search.kernel import Kernel
+from reelpick.operators.search.kernel import BestMatches, Kernel
 from reelpick.operators.skew import broadcast_if_small, bucket
 from reelpick.session import task_count
 from reelpick.sources.scratch import materialize
 
+# Tiles are made smaller to give every task this many, but not so small that shipping outweighs multiplying.
+TILES_PER_TASK = 2
+SMALLEST_BLOCK = 2_048
+
 
 def run_in_tiles(
     kernel: Kernel,
@@ -30,11 +35,13 @@ def run_in_tiles(
     Queries and movies have an integer `cell`, and each takes `room` places in a block.
     """
 
-    def blocks_per_cell(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.sum(F.lit(room)) / block_size).alias(name))
+    def room_per_cell(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.sum(F.lit(room)).cast("double").alias(name))
 
-    grid = blocks_per_cell(queries, "query_blocks").join(blocks_per_cell(movies, "movie_blocks"), "cell")
-    grid = broadcast_if_small(materialize(grid))
+    cells = materialize(room_per_cell(queries, "query").join(room_per_cell(movies, "movie"), "cell"))
+    side = _tile_side(cells, cells.agg(F.sum(F.col("query") * F.col("movie"))).first()[0] or 0, block_size)
+    blocks = (F.ceil(F.col(name) / side).alias(f"{name}_blocks") for name in ("query", "movie"))
+    grid = broadcast_if_small(cells.select("cell", *blocks))
     queries = queries.join(grid, "cell").withColumn("query_block", bucket(["id"], F.col("query_blocks")))
     movies = movies.join(grid, "cell").withColumn("movie_block", bucket(["id"], F.col("movie_blocks")))
     queries = queries.withColumn("movie_block", _each_of("movie_blocks"))
@@ -53,6 +60,36 @@ def run_in_tiles(
     return both.groupBy("task", "cell", "query_block", "movie_block").applyInArrow(search_tile, kernel.schema)
 
 
+def run_in_triangle(kernel: Kernel, movies: DataFrame, n_movies: int, block_size: int) -> DataFrame:
+    """Let every movie meet all movies. The product is symmetric, so each two blocks meet once, for both their sakes."""
+    blocks = max(1, math.ceil(n_movies / _tile_side(movies, n_movies**2 / 2, block_size)))
+    sent = movies.withColumns({"block": bucket(["id"], blocks), "blocks": F.lit(blocks)})
+    sent = sent.withColumn("other", _each_of("blocks"))
+    low, high = F.least("block", "other"), F.greatest("block", "other").cast("bigint")
+    sent, tasks = sent.withColumn("tile", F.shiftright(high * (high + 1), 1) + low), task_count(movies.sparkSession)
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        lower = tile.filter(pc.less_equal(tile["block"], tile["other"]))
+        upper = tile.filter(pc.greater_equal(tile["block"], tile["other"]))
+        if len(lower) and len(upper):
+            yield from kernel(lower, upper, both_ways=len(lower) < len(tile))
+
+    dealt = sent.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "tile").applyInArrow(search_tile, kernel.schema)
+
+
+def merge_lists(wanted: BestMatches, partial_lists: DataFrame) -> DataFrame:
+    """One list per query from those of its tiles. The lists are shuffled whole, not as a row for each entry."""
+    joined = partial_lists.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
+    return joined.mapInArrow(lambda batches: map(wanted.merge, batches), wanted.schema)
+
+
+def _tile_side(rows: DataFrame, pairs: float, block_size: int) -> float:
+    fair_share = math.sqrt(pairs / (TILES_PER_TASK * task_count(rows.sparkSession)))
+    return min(block_size, max(fair_share, SMALLEST_BLOCK))
+
+
 def _exclusions_per_block(exclude: DataFrame, movies: DataFrame) -> DataFrame:
     """A query carries only the exclusions that concern the tile, so the busiest user's stay bounded too."""
     places = movies.select("cell", "movie_block", F.explode("mids").alias("mid"))

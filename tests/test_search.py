@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelpick.operators.ranking import unnest
+from reelpick.operators.search import approximate, bands, tiles
 from reelpick.operators.search.approximate import Approximation, approximate_best, approximate_neighbors
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
@@ -75,6 +76,54 @@ def test_the_kernel_handles_ties_copies_and_exclusions(seed, n_vectors, k, scale
     assert_same_rows(found, [(key, listed) for key, listed in expected.items() if listed])
 
 
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 10**6), st.integers(1, 60), st.none() | st.integers(1, 4))
+def test_one_product_answers_for_both_its_sides(seed, n_vectors, k):
+    draw = np.random.default_rng(seed)
+
+    def side(first_mid: int) -> pa.Table:
+        owners = draw.permutation(2 * n_vectors) % n_vectors
+        mids = [first_mid + np.flatnonzero(owners == row) for row in range(n_vectors)]
+        vectors = list(draw.integers(-2, 3, (n_vectors, 3)) * 1.0)
+        return pa.table({"id": [group[0] for group in mids], "mids": mids, "features": vectors})
+
+    left, right, kernel = side(0), side(1000), BestMatches(k, 0.0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("reelpick.operators.search.kernel.SLAB_SIZE", 100)
+        at_once = pa.Table.from_batches(kernel(left, right, both_ways=True))
+    assert_same_rows(at_once, pa.Table.from_batches([*kernel(left, right), *kernel(right, left)]))
+
+
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """For each search in cells or bands, the number of pairs of a query and a movie that meet."""
+    counts = []
+
+    def counting(kernel, queries, movies, *arguments):
+        counts.append(queries.select("cell").join(movies.select("cell"), "cell").count())
+        return tiles.run_in_tiles(kernel, queries, movies, *arguments)
+
+    for module in (approximate, bands):
+        monkeypatch.setattr(module, "run_in_tiles", counting)
+    return counts
+
+
+def test_movies_that_are_too_short_are_skipped(spark, scored_pairs):
+    movies = dict(enumerate(clustered(1000, 1) * np.geomspace(0.01, 1, 1000)[:, None]))
+    users, limits = dict(enumerate(clustered(50, 2))), SearchLimits(broadcast_bytes=0, block_size=100)
+    found = MovieIndex(dense(spark, movies, "mid"), limits).best(dense(spark, users, "id"), 5, 0.0)
+    assert_lists(found, brute_force.best(users, movies, 5, 0.0))
+    assert sum(scored_pairs) < 0.4 * len(users) * len(movies)
+
+
+def test_tiles_shuffle_vectors_and_lists_but_no_pairs(spark, executed):
+    movies = brute_force.units(dict(enumerate(np.random.default_rng(5).normal(1, 0.5, (300, 8)))))
+    index = MovieIndex(dense(spark, movies, "mid"), SearchLimits(broadcast_bytes=0, block_size=100))
+    executed.forget()
+    assert_lists(index.neighbors(None, 0.6), brute_force.neighbors(movies))
+    assert max(map(sum, executed.shuffled_rows())) <= 3 * len(movies)
+
+
 @pytest.mark.parametrize("limits", [BROADCAST, TILES], ids=["broadcast", "tiles"])
 def test_dense_search_is_exact(spark, executed, limits):
     draw = np.random.default_rng(1)
@@ -173,11 +222,34 @@ def test_approximate_lists_of_a_saved_model(on_all_data):
         assert_most_of_the_best(as_tuples(result.drop_columns("pos")), users, movies)
 
 
-def test_a_small_pilot_sets_the_recall_of_all_queries(spark):
-    aim = Approximation(pilot_size=200, limits=SearchLimits(broadcast_bytes=0, block_size=256))
-    movies, users = brute_force.units(dict(enumerate(clustered(900, 1)))), dict(enumerate(clustered(1200, 2)))
-
+def test_a_small_pilot_sets_the_recall_of_all_pairs(spark):
+    aim = Approximation(limits=SearchLimits(broadcast_bytes=0, block_size=256))
+    movies = brute_force.units(dict(enumerate(clustered(900, 1))))
     neighbors = approximate_neighbors(dense(spark, movies, "mid"), 0.6, aim)
     assert_most_pairs(brute_force.entries(dict(as_tuples(neighbors))), movies)
-    lists = approximate_best(dense(spark, users, "id"), dense(spark, movies, "mid"), 20, aim)
-    assert_most_of_the_best(brute_force.entries(dict(as_tuples(lists))), users, movies)
+
+
+def test_a_pilot_without_matches_does_not_lead_to_all_pairs(spark, scored_pairs):
+    vectors = np.random.default_rng(6).normal(size=(3000, 50))
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    found = approximate_neighbors(dense(spark, brute_force.units(dict(enumerate(vectors))), "mid"), 0.9)
+    assert_same_rows(found.selectExpr("mid", "recs.mid AS listed"), [(0, [1]), (1, [0])])
+    assert sum(scored_pairs) < 0.5 * len(vectors) ** 2
+
+
+def test_the_scored_share_falls_as_the_catalog_grows_and_recall_holds_outside_the_pilot(spark, scored_pairs, monkeypatch):
+    users, piloted, search_pilot = dict(enumerate(clustered(400, 2))), set(), approximate._search_pilot
+
+    def noting(*arguments):
+        pilot = search_pilot(*arguments)
+        piloted.update(row.id for row in pilot.select("id").collect())
+        return pilot
+
+    monkeypatch.setattr(approximate, "_search_pilot", noting)
+    for size in (300, 3000):
+        movies = dict(enumerate(clustered(size, 1)))
+        lists = as_tuples(approximate_best(dense(spark, users, "id"), dense(spark, movies, "mid"), 20))
+        others = {uid: vector for uid, vector in users.items() if uid not in piloted}
+        assert len(others) > 0.7 * len(users)
+        assert_most_of_the_best(brute_force.entries({uid: recs for uid, recs in lists if uid in others}), others, movies)
+    assert scored_pairs[1] / 3000 < scored_pairs[0] / 300 / 2
