@@ -45,7 +45,7 @@ def remove_repeated_bytes(
             blocks = filtering.blocks(cut_into_blocks(_distinct(long_texts), "data", block_bytes))
             passages = _open_passages(blocks, min_bytes).withColumn("digest", _digest("data"))
             passages = scratch.table(passages)
-        repeats = _repeated_spans(_distinct(passages), min_bytes, block_bytes // 4, range_size, scratch)
+        repeats = _repeated_spans(_distinct(passages), min_bytes, block_bytes // 2, range_size, scratch)
         in_passages = passages.select("digest", "text", "offset").join(repeats.union(_copies(passages)), "digest")
         in_texts = in_passages.select("text", *(F.col("offset") + F.col(edge) for edge in ("start", "end")))
         spans = _copies(long_texts).union(in_texts).groupBy("digest")
@@ -73,10 +73,12 @@ def _copies(strings: DataFrame) -> DataFrame:
 def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
     """(text, offset, data): passages that hold each window that may be repeated exactly once.
 
-    They are cut at common witnesses, so that boilerplate gives equal passages in whatever text it stands.
+    They are cut at their outermost witnesses and at common ones, so that what texts share gives equal passages,
+    whatever surrounds it.
     """
     length = 2 * width // 3 // 8 * 8
-    reach = min(width - length + 1, length - 3)
+    margin = width - length
+    reach = min(margin + 1, length - 3)
 
     def find(rows: pa.RecordBatch) -> Witnesses:
         data, _ = to_bytes(rows["data"])
@@ -84,15 +86,18 @@ def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
         keys = np.zeros(len(at), np.uint64)
         for step in range(0, length, 8):
             keys = arrays.hash_pairs(keys, loads[at + step])
-        return keys, at + length - width, np.full(len(at), width - length + 1)
+        return keys, at - margin, np.full(len(at), margin + 1)
 
     def passages(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> pa.Table:
         data, offsets = to_bytes(rows["data"])
         is_open = open_windows(offsets, width, firsts, counts)
-        cuts = np.union1d(firsts[counts == 0] + width - length, np.arange(len(data), 0, -WINDOWS_PER_PASSAGE))
-        cuts = cuts[cuts < len(data)]
+        starts, ends = runs_of(is_open)
+        at = np.concatenate([[0], _syncmers(data, length, reach), [len(data)]])
+        outermost = at[np.searchsorted(at, starts)], at[np.searchsorted(at, ends + margin) - 1] - margin + 1
+        cuts = np.concatenate([*outermost, firsts[counts == 0] + margin, np.arange(0, len(data), WINDOWS_PER_PASSAGE)])
+        cuts = cuts[(cuts > 0) & (cuts < len(data))]
         cuts = cuts[is_open[cuts - 1] & is_open[cuts]]
-        starts, ends = (np.union1d(edges, cuts) for edges in runs_of(is_open))
+        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
         owners = np.searchsorted(offsets, starts, "right") - 1
         content = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends + width - 1)], pa.binary())
         return pa.table({"text": rows["digest"].take(owners), "offset": starts - offsets[owners], "data": content})
