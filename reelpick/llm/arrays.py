@@ -134,23 +134,37 @@ def first_occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, counts[firsts]
 
 
-def dense_ranks(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """For each row, the number of distinct rows that are smaller, comparing the columns from left to right.
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows of non-negative numbers, and for each place in it, the first place that holds an equal row.
 
-    As many columns as fit are packed into one number, since one sort of numbers is much faster than a sort by columns.
+    This is a radix sort whose digits are as wide as fits into 64 bits beside a row's place, because NumPy sorts
+    numbers several times faster than it finds their order.
     """
-    keys, distinct = 0, 1
-    for column in columns:
-        column = column - column.min() if len(column) else column
-        span = int(column.max(initial=0)) + 1
-        if distinct * span >= 2**63:
-            keys, distinct = _densify(keys)
-        if distinct * span >= 2**63:
-            column, span = _densify(column)
-        keys, distinct = keys * span + column, distinct * span
-    return _densify(keys)[0]
-
-
-def _densify(values: np.ndarray) -> tuple[np.ndarray, int]:
-    distinct, ranks = np.unique(values, return_inverse=True)
-    return ranks, len(distinct)
+    places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    digits, order = list(_digits(columns, 63 - place_bits)), None
+    for digit in digits:
+        keyed = (digit if order is None else digit.take(order)) << place_bits
+        keyed |= places
+        keyed.sort()
+        moved = keyed & ((1 << place_bits) - 1)
+        order = moved if order is None else order.take(moved)
+    differs = np.zeros(len(places), bool)
+    for ordered in (keyed >> place_bits, *(digit.take(order) for digit in digits[:-1])):
+        differs[1:] |= ordered[1:] != ordered[:-1]
+    return order, np.maximum.accumulate(places * differs)
+
+
+def _digits(columns: Sequence[np.ndarray], bits: int) -> Iterator[np.ndarray]:
+    """Each row as one long number, in digits of `bits` from the lowest up."""
+    digit, used = np.zeros(len(columns[0]), np.int64), 0
+    for column in reversed(columns):
+        column = column - (column.min() if len(column) else 0)
+        width = int(column.max(initial=0)).bit_length()
+        while width > (room := bits - used):
+            yield digit | (column & ((1 << room) - 1)) << used
+            digit, used, column, width = 0, 0, column >> room, width - room
+        column <<= used
+        column |= digit
+        digit, used = column, used + width
+    yield digit

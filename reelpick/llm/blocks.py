@@ -19,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor
 
 from reelpick.llm.arrays import group_starts, rebatch
 from reelpick.llm.packing import Values, concatenate, pack, unpack
+from reelpick.session import task_count
 
 Packet = tuple[int | None, Sequence[Values]]
 
 SCHEMA = "address long, sender long, size long, columns array<binary>"
+_CONTENTS = ("sender", "size", "columns")
 
 # The address of a packet that its sender gets back unchanged, among its replies.
 SELF = None
@@ -73,17 +76,21 @@ def send(blocks: DataFrame, ask: Callable[..., Iterable[Packet]], replies: DataF
     return blocks.mapInArrow(visit_all, SCHEMA) if replies is None else _meet(blocks, replies, visit, SCHEMA)
 
 
-def answer(packets: DataFrame, reply: Callable[..., Iterable[Packet]]) -> DataFrame:
+def answer(packets: DataFrame, buckets: int, reply: Callable[..., Iterable[Packet]]) -> DataFrame:
     """The packets that `reply(bucket, senders, *columns)` makes of each bucket's entries, ordered by sender."""
 
     def visit(key: tuple, received: pa.Table) -> pa.Table:
-        if (bucket := key[0].as_py()) < 0:
-            return received.set_column(0, "address", received["sender"])
+        if (bucket := key[-1].as_py()) < 0:
+            return pa.table({"address": received["sender"]} | {name: received[name] for name in _CONTENTS})
         received = received.sort_by("sender")
         senders = np.repeat(np.asarray(received["sender"]), np.asarray(received["size"]))
         return _as_rows(bucket, reply(bucket, senders, *columns_of(received)))
 
-    return packets.groupBy("address").applyInArrow(visit, SCHEMA)
+    # Buckets go to the tasks in turn, since hashing balances them badly where there are few for each task.
+    tasks, address = min(task_count(packets.sparkSession), buckets), F.col("address")
+    task = F.pmod(F.when(address >= 0, address).otherwise(F.xxhash64(address)), F.lit(tasks)).cast("int")
+    dealt = packets.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "address").applyInArrow(visit, SCHEMA)
 
 
 def revise(blocks: DataFrame, change: Callable[..., Sequence[Values]], replies: DataFrame | None = None) -> DataFrame:
@@ -109,10 +116,10 @@ def _meet(blocks: DataFrame, replies: DataFrame, visit: Callable[..., pa.Table],
 
 
 def _as_rows(sender: int, packets: Iterable[Packet]) -> pa.Table:
-    addresses, sizes, packed = [], [], []
+    addresses, sizes, packed, compressor = [], [], [], ZstdCompressor(level=1)
     for address, columns in packets:
         addresses.append(~sender if address is SELF else address)
         sizes.append(columns[0].nbytes if isinstance(columns[0], pa.RecordBatch) else len(columns[0]))
-        packed.append([pack(column) for column in columns])
+        packed.append([pack(column, compressor) for column in columns])
     numbers = [pa.array(values, pa.int64()) for values in (addresses, [sender] * len(sizes), sizes)]
-    return pa.table([*numbers, pa.array(packed, pa.list_(pa.binary()))], ["address", "sender", "size", "columns"])
+    return pa.table([*numbers, pa.array(packed, pa.list_(pa.binary()))], ["address", *_CONTENTS])

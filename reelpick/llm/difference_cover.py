@@ -18,9 +18,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from reelpick.llm.arrays import NOTHING, dense_ranks, offsets_of
+from reelpick.llm.arrays import NOTHING, sort_rows
 from reelpick.llm.blocks import SELF, Packet, answer, columns_of, revise, route, send
 from reelpick.llm.scratch import Scratch
+from reelpick.sources.scratch import broadcast
 
 SUFFIXES_PER_RANGE = 500_000
 SAMPLES_PER_RANGE = 32
@@ -64,25 +65,35 @@ def _sort_suffixes(strings: DataFrame, level: Level, scratch: Scratch, only_repe
     return _sort(ranked, _BySampleRanks(level.depth, 3 * sample.depth), level, only_repeats)
 
 
-def _sampled(length: int) -> np.ndarray:
-    """The positions of the sampled triples, in the order of the reduced string."""
-    return np.concatenate([np.arange(1, length - 2, 3), np.arange(2, length - 2, 3)])
+def _sampled(values: np.ndarray) -> np.ndarray:
+    """Of one value per triple, those of the sampled triples, in the order of the reduced string."""
+    return np.concatenate([values[1::3], values[2::3]])
+
+
+def _needed(wanted: np.ndarray) -> np.ndarray:
+    """The sampled suffixes whose ranks the wanted ones are merged by."""
+    padded = np.concatenate([[False, False], wanted])
+    return _sampled(padded[:-4] | padded[1:-3] | padded[2:-2])
+
+
+def _phase(positions: np.ndarray) -> np.ndarray:
+    return (positions - positions // 3 * 3).astype(np.int8)
 
 
 def _spell_out(symbols: np.ndarray, wanted: np.ndarray, bits: int) -> Columns:
     """Over a small alphabet, a triple's digits are a name that sorts as it does."""
-    at = _sampled(len(symbols))
-    return _reduce(symbols, wanted, None, at, symbols[at] << 2 * bits | symbols[at + 1] << bits | symbols[at + 2])
+    first, second, third = map(_sampled, (symbols[:-2], symbols[1:-1], symbols[2:]))
+    return [(first << bits | second) << bits | third, _needed(wanted), NOTHING]
 
 
 def _reduce(symbols: np.ndarray, wanted: np.ndarray, _, positions=NOTHING, names=NOTHING) -> Columns:
-    named, at = np.zeros(len(symbols), np.int64), _sampled(len(symbols))
+    named = np.zeros_like(symbols[2:])
     named[positions] = names
-    return [named[at], wanted[at] | wanted[at - 1] | wanted[(at - 2).clip(0)], NOTHING]
+    return [_sampled(named), _needed(wanted), NOTHING]
 
 
 def _attach_ranks(symbols: np.ndarray, wanted: np.ndarray, _, positions=NOTHING, ranks=NOTHING) -> Columns:
-    sample_ranks = np.zeros(len(_sampled(len(symbols))), np.int64)
+    sample_ranks = np.zeros(2 * len(symbols) // 3, np.int64)
     sample_ranks[positions] = ranks
     return [symbols, wanted, sample_ranks]
 
@@ -101,8 +112,10 @@ class _BySymbols:
         return [symbols[shift:][at] for shift in range(self.depth)]
 
     def count_smaller(self, _, columns: Columns) -> np.ndarray:
-        ranks = dense_ranks(columns)
-        return offsets_of(np.bincount(ranks))[ranks]
+        order, firsts = sort_rows(columns)
+        smaller = np.empty_like(firsts)
+        smaller[order] = firsts
+        return smaller
 
     def locate(self, _, columns: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray]:
         return _search(splitters, columns)
@@ -110,7 +123,8 @@ class _BySymbols:
 
 class _SampledTriples(_BySymbols):
     def positions(self, wanted: np.ndarray) -> np.ndarray:
-        return np.sort(_sampled(len(wanted)))
+        numbers = np.arange(2 * max(len(wanted) - 2, 0) // 3)
+        return numbers + (numbers >> 1) + 1
 
 
 @dataclass(frozen=True)
@@ -118,31 +132,29 @@ class _BySampleRanks(_BySymbols):
     """Orders suffixes by the ranks of sampled ones, which stand for `ranked` symbols each, and the symbols around them.
 
     Two suffixes are compared at the shift of 0, 1 or 2 that takes both to sampled positions. Each suffix has two such
-    shifts, with a near and a far rank.
+    shifts, and carries the ranks at its next positions 1 and 2 modulo 3.
     """
 
     ranked: int
     splitter_stride = 3
 
     def describe(self, at: np.ndarray, symbols: np.ndarray, sample_ranks: np.ndarray) -> Columns:
-        ranks, phase = np.zeros(len(symbols), np.int64), at % 3
-        ranks[_sampled(len(symbols))] = sample_ranks
         around = (symbols[shift:][at] for shift in (0, 1, *range(self.ranked, self.depth)))
-        return [ranks[at + (phase == 0)], ranks[at + 2 - (phase == 1)], *around]
+        return [sample_ranks[(at + 1) // 3], sample_ranks[len(symbols[1:-2:3]) + at // 3], *around]
 
     def count_smaller(self, at: np.ndarray, columns: Columns) -> np.ndarray:
-        smaller, phase = np.zeros(len(at), np.int64), at % 3
+        smaller, phase = np.zeros(len(at), np.int64), _phase(at)
         for shift in range(3):
             members = np.flatnonzero(phase != -shift % 3)
-            ranks = dense_ranks(self._key(shift, members, phase, columns))
+            order, firsts = sort_rows(self._key(shift, members, phase, columns))
+            members = members[order]
             # Every phase leads at one of its two shifts, and counts its own smaller members only there.
             leads = phase[members] == (1 - shift) % 3
-            of_both, of_leader = (offsets_of(np.bincount(part, minlength=len(ranks))) for part in (ranks, ranks[leads]))
-            smaller[members] += np.where(leads, of_both[ranks], of_leader[ranks])
+            smaller[members] += np.maximum(leads * firsts, (np.cumsum(leads) - leads)[firsts])
         return smaller
 
     def locate(self, at: np.ndarray, columns: Columns, splitters: Columns) -> tuple[np.ndarray, np.ndarray]:
-        ranges, tied, phase = np.zeros(len(at), np.int64), np.zeros(len(at), bool), at % 3
+        ranges, tied, phase = np.zeros(len(at), np.int64), np.zeros(len(at), bool), _phase(at)
         every = np.arange(len(splitters[0]))
         for shift, members in ((1, np.flatnonzero(phase != 2)), (2, np.flatnonzero(phase == 2))):
             bounds = self._key(shift, every, np.zeros_like(every), splitters)
@@ -151,8 +163,8 @@ class _BySampleRanks(_BySymbols):
 
     @staticmethod
     def _key(shift: int, members: np.ndarray, phase: np.ndarray, columns: Columns) -> Columns:
-        near, far, *symbols = columns
-        rank = near if shift == 0 else far if shift == 2 else np.where(phase == 0, near, far)
+        at_one, at_two, *symbols = columns
+        rank = np.where(phase == (1 - shift) % 3, at_one, at_two)
         return [column[members] for column in (*symbols[:shift], rank, *symbols[2 + shift :])]
 
 
@@ -162,7 +174,8 @@ def _sort(strings: DataFrame, order: _BySymbols, level: Level, only_repeats: boo
     A rank is a range's number followed by the place in that range. A key that was drawn twice for the sample may be
     very frequent. If it is a splitter, its rank is known without sorting, and it is not sent to any range.
     """
-    shared = strings.sparkSession.sparkContext.broadcast(_splitters(strings, order, level))
+    keys, drawn_twice = _splitters(strings, order, level)
+    shared = broadcast(strings.sparkSession, (keys, drawn_twice))
 
     def ask(symbols: np.ndarray, wanted: np.ndarray, extra) -> Iterator[Packet]:
         (splitters, frequent), at = shared.value, order.positions(wanted)
@@ -177,12 +190,13 @@ def _sort(strings: DataFrame, order: _BySymbols, level: Level, only_repeats: boo
         places = order.count_smaller(at, list(columns))
         if not only_repeats:
             return route(senders, at, (number << RANGE_SHIFT) + 1 + places)
-        suffix_array, repeated = np.argsort(places), np.zeros(len(at), bool)
-        equal = np.flatnonzero(np.diff(places[suffix_array]) == 0)
-        repeated[suffix_array[equal]] = repeated[suffix_array[equal + 1]] = True
+        # Adjacent suffixes with equal prefixes share the place of the first, so the place after that one stays empty.
+        taken = np.zeros(len(at) + 1, bool)
+        taken[places] = taken[-1] = True
+        repeated = np.flatnonzero(~taken[1:][places])
         return route(senders[repeated], at[repeated])
 
-    return answer(send(strings, ask), reply)
+    return answer(send(strings, ask), len(drawn_twice) + 1, reply)
 
 
 def _splitters(strings: DataFrame, order: _BySymbols, level: Level) -> tuple[Columns, np.ndarray]:

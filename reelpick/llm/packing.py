@@ -10,21 +10,23 @@ from reelpick.llm.arrays import from_bytes, offsets_of, to_bytes
 
 Values = np.ndarray | pa.Array | pa.RecordBatch
 
-NUMBERS, RISING_NUMBERS, STRINGS, ROWS = range(4)
+NUMBERS, RISING_NUMBERS, FLAGS, STRINGS, ROWS = range(5)
 
 
-def pack(values: Values) -> bytes:
-    """Compress whole numbers, an Arrow array of strings, or an Arrow batch of rows."""
+def pack(values: Values, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Compress whole numbers, flags, an Arrow array of strings, or an Arrow batch of rows."""
     if isinstance(values, pa.RecordBatch):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, values.schema) as stream:
             stream.write_batch(values)
-        return bytes([ROWS]) + zstandard.compress(sink.getvalue(), 1)
+        return bytes([ROWS]) + compressor.compress(sink.getvalue())
     if isinstance(values, pa.Array):
         data, offsets = to_bytes(values)
-        lengths = pack(np.diff(offsets))
-        return bytes([STRINGS]) + len(lengths).to_bytes(4) + lengths + zstandard.compress(data.tobytes(), 1)
-    return _pack_numbers(np.ascontiguousarray(values).astype("<i8", copy=False))
+        lengths = pack(np.diff(offsets), compressor)
+        return bytes([STRINGS]) + len(lengths).to_bytes(4) + lengths + compressor.compress(data.tobytes())
+    if values.dtype == bool:
+        return bytes([FLAGS]) + compressor.compress(values.tobytes())
+    return _pack_numbers(np.ascontiguousarray(values).astype("<i8", copy=False), compressor)
 
 
 def unpack(packed: bytes) -> Values:
@@ -34,11 +36,13 @@ def unpack(packed: bytes) -> Values:
     if packed[0] == STRINGS:
         end = 5 + int.from_bytes(packed[1:5])
         return from_bytes(zstandard.decompress(packed[end:]), offsets_of(unpack(packed[5:end])))
+    if packed[0] == FLAGS:
+        return np.frombuffer(zstandard.decompress(packed[1:]), bool)
     planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(packed[1], -1)
-    digits = np.zeros((planes.shape[1], 8), np.uint8)
+    digits = np.zeros((planes.shape[1], 1 << (len(planes) - 1).bit_length()), np.uint8)
     for place, plane in enumerate(planes):
         digits[:, place] = plane
-    numbers = digits.view("<i8").ravel()
+    numbers = digits.view(f"<u{digits.shape[1]}").ravel().astype(np.uint64, copy=False).view(np.int64)
     return np.cumsum(numbers) if packed[0] == RISING_NUMBERS else numbers
 
 
@@ -48,13 +52,13 @@ def concatenate(parts: Sequence[Values]) -> Values:
     return np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts)
 
 
-def _pack_numbers(numbers: np.ndarray) -> bytes:
+def _pack_numbers(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Rising numbers are stored as differences. Each byte place is coded apart, since the high ones hardly vary."""
     rising = bool((numbers[1:] >= numbers[:-1]).all())
     if rising:
         numbers = np.concatenate([numbers[:1], numbers[1:] - numbers[:-1]])
     width = max(1, (int(numbers.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(numbers))
+    stream = compressor.compressobj(size=width * len(numbers))
     parts = [bytes([RISING_NUMBERS if rising else NUMBERS, width])]
     for place in range(width):
         parts.append(stream.compress(numbers.view(np.uint8)[place::8].copy()))

@@ -54,4 +54,4 @@ def look_up(blocks: DataFrame, compute: Callable[[pa.Array], np.ndarray | pa.Arr
         coded = pre_tokens.dictionary_encode()
         return route(senders, slots, compute(coded.dictionary).take(np.asarray(coded.indices)))
 
-    return answer(send(blocks, ask), reply)
+    return answer(send(blocks, ask), buckets, reply)

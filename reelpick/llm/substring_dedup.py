@@ -85,7 +85,7 @@ def _later_windows(blocks: DataFrame, unique: DataFrame, window: int, buckets: i
         later[by_age[first_occurrences(prints[by_age])[0]]] = False
         return route(senders[later], starts[later])
 
-    return answer(send(blocks, ask, unique), reply)
+    return answer(send(blocks, ask, unique), buckets, reply)
 
 
 def _cut(texts: pa.Array, starts: np.ndarray, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:

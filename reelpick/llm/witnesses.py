@@ -50,7 +50,7 @@ def ruled_out(
         told = np.flatnonzero((counts > 0) | (with_common & (times[which] >= COMMON_BLOCKS)))
         return route(senders[told], firsts[told], counts[told])
 
-    return answer(send(blocks, ask), reply)
+    return answer(send(blocks, ask), buckets, reply)
 
 
 def open_windows(offsets: np.ndarray, width: int, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
