@@ -1,37 +1,22 @@
 """Joins and aggregations over single words or bytes, at a few bytes of shuffle for each.
 
-A Spark row costs some twenty bytes, several times the word that it would describe. So the corpus is stored as
-*blocks* of bounded size, and all that one block has for one hash bucket or key range travels as one *packet* of
-compressed columns:
+The corpus is stored as *blocks* of bounded size, which are rows of the same form as `packets`. In an `exchange`, every
+block sends its questions to hash buckets or key ranges, and each of these replies to the blocks that asked. Then the
+blocks meet their replies, in `finish`, `revise` or the next `exchange`. Stored with `Scratch.blocks`, they never move.
 
-1. `send`: every block works out its questions and `route`s them to buckets.
-2. `answer`: every bucket sees the questions of all blocks, and routes its replies to the blocks that asked.
-3. `send` again, `revise` or `finish`: every block meets its replies. Stored with `Scratch.blocks`, it doesn't move.
-
-Blocks and packets are rows of the same form. A block's function gets the block's columns followed by those of its
-replies; the latter are left out if there were no replies.
+A block's function gets the block's columns, followed by those of its replies if there were any.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from zstandard import ZstdCompressor
-
-from reelpick.llm.arrays import group_starts, rebatch
-from reelpick.llm.packing import Values, concatenate, pack, unpack
-from reelpick.session import task_count
-
-Packet = tuple[int | None, Sequence[Values]]
 
-SCHEMA = "address long, sender long, size long, columns array<binary>"
-_CONTENTS = ("sender", "size", "columns")
-
-# The address of a packet that its sender gets back unchanged, among its replies.
-SELF = None
+from reelpick.llm.arrays import rebatch
+from reelpick.llm.packets import SCHEMA, Mail, Routes, as_rows, columns_of
+from reelpick.llm.packing import Values
 
 
 def cut_into_blocks(
@@ -45,7 +30,7 @@ def cut_into_blocks(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, column, block_bytes):
-            yield from _as_rows(0, [(0, convert(batch) if convert else [batch])]).to_batches()
+            yield from as_rows(0, [(0, convert(batch) if convert else [batch])]).to_batches()
 
     return rows.mapInArrow(cut, SCHEMA).withColumn("address", F.monotonically_increasing_id())
 
@@ -54,72 +39,45 @@ def total_size(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("size")).first()[0] or 0
 
 
-def route(addresses: np.ndarray, *columns: np.ndarray | pa.Array) -> Iterator[Packet]:
-    """One packet for each address, with its entries of the columns in their order."""
-    small = len(addresses) and addresses.max() < 2**16
-    order = np.argsort(addresses.astype(np.uint16) if small else addresses, kind="stable")
-    for chosen in np.split(order, group_starts(addresses[order]))[1:]:
-        yield int(addresses[chosen[0]]), [column.take(chosen) for column in columns]
-
-
-def send(blocks: DataFrame, ask: Callable[..., Iterable[Packet]], replies: DataFrame | None = None) -> DataFrame:
-    """The packets that `ask` makes of each block."""
-
-    def visit(address: int, *columns: Values) -> pa.Table:
-        return _as_rows(address, ask(*columns))
-
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, address in enumerate(batch["address"].to_pylist()):
-                yield from visit(address, *columns_of(batch.slice(index, 1))).to_batches()
-
-    return blocks.mapInArrow(visit_all, SCHEMA) if replies is None else _meet(blocks, replies, visit, SCHEMA)
-
-
-def answer(packets: DataFrame, buckets: int, reply: Callable[..., Iterable[Packet]]) -> DataFrame:
-    """The packets that `reply(bucket, senders, *columns)` makes of each bucket's entries, ordered by sender."""
+def exchange(
+    blocks: DataFrame,
+    ask: Callable[..., Iterable[Mail]],
+    buckets: int,
+    reply: Callable[..., Mail],
+    replies: DataFrame | None = None,
+) -> DataFrame:
+    """The replies that `reply(bucket, senders, *columns)` gives to what the blocks `ask`, which comes by sender."""
+    routes = Routes(buckets)
 
-    def visit(key: tuple, received: pa.Table) -> pa.Table:
-        if (bucket := key[-1].as_py()) < 0:
-            return pa.table({"address": received["sender"]} | {name: received[name] for name in _CONTENTS})
-        received = received.sort_by("sender")
-        senders = np.repeat(np.asarray(received["sender"]), np.asarray(received["size"]))
-        return _as_rows(bucket, reply(bucket, senders, *columns_of(received)))
+    def post(address: int, *columns: Values) -> pa.Table:
+        return as_rows(address, routes.post(address, ask(*columns)))
 
-    # Buckets go to the tasks in turn, since hashing balances them badly where there are few for each task.
-    tasks, address = min(task_count(packets.sparkSession), buckets), F.col("address")
-    task = F.pmod(F.when(address >= 0, address).otherwise(F.xxhash64(address)), F.lit(tasks)).cast("int")
-    dealt = packets.withColumn("task", task).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "address").applyInArrow(visit, SCHEMA)
+    return routes.answer(_each_block(blocks, replies, post, SCHEMA), reply)
 
 
 def revise(blocks: DataFrame, change: Callable[..., Sequence[Values]], replies: DataFrame | None = None) -> DataFrame:
     """Blocks at the same addresses, holding the columns that `change` makes of each block."""
-    return send(blocks, lambda *columns: [(SELF, change(*columns))], replies).withColumn("address", F.col("sender"))
+    return _each_block(blocks, replies, lambda address, *columns: as_rows(0, [(address, change(*columns))]), SCHEMA)
 
 
-def finish(blocks: DataFrame, result: Callable[..., pa.Table], replies: DataFrame, schema: StructType | str) -> DataFrame:
+def finish(
+    blocks: DataFrame, result: Callable[..., pa.Table], replies: DataFrame, schema: StructType | str
+) -> DataFrame:
     """The ordinary rows that `result` makes of each block."""
-    return _meet(blocks, replies, lambda _, *columns: result(*columns), schema)
-
+    return _each_block(blocks, replies, lambda _, *columns: result(*columns), schema)
 
-def columns_of(packets: pa.Table | pa.RecordBatch) -> list[Values]:
-    """The columns of some packets, joined end to end."""
-    return [concatenate([unpack(part) for part in parts]) for parts in zip(*packets["columns"].to_pylist())]
 
+def _each_block(
+    blocks: DataFrame, replies: DataFrame | None, visit: Callable[..., pa.Table], schema: StructType | str
+) -> DataFrame:
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, address in enumerate(batch["address"].to_pylist()):
+                yield from visit(address, *columns_of(batch.slice(index, 1))).to_batches()
 
-def _meet(blocks: DataFrame, replies: DataFrame, visit: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
-    def meet(key: tuple, block: pa.Table, received: pa.Table) -> pa.Table:
+    def with_replies(key: tuple, block: pa.Table, received: pa.Table) -> pa.Table:
         return visit(key[0].as_py(), *columns_of(block), *columns_of(received.sort_by("sender")))
 
-    return blocks.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(meet, schema)
-
-
-def _as_rows(sender: int, packets: Iterable[Packet]) -> pa.Table:
-    addresses, sizes, packed, compressor = [], [], [], ZstdCompressor(level=1)
-    for address, columns in packets:
-        addresses.append(~sender if address is SELF else address)
-        sizes.append(columns[0].nbytes if isinstance(columns[0], pa.RecordBatch) else len(columns[0]))
-        packed.append([pack(column, compressor) for column in columns])
-    numbers = [pa.array(values, pa.int64()) for values in (addresses, [sender] * len(sizes), sizes)]
-    return pa.table([*numbers, pa.array(packed, pa.list_(pa.binary()))], ["address", *_CONTENTS])
+    if replies is None:
+        return blocks.mapInArrow(alone, schema)
+    return blocks.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(with_replies, schema)

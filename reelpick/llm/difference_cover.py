@@ -19,7 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelpick.llm.arrays import NOTHING, sort_rows
-from reelpick.llm.blocks import SELF, Packet, answer, columns_of, revise, route, send
+from reelpick.llm.blocks import exchange, revise
+from reelpick.llm.packets import SELF, Mail, columns_of
 from reelpick.llm.scratch import Scratch
 from reelpick.sources.scratch import broadcast
 
@@ -177,39 +178,39 @@ def _sort(strings: DataFrame, order: _BySymbols, level: Level, only_repeats: boo
     keys, drawn_twice = _splitters(strings, order, level)
     shared = broadcast(strings.sparkSession, (keys, drawn_twice))
 
-    def ask(symbols: np.ndarray, wanted: np.ndarray, extra) -> Iterator[Packet]:
+    def ask(symbols: np.ndarray, wanted: np.ndarray, extra) -> Iterator[Mail]:
         (splitters, frequent), at = shared.value, order.positions(wanted)
         columns = order.describe(at, symbols, extra)
         ranges, tied = order.locate(at, columns, splitters)
         if (settled := tied & np.concatenate([[False], frequent])[ranges]).any():
             yield SELF, [at[settled]] if only_repeats else [at[settled], ranges[settled] << RANGE_SHIFT]
             ranges, at, *columns = (column[~settled] for column in (ranges, at, *columns))
-        yield from route(ranges, at, *columns)
+        yield ranges, [at, *columns]
 
-    def reply(number: int, senders: np.ndarray, at: np.ndarray, *columns: np.ndarray) -> Iterator[Packet]:
+    def reply(number: int, senders: np.ndarray, at: np.ndarray, *columns: np.ndarray) -> Mail:
         places = order.count_smaller(at, list(columns))
         if not only_repeats:
-            return route(senders, at, (number << RANGE_SHIFT) + 1 + places)
+            return senders, [at, (number << RANGE_SHIFT) + 1 + places]
         # Adjacent suffixes with equal prefixes share the place of the first, so the place after that one stays empty.
         taken = np.zeros(len(at) + 1, bool)
         taken[places] = taken[-1] = True
         repeated = np.flatnonzero(~taken[1:][places])
-        return route(senders[repeated], at[repeated])
+        return senders[repeated], [at[repeated]]
 
-    return answer(send(strings, ask), len(drawn_twice) + 1, reply)
+    return exchange(strings, ask, len(drawn_twice) + 1, reply)
 
 
 def _splitters(strings: DataFrame, order: _BySymbols, level: Level) -> tuple[Columns, np.ndarray]:
     """The distinct keys at which ranges start, from about `MAX_SAMPLES` at most, and which of them were drawn twice."""
     rate = min(SAMPLES_PER_RANGE / level.range_size, MAX_SAMPLES / max(level.size, 1)) * order.splitter_stride
 
-    def draw(symbols: np.ndarray, wanted: np.ndarray, extra) -> list[Packet]:
+    def draw(symbols: np.ndarray, wanted: np.ndarray, extra) -> Columns:
         at = order.positions(wanted)
         at = at[np.random.default_rng(len(symbols)).random(len(at)) < rate]
         at = at[at % order.splitter_stride == 0]
-        return [(0, [at, *order.describe(at, symbols, extra)])]
+        return [at, *order.describe(at, symbols, extra)]
 
-    at, *columns = columns_of(send(strings, draw).toArrow())
+    at, *columns = columns_of(revise(strings, draw).toArrow())
     places = order.count_smaller(at, columns)
     chosen = np.argsort(places)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
     chosen = chosen[np.unique(places[chosen], return_index=True)[1]]

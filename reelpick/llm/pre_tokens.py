@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelpick.llm.arrays import hash_slices, to_bytes
-from reelpick.llm.blocks import Packet, answer, route, send, total_size
+from reelpick.llm.blocks import exchange, total_size
+from reelpick.llm.packets import Mail
 
 BLOCK_BYTES = 16 << 20
 PRE_TOKENS_PER_BUCKET = 400_000
@@ -46,12 +47,12 @@ def look_up(blocks: DataFrame, compute: Callable[[pa.Array], np.ndarray | pa.Arr
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, total_size(blocks) // PRE_TOKENS_PER_BUCKET + 1)
 
-    def ask(pre_tokens: pa.Array, *_) -> Iterator[Packet]:
+    def ask(pre_tokens: pa.Array, *_) -> Iterator[Mail]:
         data, offsets = to_bytes(pre_tokens)
-        return route(hash_slices(data, offsets[:-1], offsets[1:]) % buckets, np.arange(len(pre_tokens)), pre_tokens)
+        yield hash_slices(data, offsets[:-1], offsets[1:]) % buckets, [np.arange(len(pre_tokens)), pre_tokens]
 
-    def reply(_, senders: np.ndarray, slots: np.ndarray, pre_tokens: pa.Array) -> Iterator[Packet]:
+    def reply(_, senders: np.ndarray, slots: np.ndarray, pre_tokens: pa.Array) -> Mail:
         coded = pre_tokens.dictionary_encode()
-        return route(senders, slots, compute(coded.dictionary).take(np.asarray(coded.indices)))
+        return senders, [slots, compute(coded.dictionary).take(np.asarray(coded.indices))]
 
-    return answer(send(blocks, ask), buckets, reply)
+    return exchange(blocks, ask, buckets, reply)

@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelpick.llm import arrays
 from reelpick.llm.arrays import NOTHING, covered, first_occurrences, offsets_of
-from reelpick.llm.blocks import SELF, Packet, answer, cut_into_blocks, finish, route, send, total_size
+from reelpick.llm.blocks import cut_into_blocks, exchange, finish, total_size
+from reelpick.llm.packets import SELF, Mail
 from reelpick.llm.recompression import HIGH_LEVEL_WORDS, high_level_symbols
 from reelpick.llm.scratch import Scratch
 from reelpick.llm.witnesses import Witnesses, bucket_count, open_windows, ruled_out
@@ -66,7 +67,7 @@ def _symbols_in_context(rows: pa.RecordBatch, window: int) -> Witnesses:
 def _later_windows(blocks: DataFrame, unique: DataFrame, window: int, buckets: int) -> DataFrame:
     """Replies (starts) for the windows that also occur earlier. A block sends only its own first of equal windows."""
 
-    def ask(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> Iterator[Packet]:
+    def ask(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> Iterator[Mail]:
         words = find_words(rows["text"])
         is_open = open_windows(words.word_offsets, window, firsts, counts)
         starts, ends = arrays.runs_of(is_open)
@@ -78,14 +79,14 @@ def _later_windows(blocks: DataFrame, unique: DataFrame, window: int, buckets: i
         yield SELF, [needed[np.delete(at, sent)]]
         at = at[sent]
         order = np.asarray(rows["order"])[np.searchsorted(words.word_offsets, needed[at], "right") - 1]
-        yield from route((sums[at + window - 1] - sums[at] + tokens[at]) % buckets, needed[at], order, prints[sent])
+        yield (sums[at + window - 1] - sums[at] + tokens[at]) % buckets, [needed[at], order, prints[sent]]
 
-    def reply(_, senders: np.ndarray, starts: np.ndarray, order: np.ndarray, prints: np.ndarray) -> Iterator[Packet]:
+    def reply(_, senders: np.ndarray, starts: np.ndarray, order: np.ndarray, prints: np.ndarray) -> Mail:
         by_age, later = np.argsort(order, kind="stable"), np.ones(len(order), bool)
         later[by_age[first_occurrences(prints[by_age])[0]]] = False
-        return route(senders[later], starts[later])
+        return senders[later], [starts[later]]
 
-    return answer(send(blocks, ask, unique), buckets, reply)
+    return exchange(blocks, ask, buckets, reply, unique)
 
 
 def _cut(texts: pa.Array, starts: np.ndarray, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:

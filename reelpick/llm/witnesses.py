@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelpick.llm.arrays import covered, first_occurrences
-from reelpick.llm.blocks import SELF, Packet, answer, route, send
+from reelpick.llm.blocks import exchange
+from reelpick.llm.packets import SELF, Mail
 
 KEYS_PER_BUCKET = 750_000
 COMMON_BLOCKS = 4
@@ -34,7 +35,7 @@ def ruled_out(
     """
     buckets = bucket_count(blocks, expected)
 
-    def ask(rows: pa.RecordBatch) -> Iterator[Packet]:
+    def ask(rows: pa.RecordBatch) -> Iterator[Mail]:
         keys, firsts, counts = find(rows)
         sent, times = first_occurrences(keys)
         if with_common:
@@ -42,15 +43,15 @@ def ruled_out(
             yield SELF, [recurring, np.zeros_like(recurring)]
         ends = np.where(times == 1, firsts[sent] + counts[sent], 0)
         keys, firsts = keys[sent], firsts[sent].clip(0)
-        yield from route((keys >> 32) % buckets, keys.astype(np.uint32), firsts, (ends - firsts).clip(0))
+        yield (keys >> 32) % buckets, [keys.astype(np.uint32), firsts, (ends - firsts).clip(0)]
 
-    def reply(_, senders: np.ndarray, keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Iterator[Packet]:
+    def reply(_, senders: np.ndarray, keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> Mail:
         _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
         counts = np.where(times[which] == 1, counts, 0)
         told = np.flatnonzero((counts > 0) | (with_common & (times[which] >= COMMON_BLOCKS)))
-        return route(senders[told], firsts[told], counts[told])
+        return senders[told], [firsts[told], counts[told]]
 
-    return answer(send(blocks, ask), buckets, reply)
+    return exchange(blocks, ask, buckets, reply)
 
 
 def open_windows(offsets: np.ndarray, width: int, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:

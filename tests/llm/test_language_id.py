@@ -1,4 +1,3 @@
-import random
 import zlib
 
 import numpy as np
@@ -7,17 +6,11 @@ import pytest
 from reelpick.llm import language_id, queries
 from reelpick.llm.language_id import LanguageModel, identify, keep_identified, make_codewords, train
 from tests.comparing import as_tuples
+from tests.llm.corpus import speech
 
 SCHEMA = "doc_id long, text string, lang string"
 
 
-def speech(language: int, seed: int, words: int = 30) -> str:
-    """Text in a made-up language, which has syllables of its own."""
-    inventor, speaker = random.Random(language), random.Random(seed)
-    syllables = [inventor.choice("bdfgklmnprstvz") + inventor.choice("aeiouäé") for _ in range(12)]
-    return " ".join("".join(speaker.choices(syllables, k=speaker.randint(1, 3))) for _ in range(words))
-
-
 def predictions(docs, model):
     return {doc_id: found for doc_id, found in as_tuples(docs.select("doc_id", identify("text", model)))}
 
