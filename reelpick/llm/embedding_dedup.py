@@ -51,7 +51,8 @@ def near_duplicate_vectors(
     with Scratch(spark) as scratch:
         nodes = rows.where(takes_part).groupBy(*identity).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
-        keys = _sign_keys(*table_shape(nodes.count(), min_cosine, miss), seed)
+        scratch.size_for(distinct := nodes.count())
+        keys = _sign_keys(*table_shape(distinct, min_cosine, miss), seed)
         hashed = scratch.table(nodes.select("node", "scope", keys.alias("keys")))
         members = hashed.select("node", "scope", F.posexplode("keys").alias("table", "key")).select(
             "node", F.xxhash64("scope", "table", "key").alias("bucket"), tiles.centrality(F.lit(0)).alias("centrality")

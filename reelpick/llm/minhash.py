@@ -126,6 +126,7 @@ def _labels(docs: DataFrame, similarity: Similarity, part_weight: int) -> DataFr
     texts = docs.select(_row_key(), "doc_id", "text")
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.table(_map_sets(texts, similarity, sign, "n_shingles long, set_digest binary, halves array<long>"))
+        scratch.size_for(signed.count())
         filled, empty = (signed.where(test) for test in (F.col("n_shingles") > 0, F.col("n_shingles") == 0))
         nodes = first_per_group(filled, ["set_digest"], [F.asc_nulls_last("doc_id")])
         nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
@@ -147,7 +148,7 @@ def _map_sets(texts: DataFrame, similarity: Similarity, describe: Callable[[list
     return texts.mapInArrow(run, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
-def _table_keys(nodes: DataFrame, halves: int) -> DataFrame:
+def _table_keys(nodes: DataFrame, halves: int, scratch: Scratch) -> DataFrame:
     """(node, bucket, centrality). A half key that no other node has can't make a shared key, so it is not combined."""
     entries = nodes.select("node", F.posexplode("halves").alias("place", "half"))
     shared = join_summary(entries, entries.groupBy("half").count().where(F.col("count") > 1), "half")
@@ -157,7 +158,8 @@ def _table_keys(nodes: DataFrame, halves: int) -> DataFrame:
         F.collect_list(F.when(~in_first, F.col("half"))).alias("seconds"),
         tiles.centrality(F.sum("count")).alias("centrality"),
     )
-    pairs = collections.withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
+    pairs = scratch.table(collections).withColumn("first", F.explode("firsts"))
+    pairs = pairs.withColumn("second", F.explode("seconds"))
     return pairs.select("node", F.xxhash64("first", "second").alias("bucket"), "centrality")
 
 
@@ -168,7 +170,7 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, part_weig
         offsets = arrays.offsets_of([len(shingles) for shingles in sets])
         return {"shingles": arrays.to_lists(np.concatenate(sets).view(np.int64), offsets)}
 
-    mates = tiles.bucket_mates(_table_keys(nodes, similarity.halves), scratch)
+    mates = tiles.bucket_mates(_table_keys(nodes, similarity.halves, scratch), scratch)
     suspects = scratch.table(tiles.leaders(mates).join(nodes.select("node", "row_key"), "node"))
     suspects = first_per_group(texts.join(broadcast_if_small(suspects), "row_key"), ["node"], ["leader"])
     sets = scratch.table(_map_sets(suspects.select("node", "leader", "text"), similarity, listed, "shingles array<long>"))

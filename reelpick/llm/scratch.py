@@ -12,6 +12,7 @@ from reelpick.sources.files import Files
 from reelpick.sources.scratch import scratch_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ITEMS_PER_FILE = 10_000
 
 # A reader holds a whole row group of large rows, so the writer must look at the group's size after every row.
 LARGE_ROW_OPTIONS = {
@@ -32,6 +33,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: dict[str, DataFrame | None] = {}
+        self._max_files: int | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -40,8 +42,13 @@ class Scratch:
         for path in self._tables:
             Files(self._spark, path).remove_own(path)
 
+    def size_for(self, items: int) -> None:
+        """From now on, write no more files than tables about this many documents or vectors need."""
+        self._max_files = max(2 * self._spark.sparkContext.defaultParallelism, items // ITEMS_PER_FILE)
+
     def table(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage and fixes them for every later reader."""
+        rows = rows.coalesce(self._max_files) if self._max_files else rows
         with self._writing() as path:
             rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path, compression="zstd")
         stored = self._tables[path] = self._spark.read.schema(rows.schema).parquet(path)
