@@ -17,6 +17,9 @@ from reelpick.operators.skew import bucket, join_summary
 
 SMALL_SHARE_OF_PART = 1 / 8
 
+# The parts that a bucket reaches are listed in pages, so that no list grows with the bucket.
+PARTS_PER_PAGE = 256
+
 
 def bucket_mates(members: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, bucket, head) for the rows of (node, bucket, centrality) that are not alone in their bucket.
@@ -64,8 +67,12 @@ def plan_tiles(mates: DataFrame, followers: DataFrame, part_weight: int, scratch
 
     # A part is host to all outsiders of its buckets, and also to the others where it has an outsider itself.
     guests = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    hosts = seated.select("bucket", F.col("part").alias("host"), F.explode(guests).alias("outside")).distinct()
+    page = bucket(["part"], math.ceil(shared_parts / PARTS_PER_PAGE)).alias("page")
+    hosts = seated.withColumn("outside", F.explode(guests)).groupBy("bucket", "outside", page)
+    invited = join_summary(seated, hosts.agg(F.collect_set("part").alias("hosts")), ["bucket", "outside"])
+    # A node's many buckets mostly name the same hosts, so they are united before they become rows.
+    united = F.array_distinct(F.flatten(F.collect_set("hosts"))).alias("hosts")
+    visits = invited.groupBy("node", "circle", "part", "page").agg(united).withColumn("host", F.explode("hosts"))
     tile = F.struct(F.least("part", "host").alias("low"), F.greatest("part", "host").alias("high"))
     side = F.when(F.col("part") == F.col("host"), 0).when(F.col("part") < F.col("host"), 1).otherwise(2)
-    visits = join_summary(seated, hosts, ["bucket", "outside"]).select("node", "circle", "part", "host").distinct()
     return visits.select(tile.alias("tile"), side.alias("side"), "node", "circle")
