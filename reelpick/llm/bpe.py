@@ -25,7 +25,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     and merged into tokens once for the whole corpus. Their ids are joined back to the blocks and laid out by position.
 
     There are no special tokens, and nothing is cut off. A null or empty text gives an empty list. Rows don't affect
-    each other: repeated rows and null ids come out as they went in. Other columns are ignored.
+    each other: repeated rows and null ids come out as they went in. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     id_type = np.dtype("<u2" if len(vocabulary.token_bytes) <= 2**16 else "<u4")
     pattern = vocabulary.pattern

@@ -42,14 +42,16 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Repeated rows link with each other. A null id is a component's id only if it has no other. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives an empty one.
     """
     spark = embeddings.sparkSession
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", (F.col(within) if within else F.lit(0)).alias("scope"))
+    scope = F.col(within) if within else F.lit(0)
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", scope.alias("scope"))
     takes_part, identity = is_usable("embedding") & F.col("scope").isNotNull(), ["scope", "embedding"]
 
     with Scratch(spark) as scratch:
-        nodes = rows.where(takes_part).groupBy(*identity).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+        equal = rows.where(takes_part).groupBy(*identity)
+        nodes = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
         nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
         scratch.size_for(distinct := nodes.count())
         keys = _sign_keys(*table_shape(distinct, min_cosine, miss), seed)
@@ -112,7 +114,7 @@ def _cosine(one: str, other: str) -> Column:
 
 
 def _verify(nodes: DataFrame, mates: DataFrame, min_cosine: float, part_size: int, scratch: Scratch) -> DataFrame:
-    """(node, other, links): `links` adds up to the rows that a node is linked with, and `other` is connected with it."""
+    """(node, other, links): `links` adds up to the rows linked with a node, and `other` is connected with it."""
     theirs = nodes.select("node", "scope", "embedding").toDF("leader", "their_scope", "theirs")
     led = tiles.leaders(mates).join(nodes, "node").join(theirs, "leader")
     # Any two vectors within half the angle of one leader are linked, so a tight crowd is counted, not compared.
@@ -132,7 +134,8 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each node with links in the tile, their number and the smallest node that they lead to."""
     nodes, sides, circles, copies = (np.asarray(tile[name]) for name in ("node", "side", "circle", "copies"))
     scopes = np.asarray(tile["scope"].combine_chunks().dictionary_encode().indices)
-    units, ones, others = unit_rows(to_matrix(tile["embedding"])), np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
+    units = unit_rows(to_matrix(tile["embedding"]))
+    ones, others = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
     linked = (units[ones] @ units[others].T >= min_cosine) & (circles[ones, None] != circles[others])
     linked &= scopes[ones, None] == scopes[others]
     rows, columns = np.nonzero(linked if sides[0] else np.triu(linked))

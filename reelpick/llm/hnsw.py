@@ -11,6 +11,9 @@ import numpy as np
 
 from reelpick.llm.arrays import group_starts, offsets_of
 
+# A row of nodes for each query, and a row of their scores.
+Scored = tuple[np.ndarray, np.ndarray]
+
 NO_NODE = -1
 BATCH = 256
 EXPANDED_PER_STEP = 8
@@ -23,7 +26,7 @@ class Graph:
 
     @classmethod
     def from_flat(cls, vectors: np.ndarray, links: int, neighbours: np.ndarray | None = None) -> Self:
-        """The graph with these flat `neighbours`, or without any. The base layer has twice the `links` of the others."""
+        """The graph with these flat `neighbours`, or with none. The base layer has twice the others' `links`."""
         shapes = [(len(vectors), 2 * links)]
         while shapes[-1][0] > links:
             shapes.append((shapes[-1][0] // links, links))
@@ -67,7 +70,7 @@ class Graph:
                 layer[joining, :links] = self._diverse(*_best(offers, scores, beam), links)
                 self._link_back(layer, joining)
 
-    def _walk(self, layer: np.ndarray, queries: np.ndarray, found: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, layer: np.ndarray, queries: np.ndarray, found: np.ndarray, beam: int) -> Scored:
         """Best-first search from the nodes `found`, until the `beam` best nodes seen have all been expanded."""
         rows = np.arange(len(queries))[:, None]
         found = np.pad(found, ((0, 0), (0, max(beam - found.shape[1], 0))), constant_values=NO_NODE)
@@ -116,12 +119,13 @@ class Graph:
         targets, counts = targets[order][starts], np.diff(starts, append=len(order))
         for some in np.array_split(np.argsort(counts), len(targets) // BATCH + 1):
             places = np.arange(min(counts[some].max(), degree))
-            incoming = np.where(places < counts[some, None], sources.take(starts[some, None] + places, mode="clip"), NO_NODE)
+            incoming = sources.take(starts[some, None] + places, mode="clip")
+            incoming[places >= counts[some, None]] = NO_NODE
             offers = np.hstack([layer[targets[some]], incoming])
             scores = self._scores(self.vectors[targets[some]], offers)
             layer[targets[some]] = self._diverse(*_best(offers, scores, offers.shape[1]), degree)
 
 
-def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> Scored:
     order = np.argsort(-scores, axis=1)[:, :count]
     return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)

@@ -61,7 +61,8 @@ def near_duplicates(
     that it is the document's own.
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked, and get the same result. A
-    null id is a component's id only if it has no other. Other columns are ignored.
+    null id is a component's id only if it has no other. Other columns are ignored, and an empty table gives an empty
+    one. A text of any length is taken whole.
     """
     labels = _labels(docs, similarity, part_weight)
     return labels.select("doc_id", "n_shingles", "component_id", _is_first().alias("kept"))
@@ -124,8 +125,9 @@ def _labels(docs: DataFrame, similarity: Similarity, part_weight: int) -> DataFr
         }
 
     texts = docs.select(_row_key(), "doc_id", "text")
+    signed = _map_sets(texts, similarity, sign, "n_shingles long, set_digest binary, halves array<long>")
     with Scratch(docs.sparkSession) as scratch:
-        signed = scratch.table(_map_sets(texts, similarity, sign, "n_shingles long, set_digest binary, halves array<long>"))
+        signed = scratch.table(signed)
         scratch.size_for(signed.count())
         filled, empty = (signed.where(test) for test in (F.col("n_shingles") > 0, F.col("n_shingles") == 0))
         nodes = first_per_group(filled, ["set_digest"], [F.asc_nulls_last("doc_id")])
@@ -173,10 +175,12 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, part_weig
     mates = tiles.bucket_mates(_table_keys(nodes, similarity.halves, scratch), scratch)
     suspects = scratch.table(tiles.leaders(mates).join(nodes.select("node", "row_key"), "node"))
     suspects = first_per_group(texts.join(broadcast_if_small(suspects), "row_key"), ["node"], ["leader"])
-    sets = scratch.table(_map_sets(suspects.select("node", "leader", "text"), similarity, listed, "shingles array<long>"))
+    suspects = suspects.select("node", "leader", "text")
+    sets = scratch.table(_map_sets(suspects, similarity, listed, "shingles array<long>"))
 
     led = sets.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("theirs")), "leader")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "theirs"), "shingles", "theirs"))
+    shared = F.array_intersect("shingles", "theirs")
+    sizes = (F.size(shingles).cast("long") for shingles in (shared, "shingles", "theirs"))
     weight = F.greatest(F.size("shingles"), F.lit(LEAST_DOCUMENT_WEIGHT)).alias("weight")
     followers = scratch.table(led.select("node", "leader", similarity.links(*sizes).alias("close"), weight))
 

@@ -41,7 +41,7 @@ def allot(docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: in
     copies) for each source of the document. Null is a source like any other, and a source without a weight gets
     nothing. Documents without words or sources are never taken. Repeated rows and rows with a null id are documents
     like any other. The result doesn't depend on how the rows are partitioned. More than `MAX_PATTERNS` patterns are
-    refused, because the flow is solved in one place.
+    refused, because the flow is solved in one place. An empty table gives an empty one.
     """
     spark = docs.sparkSession
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -64,7 +64,8 @@ def allot(docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: in
     allotted = placed.join(F.broadcast(plan), "pattern").withColumn("shares", shares)
     copies = F.aggregate("shares.copies", F.lit(0), lambda total, more: total + more)
     others = [name for name in docs.columns if name.lower() not in ("size", "copies", "shares")]
-    return allotted.select(*(F.col("row")[name].alias(name) for name in others), "size", copies.alias("copies"), "shares")
+    passed_on = (F.col("row")[name].alias(name) for name in others)
+    return allotted.select(*passed_on, "size", copies.alias("copies"), "shares")
 
 
 def mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: int = 2, seed: int = 0) -> DataFrame:
@@ -113,5 +114,5 @@ def _words_before(group: Sequence[str], order: Sequence[str]) -> Column:
 def _share(share: Column, max_passes: int) -> Column:
     middles = F.array(*(F.col("middle") + done * F.col("pattern_size") for done in range(max_passes)))
     taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (share["start"] <= middle) & (middle < share["end"]))
-    fields = {"source": share["source"], "source_size": share["size"], "target": share["target"], "copies": F.size(taken)}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    fields = {"source": share["source"], "source_size": share["size"], "target": share["target"]}
+    return F.struct(*(value.alias(name) for name, value in fields.items()), F.size(taken).alias("copies"))

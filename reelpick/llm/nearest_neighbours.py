@@ -24,7 +24,8 @@ BUILD_BEAM = 100
 SEARCH_BEAM = 256
 
 INDEX_SCHEMA = (
-    "shard int, length int, links int, vectors array<double>, neighbours array<int>, copies array<long>, ids array<long>"
+    "shard int, length int, links int, "
+    "vectors array<double>, neighbours array<int>, copies array<long>, ids array<long>"
 )
 
 # Gives a function from a batch of unit queries to the best nodes of one shard, given as (vectors, links, neighbours).
@@ -50,7 +51,8 @@ def build_index(
         vectors, nodes = np.unique(to_matrix(shard["embedding"]), axis=0, return_inverse=True)
         shuffled = np.random.default_rng(len(vectors)).permutation(len(vectors))
         vectors, nodes = vectors[shuffled].astype(np.float64), np.argsort(shuffled)[nodes]
-        flat = vectors.ravel(), Graph.build(vectors, links, beam).flat(), np.bincount(nodes), ids[np.lexsort((ids, nodes))]
+        graph = Graph.build(vectors, links, beam)
+        flat = vectors.ravel(), graph.flat(), np.bincount(nodes), ids[np.lexsort((ids, nodes))]
         numbers = (pa.array([number], pa.int32()) for number in (*(part.as_py() for part in key), links))
         columns = [*numbers, *(to_lists(values, np.array([0, len(values)])) for values in flat)]
         return pa.table(columns, ["shard", "length", "links", "vectors", "neighbours", "copies", "ids"])
@@ -65,10 +67,10 @@ def search(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the `k` best found for each usable row of (vec_id, embedding).
 
-    Every block of queries walks the graph of every shard, and the shards' lists are merged. `score` is the inner product
-    of the original vectors in double precision, and ties go to the smaller id. A query never finds its own id, nor a
-    vector of another length. Different queries that share an id share one list; different vectors that share an id
-    can both be in a list.
+    Every block of queries walks the graph of every shard, and the shards' lists are merged. `score` is the inner
+    product of the original vectors in double precision, and ties go to the smaller id. A query never finds its own id,
+    nor a vector of another length. Different queries that share an id share one list; different vectors that share an
+    id can both be in a list. An empty index finds nothing.
     """
 
     def by_graph(vectors: np.ndarray, links: int, neighbours: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -90,7 +92,8 @@ def exact_search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
-    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct(), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    hits = exact.join(found.select(*pair, F.lit(1).alias("hit")).distinct(), pair, "left")
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
@@ -118,7 +121,8 @@ def _search_shards(index: DataFrame, queries: DataFrame, k: int, finder: Finder,
             for start in range(0, len(block), BATCH):
                 batch = block.slice(start, BATCH)
                 asked = to_matrix(batch["embedding"]).astype(np.float64)
-                found.append(_top_ids(np.asarray(batch["vec_id"]), asked, find(unit_rows(asked)), vectors, copies, ids, k))
+                nodes = find(unit_rows(asked))
+                found.append(_top_ids(np.asarray(batch["vec_id"]), asked, nodes, vectors, copies, ids, k))
         return pa.concat_tables(found)
 
     def numbers(count: int, name: str):
@@ -140,7 +144,8 @@ def _top_ids(query_ids, queries, nodes, vectors, copies, ids, k: int) -> pa.Tabl
     rows, places = np.nonzero(nodes != NO_NODE)
     nodes, scores = nodes[rows, places], scores[rows, places]
     listed = np.minimum(copies[nodes], k + 1)
-    rows, scores, found = np.repeat(rows, listed), np.repeat(scores, listed), ids[ranges(offsets_of(copies)[nodes], listed)]
+    found = ids[ranges(offsets_of(copies)[nodes], listed)]
+    rows, scores = np.repeat(rows, listed), np.repeat(scores, listed)
     order = np.lexsort((found, -scores, rows))
     order = order[found[order] != query_ids[rows[order]]]
     starts = group_starts(rows[order])

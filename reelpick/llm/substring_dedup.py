@@ -36,7 +36,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, block_byt
 
     A null text stays null and has no words. A null id comes after all others. Rows that share an id count in the
     order in which they are read, so of repeated rows one keeps its words. Other columns are passed on, except that
-    `n_words` and `n_removed` are replaced.
+    `n_words` and `n_removed` are replaced. An empty table gives an empty one, and a long text is examined whole.
     """
     others = [name for name in docs.columns if name.lower() not in ("n_words", "n_removed")]
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("order")

@@ -31,7 +31,7 @@ def remove_repeated_bytes(
     that are proved unique (see `witnesses`) don't enter it. The rest are sorted by `difference_cover`.
 
     A null text is empty. Every row is a document, whatever its id, so repeated rows remove each other. Other columns
-    are ignored.
+    are ignored, and an empty table gives an empty one. A text of any length is examined whole.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")

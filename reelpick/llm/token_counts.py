@@ -50,7 +50,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BY
     once for the whole corpus, joined to those frequencies and summed.
 
     No begin or end token is added, strings such as `<s>` are ordinary text, and nothing is cut off. A null or empty
-    text has no bytes and no tokens. Repeated rows and null ids come out as they went in. Other columns are ignored.
+    text has no bytes and no tokens. Repeated rows and null ids come out as they went in. Other columns are ignored,
+    and an empty table gives an empty one.
     """
 
     def frequencies(rows: pa.RecordBatch) -> list:

@@ -29,6 +29,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
+_SEGMENT_NUMBER = "warc-segment-number"
 _HEADERS = pa.map_(pa.string(), pa.string())
 _NAMED_HEADERS = {
     "record_id": "warc-record-id",
@@ -60,7 +61,8 @@ def write_warc(
     the response, and the others are revisits of it.
 
     Null html is empty, a null url is `about:blank`, and white space in a url is percent-encoded. The id goes into the
-    header `WARC-Page-ID`, unless it is null. A repeated row gives the same record again. Other columns are ignored.
+    header `WARC-Page-ID`, unless it is null. A repeated row gives the same record again. Other columns are ignored,
+    and an empty table gives a folder without records.
     """
     if not 0 < segment_bytes <= MAX_SEGMENT_BYTES:
         raise ValueError(f"segment_bytes must be from 1 to {MAX_SEGMENT_BYTES}")
@@ -98,7 +100,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for archive in _rows_of(batches, 1):
             try:
                 records = parse_records(archive["content"])
-                yield from (_decode(headers, block) for headers, block in records if "warc-segment-number" not in headers)
+                yield from (_decode(headers, block) for headers, block in records if _SEGMENT_NUMBER not in headers)
             except ValueError as damage:
                 yield {"error": f"{damage} in {archive['path']}"}
 
@@ -106,7 +108,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for archive in _rows_of(batches, 1):
             try:
                 records = parse_records(archive["content"])
-                yield from (_segment(headers, block) for headers, block in records if "warc-segment-number" in headers)
+                yield from (_segment(headers, block) for headers, block in records if _SEGMENT_NUMBER in headers)
             except ValueError:
                 # The scan for whole records reports this.
                 continue
@@ -161,7 +163,8 @@ def _format_page(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
         "Content-Type": "application/http; msgtype=response",
     }
     if page["original"] not in (None, page["name"]):
-        revisit = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"])}
+        original = _record_id(page["original"])
+        revisit = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": original}
         yield format_record(head | revisit, RESPONSE_HEAD)
         return
 
@@ -194,7 +197,7 @@ def _segment(headers: Headers, block: bytes) -> dict:
     is_first = headers.get("warc-type") != "continuation"
     return {
         "origin": headers.get("warc-record-id" if is_first else "warc-segment-origin-id"),
-        "number": whole_number(headers["warc-segment-number"]),
+        "number": whole_number(headers[_SEGMENT_NUMBER]),
         "total": whole_number(headers.get("warc-segment-total-length")),
         "headers": headers if is_first else None,
         "payload": block,

@@ -29,7 +29,7 @@ def test_no_flow_is_larger_or_cheaper(seed):
     quotas = {source: chooser.randrange(14) for source in "abc"}
 
     def merit(supplies):
-        steps = (word * STEPS_PER_PASS // size for words, size in zip(supplies, sizes.values()) for word in range(words))
+        steps = (n * STEPS_PER_PASS // size for words, size in zip(supplies, sizes.values()) for n in range(words))
         return sum(supplies), -sum(step**2 for step in steps)
 
     def fits(supplies):
@@ -50,7 +50,8 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(table_of)
     docs = table_of(rows, "doc_id long, text string, source array<string>")
     allotted = mixing.allot(docs, {"web": 1, "books": 1}).collect()
     assert {row.copies for row in allotted} == {1}
-    assert {(s.source, s.copies) for row in allotted if len(row.source) == 2 for s in row.shares} == {("books", 1), ("web", 0)}
+    shared = {(share.source, share.copies) for row in allotted if len(row.source) == 2 for share in row.shares}
+    assert shared == {("books", 1), ("web", 0)}
 
 
 def test_odd_rows_are_mixed_whole_and_alike_in_any_layout(table_of):

@@ -36,7 +36,7 @@ def exact_document_groups(rows, width):
     neighbours = []
     for own in sets:
         overlaps = Counter(row for shingle in own for row in holders[shingle]).items()
-        neighbours.append([row for row, shared in overlaps if 100 * shared >= 80 * (len(own) + len(sets[row]) - shared)])
+        neighbours.append([row for row, both in overlaps if 100 * both >= 80 * (len(own) + len(sets[row]) - both)])
     firsts = smallest_reachable([doc_id for doc_id, _ in rows], neighbours)
     return [(doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(rows, sets, firsts)]
 
@@ -91,7 +91,7 @@ def test_odd_documents_in_many_small_tiles(table_of):
 
 def test_one_row_of_each_group_stays(table_of):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(3, text), (2, text), (2, text), (2, edited(text, 1, 1)), (2, other), (None, prose(3, 9)), (7, None), (8, "")]
+    rows = [(3, text), (2, text), (2, text), (2, edited(text, 1, 1)), (2, other), (None, "a b"), (7, None), (8, "")]
     docs = table_of(rows)
     kept = minhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -43,7 +43,8 @@ def repetitive_rows():
     base, passage = prose(10, 400), prose(11, 70)
     texts = [edited(base, n % 7, n) for n in range(25)]
     texts += [f"{prose(20 + n, n)} {passage}\n{prose(60 + n, 30)}" for n in range(25)]
-    texts += ["la " * 19, "la " * 20, "lo " * 21, "a b c " * 150, "é" * 101, passage[:199], passage[:200], passage[3:204]]
+    texts += ["la " * 19, "la " * 20, "lo " * 21, "a b c " * 150, "é" * 101]
+    texts += [passage[:199], passage[:200], passage[3:204]]
     # Two documents that would hold a repeat if they were read as one.
     texts += [prose(12, 60)[:170], prose(12, 60)[170:], prose(12, 60)]
     return list(enumerate(texts, 100))
@@ -81,7 +82,7 @@ def test_a_passage_has_the_same_interior_symbols_in_every_context(alphabet):
     for _ in range(100):
         passage, interiors = chooser.integers(alphabet, size=25), set()
         for before in range(8):
-            tokens = np.concatenate([chooser.integers(alphabet, size=before), passage, chooser.integers(alphabet, size=7 - before)])
+            tokens = np.insert(chooser.integers(alphabet, size=7), before, passage)
             names, _, first, last = high_level_symbols(scramble(tokens.astype(np.uint64) + 1), 20)
             inside = (first >= before) & (last < before + 25)
             interiors.add(tuple(zip(names[inside], first[inside] - before, last[inside] - before)))
@@ -96,7 +97,8 @@ def test_repeated_words_in_odd_rows(table_of, width):
     docs = table_of(rows)
     cut = remove_repeated_words(docs, width, block_bytes=9000)
     assert cut.columns == [*docs.columns, "n_words", "n_removed"]
-    found = [(*row[:3], " ".join(words_of(row[3]))) for row in as_tuples(cut.select("doc_id", "n_words", "n_removed", "text"))]
+    found = as_tuples(cut.select("doc_id", "n_words", "n_removed", "text"))
+    found = [(*counts, " ".join(words_of(text))) for *counts, text in found]
     assert_same_rows(found, list(without_repeated_words(rows, width)))
 
 

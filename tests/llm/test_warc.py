@@ -12,7 +12,10 @@ from tests.comparing import as_tuples, assert_same_rows, read_rows
 from tests.llm.corpus import ODD_TEXTS, prose
 
 SCHEMA = "page_id long, url string, html string"
-CHUNKED = b"HTTP/1.1 404 Not Found\r\ntransfer-encoding: Chunked\r\n\r\n4;x=y\r\nWiki\r\nA\r\npedia\r\n0\r\n\r\n0\r\nX: 1\r\n\r\n"
+CHUNKED = (
+    b"HTTP/1.1 404 Not Found\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"4;x=y\r\nWiki\r\nA\r\npedia\r\n0\r\n\r\n0\r\nX: 1\r\n\r\n"
+)
 
 
 def record(block: bytes, *headers: str) -> bytes:
@@ -45,15 +48,18 @@ def test_broken_chunks_are_refused(body):
 
 
 def test_segments_are_joined_across_archives_and_damage_is_reported(spark, tmp_path):
-    whole, gapped, unended, headless, wrong = *map(segments, ("whole", "gapped", "unended", "headless")), segments("wrong", 7)
+    whole, gapped, unended, headless = map(segments, ("whole", "gapped", "unended", "headless"))
+    wrong = segments("wrong", total=7)
     info = record(b"software: test", "WARC-Type: warcinfo", "WARC-Record-ID: info")
     unframed = record(CHUNKED[:70], "WARC-Record-ID: unframed", "Content-Type: application/http")
     (tmp_path / "a.warc").write_bytes(b"".join([whole[2], info, whole[1], *gapped[::2], *wrong, unframed]))
-    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, [whole[1], whole[0], *unended[:2], *headless[1:]])))
+    members = map(gzip.compress, [whole[1], whole[0], *unended[:2], *headless[1:]])
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(members))
     # This archive is cut off on purpose.
     (tmp_path / "c.warc").write_bytes(record(b"fine", "WARC-Record-ID: before") + info[:-9])
 
-    found = {name: tuple(rest) for name, *rest in as_tuples(read_warc(spark, str(tmp_path))["record_id", "status", "payload", "error"])}
+    records = read_warc(spark, str(tmp_path)).select("record_id", "status", "payload", "error")
+    found = {row[0]: row[1:] for row in as_tuples(records)}
     assert found.pop(None)[2].startswith("truncated record in")
     assert found == {
         "whole": (404, b"Wikipedia\r\n0\r\n", None),
@@ -69,7 +75,8 @@ def test_odd_pages_come_back_from_many_small_archives(spark, table_of, tmp_path)
     texts = [*ODD_TEXTS, prose(1, 5000), "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n"]
     pages = table_of([(n, f"http://example.org/é {n}\r\nX: y", text) for n, text in enumerate(texts)], SCHEMA)
     write_warc(pages, folder := str(tmp_path / "crawl"), segment_bytes=100, archive_bytes=8000)
-    expected = [(f"http://example.org/é%20{n}%0D%0AX:%20y", (text or "").encode(), None) for n, text in enumerate(texts)]
+    url = "http://example.org/é%20{}%0D%0AX:%20y"
+    expected = [(url.format(n), (text or "").encode(), None) for n, text in enumerate(texts)]
     assert_same_rows(read_warc(spark, folder)["target_uri", "payload", "error"], expected)
 
     archives = [path.read_bytes() for path in (tmp_path / "crawl").glob("*.warc.gz")]
