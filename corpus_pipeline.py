@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred before. A document that loses all its words goes; one that loses none stays."""
+    """Cut out the passages that occurred before. A document goes if it had words and loses them all."""
     cut, untouched = remove_repeated_words(docs.select(*DOCUMENT_COLUMNS)), F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     remaining = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, decoded_sha256) for every row. The digest is that of the text, if all is well."""
     vocabulary = Vocabulary.from_file(queries.tokenizer_file(queries.RANK_FILE))
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256)}
+    decoded = bpe.decode("token_ids", vocabulary)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
     return bpe.encode(docs, vocabulary).withColumns(checks)
 
 
