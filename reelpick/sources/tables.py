@@ -127,7 +127,8 @@ HOLDOUT_PLACES = Table("holdout_places", "uid bigint, mid bigint, pos int")
 HOLDOUT_HIT_RATE = Table("holdout_hit_rate", "n_users bigint, n_hits bigint, hit_rate double")
 HIT_RATES = Table("hit_rates", "strategy string, n_users bigint, n_liked bigint, n_hits bigint, hit_rate double")
 TRIAL_PREDICTIONS = Table(
-    "trial_predictions", "seq bigint, uid bigint, mid bigint, score double, old_prediction double, new_prediction double"
+    "trial_predictions",
+    "seq bigint, uid bigint, mid bigint, score double, old_prediction double, new_prediction double",
 )
 PROMOTIONS = Table("promotions", "n_test bigint, old_rmse double, new_rmse double, promoted boolean")
 COVERAGE = Table("coverage", "mid bigint, n_lists bigint, best_pos int, n_ratings bigint")

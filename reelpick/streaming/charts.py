@@ -51,7 +51,8 @@ def track_genre_charts(
     def redraw(changed: DataFrame, sink: Store) -> None:
         old = unnest(sink.read_or_empty(tables.LIVE_GENRE_CHARTS), "genre")
         members = sink.read(tables.GENRE_MEMBERS, matching(changed, "mid"))
-        entries = genre_charts(members, changed["mid", "avg"], length).unionByName(old.join(changed, "mid", "left_anti"))
+        unchanged = old.join(changed, "mid", "left_anti")
+        entries = genre_charts(members, changed["mid", "avg"], length).unionByName(unchanged)
         charts = materialize(top_per_group(entries, ["genre"], best_first(), length))
         fallen = last_place(charts, "now").join(last_place(old, "before"), "genre").where("now < before")
         if not fallen.isEmpty():

@@ -57,7 +57,8 @@ def serve_live(
     """
 
     def deliver(lists: DataFrame) -> None:
-        sent = lists.select("uid", "seq", F.transform("recs", lambda rec: rec.dropFields("n_high", "n_low")).alias("recs"))
+        recs = F.transform("recs", lambda rec: rec.dropFields("n_high", "n_low"))
+        sent = lists.select("uid", "seq", recs.alias("recs"))
         if sink_format == "kafka":
             sent = sent.select(F.col("uid").cast("string").alias("key"), F.to_json(F.struct("*")).alias("value"))
         sent.write.format(sink_format).options(**sink_options).mode("append").save()

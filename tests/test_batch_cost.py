@@ -14,7 +14,7 @@ MANY = range(100, 2_600)
 GUEST = 0
 
 CONTENTS = {
-    tables.RATINGS: (f"explode(array({GUEST}, {GUEST}, id)) AS uid", "id AS mid", "id % 10 / 2 AS score", "int(id) AS ts"),
+    tables.RATINGS: (f"explode(array({GUEST}, {GUEST}, id)) uid", "id mid", "id % 10 / 2 score", "int(id) ts"),
     tables.MOVIE_NEIGHBORS: ("id AS mid", "array(named_struct('mid', id ^ 1, 'score', 0.9D)) AS recs"),
     tables.MOVIES: ("id AS mid", *(f"'Drama' AS {text}" for text in tables.MOVIE_TEXTS)),
     tables.USER_FACTORS: ("id AS uid", "array_repeat(0.1D, 50) AS features"),

@@ -17,7 +17,7 @@ def factors(*leading: float) -> list[float]:
 
 @pytest.fixture
 def store(store_with):
-    """User 1 predicts 3, 2, 0 and -1 for the movies 10 to 40, and user 2 predicts 0, 2, 1 and 0. User 3 has no vector."""
+    """For the movies 10 to 40, user 1 gets predictions of 3, 2, 0 and -1, user 2 of 0, 2, 1 and 0, and user 3 none."""
     return store_with(
         movies=[samples.movie(mid, genres) for mid, genres in [(10, "a"), (20, "a|b"), (30, "b"), (40, "")]],
         ratings=[(1, 10, 5.0, 1), (3, 40, 1.0, 1), (3, 40, None, None), (3, 30, 2.0, 1), (3, 99, 4.0, 1)],

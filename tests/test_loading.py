@@ -99,7 +99,8 @@ def test_ratings_are_merged_in_place_and_an_older_line_never_wins(delivery_of, o
 
 
 def test_a_merge_in_place_also_reduces_the_pairs_that_were_not_delivered(delivery_of, store_with):
-    stored = [(1, 1, 2.0, 5), (1, 1, 2.0, 5), (1, 1, 4.0, 4), (1, 2, None, 9), (1, 3, float("nan"), 9), (2, 1, 3.0, None)]
+    stored = [(1, 1, 2.0, 5), (1, 1, 2.0, 5), (1, 1, 4.0, 4), (2, 1, 3.0, None)]
+    stored += [(1, 2, None, 9), (1, 3, float("nan"), 9)]
     delivery, fresh, in_place = delivery_of(ratings=["2,1,1.0,0", "3,1,5.0,1"]), store_with(), store_with()
     expected = [(1, 1, 2.0, 5, "store"), (2, 1, 1.0, 0, "file"), (3, 1, 5.0, 1, "file")]
     assert_same_rows(merging.merge_ratings(delivery, store_with(ratings=stored), fresh), expected)

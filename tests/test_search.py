@@ -237,7 +237,7 @@ def test_a_pilot_without_matches_does_not_lead_to_all_pairs(spark, scored_pairs)
     assert sum(scored_pairs) < 0.5 * len(vectors) ** 2
 
 
-def test_the_scored_share_falls_as_the_catalog_grows_and_recall_holds_outside_the_pilot(spark, scored_pairs, monkeypatch):
+def test_the_scored_share_falls_with_size_and_recall_holds_outside_the_pilot(spark, scored_pairs, monkeypatch):
     users, piloted, search_pilot = dict(enumerate(clustered(400, 2))), set(), approximate._search_pilot
 
     def noting(*arguments):
@@ -251,5 +251,6 @@ def test_the_scored_share_falls_as_the_catalog_grows_and_recall_holds_outside_th
         lists = as_tuples(approximate_best(dense(spark, users, "id"), dense(spark, movies, "mid"), 20))
         others = {uid: vector for uid, vector in users.items() if uid not in piloted}
         assert len(others) > 0.7 * len(users)
-        assert_most_of_the_best(brute_force.entries({uid: recs for uid, recs in lists if uid in others}), others, movies)
+        found = brute_force.entries({uid: recs for uid, recs in lists if uid in others})
+        assert_most_of_the_best(found, others, movies)
     assert scored_pairs[1] / 3000 < scored_pairs[0] / 300 / 2

@@ -192,7 +192,8 @@ def test_kafka_records_become_messages_and_back(spark):
 
 
 def test_forwarded_messages_keep_their_key_and_are_spread_by_user(spark):
-    messages = spark.range(600).selectExpr("'k' AS msg_key", "concat(id % 100, repeat(' ', id % 3), '|', id) AS payload")
+    payload = "concat(id % 100, repeat(' ', id % 3), '|', id) AS payload"
+    messages = spark.range(600).selectExpr("'k' AS msg_key", payload)
     sent = as_tuples(topics.to_kafka_records(messages, 8))
     assert {key for key, _, _ in sent} == {"k"} and {partition for _, _, partition in sent} == set(range(8))
     assert len({(int(value.split("|")[0]), partition) for _, value, partition in sent}) == 100
@@ -222,7 +223,7 @@ def test_a_job_refuses_the_checkpoint_of_another(store_with, out, topic):
             second(topic.stream(), store, out, drain=True)
 
 
-def test_each_batch_sends_its_own_users_lists_and_a_failed_delivery_is_repeated(spark, store_with, out, topic, tmp_path):
+def test_a_batch_sends_only_its_own_lists_and_repeats_a_failed_delivery(spark, store_with, out, topic, tmp_path):
     store, sink = store_with(ratings=[], movie_neighbors=[(1, [(2, 0.9)]), (2, [(1, 0.8)])]), Path(out.root, "sink")
 
     def serve(path: Path) -> None:
