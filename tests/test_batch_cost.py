@@ -22,6 +22,14 @@ CONTENTS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_pages():
+    """Even the small tables must have several pages in a file, or a lookup would read less of them only for that."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("reelpick.sources.store.PAGE_ROWS", 500)
+        yield
+
+
 @pytest.fixture(scope="module")
 def stores(spark, tmp_path_factory):
     made = {size: Store(spark, tmp_path_factory.mktemp("grown")) for size in SIZES}
