@@ -1,14 +1,18 @@
 """The framing of WARC 1.1 records and of the HTTP responses inside them."""
 
-import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
 
 CRLF = b"\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_WINDOW_BITS = 31
+READ_BYTES = 16 << 10
+MAX_HEAD_BYTES = 4 << 20
+
+# A first line and header lines up to an empty line, as both WARC and HTTP have them.
+RECORD_HEAD = re.compile(rb"\s*+(.*+)\n((?:[^\r\n].*+\n)*+)\r?\n")
+STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 Headers = dict[str, str]
@@ -22,19 +26,23 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 def parse_records(archive: bytes) -> Iterator[tuple[Headers, bytes]]:
     """The headers, by lower-case name, and the block of each record. Raises ValueError where the archive is damaged."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(GZIP_MAGIC) else io.BytesIO(archive)
-    try:
-        while line := stream.readline():
-            if not line.strip():
-                continue
-            headers = _read_headers(stream) if line.startswith(b"WARC/") else {}
-            if (length := whole_number(headers.get("content-length"))) is None or length >= 2**31:
+    pending, pieces = bytearray(), _inflate(archive) if archive.startswith(GZIP_MAGIC) else _cut(archive)
+    for piece in pieces:
+        pending += piece
+        while head := RECORD_HEAD.match(pending):
+            headers, start = _parse_headers(head[2]) if head[1].startswith(b"WARC/") else {}, head.end()
+            if (length := whole_number(headers.get("content-length"))) is None:
                 raise ValueError("malformed record header")
-            if len(block := stream.read(length)) < length:
-                raise ValueError("truncated record")
-            yield headers, block
-    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        raise ValueError("damaged gzip stream") from damage
+            while len(pending) < start + length:
+                if (piece := next(pieces, None)) is None:
+                    raise ValueError("truncated record")
+                pending += piece
+            yield headers, bytes(pending[start : start + length])
+            del pending[: start + length]
+        if len(pending) > MAX_HEAD_BYTES:
+            raise ValueError("malformed record header")
+    if pending.strip():
+        raise ValueError("truncated record")
 
 
 def whole_number(text: str | None) -> int | None:
@@ -61,19 +69,33 @@ def parse_chunks(body: bytes) -> bytes:
 
 def parse_response(block: bytes) -> tuple[int | None, bytes]:
     """The status and the payload of an HTTP response. A content coding is part of the payload, and stays."""
-    stream = io.BytesIO(block)
-    status = re.match(rb"HTTP/\S+ +(\d{3})", stream.readline())
-    chunked = "chunked" in _read_headers(stream).get("transfer-encoding", "").lower()
-    body = stream.read()
+    if not (head := RECORD_HEAD.match(block)):
+        return None, b""
+    status, body = STATUS_LINE.match(head[1]), block[head.end() :]
+    chunked = "chunked" in _parse_headers(head[2]).get("transfer-encoding", "").lower()
     return int(status[1]) if status else None, parse_chunks(body) if chunked and body else body
 
 
-def _read_headers(stream: BinaryIO) -> Headers:
-    headers, name = {}, None
-    while line := stream.readline().rstrip(CRLF).decode(errors="replace"):
-        if line[0] in " \t" and name:
-            headers[name] += f" {line.strip()}"
-        else:
-            field, _, value = line.partition(":")
-            headers[name := field.strip().lower()] = value.strip(" \t")
-    return headers
+def _parse_headers(lines: bytes) -> Headers:
+    unfolded = lines.decode(errors="replace").replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ")
+    fields = (line.partition(":") for line in unfolded.split("\n")[:-1])
+    return {name.rstrip().lower(): value.strip(" \t") for name, _, value in fields}
+
+
+def _cut(archive: bytes) -> Iterator[bytes]:
+    return (archive[start : start + READ_BYTES] for start in range(0, len(archive), READ_BYTES))
+
+
+def _inflate(archive: bytes) -> Iterator[bytes]:
+    """The content of gzip members, piece by piece. `gzip.GzipFile` copies its large buffer anew for each member."""
+    member = None
+    for piece in _cut(archive):
+        while piece:
+            member = member or zlib.decompressobj(GZIP_WINDOW_BITS)
+            try:
+                yield member.decompress(piece)
+            except zlib.error as damage:
+                raise ValueError("damaged gzip stream") from damage
+            piece, member = member.unused_data, None if member.eof else member
+    if member:
+        raise ValueError("truncated gzip stream")
