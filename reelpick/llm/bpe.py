@@ -1,6 +1,7 @@
 """Byte-level BPE encoding through a shuffle of the corpus's distinct words, and decoding."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,25 @@ from reelpick.llm.vocabulary import Vocabulary
 DOCUMENTS_PER_STEP = 256
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """(doc_id, token_ids) for every row of (doc_id, text).
 
     Texts are split into pre-tokens, whose positions stay in their block. The distinct pre-tokens are shuffled by hash
     and merged into tokens once for the whole corpus. Their ids are joined back to the blocks and laid out by position.
+    `round_trip` adds what `decode` makes of the ids as `decoded`, without a second Python worker for each task.
 
     There are no special tokens, and nothing is cut off. A null or empty text gives an empty list. Rows don't affect
     each other: repeated rows and null ids come out as they went in. Other columns are ignored, and an empty table gives
     an empty one.
     """
     id_type = np.dtype("<u2" if len(vocabulary.token_bytes) <= 2**16 else "<u4")
-    pattern = vocabulary.pattern
+    pattern, token_bytes = vocabulary.pattern, vocabulary.token_bytes
 
     def split(rows: pa.RecordBatch) -> list:
-        return [*index_pre_tokens(rows["text"], regex.compile(pattern).findall), rows.select(["doc_id"])]
+        find_all = partial(regex.compile(pattern).findall, concurrent=False)
+        return [*index_pre_tokens(rows["text"], find_all), rows.select(["doc_id"])]
 
     def merge(words: pa.Array) -> pa.Array:
         ids = vocabulary.encode_words(words)
@@ -45,11 +50,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
             part = bounds[first : first + DOCUMENTS_PER_STEP + 1]
             ids, offsets = to_bytes(by_slot.take(layout[part[0] : part[-1]]))
             lists.append(to_lists(ids.view(id_type).astype(np.int32), offsets[part - part[0]] // id_type.itemsize))
-        return pa.table({"doc_id": rows["doc_id"], "token_ids": pa.chunked_array(lists)})
+        columns = {"doc_id": rows["doc_id"], "token_ids": pa.chunked_array(lists)}
+        if round_trip:
+            columns["decoded"] = pa.chunked_array([_join_bytes(part, token_bytes) for part in lists])
+        return pa.table(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     blocks = Scratch(docs.sparkSession).blocks(cut_into_blocks(texts, "text", block_bytes, split))
-    return finish(blocks, reassemble, look_up(blocks, merge), "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
+    return finish(blocks, reassemble, look_up(blocks, merge), schema)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -59,16 +68,17 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     token_bytes = vocabulary.token_bytes
 
-    def join(lists: pa.ListArray) -> pa.Array:
-        ids = np.asarray(lists.flatten().fill_null(-1))
-        tokens = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes))))
-        offsets = pa.array(offsets_of(np.asarray(lists.value_lengths().fill_null(0))), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.cast(pa.binary()), mask=lists.is_null()), b"")
-
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            starts = range(0, max(len(lists), 1), DOCUMENTS_PER_STEP)
-            yield pa.concat_arrays([join(lists.slice(start, DOCUMENTS_PER_STEP)) for start in starts])
+            parts = (lists.slice(start, DOCUMENTS_PER_STEP) for start in range(0, len(lists) or 1, DOCUMENTS_PER_STEP))
+            yield pa.concat_arrays([_join_bytes(part, token_bytes) for part in parts])
 
     return decoded(token_ids)
+
+
+def _join_bytes(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    ids = np.asarray(lists.flatten().fill_null(-1))
+    tokens = token_bytes.take(pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes))))
+    offsets = pa.array(offsets_of(np.asarray(lists.value_lengths().fill_null(0))), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.cast(pa.binary()), mask=lists.is_null()), b"")

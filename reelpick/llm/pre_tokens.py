@@ -33,6 +33,9 @@ def index_pre_tokens(texts: pa.Array, split: Callable[[str], list[str]]) -> tupl
             chunks.append(pa.array(pending, pa.string()))
             pending = []
     coded = pa.chunked_array([*chunks, pa.array(pending, pa.string())]).dictionary_encode().combine_chunks()
+    # Arrow would hold on to the chunks' memory while NumPy asks for its own.
+    chunks.clear()
+    pa.default_memory_pool().release_unused()
     codes = np.asarray(coded.indices)
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     slots = np.argsort(by_frequency).astype(np.int32)[codes]

@@ -37,11 +37,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 
