@@ -11,9 +11,15 @@ from reelpick.session import task_count
 from reelpick.sources.files import Files
 from reelpick.sources.scratch import scratch_path
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ITEMS_PER_FILE = 10_000
 
+WHILE_WRITING = {
+    # Free the shuffles behind a table at once, not at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch of texts outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 # A reader holds a whole row group of large rows, so the writer must look at the group's size after every row.
 LARGE_ROW_OPTIONS = {
     "parquet.block.size": 16 << 20,
@@ -75,11 +81,14 @@ class Scratch:
 
     @contextmanager
     def _writing(self) -> Iterator[str]:
-        """A new path. The shuffles behind what is written there are freed at once, not at some garbage collection."""
-        path, before = scratch_path(self._spark), self._spark.conf.get(SHUFFLE_CLEANUP)
+        """A new path, with the session's settings changed to `WHILE_WRITING` for the length of the block."""
+        path, settings = scratch_path(self._spark), self._spark.conf
+        before = {key: settings.get(key) for key in WHILE_WRITING}
         self._tables[path] = None
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
+            for key, value in WHILE_WRITING.items():
+                settings.set(key, value)
             yield path
         finally:
-            self._spark.conf.set(SHUFFLE_CLEANUP, before)
+            for key, value in before.items():
+                settings.set(key, value)
