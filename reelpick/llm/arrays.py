@@ -1,5 +1,7 @@
 """NumPy helpers for the code that runs inside tasks: text buffers, hashes, intervals and ranks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +17,13 @@ ROW_OVERHEAD_BYTES = 64
 GOLDEN, FIRST_MIXER, SECOND_MIXER = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would hold both Arrow's and NumPy's peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of a row of pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

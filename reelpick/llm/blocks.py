@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelpick.llm.arrays import rebatch
+from reelpick.llm.arrays import rebatch, release_memory
 from reelpick.llm.packets import SCHEMA, Mail, Routes, as_rows, columns_of
 from reelpick.llm.packing import Values
 
@@ -31,6 +31,7 @@ def cut_into_blocks(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, column, block_bytes):
             yield from as_rows(0, [(0, convert(batch) if convert else [batch])]).to_batches()
+            release_memory()
 
     return rows.mapInArrow(cut, SCHEMA).withColumn("address", F.monotonically_increasing_id())
 
@@ -74,9 +75,12 @@ def _each_block(
         for batch in batches:
             for index, address in enumerate(batch["address"].to_pylist()):
                 yield from visit(address, *columns_of(batch.slice(index, 1))).to_batches()
+        release_memory()
 
     def with_replies(key: tuple, block: pa.Table, received: pa.Table) -> pa.Table:
-        return visit(key[0].as_py(), *columns_of(block), *columns_of(received.sort_by("sender")))
+        result = visit(key[0].as_py(), *columns_of(block), *columns_of(received.sort_by("sender")))
+        release_memory()
+        return result
 
     if replies is None:
         return blocks.mapInArrow(alone, schema)

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpick.llm.arrays import release_memory
 from reelpick.operators.arrays import from_matrix, to_matrix
 from reelpick.operators.ranking import top_per_group
 
@@ -72,7 +73,9 @@ def train(labelled: DataFrame, shards: int = 8, rows_per_shard: int = 1024, seed
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("label", "ascending"), ("lot", "ascending")])
-        parts = _fit_bits(ngram_features(shard["text"].combine_chunks()), np.asarray(shard["label"]), codewords)
+        features = ngram_features(shard["text"].combine_chunks())
+        release_memory()
+        parts = _fit_bits(features, np.asarray(shard["label"]), codewords)
         columns = [shard["shard"][:1], *(from_matrix(part.reshape(1, -1)) for part in parts)]
         return pa.table(columns, ["shard", "classifiers", "accuracy"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from reelpick.llm.arrays import group_starts, scramble
+from reelpick.llm.arrays import group_starts, release_memory, scramble
 from reelpick.llm.packing import Values, concatenate, pack, unpack
 from reelpick.session import task_count
 
@@ -83,6 +83,7 @@ class Routes:
         def handle(key: tuple, received: pa.Table) -> pa.Table:
             if (address := key[-1].as_py()) < 0:
                 return received.select(["address", *_CONTENTS])
+            release_memory()
             return as_rows(address, visit(address, received.sort_by("sender")))
 
         # Addresses go to the tasks in turn, since hashing balances them badly where there are few for each task.

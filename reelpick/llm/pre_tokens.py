@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelpick.llm.arrays import hash_slices, to_bytes
+from reelpick.llm.arrays import hash_slices, release_memory, to_bytes
 from reelpick.llm.blocks import exchange, total_size
 from reelpick.llm.packets import Mail
+from reelpick.llm.packing import concatenate
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 PRE_TOKENS_PER_BUCKET = 400_000
 PRE_TOKENS_PER_CHUNK = 100_000
+PRE_TOKENS_PER_CALL = 20_000
 
 
 def index_pre_tokens(texts: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -33,9 +35,8 @@ def index_pre_tokens(texts: pa.Array, split: Callable[[str], list[str]]) -> tupl
             chunks.append(pa.array(pending, pa.string()))
             pending = []
     coded = pa.chunked_array([*chunks, pa.array(pending, pa.string())]).dictionary_encode().combine_chunks()
-    # Arrow would hold on to the chunks' memory while NumPy asks for its own.
     chunks.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
     codes = np.asarray(coded.indices)
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     slots = np.argsort(by_frequency).astype(np.int32)[codes]
@@ -56,6 +57,8 @@ def look_up(blocks: DataFrame, compute: Callable[[pa.Array], np.ndarray | pa.Arr
 
     def reply(_, senders: np.ndarray, slots: np.ndarray, pre_tokens: pa.Array) -> Mail:
         coded = pre_tokens.dictionary_encode()
-        return senders, [slots, compute(coded.dictionary).take(np.asarray(coded.indices))]
+        starts = range(0, len(coded.dictionary), PRE_TOKENS_PER_CALL)
+        values = concatenate([compute(coded.dictionary.slice(start, PRE_TOKENS_PER_CALL)) for start in starts])
+        return senders, [slots, values.take(np.asarray(coded.indices))]
 
     return exchange(blocks, ask, buckets, reply)

@@ -56,7 +56,7 @@ class Scratch:
         """Write the rows and read them back, which cuts their lineage and fixes them for every later reader."""
         rows = rows.coalesce(self._max_files) if self._max_files else rows
         with self._writing() as path:
-            rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path, compression="zstd")
+            rows.write.options(**(LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
         stored = self._tables[path] = self._spark.read.schema(rows.schema).parquet(path)
         return stored
 

@@ -19,7 +19,7 @@ from reelpick.llm.witnesses import Witnesses, bucket_count, open_windows, ruled_
 from reelpick.llm.words import find_words
 
 WINDOW_WORDS = 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 TYPICAL_WORD_BYTES = 8
 LAST_ID = np.iinfo(np.int64).max
 

@@ -16,7 +16,6 @@ from reelpick.llm.scratch import Scratch
 
 SPACE = "▁"
 PRE_TOKEN = re.compile(f"{SPACE}+[^{SPACE}]*")
-PRE_TOKENS_PER_CALL = 20_000
 
 
 class PieceModel:
@@ -35,12 +34,9 @@ class PieceModel:
         return PRE_TOKEN.findall(self._processor.normalize(text))
 
     def count_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
-        counts = []
-        for start in range(0, len(pre_tokens), PRE_TOKENS_PER_CALL):
-            # The model puts the first space back, except before nothing; a lone space is one piece.
-            words = [word.decode()[1:] for word in pre_tokens.slice(start, PRE_TOKENS_PER_CALL).to_pylist()]
-            counts += [len(pieces) or 1 for pieces in self._processor.encode(words, num_threads=1)]
-        return np.array(counts, np.int64)
+        # The model puts the first space back, except before nothing; a lone space is one piece.
+        words = [word.decode()[1:] for word in pre_tokens.to_pylist()]
+        return np.array([len(pieces) or 1 for pieces in self._processor.encode(words, num_threads=1)], np.int64)
 
 
 def count_tokens(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
