@@ -1,5 +1,8 @@
 """Removing every long byte string that occurs more than once in a corpus, by a distributed suffix array."""
 
+from dataclasses import dataclass
+from typing import Self
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelpick.llm import arrays
 from reelpick.llm.arrays import NOTHING, covered, from_bytes, offsets_of, runs_of, to_bytes
-from reelpick.llm.blocks import cut_into_blocks, finish, total_size
+from reelpick.llm.blocks import cut_into_blocks, finish, revise, total_size
 from reelpick.llm.difference_cover import SUFFIXES_PER_RANGE, Level, repeated_prefixes
 from reelpick.llm.scratch import Scratch
 from reelpick.llm.witnesses import Witnesses, open_windows, ruled_out
@@ -15,8 +18,13 @@ from reelpick.llm.witnesses import Witnesses, open_windows, ruled_out
 MIN_BYTES = 200
 BLOCK_BYTES = 4 << 20
 WINDOWS_PER_PASSAGE = 1 << 16
+STRINGS_PER_STEP = 1 << 15
 QUAD_MULTIPLIER = np.uint32(0x85EBCA6B)
 
+# The share of a window that a witness fills. Longer ones rule out more, but more of them are needed.
+TEXT_WITNESS_SHARE = 2 / 3
+PASSAGE_WITNESS_SHARE = 15 / 16
+
 
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, range_size: int = SUFFIXES_PER_RANGE
@@ -28,7 +36,8 @@ def remove_repeated_bytes(
     half-open (start, end), and `kept` is the other bytes of the UTF-8 text, which may end inside a character.
 
     Two exact reductions keep the suffix array small. Equal texts enter it once, and so do equal passages. Suffixes
-    that are proved unique (see `witnesses`) don't enter it. The rest are sorted by `difference_cover`.
+    that are proved unique (see `witnesses`), among the texts or then among the passages, don't enter it. The rest are
+    sorted by `difference_cover`.
 
     A null text is empty. Every row is a document, whatever its id, so repeated rows remove each other. Other columns
     are ignored, and an empty table gives an empty one. A text of any length is examined whole.
@@ -70,29 +79,68 @@ def _copies(strings: DataFrame) -> DataFrame:
     return counts.where(F.col("count") > 1).select("digest", F.lit(0).cast("long").alias("start"), "end")
 
 
+@dataclass(frozen=True)
+class _Syncmers:
+    """Witnesses of `length` bytes, a multiple of eight, for windows of `width`."""
+
+    width: int
+    length: int
+
+    @classmethod
+    def filling(cls, share: float, width: int) -> Self:
+        return cls(width, int(share * width) // 8 * 8)
+
+    @property
+    def margin(self) -> int:
+        return self.width - self.length
+
+    @property
+    def reach(self) -> int:
+        return min(self.margin + 1, self.length - 3)
+
+    def starts(self, data: np.ndarray) -> np.ndarray:
+        """The strings in which the first or the last of the first `reach` 4-grams hashes lowest.
+
+        Of any `reach` consecutive strings, at least one is chosen.
+        """
+        count, found = len(data) - self.length + 1, [NOTHING]
+        for first in range(0, count, STRINGS_PER_STEP):
+            strings = min(STRINGS_PER_STEP, count - first)
+            hashes = np.ndarray(strings + self.reach - 1, "<u4", data, first, strides=1) * QUAD_MULTIPLIER
+            lowest, spanned = hashes, 1
+            while spanned < self.reach:
+                step = min(spanned, self.reach - spanned)
+                lowest, spanned = np.minimum(lowest[:-step], lowest[step:]), spanned + step
+            found.append(first + np.flatnonzero((hashes[:strings] == lowest) | (hashes[-strings:] == lowest)))
+        return np.concatenate(found)
+
+    def find(self, rows: pa.RecordBatch) -> Witnesses:
+        data, offsets = to_bytes(rows["data"])
+        at, loads = self.starts(data), arrays.eight_bytes(data)
+        at = at[open_windows(offsets, self.length, NOTHING, NOTHING)[at]]
+        keys = np.zeros(len(at), np.uint64)
+        for step in range(0, self.length, 8):
+            keys = arrays.hash_pairs(keys, loads[step:][at])
+        return keys, at - self.margin, np.full(len(at), self.margin + 1)
+
+    def ruled_out(self, blocks: DataFrame, with_common: bool = False) -> DataFrame:
+        return ruled_out(blocks, self.find, 2 * total_size(blocks) / self.reach, with_common)
+
+
 def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
     """(text, offset, data): passages that hold each window that may be repeated exactly once.
 
     They are cut at their outermost witnesses and at common ones, so that what texts share gives equal passages,
     whatever surrounds it.
     """
-    length = 2 * width // 3 // 8 * 8
-    margin = width - length
-    reach = min(margin + 1, length - 3)
-
-    def find(rows: pa.RecordBatch) -> Witnesses:
-        data, _ = to_bytes(rows["data"])
-        at, loads = _syncmers(data, length, reach), arrays.eight_bytes(data)
-        keys = np.zeros(len(at), np.uint64)
-        for step in range(0, length, 8):
-            keys = arrays.hash_pairs(keys, loads[at + step])
-        return keys, at - margin, np.full(len(at), margin + 1)
+    witnesses = _Syncmers.filling(TEXT_WITNESS_SHARE, width)
+    margin = witnesses.margin
 
     def passages(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> pa.Table:
         data, offsets = to_bytes(rows["data"])
         is_open = open_windows(offsets, width, firsts, counts)
         starts, ends = runs_of(is_open)
-        at = np.concatenate([[0], _syncmers(data, length, reach), [len(data)]])
+        at = np.concatenate([[0], witnesses.starts(data), [len(data)]])
         outermost = at[np.searchsorted(at, starts)], at[np.searchsorted(at, ends + margin) - 1] - margin + 1
         cuts = np.concatenate([*outermost, firsts[counts == 0] + margin, np.arange(0, len(data), WINDOWS_PER_PASSAGE)])
         cuts = cuts[(cuts > 0) & (cuts < len(data))]
@@ -102,44 +150,45 @@ def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
         content = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends + width - 1)], pa.binary())
         return pa.table({"text": rows["digest"].take(owners), "offset": starts - offsets[owners], "data": content})
 
-    unique = ruled_out(blocks, find, expected=2 * total_size(blocks) / reach, with_common=True)
+    unique = witnesses.ruled_out(blocks, with_common=True)
     return finish(blocks, passages, unique, "text binary, offset long, data binary")
 
 
-def _syncmers(data: np.ndarray, length: int, reach: int) -> np.ndarray:
-    """The starts of the strings of `length` in which the first or the last of the first `reach` 4-grams hashes lowest.
+def _open_strings(blocks: DataFrame, width: int) -> DataFrame:
+    """Blocks of distinct passages as blocks for `difference_cover`, less the windows that are unique among them.
 
-    Of any `reach` consecutive strings, at least one is chosen.
+    Most of a folded passage has lost its only partner. A block ends with an index of its runs of open windows: where
+    each starts in the block, and the passage and the offset that it comes from.
     """
-    if (count := len(data) - length + 1) <= 0:
-        return NOTHING
-    hashes = np.ndarray(len(data) - 3, "<u4", data, strides=1) * QUAD_MULTIPLIER
-    lowest, spanned = hashes, 1
-    while spanned < reach:
-        step = min(spanned, reach - spanned)
-        lowest, spanned = np.minimum(lowest[:-step], lowest[step:]), spanned + step
-    return np.flatnonzero((hashes[:count] == lowest[:count]) | (hashes[reach - 1 :][:count] == lowest[:count]))
+
+    def as_string(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> list:
+        data, offsets = to_bytes(rows["data"])
+        is_open = open_windows(offsets, width, firsts, counts)
+        starts, ends = runs_of(is_open)
+        owners, used = np.searchsorted(offsets, starts, "right") - 1, covered(len(data), starts, ends + width - 1)
+        wanted = is_open[used]
+        index = {"start": runs_of(wanted)[0], "digest": rows["digest"].take(owners), "offset": starts - offsets[owners]}
+        return [data[used], wanted, pa.record_batch(index)]
+
+    return revise(blocks, as_string, _Syncmers.filling(PASSAGE_WITNESS_SHARE, width).ruled_out(blocks))
 
 
 def _repeated_spans(passages: DataFrame, width: int, block_bytes: int, range_size: int, scratch: Scratch) -> DataFrame:
     """(digest, start, end) for each run of windows that occur twice in the passages."""
-    schema = "digest binary, start long, end long"
-
-    def as_string(rows: pa.RecordBatch) -> list:
-        data, offsets = to_bytes(rows["data"])
-        index = pa.record_batch({"digest": rows["digest"], "offset": offsets[:-1]})
-        return [data, open_windows(offsets, width, NOTHING, NOTHING), index]
+    spark, schema = passages.sparkSession, "digest binary, start long, end long"
 
     def spans(symbols: np.ndarray, _, index: pa.RecordBatch, positions=NOTHING) -> pa.Table:
         starts, ends = runs_of(np.bincount(positions, minlength=len(symbols)) > 0)
-        owners = index.take(np.searchsorted(index["offset"], starts, "right") - 1)
-        offsets = np.asarray(owners["offset"])
-        return pa.table({"digest": owners["digest"], "start": starts - offsets, "end": ends + width - 1 - offsets})
+        runs = index.take(np.searchsorted(index["start"], starts, "right") - 1)
+        shifts = np.asarray(runs["offset"]) - np.asarray(runs["start"])
+        return pa.table({"digest": runs["digest"], "start": starts + shifts, "end": ends + width - 1 + shifts})
 
-    strings = scratch.blocks(cut_into_blocks(passages, "data", block_bytes, as_string))
+    with Scratch(spark) as filtering:
+        blocks = filtering.blocks(cut_into_blocks(passages, "data", block_bytes))
+        strings = scratch.blocks(_open_strings(blocks, width))
     if not (size := total_size(strings)):
-        return passages.sparkSession.createDataFrame([], schema)
-    with Scratch(passages.sparkSession) as sorting:
+        return spark.createDataFrame([], schema)
+    with Scratch(spark) as sorting:
         repeated = repeated_prefixes(strings, Level(size, width, range_size=range_size), sorting)
         return scratch.table(finish(strings, spans, repeated, schema))
 

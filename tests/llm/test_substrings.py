@@ -64,6 +64,15 @@ def test_repeated_bytes_over_two_letters(table_of, width):
     assert_same_rows(found, list(without_repeated_bytes(rows, width)))
 
 
+def test_a_part_of_a_folded_passage_is_still_found(table_of):
+    """Two texts share a long passage, which is sorted once. Others hold stretches of it around a window's length."""
+    passage = prose(13, 20_000)
+    texts = [f"{prose(14, 50)} {passage}", f"{passage} {prose(15, 50)}"]
+    texts += [f"#{passage[997 * n :][: 196 + n % 12]}#" for n in range(len(passage) // 1000)]
+    rows = list(enumerate(texts))
+    assert_same_rows(remove_repeated_bytes(table_of(rows)), list(without_repeated_bytes(rows, 200)))
+
+
 def test_repeated_bytes_in_the_sample(spark, sample_dir, sample_documents):
     expected = without_repeated_bytes([row[:2] for row in sample_documents], 200)
     expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in expected]
