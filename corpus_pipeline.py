@@ -44,7 +44,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, decoded_sha256) for every row. The digest is that of the text, if all is well."""
     vocabulary = Vocabulary.from_file(queries.tokenizer_file(queries.RANK_FILE))
     checks = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return bpe.encode(docs, vocabulary, round_trip=True).withColumns(checks)
+    return bpe.encode(docs, vocabulary, round_trip=True).withColumns(checks).drop("decoded")
 
 
 STAGES = [
