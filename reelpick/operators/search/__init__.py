@@ -1,6 +1,6 @@
 """Finding the movies whose vectors have the highest dot products with given vectors.
 
 `index` is the exact search. It divides the work by means of `broadcast`, `tiles`, `bands` or `prefixes`, whichever
-suits the catalog, and leaves the arithmetic on each piece to `kernel`. `approximate` skips most of the catalog, using
-`cells`.
+suits the catalog, and leaves the arithmetic on each piece to `kernel` and `products`. `approximate` skips most of the
+catalog, using `cells`.
 """
