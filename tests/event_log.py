@@ -50,6 +50,9 @@ class EventLog:
             stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return list(stages.values())
 
+    def shuffled_bytes(self) -> int:
+        return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self._tasks())
+
     def _tasks(self) -> Iterator[dict]:
         return (task for task in self._events("TaskEnd") if "Task Metrics" in task)
 
