@@ -6,6 +6,7 @@ scored by its hits, which are the user's recent ratings of movies similar to it:
     mean(similarity * rating) + log10(number of liked hits) - log10(penalty for the other hits)
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Protocol
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from reelpick.functions.numbers import comparable, is_finite
 from reelpick.functions.vectors import sparse_dot
+from reelpick.operators.pair_joins import NUMBERS_PER_BLOCK, join_users_and_movies
 from reelpick.operators.ranking import best_first, nest, top_per_group, unnest, with_lists
 from reelpick.operators.search.index import MovieIndex
-from reelpick.operators.skew import join_summary
+from reelpick.operators.skew import broadcast_if_small, bucket, crowded_keys, join_summary
 from reelpick.session import task_count
 from reelpick.settings import LIKED_ABOVE, LIST_LENGTH, RECENT_RATINGS, SIMILAR_ABOVE
 from reelpick.sources.lookups import matching
@@ -27,6 +29,9 @@ from reelpick.sources.store import RowFilter, all_rows
 # The ages of a candidate's liked hits are kept as the bits of one 64-bit integer.
 MAX_RECENTS = 63
 
+# Every list is sent to at least this many tasks, which share the events that propose its movie.
+MIN_LIST_COPIES = 4
+
 _FIRST_TIER = 6
 
 
@@ -47,6 +52,19 @@ class ScoringRule:
             raise ValueError(f"not a valid rule: {self}")
 
 
+@dataclass(frozen=True)
+class LookupLimits:
+    """Sizes at which `ListedSimilarity` changes its method. None of them changes its result."""
+
+    # Up to this many events, a row for each pair of movies costs less than the further steps that avoid those rows.
+    few_events: int = 10_000
+    # The most seen movies and requests of a user, and the most entries of a list, that are handled as one array.
+    user_rows: int = 2_000
+    list_entries: int = 512
+    # The entries, of two numbers each, that one task looks up in.
+    block_entries: int = NUMBERS_PER_BLOCK // 2
+
+
 class Similarity(Protocol):
     """What live scoring needs to know about which movies are alike."""
 
@@ -54,10 +72,13 @@ class Similarity(Protocol):
         """A filter on `mid` that keeps at least the movies that `candidates` could propose for the requests."""
 
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-        """For each row with a `uid` and a `mid`, the `k` most similar movies not `seen`, as rec_mid, score and pos."""
+        """Add to rows with a `uid` and a `mid` the `k` most similar movies not `seen`, as `rec_mids` and `scores`.
+
+        Rows without any may be dropped.
+        """
 
-    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
-        """Add the `similarity` from `rec_mid`, a mid among `movies`, to `rated_mid`. May drop unrelated pairs."""
+    def hits(self, events: DataFrame, proposals: DataFrame) -> DataFrame:
+        """The `_hit_totals` of the events, for the `rec_mids` that `proposals` holds for their requests."""
 
 
 @dataclass(frozen=True)
@@ -69,6 +90,7 @@ class ListedSimilarity:
 
     neighbors: DataFrame
     selective: bool = False
+    limits: LookupLimits = LookupLimits()
 
     def on_offer(self, requests: DataFrame) -> RowFilter:
         if not self.selective:
@@ -76,6 +98,41 @@ class ListedSimilarity:
         return matching(self._lists_of(requests).select(F.col("rec_mid").alias("mid")), "mid")
 
     def candidates(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        if requests.count() <= self.limits.few_events:
+            return self._candidates_by_rows(requests, seen, k)
+        # Nearly all users' seen movies fit in an array, and are taken from the head of a list without a row per entry.
+        requests, most = materialize(requests), self.limits.user_rows
+        busy = materialize(crowded_keys(seen.select("uid").union(requests.select("uid")), "uid", most))
+        busy = broadcast_if_small(busy)
+        histories = seen.join(busy, "uid", "left_anti").groupBy("uid").agg(F.collect_list("mid").alias("seen"))
+        heads = _as_arrays(nest(self.neighbors.where(F.col("pos") <= k + most), ["mid"], _entry()))
+        both = join_users_and_movies(requests.join(busy, "uid", "left_anti"), materialize(histories), heads, "left")
+        unseen = F.slice(F.array_except("rec_mids", F.coalesce("seen", F.array())), 1, k)
+        scores = F.transform("unseen", lambda mid: _score_of(mid, "rec_mids"))
+        found = both.withColumn("unseen", unseen).withColumn("scores", scores)
+        found = found.select(*requests.columns, F.col("unseen").alias("rec_mids"), "scores")
+        if busy.isEmpty():
+            return found
+        others = requests.join(busy, "uid", "left_semi")
+        their_seen = seen.join(busy, "uid", "left_semi")
+        answers = self._candidates_by_rows(others.select("uid", "mid").distinct(), their_seen, k)
+        return found.unionByName(join_summary(others, answers, ["uid", "mid"]))
+
+    def hits(self, events: DataFrame, proposals: DataFrame) -> DataFrame:
+        if events.count() <= self.limits.few_events:
+            lists = self._lists_of(proposals.select(F.explode("rec_mids").alias("mid")))
+            return _hits_by_rows(_each_candidate(events, proposals), lists)
+        lists = self.neighbors.where(F.col("score") > SIMILAR_ABOVE)
+        long = broadcast_if_small(materialize(crowded_keys(lists, "mid", self.limits.list_entries)))
+        short = lists.join(long, "mid", "left_anti")
+        blocks = max(1, math.ceil(short.count() / self.limits.block_entries))
+        found = _hits_by_arrays(_with_proposals(events, proposals), _as_arrays(nest(short, ["mid"], _entry())), blocks)
+        if long.isEmpty():
+            return found
+        others = _each_candidate(events, proposals).join(long.toDF("rec_mid", "parts"), "rec_mid", "left_semi")
+        return found.unionByName(_hits_by_rows(others, lists.join(long, "mid", "left_semi")))
+
+    def _candidates_by_rows(self, requests: DataFrame, seen: DataFrame, k: int) -> DataFrame:
         # A user who has seen n movies needs at most the first k + n entries of a list, however long it is.
         n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
         reach = k + F.zeroifnull("n_seen")
@@ -84,11 +141,7 @@ class ListedSimilarity:
         offers = join_summary(requests, n_seen, "uid", "left").withColumn("tier", tiers).join(lists, ["mid", "tier"])
         offers = offers.where(F.col("listed") <= reach).select(*requests.columns, "rec_mid", "score", "listed")
         unseen = offers.join(seen.withColumnRenamed("mid", "rec_mid"), ["uid", "rec_mid"], "left_anti")
-        return top_per_group(unseen, requests.columns, ["listed"], k).drop("listed")
-
-    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
-        listed = self._lists_of(movies).select("mid", "rec_mid", "score").toDF("rec_mid", "rated_mid", "similarity")
-        return pairs.join(listed, ["rec_mid", "rated_mid"])
+        return _as_arrays(nest(top_per_group(unseen, requests.columns, ["listed"], k), requests.columns, _entry()))
 
     def _lists_of(self, movies: DataFrame) -> DataFrame:
         return matching(movies, "mid")(self.neighbors) if self.selective else self.neighbors
@@ -109,15 +162,17 @@ class VectorSimilarity:
         queries = requests.join(self._vectors, "mid").select(F.col("uid").alias("id"), "terms", "weights")
         exclude = seen.unionByName(requests.select("uid", "mid")).withColumnRenamed("uid", "id")
         lists = self._index.best(queries, k, SIMILAR_ABOVE, exclude).withColumnRenamed("id", "uid")
-        return unnest(requests.join(lists, "uid"), *requests.columns)
+        return _as_arrays(requests.join(lists, "uid"))
 
-    def measure(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+    def hits(self, events: DataFrame, proposals: DataFrame) -> DataFrame:
+        pairs = _each_recent(_each_candidate(events, proposals))
         vectors = self._vectors.select("mid", "terms", F.map_from_arrays("terms", "weights"))
         both = pairs.join(vectors.toDF("rec_mid", "rec_terms", "rec_vector"), "rec_mid").join(
             vectors.toDF("rated_mid", "rated_terms", "rated_vector"), "rated_mid"
         )
         related = both.where((F.col("rec_mid") != F.col("rated_mid")) & F.arrays_overlap("rec_terms", "rated_terms"))
-        return related.select(*pairs.columns, comparable(sparse_dot("rec_vector", "rated_vector")).alias("similarity"))
+        similarity = comparable(sparse_dot("rec_vector", "rated_vector"))
+        return _hit_totals(related.select(*pairs.columns, similarity.alias("similarity")))
 
 
 def flatten_neighbors(lists: DataFrame) -> DataFrame:
@@ -131,32 +186,24 @@ def flatten_neighbors(lists: DataFrame) -> DataFrame:
     return top_per_group(last, ["mid"], [F.desc("score"), "rec_mid"], None)
 
 
+def candidate_entries(candidates: DataFrame) -> DataFrame:
+    """The result of `Similarity.candidates` with a row of pos, rec_mid and score for each candidate."""
+    request = candidates.drop("rec_mids", "scores").columns
+    entries = candidates.select(*request, F.posexplode(F.map_from_arrays("rec_mids", "scores")))
+    return entries.toDF(*request, "pos", "rec_mid", "score").withColumn("pos", F.col("pos") + 1)
+
+
 def score_candidates(
     events: DataFrame, request: Sequence[str], seen: DataFrame, similarity: Similarity, rule: ScoringRule
 ) -> DataFrame:
     """Replace each event's `recents` by a row of (rec_mid, score, n_high, n_low) for every candidate with a hit.
 
     An event has a `uid` and the `mid` just rated. Those two and any further `request` columns are answered once.
+    The events are read several times, so they should be materialized.
     """
     candidates = similarity.candidates(events.select(*request).distinct(), seen, rule.candidates)
-    proposals = materialize(candidates.groupBy(*request).agg(F.collect_list("rec_mid").alias("rec_mids")))
+    totals = similarity.hits(events, materialize(candidates.select(*request, "rec_mids")))
     event = events.drop("recents").columns
-    pairs = (
-        events.join(proposals.hint("merge"), list(request))
-        .select(*event, "recents", F.explode("rec_mids").alias("rec_mid"))
-        .select(*event, "rec_mid", F.posexplode("recents").alias("age", "recent"))
-        .withColumns({"rated_mid": F.col("recent.mid"), "rating": F.col("recent.score")})
-    )
-    measured = similarity.measure(pairs, proposals.select(F.explode("rec_mids").alias("mid")))
-    hits = measured.where(F.col("similarity") > SIMILAR_ABOVE)
-    liked = F.col("rating") > LIKED_ABOVE
-    totals = hits.groupBy(*event, "rec_mid").agg(
-        F.avg(F.col("similarity") * F.col("rating")).alias("mean"),
-        F.count_if(liked).cast("int").alias("n_high"),
-        F.count_if(~liked).cast("int").alias("n_low"),
-        F.bit_or(F.when(liked, F.expr("shiftleft(1L, age)"))).alias("high_ages"),
-        F.max(F.when(~liked, F.col("age"))).alias("oldest_low"),
-    )
     score = F.col("mean") + F.log10(F.greatest("n_high", F.lit(1))) - F.log10(F.greatest(_penalty(rule), F.lit(1)))
     return totals.select(*event, "rec_mid", score.alias("score"), "n_high", "n_low")
 
@@ -170,6 +217,92 @@ def live_lists(users: DataFrame, seen: DataFrame, similarity: Similarity, rule:
     return with_lists(users, lists.drop("mid"), "uid")
 
 
+def _entry() -> list[Column]:
+    return [F.col("rec_mid").alias("mid"), F.col("score")]
+
+
+def _as_arrays(lists: DataFrame) -> DataFrame:
+    """Replace `recs` by `rec_mids` and `scores`, which take half the room and can be left behind separately."""
+    return lists.withColumns({"rec_mids": F.col("recs.mid"), "scores": F.col("recs.score")}).drop("recs")
+
+
+def _score_of(mid: Column, listed: str) -> Column:
+    return F.element_at("scores", F.array_position(listed, mid).cast("int"))
+
+
+def _with_proposals(events: DataFrame, proposals: DataFrame) -> DataFrame:
+    return events.join(proposals.hint("merge"), proposals.drop("rec_mids").columns)
+
+
+def _each_candidate(events: DataFrame, proposals: DataFrame) -> DataFrame:
+    return _with_proposals(events, proposals).select(*events.columns, F.explode("rec_mids").alias("rec_mid"))
+
+
+def _each_recent(candidates: DataFrame) -> DataFrame:
+    pairs = candidates.select(*candidates.drop("recents").columns, F.posexplode("recents").alias("age", "recent"))
+    return pairs.withColumns({"rated_mid": F.col("recent.mid"), "rating": F.col("recent.score")}).drop("recent")
+
+
+def _hit_totals(measured: DataFrame) -> DataFrame:
+    """What the rule needs to know of each candidate's hits, from rows of `_each_recent` with their `similarity`."""
+    hits, liked = measured.where(F.col("similarity") > SIMILAR_ABOVE), F.col("rating") > LIKED_ABOVE
+    return hits.groupBy(hits.drop("age", "rated_mid", "rating", "similarity").columns).agg(
+        F.avg(F.col("similarity") * F.col("rating")).alias("mean"),
+        F.count_if(liked).cast("int").alias("n_high"),
+        F.count_if(~liked).cast("int").alias("n_low"),
+        F.bit_or(F.when(liked, F.expr("shiftleft(1L, age)"))).alias("high_ages"),
+        F.max(F.when(~liked, F.col("age"))).alias("oldest_low"),
+    )
+
+
+def _hits_by_rows(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    listed = lists.select("mid", "rec_mid", "score").toDF("rec_mid", "rated_mid", "similarity")
+    return _hit_totals(_each_recent(candidates).join(listed, ["rec_mid", "rated_mid"]))
+
+
+def _hits_by_arrays(events: DataFrame, lists: DataFrame, blocks: int) -> DataFrame:
+    """The `_hit_totals`, without a row for each pair of a candidate and a recent rating.
+
+    The lists, which hold only similar movies, are hashed into blocks. An event is sent once to each block with one of
+    its `rec_mids`, and there it is scored in passing, with no sort and no further shuffle.
+    """
+    event = events.drop("recents", "rec_mids").columns
+    copies = max(MIN_LIST_COPIES, math.ceil(events.sparkSession.sparkContext.defaultParallelism / blocks))
+    needed = F.array_distinct(F.transform("rec_mids", lambda mid: bucket([mid], blocks)))
+    sent = events.withColumn("block", F.explode(needed)).select(
+        (F.col("block") * copies + bucket(event, copies)).alias("tile"),
+        *event,
+        F.col("recents.mid").alias("rated"),
+        F.col("recents.score").alias("ratings"),
+        F.filter("rec_mids", lambda mid: bucket([mid], blocks) == F.col("block")).alias("rec_mid"),
+    )
+    first_tile = bucket(["mid"], blocks) * copies
+    lists = lists.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (copies - 1))))
+    sent, lists = (rows.repartitionById(blocks * copies, "tile") for rows in (sent, lists))
+    lists = lists.withColumnRenamed("mid", "rec_mid").hint("shuffle_hash")
+    both = sent.withColumn("rec_mid", F.explode("rec_mid")).join(lists, ["tile", "rec_mid"])
+
+    def add(totals: Column, age: Column) -> Column:
+        mid, rating = F.get("rated", age), F.get("ratings", age)
+        liked = (rating > LIKED_ABOVE).cast("int")
+        with_hit = F.struct(
+            (totals["sum"] + _score_of(mid, "rec_mids") * rating).alias("sum"),
+            (totals.n_high + liked).alias("n_high"),
+            (totals.n_low + (1 - liked)).alias("n_low"),
+            totals.high_ages.bitwiseOR(F.call_function("shiftleft", liked.cast("bigint"), age)).alias("high_ages"),
+            F.when(liked == 0, age).otherwise(totals.oldest_low).alias("oldest_low"),
+        )
+        return F.when(F.array_contains("shared", mid), with_hit).otherwise(totals)
+
+    # The generators keep each of these expressions from being computed again wherever its result is used.
+    shared = F.explode(F.array(F.array_intersect("rec_mids", "rated")))
+    hit = both.withColumn("shared", shared).where(F.size("shared") > 0)
+    no_hits = F.expr("named_struct('sum', 0D, 'n_high', 0, 'n_low', 0, 'high_ages', 0L, 'oldest_low', int(NULL))")
+    ages = F.sequence(F.lit(0), F.size("rated") - 1)
+    totals = hit.select(*event, "rec_mid", F.inline(F.array(F.aggregate(ages, no_hits, add))))
+    return totals.withColumn("mean", F.col("sum") / (F.col("n_high") + F.col("n_low"))).drop("sum")
+
+
 def _tier(place: Column) -> Column:
     """Cuts a list into pieces that double in length, so that a join can fetch its beginning without the rest."""
     return F.greatest(F.ceil(F.log2(place)).cast("int"), F.lit(_FIRST_TIER))

@@ -14,7 +14,7 @@ from reelpick.operators.ranking import best_first, nest, top_per_group
 from reelpick.operators.ratings import TIME_ORDER, newest_ratings, rated_pairs
 from reelpick.operators.recents import before_all_messages, with_recents
 from reelpick.operators.records import rating_events
-from reelpick.session import concurrently, task_count
+from reelpick.session import concurrently
 from reelpick.settings import LIKED_ABOVE, RECENT_RATINGS
 from reelpick.sources import tables
 from reelpick.sources.scratch import materialize, scratch_scope
@@ -75,14 +75,13 @@ def bootstrap_live_recs(store: Store, out: Store, *, rule: ScoringRule = Scoring
 @scratch_scope()
 def replay_live_recs(store: Store, out: Store, *, rule: ScoringRule = ScoringRule()) -> DataFrame:
     """Reproduce the live list that followed every valid message of the store's recorded rating topic."""
+    # Equal requests are answered once per slice. The slice keeps a hot pair of user and movie spread out.
+    request, messages = ["uid", "mid", "slice"], rating_events(store.read(tables.RATING_MESSAGES))
     events, similarity = concurrently(
         out.spark,
-        lambda: with_recents(rating_events(store.read(tables.RATING_MESSAGES)), rule.recents),
+        lambda: materialize(with_recents(messages, rule.recents).select("seq", *request, "recents")),
         lambda: _stored_similarity(store),
     )
-    # Equal requests are answered once per slice. The slice keeps a hot pair of user and movie spread out.
-    request = ["uid", "mid", "slice"]
-    events = events.select("seq", *request, "recents").repartition(task_count(out.spark), *request)
     scores = score_candidates(events, request, rated_pairs(store.read(tables.RATINGS)), similarity, rule)
     return out.replace(tables.REPLAYED_RECS, scores.withColumn("mid", F.col("rec_mid")))
 

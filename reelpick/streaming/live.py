@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpick.operators import records
-from reelpick.operators.live_scoring import ListedSimilarity, ScoringRule, Similarity, VectorSimilarity, live_lists
+from reelpick.operators.live_scoring import (
+    ListedSimilarity,
+    ScoringRule,
+    Similarity,
+    VectorSimilarity,
+    candidate_entries,
+    live_lists,
+)
 from reelpick.operators.ratings import TIME_ORDER
 from reelpick.operators.recents import ARRIVAL_ORDER, merge_recents, recent_lists
 from reelpick.operators.tfidf import genre_corpus
@@ -91,7 +98,7 @@ def emit_candidates(
     def apply(requests: DataFrame, sink: Store) -> None:
         similarity = current_similarity()
         with cached(similarity.on_offer(requests)(sink.read(tables.LIVE_SEEN, matching(requests, "uid")))) as seen:
-            sink.append(tables.LIVE_CANDIDATES, similarity.candidates(requests, seen, length))
+            sink.append(tables.LIVE_CANDIDATES, candidate_entries(similarity.candidates(requests, seen, length)))
 
     return start_batches("emit_candidates", records.rating_events(messages).drop("score", "ts"), apply, out, drain)
 
