@@ -42,7 +42,10 @@ class MovieIndex:
     def neighbors(self, k: int | None, above: float) -> DataFrame:
         """(mid, recs): each movie's `k` most similar other movies, or all. Empty lists are left out."""
         with_itself = BestMatches(None if k is None else k + 1, above)
-        if self._broadcast or self._is_sparse:
+        if self._is_sparse:
+            pairs = prefix_matches(with_itself, None, self.groups, None, self._limits)
+            return self.neighbors_from(ranked_lists(pairs, "id", with_itself.k), k)
+        if self._broadcast:
             return self.neighbors_from(self._best(self.groups.drop("mids"), with_itself), k)
         partial_lists = run_in_triangle(with_itself, self.groups, self.n_groups, self._limits.block_size)
         return self.neighbors_from(merge_lists(with_itself, partial_lists), k)

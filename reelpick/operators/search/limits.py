@@ -13,5 +13,5 @@ class SearchLimits:
     block_size: int = 1 << 16
     # The most movies with equal vectors that are folded into one row.
     copies_per_row: int = 256
-    # A term with more movies than this is searched in tiles, not joined.
-    partners_per_term: int = 512
+    # A term with more movies than this is searched in tiles, since a join would shuffle more than their vectors.
+    partners_per_term: int = 8

@@ -6,6 +6,8 @@ pair everything with everything, stay out of the join. See Bayardo, Ma and Srika
 Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,23 +15,35 @@ from reelpick.functions.numbers import comparable
 from reelpick.functions.vectors import dot, sparse_dot
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
-from reelpick.operators.search.tiles import run_in_tiles
+from reelpick.operators.search.tiles import run_in_tiles, run_in_triangles
+from reelpick.operators.skew import broadcast_if_small, bucket
 from reelpick.sources.scratch import materialize
 
 # Bounds are widened by this, so that floating-point error can only keep a pair, never lose one.
 SLACK = 1e-6
 
+# Terms with fewer vectors than this are pooled into cells of about this size, since every tile has a fixed cost.
+POOL_SIZE = 512
+
+# A sparse vector takes a place in a block for so many of its terms.
+TERMS_PER_PLACE = 16
+
+# A vector may always be sent to this many cells, however few blocks all vectors fill.
+MIN_CELLS_PER_VECTOR = 64
+
 
 def prefix_matches(
-    wanted: BestMatches, queries: DataFrame, movies: DataFrame, exclude: DataFrame | None, limits: SearchLimits
+    wanted: BestMatches, queries: DataFrame | None, movies: DataFrame, exclude: DataFrame | None, limits: SearchLimits
 ) -> DataFrame:
     """Distinct (id, mid, score) that include the `wanted` matches, less the (id, mid) pairs in `exclude`.
 
-    Rare prefix terms have few partners and are joined. Crowded ones would flood the join, and go to tiles.
+    Without `queries`, the movies are their own. Rare prefix terms have few partners and are joined. The others would
+    flood the join with pairs, and go to tiles, for which a vector is shuffled about once per prefix term.
     """
-    query_postings = _postings(queries, wanted.above)
-    movie_postings = materialize(_postings(movies, wanted.above))
-    crowded = materialize(_crowded_terms(movie_postings, limits.partners_per_term))
+    movie_postings, is_mutual = materialize(_postings(movies, wanted.above)), queries is None
+    queries = movies.drop("mids") if is_mutual else queries
+    query_postings = movie_postings if is_mutual else materialize(_postings(queries, wanted.above))
+    crowded = broadcast_if_small(_crowded_terms(movie_postings, limits.partners_per_term))
 
     pairs = _promising_pairs(query_postings, movie_postings.join(crowded, "term", "left_anti"), wanted.above)
     found = _score_pairs(pairs, queries, movies, wanted.above).select("id", F.explode("mids").alias("mid"), "score")
@@ -39,16 +53,43 @@ def prefix_matches(
         return found
 
     def in_crowded_cells(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-        return vectors.join(postings.join(crowded, "term").select("id", "cell").distinct(), "id")
+        cells = postings.join(crowded, "term").groupBy("id").agg(F.collect_set("cell").alias("cell"))
+        return materialize(vectors.join(cells, "id"))
 
-    # Each term may widen a tile's matrices, so a sparse vector takes the room of many dense ones.
-    room = 4 * F.greatest(F.size("terms"), F.lit(16))
-    sides = in_crowded_cells(queries, query_postings), in_crowded_cells(movies, movie_postings)
-    lists = run_in_tiles(wanted, *sides, exclude, limits.block_size, room)
+    placed = in_crowded_cells(movies, movie_postings)
+    asking = None if is_mutual and exclude is None else in_crowded_cells(queries, query_postings)
+    lists = _search_cells(wanted, asking, placed, exclude, limits.block_size)
     found = found.unionByName(lists.select("id", F.inline("recs")))
     return found.groupBy("id", "mid").agg(F.max("score").alias("score"))
 
 
+def _search_cells(
+    wanted: BestMatches, queries: DataFrame | None, movies: DataFrame, exclude: DataFrame | None, block_size: int
+) -> DataFrame:
+    """Partial lists that cover all pairs whose arrays of `cell` overlap. Without `queries`, the movies are their own.
+
+    A very long vector lies in more cells than all the movies fill blocks. It is cheaper to let it meet everyone.
+    """
+    room = F.ceil(F.size("terms") / TERMS_PER_PLACE)
+    blocks = (movies.agg(F.sum(room)).first()[0] or 0) / block_size
+    is_long = F.size("cell") > max(blocks, MIN_CELLS_PER_VECTOR)
+
+    def in_each_cell(vectors: DataFrame) -> DataFrame:
+        return vectors.where(~is_long).withColumn("cell", F.explode("cell"))
+
+    if queries is None:
+        cells = materialize(in_each_cell(movies).groupBy("cell").agg(F.sum(room).alias("room")))
+        lists, queries = run_in_triangles(wanted, in_each_cell(movies), cells, block_size), movies.drop("mids")
+    else:
+        lists = run_in_tiles(wanted, in_each_cell(queries), in_each_cell(movies), exclude, block_size, room)
+    if queries.select("cell").union(movies.select("cell")).where(is_long).isEmpty():
+        return lists
+    # In cell 0, long queries meet all movies. In cell 1, the other queries meet the long movies.
+    queries = queries.withColumn("cell", F.when(is_long, 0).otherwise(1))
+    movies = movies.withColumn("cell", F.explode(F.when(is_long, F.lit([0, 1])).otherwise(F.lit([0]))))
+    return lists.unionByName(run_in_tiles(wanted, queries, movies, exclude, block_size, room))
+
+
 def _postings(vectors: DataFrame, above: float) -> DataFrame:
     """One row per vector and prefix term, with the vector's length after that term and after the prefix."""
     entries = vectors.select("id", F.posexplode(F.arrays_zip("terms", "weights")).alias("place", "entry"))
@@ -63,11 +104,14 @@ def _postings(vectors: DataFrame, above: float) -> DataFrame:
 def _crowded_terms(postings: DataFrame, limit: int) -> DataFrame:
     """(term, cell) for the terms with more than `limit` vectors.
 
-    A cell is named after the lowest hash among the term's vectors. Terms that mostly occur together, as the words of a
-    boilerplate text do, thus share a cell, and their vectors are compared once instead of once per term.
+    A cell is named after the lowest and the highest hash among the term's vectors. Terms that mostly occur together, as
+    the words of a boilerplate text do, thus share a cell, and their vectors are compared once instead of once per term.
     """
-    per_term = postings.groupBy("term").agg(F.count("*").alias("count"), F.min(F.xxhash64("id")).alias("cell"))
-    return per_term.where(F.col("count") > limit).drop("count")
+    name = F.xxhash64(F.min(F.xxhash64("id")), F.max(F.xxhash64("id")))
+    per_term = postings.groupBy("term").agg(F.count("*").alias("count"), name.alias("cell"))
+    crowded, is_pooled = materialize(per_term.where(F.col("count") > limit)), F.col("count") < POOL_SIZE
+    pools = math.ceil((crowded.where(is_pooled).agg(F.sum("count")).first()[0] or 1) / POOL_SIZE)
+    return crowded.select("term", F.when(is_pooled, bucket(["cell"], pools)).otherwise(F.col("cell")).alias("cell"))
 
 
 def _promising_pairs(query_postings: DataFrame, movie_postings: DataFrame, above: float) -> DataFrame:

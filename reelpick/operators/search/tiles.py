@@ -70,6 +70,14 @@ def run_in_triangle(kernel: Kernel, movies: DataFrame, n_movies: int, block_size
     return _run_triangles(kernel, sent, _tasks_for(movies, n_movies * blocks))
 
 
+def run_in_triangles(kernel: Kernel, movies: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:
+    """`run_in_triangle` for the movies of each `cell`. `cells` has the `room` that a cell's movies take in all."""
+    pairs, places = cells.agg(F.sum(F.col("room") ** 2), F.sum("room")).first()
+    side = _tile_side(cells, (pairs or 0) / 2, block_size)
+    grid = broadcast_if_small(cells.select("cell", F.ceil(F.col("room") / side).alias("blocks")))
+    return _run_triangles(kernel, movies.join(grid, "cell"), _tasks_for(cells, max(places or 0, (pairs or 0) / side)))
+
+
 def merge_lists(wanted: BestMatches, partial_lists: DataFrame) -> DataFrame:
     """One list per query from those of its tiles. The lists are shuffled whole, not as a row for each entry."""
     joined = partial_lists.groupBy("id").agg(F.flatten(F.collect_list("recs")).alias("recs"))
