@@ -13,12 +13,14 @@ from reelpick.operators.skew import join_summary
 from reelpick.plans.models import copy_model, load_model
 from reelpick.plans.training import train_model
 from reelpick.sources import tables
+from reelpick.sources.scratch import scratch_scope
 from reelpick.sources.store import Store
 from reelpick.sources.topics import read_recording
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def promote_model(
     store: Store, recording: str, model: Store, challenger: Store, out: Store, *, params: AlsParams = AlsParams()
 ) -> DataFrame:
