@@ -36,6 +36,13 @@ def test_more_tiles_make_more_tasks(spark, executed, monkeypatch):
     assert max(max(executed.shuffled_rows(), key=sum)) < 200
 
 
+def test_a_short_vector_gets_the_list_that_only_other_tiles_find(spark):
+    movies = {mid: np.array([0.1 + mid // 2 / 1000]) for mid in range(20)} | {20: np.array([10.0])}
+    index = MovieIndex(dense(spark, movies, "mid"), SearchLimits(broadcast_bytes=0, block_size=3))
+    expected = {mid: [(20, 10 * movies[mid].item())] for mid in range(20)} | {20: [(18, 1.09)]}
+    assert_lists(index.neighbors(1, 0.6), expected)
+
+
 def test_long_partial_lists_are_merged_a_few_at_a_time():
     owners, length = 4_000, 1_000
     mids, scores = np.tile(np.arange(length), owners), np.tile(np.linspace(0.1, 1, length), owners)
@@ -49,3 +56,11 @@ def test_long_partial_lists_are_merged_a_few_at_a_time():
         tracemalloc.stop()
     assert_lists(pa.Table.from_batches(merged), dict.fromkeys(range(owners), [(length - 1, 1.0)]))
     assert peak < scores.nbytes
+
+
+def test_lists_of_all_neighbors_are_shuffled_once(spark, executed):
+    movies = brute_force.units(dict(enumerate(1 + np.random.default_rng(0).random((400, 4)))))
+    index = MovieIndex(dense(spark, movies, "mid"), SearchLimits(broadcast_bytes=0, block_size=200))
+    executed.forget()
+    assert_lists(index.neighbors(None, 0.6), brute_force.neighbors(movies, None))
+    assert executed.shuffled_bytes() < 20 * len(movies) ** 2
