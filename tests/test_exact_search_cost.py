@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpick.operators.search import tiles
+from reelpick.operators.search import bands, tiles
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
@@ -64,3 +64,18 @@ def test_lists_of_all_neighbors_are_shuffled_once(spark, executed):
     executed.forget()
     assert_lists(index.neighbors(None, 0.6), brute_force.neighbors(movies, None))
     assert executed.shuffled_bytes() < 20 * len(movies) ** 2
+
+
+def test_queries_visit_a_few_bands_at_a_time(spark, executed, monkeypatch):
+    draw = np.random.default_rng(0)
+    queries, movies = dict(enumerate(draw.normal(size=(60, 8)))), dict(enumerate(draw.normal(size=(420, 8))))
+    movies = {mid: vector * (1 + mid / 10_000) for mid, vector in brute_force.units(movies).items()}
+    monkeypatch.setattr(bands, "NUMBERS_PER_PASS", 2 * 8 * len(queries), raising=False)
+    index = MovieIndex(dense(spark, movies, "mid"), SearchLimits(broadcast_bytes=0, block_size=60))
+    best = brute_force.best(queries, movies, 4, 0.0)
+    exclude = spark.createDataFrame([(uid, recs[0][0]) for uid, recs in best.items()], "id bigint, mid bigint")
+    executed.forget()
+    found = index.best(dense(spark, queries, "id"), 3, 0.0, exclude)
+    assert_lists(found, {uid: recs[1:] for uid, recs in best.items()})
+    searches = [step for step in executed.steps() if "search_tile" in step]
+    assert len(searches) == 4
