@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelpick.plans import rebuild
@@ -28,3 +29,15 @@ def test_a_rebuild_frees_the_shuffles_of_a_finished_stage(spark, odd_dir, out, e
     monkeypatch.setattr(rebuild, "_stages", lambda *_: [stage])
     assert rebuild.rebuild_all(Store(spark, odd_dir), out).first().n_rows == 200_000
     assert kept_bytes() < executed.shuffled_bytes() / 10
+
+
+def test_nearly_equal_lists_of_similar_movies_take_little_room(spark, out):
+    owners, length = 120, 30_000
+    entries = f"transform(sequence(0, {length}), n -> named_struct('mid', xxhash64(n), 'score', 1D))"
+    lists = spark.range(0, owners, 1, 1).selectExpr("id AS mid", f"filter({entries}, (_, n) -> n != id) AS recs")
+    stored = out.replace(tables.CONTENT_NEIGHBORS, lists)
+    digests = [sorted(rows.selectExpr("mid", "xxhash64(recs)").collect()) for rows in (stored, lists)]
+    assert digests[0] == digests[1]
+    [file] = Path(out.root).rglob("part-*.parquet")
+    assert file.stat().st_size < owners * length / 4
+    assert pq.read_metadata(file).num_row_groups > 1
