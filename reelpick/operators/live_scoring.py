@@ -13,9 +13,11 @@ from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelpick.functions.numbers import comparable, is_finite
 from reelpick.functions.vectors import sparse_dot
+from reelpick.operators.hit_totals import LIST_COLUMNS, TOTALS_SCHEMA, total_hits
 from reelpick.operators.pair_joins import NUMBERS_PER_BLOCK, join_users_and_movies
 from reelpick.operators.ranking import best_first, nest, top_per_group, unnest, with_lists
 from reelpick.operators.search.index import MovieIndex
@@ -281,26 +283,9 @@ def _hits_by_arrays(events: DataFrame, lists: DataFrame, blocks: int) -> DataFra
     sent, lists = (rows.repartitionById(blocks * copies, "tile") for rows in (sent, lists))
     lists = lists.withColumnRenamed("mid", "rec_mid").hint("shuffle_hash")
     both = sent.withColumn("rec_mid", F.explode("rec_mid")).join(lists, ["tile", "rec_mid"])
-
-    def add(totals: Column, age: Column) -> Column:
-        mid, rating = F.get("rated", age), F.get("ratings", age)
-        liked = (rating > LIKED_ABOVE).cast("int")
-        with_hit = F.struct(
-            (totals["sum"] + _score_of(mid, "rec_mids") * rating).alias("sum"),
-            (totals.n_high + liked).alias("n_high"),
-            (totals.n_low + (1 - liked)).alias("n_low"),
-            totals.high_ages.bitwiseOR(F.call_function("shiftleft", liked.cast("bigint"), age)).alias("high_ages"),
-            F.when(liked == 0, age).otherwise(totals.oldest_low).alias("oldest_low"),
-        )
-        return F.when(F.array_contains("shared", mid), with_hit).otherwise(totals)
-
-    # The generators keep each of these expressions from being computed again wherever its result is used.
-    shared = F.explode(F.array(F.array_intersect("rec_mids", "rated")))
-    hit = both.withColumn("shared", shared).where(F.size("shared") > 0)
-    no_hits = F.expr("named_struct('sum', 0D, 'n_high', 0, 'n_low', 0, 'high_ages', 0L, 'oldest_low', int(NULL))")
-    ages = F.sequence(F.lit(0), F.size("rated") - 1)
-    totals = hit.select(*event, "rec_mid", F.inline(F.array(F.aggregate(ages, no_hits, add))))
-    return totals.withColumn("mean", F.col("sum") / (F.col("n_high") + F.col("n_low"))).drop("sum")
+    kept = both.select(*event, "rec_mid")
+    schema = StructType([*kept.schema, *StructType.fromDDL(TOTALS_SCHEMA)])
+    return both.select(*kept.columns, *LIST_COLUMNS).mapInArrow(total_hits, schema)
 
 
 def _tier(place: Column) -> Column:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelpick.plans import rebuild
+from reelpick.plans import history, rebuild
 from reelpick.sources import tables
 from reelpick.sources.store import Store
 
@@ -41,3 +41,8 @@ def test_nearly_equal_lists_of_similar_movies_take_little_room(spark, out):
     [file] = Path(out.root).rglob("part-*.parquet")
     assert file.stat().st_size < owners * length / 4
     assert pq.read_metadata(file).num_row_groups > 1
+
+
+def test_a_replay_frees_the_shuffles_of_its_steps(spark, odd_dir, out, executed, kept_bytes):
+    assert not history.replay_live_recs(Store(spark, odd_dir), out).isEmpty()
+    assert kept_bytes() < executed.shuffled_bytes() / 10
