@@ -79,3 +79,19 @@ def test_queries_visit_a_few_bands_at_a_time(spark, executed, monkeypatch):
     assert_lists(found, {uid: recs[1:] for uid, recs in best.items()})
     searches = [step for step in executed.steps() if "search_tile" in step]
     assert len(searches) == 4
+
+
+def test_exclusions_add_no_shuffle_of_the_vectors(spark, executed):
+    session, draw = spark.newSession(), np.random.default_rng(0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    queries, movies = draw.normal(size=(2, 100, 200))
+    rows = [session.createDataFrame(as_movies(side)).selectExpr("*", "int(id < 0) cell") for side in (queries, movies)]
+    best = brute_force.best(dict(enumerate(queries)), dict(enumerate(movies)), 4, 0.0)
+    exclude = session.createDataFrame([(uid, best[uid][0][0]) for uid in (1, 1, 2)] + [(-1, 0)], "id int, mid int")
+    wanted, costs = BestMatches(3, 0.0), []
+    for barred, affected in ((None, ()), (exclude, (1, 2))):
+        executed.forget()
+        found = tiles.merge_lists(wanted, tiles.run_in_tiles(wanted, rows[0].drop("mids"), rows[1], barred, 25))
+        assert_lists(found, {uid: recs[1:] if uid in affected else recs[:3] for uid, recs in best.items()})
+        costs.append(executed.shuffled_bytes())
+    assert costs[1] < costs[0] + queries.nbytes
