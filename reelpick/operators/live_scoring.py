@@ -214,9 +214,10 @@ def live_lists(users: DataFrame, seen: DataFrame, similarity: Similarity, rule:
     """Add ranked, possibly empty `recs` to rows of (uid, recents). The newest rating proposes the candidates."""
     event = ["uid", "mid"]
     scores = score_candidates(users.withColumn("mid", F.col("recents")[0]["mid"]), event, seen, similarity, rule)
-    ranked = top_per_group(scores, event, best_first("rec_mid"), None)
-    lists = nest(ranked, event, [F.col("rec_mid").alias("mid"), "score", "n_high", "n_low"])
-    return with_lists(users, lists.drop("mid"), "uid")
+    # By the user alone, so that one shuffle serves the ranking, the nesting and the join.
+    ranked = top_per_group(scores, ["uid"], best_first("rec_mid"), None)
+    lists = nest(ranked, ["uid"], [F.col("rec_mid").alias("mid"), "score", "n_high", "n_low"])
+    return with_lists(users, lists, "uid")
 
 
 def _entry() -> list[Column]:
