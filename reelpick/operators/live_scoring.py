@@ -8,7 +8,7 @@ scored by its hits, which are the user's recent ratings of movies similar to it:
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -106,7 +106,8 @@ class ListedSimilarity:
         requests, most = materialize(requests), self.limits.user_rows
         busy = materialize(crowded_keys(seen.select("uid").union(requests.select("uid")), "uid", most))
         busy = broadcast_if_small(busy)
-        histories = seen.join(busy, "uid", "left_anti").groupBy("uid").agg(F.collect_list("mid").alias("seen"))
+        # A set ignores repeats, so Spark skips a shuffle that would only make the pairs distinct.
+        histories = seen.join(busy, "uid", "left_anti").groupBy("uid").agg(F.collect_set("mid").alias("seen"))
         heads = _as_arrays(nest(self.neighbors.where(F.col("pos") <= k + most), ["mid"], _entry()))
         both = join_users_and_movies(requests.join(busy, "uid", "left_anti"), materialize(histories), heads, "left")
         unseen = F.slice(F.array_except("rec_mids", F.coalesce("seen", F.array())), 1, k)
@@ -117,7 +118,8 @@ class ListedSimilarity:
             return found
         others = requests.join(busy, "uid", "left_semi")
         their_seen = seen.join(busy, "uid", "left_semi")
-        answers = self._candidates_by_rows(others.select("uid", "mid").distinct(), their_seen, k)
+        asked = others.select("uid", "mid").distinct()
+        answers = replace(self, selective=True)._candidates_by_rows(asked, their_seen, k)
         return found.unionByName(join_summary(others, answers, ["uid", "mid"]))
 
     def hits(self, events: DataFrame, proposals: DataFrame) -> DataFrame:
