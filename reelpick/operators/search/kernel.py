@@ -23,6 +23,9 @@ SLAB_SIZE = 1 << 21
 # List entries that are sorted at a time.
 SORT_SIZE = 1 << 18
 
+# Entries of unlimited lists that are held for the other side of a tile before they are handed on.
+HELD_SIZE = 1 << 21
+
 
 @dataclass(frozen=True)
 class BestMatches:
@@ -36,15 +39,19 @@ class BestMatches:
     def __call__(self, queries: pa.Table, movies: pa.Table, both_ways: bool = False) -> Iterator[pa.RecordBatch]:
         k, ids, members = self.k, np.asarray(queries["id"]), _Members(movies["mids"])
         (barred_rows, barred), leaders = members.excluded_by(queries), _ColumnLeaders(ids, len(movies), k, self.above)
+        own_members = _Members(queries["mids"]) if both_ways else None
         for start, slab in _slabs(queries, movies, self.above, len(members.mids) if k is None else len(movies)):
             if both_ways:
+                if k is None and len(leaders) > HELD_SIZE:
+                    yield from leaders.lists(np.asarray(movies["id"]), own_members)
+                    leaders = _ColumnLeaders(ids, len(movies), k, self.above)
                 leaders.add(start, slab, np.arange(len(movies)))
             inside = slice(*np.searchsorted(barred_rows, [start, start + len(slab.rough)]))
             rows, found, values = members.contenders(slab, barred_rows[inside] - start, barred[inside], k, self.above)
             order = _best_first(rows, values, members.ranks[found], k)
             yield _lists(ids[start:], rows[order], members.mids[found[order]], values[order])
         if both_ways:
-            yield from leaders.lists(np.asarray(movies["id"]), _Members(queries["mids"]))
+            yield from leaders.lists(np.asarray(movies["id"]), own_members)
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort and cut lists that were joined from those of several pieces of the search. They keep any `mids`."""
@@ -172,6 +179,9 @@ class _ColumnLeaders:
         self._floors, self._is_new = np.full(width, float(above)), np.ones(width, bool)
         self._held = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))]
 
+    def __len__(self) -> int:
+        return sum(len(columns) for columns, *_ in self._held)
+
     def add(self, start: int, slab: Slab, columns: np.ndarray) -> None:
         """Take in the scores of the rows from `start` on in the given columns."""
         floors = self._floors[columns]
@@ -181,7 +191,7 @@ class _ColumnLeaders:
         kept, scores = slab.reaching(floors, self._above)
         rows, places = np.divmod(kept, len(columns))
         self._held.append((columns[places].astype(np.int32), (start + rows).astype(np.int32), scores))
-        if self._k is not None and sum(len(columns) for columns, *_ in self._held) > 2 * self._k * len(self._floors):
+        if self._k is not None and len(self) > 2 * self._k * len(self._floors):
             columns, _, values = self._cut()
             last = _places(columns) == self._k - 1
             self._floors[columns[last]] = values[last]

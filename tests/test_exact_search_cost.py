@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpick.operators.search import bands, tiles
+from reelpick.operators.search import bands, kernel, tiles
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
@@ -95,3 +95,24 @@ def test_exclusions_add_no_shuffle_of_the_vectors(spark, executed):
         assert_lists(found, {uid: recs[1:] if uid in affected else recs[:3] for uid, recs in best.items()})
         costs.append(executed.shuffled_bytes())
     assert costs[1] < costs[0] + queries.nbytes
+
+
+def test_a_tile_hands_on_unlimited_lists_as_it_finds_them(monkeypatch):
+    for size in ("SLAB_SIZE", "SORT_SIZE", "HELD_SIZE"):
+        monkeypatch.setattr(kernel, size, 20_000, raising=False)
+    side = 1_500
+    lower, upper = np.random.default_rng(0).random((2, side, 4)) + 1
+    counts, sums = np.zeros(2 * side, int), np.zeros(2 * side)
+    tracemalloc.start()
+    try:
+        for lists in BestMatches(None, 0.0)(as_movies(lower), as_movies(upper, side), both_ways=True):
+            owners = np.asarray(lists["id"].take(lists["recs"].value_parent_indices()))
+            np.add.at(counts, owners, 1)
+            np.add.at(sums, owners, np.asarray(lists["recs"].flatten().field("score")))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    scores = lower @ upper.T
+    assert (counts == side).all()
+    assert sums == pytest.approx(np.append(scores.sum(axis=1), scores.sum(axis=0)))
+    assert peak < scores.nbytes
