@@ -2,12 +2,17 @@
 
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelpick.operators import als
 from reelpick.operators.als import AlsParams, BlockLimits
 from reelpick.operators.ratings import rating_pairs
-from reelpick.sources.scratch import materialize
+from reelpick.sources.scratch import materialize, scratch_path
+from tests import brute_force
+from tests.comparing import assert_same_rows
+from tests.test_search import dense
 
 IDS, RANK = 200, 64
 MANY_BLOCKS = BlockLimits(numbers=20_000, min_pairs=100)
@@ -34,3 +39,25 @@ def test_vectors_are_not_sent_to_every_block_and_their_shuffles_are_freed(spark,
         assert max(map(sum, executed.shuffled_rows())) <= 2 * IDS
         assert shuffle_files() <= before
     assert settings.items() <= spark.conf.getAll.items()
+
+
+@pytest.mark.parametrize("whole_pairs", [1_000, 1], ids=["whole", "parts"])
+def test_a_large_fit_shuffles_no_vectors_and_keeps_no_earlier_users(spark, executed, whole_pairs):
+    draw, n_users, rank = np.random.default_rng(0), 600, 8
+    rated = [(uid, int(mid)) for uid in range(n_users) for mid in (0, *draw.integers(1, 30, 3))]
+    ratings = [(*pair, float(draw.integers(1, 6))) for pair in rated]
+    start = dict(enumerate(draw.normal(size=(30, rank))))
+    pairs = materialize(rating_pairs(spark.createDataFrame(ratings, "uid bigint, mid bigint, score double")))
+    scratch = Path(scratch_path(spark)).parent
+    with als.trainer(pairs, rank, BlockLimits(min_pairs=10, whole_pairs=whole_pairs)) as trainer:
+        assert trainer.is_large and trainer.movies.has_parts == (whole_pairs == 1)
+        before = set(scratch.iterdir())
+        executed.forget()
+        model = trainer.fit(AlsParams(rank=rank, iterations=2), dense(spark, start, "mid"))
+        assert executed.shuffled_bytes() < n_users * rank * 8
+
+    written = [pq.ParquetDataset(folder) for folder in set(scratch.iterdir()) - before]
+    [users] = (table for table in written if len(table.read()) == n_users)
+    assert len(users.files) == trainer.users.tasks > 1
+    for found, expected in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2)):
+        assert_same_rows(found.drop("n_ratings"), [(key, own.tolist()) for key, own in expected.items()], 1e-7)
