@@ -116,3 +116,15 @@ def test_a_tile_hands_on_unlimited_lists_as_it_finds_them(monkeypatch):
     assert (counts == side).all()
     assert sums == pytest.approx(np.append(scores.sum(axis=1), scores.sum(axis=0)))
     assert peak < scores.nbytes
+
+
+def test_a_task_gets_only_one_large_tile_of_queries_and_movies(spark, executed, monkeypatch):
+    side = 20
+    monkeypatch.setattr(tiles, "PAIRS_PER_TASK", side**2 // 4, raising=False)
+    queries, movies = np.random.default_rng(0).normal(size=(2, 4 * side, 8))
+    rows = [spark.createDataFrame(as_movies(own)).selectExpr("*", "int(id < 0) cell") for own in (queries, movies)]
+    wanted = BestMatches(3, 0.0)
+    found = tiles.merge_lists(wanted, tiles.run_in_tiles(wanted, rows[0].drop("mids"), rows[1], None, side))
+    executed.forget()
+    assert_lists(found, brute_force.best(dict(enumerate(queries)), dict(enumerate(movies)), 3, 0.0))
+    assert np.count_nonzero(max(executed.shuffled_rows(), key=sum)) == 4 * 4
