@@ -3,10 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reelpick.operators import als
+from reelpick.operators import als, als_packets
 from reelpick.operators.als import AlsParams, BlockLimits
 from reelpick.operators.ratings import rating_pairs
 from reelpick.sources.scratch import materialize, scratch_path
@@ -61,3 +62,16 @@ def test_a_large_fit_shuffles_no_vectors_and_keeps_no_earlier_users(spark, execu
     assert len(users.files) == trainer.users.tasks > 1
     for found, expected in zip((model.users, model.movies), brute_force.alternate(ratings, start, 2)):
         assert_same_rows(found.drop("n_ratings"), [(key, own.tolist()) for key, own in expected.items()], 1e-7)
+
+
+def test_the_threads_of_a_task_share_one_budget_of_vectors(monkeypatch):
+    ids, threads, budget, pieces = np.arange(4_000), 4, 1_000, []
+    monkeypatch.setattr(als_packets, "PAIRS_PER_PACKET", 10)
+    monkeypatch.setattr(als_packets, "PIECE_SIZE", budget * RANK)
+    monkeypatch.setattr(als_packets, "solve_block", lambda rows, fixed, reg: pieces.append(len(fixed)) or rows)
+    ratings = pa.record_batch({"id": ids, "task": 0 * ids, "other": list(ids[:, None])})
+    vectors = pa.record_batch({"id": ids, "routes": [[0]] * len(ids), "features": list(np.ones((len(ids), RANK)))})
+    packets = [*als_packets.pack_ratings([ratings]), *als_packets.pack_vectors([vectors])]
+    solved = pa.Table.from_batches(als_packets.solve_packets(packets, 0.01, threads))
+    assert solved["id"].to_pylist() == ids.tolist()
+    assert threads * max(pieces) <= budget
