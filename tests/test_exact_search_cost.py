@@ -128,3 +128,22 @@ def test_a_task_gets_only_one_large_tile_of_queries_and_movies(spark, executed,
     executed.forget()
     assert_lists(found, brute_force.best(dict(enumerate(queries)), dict(enumerate(movies)), 3, 0.0))
     assert np.count_nonzero(max(executed.shuffled_rows(), key=sum)) == 4 * 4
+
+
+def test_a_worker_gives_back_the_memory_of_a_large_tile(spark, tmp_path):
+    class NotingPool:
+        def __init__(self):
+            self.original, pa.default_memory_pool = pa.default_memory_pool, lambda: self
+
+        def release_unused(self):
+            pa.default_memory_pool = self.original
+            (tmp_path / "released").touch()
+
+    def count_rows(queries, movies, both_ways=False):
+        NotingPool()
+        yield pa.record_batch({"count": [len(queries)]})
+
+    count_rows.schema = "count bigint"
+    movies = spark.range(2_000).selectExpr("id", "array(id) AS mids", "array_repeat(double(id), 200) AS features")
+    assert tiles.run_in_triangle(count_rows, movies, 2_000, 2_000).collect() == [(2_000,)]
+    assert (tmp_path / "released").exists()
