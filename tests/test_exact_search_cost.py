@@ -10,8 +10,10 @@ from reelpick.operators.search import bands, kernel, tiles
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
+from reelpick.operators.search.products import DenseProducts
 from tests import brute_force
-from tests.test_search import assert_lists, clustered, dense
+from tests.comparing import assert_same_rows
+from tests.test_search import assert_lists, clustered, dense, exclusions
 
 
 def as_movies(vectors: np.ndarray, first: int = 0) -> pa.Table:
@@ -147,3 +149,43 @@ def test_a_worker_gives_back_the_memory_of_a_large_tile(spark, tmp_path):
     movies = spark.range(2_000).selectExpr("id", "array(id) AS mids", "array_repeat(double(id), 200) AS features")
     assert tiles.run_in_triangle(count_rows, movies, 2_000, 2_000).collect() == [(2_000,)]
     assert (tmp_path / "released").exists()
+
+
+@pytest.fixture
+def slab_shapes(monkeypatch):
+    shapes, slab = [], DenseProducts.slab
+
+    def noting(*arguments):
+        made = slab(*arguments)
+        shapes.append(made.rough.shape)
+        return made
+
+    monkeypatch.setattr(DenseProducts, "slab", noting)
+    return shapes
+
+
+def test_many_queries_share_one_pass_over_the_movies(slab_shapes):
+    draw = np.random.default_rng(0)
+    queries, movies = draw.normal(size=(200, 8)), draw.normal(size=(30_000, 8))
+    found = pa.Table.from_batches(BestMatches(1, 0.0)(as_movies(queries), as_movies(movies)))
+    assert [recs[0]["mid"] for recs in found["recs"].to_pylist()] == (queries @ movies.T).argmax(axis=1).tolist()
+    assert sum(width for _, width in slab_shapes) == len(movies)
+
+
+@pytest.mark.parametrize("k", [1, 4, 30])
+@pytest.mark.parametrize("width", [1, 7, 50])
+def test_narrow_slabs_keep_ties_copies_and_exclusions(monkeypatch, k, width):
+    draw = np.random.default_rng(k + width)
+    vectors, owners = draw.integers(-2, 3, (120, 3)) * 1.0, draw.permutation(360) % 120
+    mids = [1_000 + np.flatnonzero(owners == row) for row in range(120)]
+    groups = pa.table({"id": [group[0] for group in mids], "mids": mids, "features": list(vectors)})
+    movies, queries = dict(enumerate(vectors[owners], 1_000)), draw.integers(-2, 3, (12, 3)) * 1.0
+    barred, asking, wanted = exclusions(dict(enumerate(queries)), movies), as_movies(queries), BestMatches(k, 0.0)
+    whole = pa.Table.from_batches(wanted(asking, groups, both_ways=True))
+
+    monkeypatch.setattr(kernel, "SLAB_HEIGHT", 5, raising=False)
+    monkeypatch.setattr(kernel, "SLAB_WIDTH", width, raising=False)
+    assert_same_rows(pa.Table.from_batches(wanted(asking, groups, both_ways=True)), whole)
+    excluded = pa.array([[mid for own, mid in barred if own == key] for key in range(12)], pa.list_(pa.int64()))
+    found = pa.Table.from_batches(wanted(asking.append_column("excluded", excluded), groups))
+    assert_lists(found, brute_force.best(dict(enumerate(queries)), movies, k, 0.0, barred))
