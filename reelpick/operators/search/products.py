@@ -109,11 +109,15 @@ class TermProducts:
             np.add.at(scores.ravel(), positions, np.repeat(own.weights, counts) * self._postings.weights[at])
         return Slab(scores, 0.0, scores.take)
 
-    def exact(self, rows: slice, kept: np.ndarray) -> np.ndarray:
+    @property
+    def has_rare_terms(self) -> bool:
+        return len(self._own.rows) > 0
+
+    def exact(self, rows: slice, columns: slice, kept: np.ndarray) -> np.ndarray:
         """Some positions of a slab, if possible without computing the others."""
-        if len(self._own.rows):
-            return self.slab(rows).exact(kept)
-        return _picked(self._left[rows], self._right, slice(None), kept)
+        if self.has_rare_terms:
+            return self.slab(rows).rough[:, columns].take(kept)
+        return _picked(self._left[rows], self._right, columns, kept)
 
 
 @dataclass(frozen=True)
@@ -124,12 +128,14 @@ class MeanProducts:
     sparse: TermProducts
     above: float
 
-    takes_columns = False
+    @property
+    def takes_columns(self) -> bool:
+        return not self.sparse.has_rare_terms
 
-    def slab(self, rows: slice) -> Slab:
-        dense = self.dense.slab(rows)
+    def slab(self, rows: slice, columns: slice = slice(None)) -> Slab:
+        dense = self.dense.slab(rows, columns)
         kept, first = dense.reaching(self.above, self.above)
-        second = self.sparse.exact(rows, kept)
+        second = self.sparse.exact(rows, columns, kept)
         passed = passes(second, self.above)
         kept, means, rough = kept[passed], (first + second)[passed] / 2, dense.rough
         rough.fill(-np.inf)

@@ -77,7 +77,8 @@ def run_in_triangle(kernel: Kernel, movies: DataFrame, n_movies: int, block_size
     """Let every movie meet all movies. The product is symmetric, so each two blocks meet once, for both their sakes."""
     blocks = max(1, math.ceil(n_movies / _tile_side(movies, n_movies**2 / 2, block_size)))
     sent = movies.withColumns({"cell": F.lit(0), "blocks": F.lit(blocks)})
-    return _run_triangles(kernel, sent, _tasks_for(movies, n_movies * blocks))
+    tasks = _short_tasks(_tasks_for(movies, n_movies * blocks), n_movies**2 / 2, blocks * (blocks + 1) // 2)
+    return _run_triangles(kernel, sent, tasks)
 
 
 def run_in_triangles(kernel: Kernel, movies: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:

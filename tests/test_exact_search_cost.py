@@ -189,3 +189,25 @@ def test_narrow_slabs_keep_ties_copies_and_exclusions(monkeypatch, k, width):
     excluded = pa.array([[mid for own, mid in barred if own == key] for key in range(12)], pa.list_(pa.int64()))
     found = pa.Table.from_batches(wanted(asking.append_column("excluded", excluded), groups))
     assert_lists(found, brute_force.best(dict(enumerate(queries)), movies, k, 0.0, barred))
+
+
+def test_a_task_gets_only_one_large_tile_of_a_triangle(spark, executed, monkeypatch):
+    monkeypatch.setattr(tiles, "PAIRS_PER_TASK", 100, raising=False)
+    movies = brute_force.units(dict(enumerate(clustered(100, 1))))
+    index = MovieIndex(dense(spark, movies, "mid"), SearchLimits(broadcast_bytes=0, block_size=20))
+    executed.forget()
+    assert_lists(index.neighbors(3, 0.6), brute_force.neighbors(movies, 3))
+    assert np.count_nonzero(max(executed.shuffled_rows(), key=sum)) == 5 * 6 // 2
+
+
+def test_two_part_vectors_share_one_pass_over_the_movies(slab_shapes):
+    draw, n_queries = np.random.default_rng(0), 200
+    factors, words = draw.normal(size=(15_200, 4)), draw.random((15_200, 3))
+    rows = as_movies(factors).append_column("terms", [[["a", "b", "c"]] * len(words)])
+    rows = rows.append_column("weights", [list(words)])
+    found = pa.Table.from_batches(BestMatches(1, 0.6)(rows[:n_queries], rows[n_queries:]))
+    first, second = (part[:n_queries] @ part[n_queries:].T for part in (factors, words))
+    means = np.where(np.minimum(first, second) > 0.6, (first + second) / 2, 0)
+    best = {key: [(n_queries + int(own.argmax()), float(own.max()))] for key, own in enumerate(means) if own.any()}
+    assert_lists(found, best)
+    assert sum(width for _, width in slab_shapes) == len(rows) - n_queries
