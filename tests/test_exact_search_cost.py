@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpick.operators.search import bands, kernel, tiles
+from reelpick.operators.search import bands, broadcast, kernel, tiles
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
 from reelpick.operators.search.limits import SearchLimits
@@ -211,3 +211,13 @@ def test_two_part_vectors_share_one_pass_over_the_movies(slab_shapes):
     best = {key: [(n_queries + int(own.argmax()), float(own.max()))] for key, own in enumerate(means) if own.any()}
     assert_lists(found, best)
     assert sum(width for _, width in slab_shapes) == len(rows) - n_queries
+
+
+def test_more_queries_make_more_tasks_against_a_broadcast_catalog(spark, executed, monkeypatch):
+    queries, movies = dict(enumerate(clustered(400, 2))), dict(enumerate(clustered(50, 1)))
+    monkeypatch.setattr(broadcast, "FEW_MOVIES", 10, raising=False)
+    monkeypatch.setattr(tiles, "PAIRS_PER_TASK", len(queries) * len(movies) // 16, raising=False)
+    found = MovieIndex(dense(spark, movies, "mid")).best(dense(spark, queries, "id"), 3, 0.0)
+    executed.forget()
+    assert_lists(found, brute_force.best(queries, movies, 3, 0.0))
+    assert len(max(executed.shuffled_rows(), key=sum)) == 16
