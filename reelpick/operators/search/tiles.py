@@ -67,7 +67,8 @@ def run_in_tiles(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile_queries, tile_movies = _split(batches, lambda rows: pc.is_null(rows["mids"]))
         if len(tile_queries) and len(tile_movies):
-            yield from kernel(_attach_exclusions(tile_queries), tile_movies)
+            tile_queries = _attach_exclusions(tile_queries)
+            yield from kernel(tile_queries, tile_movies)
 
     both = _deal_out(queries.unionByName(movies, allowMissingColumns=True), tasks)
     return _each_tile(both.groupBy("task", "cell", "query_block", "movie_block"), search, kernel.schema)
@@ -128,9 +129,10 @@ def _each_tile(tiles: GroupedData, search: Callable[..., Iterator[pa.RecordBatch
 def _split(
     batches: Iterator[pa.RecordBatch], is_first: Callable[[pa.RecordBatch], pa.Array]
 ) -> tuple[pa.Table, pa.Table]:
-    """The two sides of a tile. Each batch is divided as it arrives, so that the tile is held only once."""
+    """The two sides of a tile, held only once: each is one piece of memory, which NumPy can use without a copy."""
     halves = ((batch.filter(first := is_first(batch)), batch.filter(pc.invert(first))) for batch in batches)
-    return tuple(map(pa.Table.from_batches, zip(*halves)))
+    sides = list(map(pa.Table.from_batches, zip(*halves)))
+    return sides.pop(0).combine_chunks(), sides.pop().combine_chunks()
 
 
 def _tasks_for(rows: DataFrame, room: float) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelpick.operators.arrays import to_matrix
 from reelpick.operators.search import bands, broadcast, kernel, tiles
 from reelpick.operators.search.index import MovieIndex
 from reelpick.operators.search.kernel import BestMatches
@@ -221,3 +222,18 @@ def test_more_queries_make_more_tasks_against_a_broadcast_catalog(spark, execute
     executed.forget()
     assert_lists(found, brute_force.best(queries, movies, 3, 0.0))
     assert len(max(executed.shuffled_rows(), key=sum)) == 16
+
+
+def test_a_tile_with_exclusions_holds_its_vectors_once(spark):
+    def held_bytes(queries, movies):
+        matrices = [to_matrix(side["features"]) for side in (queries, movies)]
+        yield pa.record_batch({"held": [pa.total_allocated_bytes()], "needed": [sum(own.nbytes for own in matrices)]})
+
+    held_bytes.schema = "held bigint, needed bigint"
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    queries = session.range(1_000).selectExpr("id", "int(id < 0) cell", "array_repeat(double(id), 1000) features")
+    movies, exclude = queries.selectExpr("*", "array(id) mids"), queries.selectExpr("id", "id AS mid")
+    [(held, needed)] = tiles.run_in_tiles(held_bytes, queries, movies, exclude, 1_000).collect()
+    assert needed == 2 * 1_000 * 1_000 * 8
+    assert held < 1.4 * needed
