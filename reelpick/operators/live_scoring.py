@@ -108,7 +108,7 @@ class ListedSimilarity:
         busy = broadcast_if_small(busy)
         # A set ignores repeats, so Spark skips a shuffle that would only make the pairs distinct.
         histories = seen.join(busy, "uid", "left_anti").groupBy("uid").agg(F.collect_set("mid").alias("seen"))
-        heads = _as_arrays(nest(self.neighbors.where(F.col("pos") <= k + most), ["mid"], _entry()))
+        heads = _as_arrays(nest(self._lists_of(requests).where(F.col("pos") <= k + most), ["mid"], _entry()))
         both = join_users_and_movies(requests.join(busy, "uid", "left_anti"), materialize(histories), heads, "left")
         unseen = F.slice(F.array_except("rec_mids", F.coalesce("seen", F.array())), 1, k)
         scores = F.transform("unseen", lambda mid: _score_of(mid, "rec_mids"))
