@@ -1,5 +1,6 @@
 """What training moves between tasks follows the vectors, not the ratings times the rank."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,14 @@ import pytest
 from reelpick.operators import als, als_packets
 from reelpick.operators.als import AlsParams, BlockLimits
 from reelpick.operators.ratings import rating_pairs
+from reelpick.plans import training
 from reelpick.sources.scratch import materialize, scratch_path
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.test_search import dense
 
 IDS, RANK = 200, 64
+MANY_USERS, WIDE_MODEL = 600, AlsParams(rank=128, iterations=3)
 MANY_BLOCKS = BlockLimits(numbers=20_000, min_pairs=100)
 
 
@@ -75,3 +78,18 @@ def test_the_threads_of_a_task_share_one_budget_of_vectors(monkeypatch):
     solved = pa.Table.from_batches(als_packets.solve_packets(packets, 0.01, threads))
     assert solved["id"].to_pylist() == ids.tolist()
     assert threads * max(pieces) <= budget
+
+
+@pytest.fixture
+def many_users(store_with, monkeypatch):
+    """A store whose ratings are trained on as a large fit, and weigh little beside their users' vectors."""
+    monkeypatch.setattr(als, "trainer", partial(als.trainer, limits=BlockLimits(min_pairs=10)))
+    ratings = [(uid, (uid + 3 * ts) % 20, 1.0 + (uid + ts) % 5, ts) for uid in range(MANY_USERS) for ts in range(6)]
+    return store_with(ratings=ratings)
+
+
+def test_tracing_a_large_fit_shuffles_the_vectors_only_to_save_them(many_users, out, executed):
+    history = sorted(training.trace_convergence(many_users, out, params=WIDE_MODEL).collect())
+    assert [(row.iteration, row.n_ratings) for row in history] == [(n, 6 * MANY_USERS) for n in (1, 2, 3)]
+    assert history[0].loss > history[1].loss > history[2].loss
+    assert executed.shuffled_bytes() < 2 * MANY_USERS * WIDE_MODEL.rank * 8
