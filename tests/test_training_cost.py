@@ -11,7 +11,7 @@ import pytest
 from reelpick.operators import als, als_packets
 from reelpick.operators.als import AlsParams, BlockLimits
 from reelpick.operators.ratings import rating_pairs
-from reelpick.plans import training
+from reelpick.plans import evaluation, training
 from reelpick.sources.scratch import materialize, scratch_path
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -93,3 +93,9 @@ def test_tracing_a_large_fit_shuffles_the_vectors_only_to_save_them(many_users,
     assert [(row.iteration, row.n_ratings) for row in history] == [(n, 6 * MANY_USERS) for n in (1, 2, 3)]
     assert history[0].loss > history[1].loss > history[2].loss
     assert executed.shuffled_bytes() < 2 * MANY_USERS * WIDE_MODEL.rank * 8
+
+
+def test_a_large_holdout_shuffles_the_vectors_only_to_predict(many_users, out, executed):
+    found = evaluation.predict_holdout(many_users, out, params=WIDE_MODEL).collect()
+    assert sorted(row.uid for row in found if np.isfinite(row.prediction)) == list(range(MANY_USERS))
+    assert executed.shuffled_bytes() < 2 * MANY_USERS * WIDE_MODEL.rank * 8
