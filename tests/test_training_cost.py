@@ -8,10 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reelpick import session
 from reelpick.operators import als, als_packets
 from reelpick.operators.als import AlsParams, BlockLimits
 from reelpick.operators.ratings import rating_pairs
 from reelpick.plans import evaluation, training
+from reelpick.sources import tables
 from reelpick.sources.scratch import materialize, scratch_path
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -95,6 +97,33 @@ def test_tracing_a_large_fit_shuffles_the_vectors_only_to_save_them(many_users,
     assert executed.shuffled_bytes() < 2 * MANY_USERS * WIDE_MODEL.rank * 8
 
 
+def test_arranging_hot_ids_shuffles_little_more_than_the_bare_pairs_for_each_side(spark, executed):
+    uid, mid = "if(id % 5 = 0, 0L, pmod(hash(id), 400)) AS uid", "if(id % 5 = 1, 0L, pmod(hash(-id), 400)) AS mid"
+    pairs = materialize(rating_pairs(spark.range(60_000).selectExpr(uid, mid, "id % 7 / 2 AS score")))
+    executed.forget()
+    materialize(pairs.repartition(8, "uid", "mid"))
+    bare = executed.shuffled_bytes()
+    executed.forget()
+    with als.trainer(pairs, 2, BlockLimits(numbers=1_000, min_pairs=100, whole_pairs=1)) as trainer:
+        assert trainer.users.has_parts and trainer.movies.has_parts and trainer.users.reads_scratch
+    assert executed.shuffled_bytes() < 2.4 * bare
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes the ratings of `many_users` too many for one task on each core. Gives the rows that a task should get."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    return 200
+
+
+def test_many_ratings_are_condensed_in_bounded_tasks(spark, many_users, small_tasks, executed):
+    pairs = training._all_pairs(many_users)
+    assert max(map(max, executed.shuffled_rows())) < 1.5 * small_tasks
+    untouched = spark.newSession().conf
+    assert spark.conf.getAll == {key: untouched.get(key) for key in spark.conf.getAll}
+    assert_same_rows(pairs, rating_pairs(many_users.read(tables.RATINGS)))
+
+
 def test_a_large_holdout_shuffles_the_vectors_only_to_predict(many_users, out, executed):
     found = evaluation.predict_holdout(many_users, out, params=WIDE_MODEL).collect()
     assert sorted(row.uid for row in found if np.isfinite(row.prediction)) == list(range(MANY_USERS))
