@@ -186,7 +186,8 @@ class Trainer:
             solutions.append(movies)
         users = self.users.written(self.users.solve(movies, params.reg))
         movies = self.movies.written(self.movies.solve(users, params.reg))
-        return FactorModel(_factors(users, "uid"), _factors(movies, "mid")), [*solutions, movies]
+        model = FactorModel(_factors(users, "uid"), _factors(movies, "mid"), dict(movies.dtypes)["features"])
+        return model, [*solutions, movies]
 
     def _next_movies(self, movies: DataFrame, reg: float) -> DataFrame:
         """One iteration. Where the movies' new vectors are written at once, the users' are removed after that."""

@@ -1,6 +1,6 @@
 """Using a latent-factor model: predictions, errors, users' best movies and movies' directions."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +13,29 @@ from reelpick.settings import LIST_LENGTH
 
 @dataclass(frozen=True)
 class FactorModel:
-    """`features` per `uid` and per `mid`. Their dot product predicts the user's score for the movie."""
+    """`features` per `uid` and per `mid`. Their dot product predicts the user's score for the movie.
+
+    `exact_type` is a type that holds all `features` without loss. Predictions shuffle them in that form.
+    """
 
     users: DataFrame
     movies: DataFrame
+    exact_type: str = "array<double>"
 
     def within(self, catalog: DataFrame) -> "FactorModel":
         """The model without the movies that the catalog doesn't list."""
-        return FactorModel(self.users, self.movies.join(catalog.select("mid"), "mid", "left_semi"))
+        return replace(self, movies=self.movies.join(catalog.select("mid"), "mid", "left_semi"))
 
     def for_users(self, users: DataFrame) -> "FactorModel":
-        return FactorModel(self.users.join(users.select("uid").distinct(), "uid", "left_semi"), self.movies)
+        return replace(self, users=self.users.join(users.select("uid").distinct(), "uid", "left_semi"))
 
     def predict(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add a `prediction` to (uid, mid) rows. For an unknown id it is null, or with 'inner' the row is dropped."""
-        users = self.users.select("uid", F.col("features").alias("user_features"))
-        movies = self.movies.select("mid", F.col("features").alias("movie_features"))
+        users = self.users.select("uid", F.col("features").cast(self.exact_type).alias("user_features"))
+        movies = self.movies.select("mid", F.col("features").cast(self.exact_type).alias("movie_features"))
         known = join_users_and_movies(pairs, users, movies, how)
-        return known.select(*pairs.columns, dot("user_features", "movie_features").alias("prediction"))
+        vectors = (F.col(side).cast("array<double>") for side in ("user_features", "movie_features"))
+        return known.select(*pairs.columns, dot(*vectors).alias("prediction"))
 
     def recommend(self, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
         """(uid, recs): each user's `k` highest positive predictions, leaving out the (uid, mid) pairs in `seen`."""

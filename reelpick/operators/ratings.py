@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelpick.functions.numbers import hashed_fraction, is_finite
 from reelpick.operators.ranking import top_per_group
 from reelpick.operators.skew import count_up
+from reelpick.session import sized_for
 from reelpick.sources.scratch import materialize
 
 TEST_SHARE = 0.2
@@ -52,8 +53,9 @@ def newest_ratings(ratings: DataFrame, count: int) -> DataFrame:
 
 def hold_out_latest(ratings: DataFrame) -> Holdout:
     """Test on each user's latest rating. Earlier ratings of that same movie would give it away, so they go too."""
-    test = materialize(newest_ratings(ratings, 1).select("uid", "mid", "score"))
-    return Holdout(materialize(rating_pairs(ratings).join(test, ["uid", "mid"], "left_anti")), test)
+    with sized_for(ratings):
+        test = materialize(newest_ratings(ratings, 1).select("uid", "mid", "score"))
+        return Holdout(materialize(rating_pairs(ratings).join(test, ["uid", "mid"], "left_anti")), test)
 
 
 def random_split(ratings: DataFrame, seed: int, test_share: float = TEST_SHARE) -> DataFrame:

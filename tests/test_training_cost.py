@@ -11,7 +11,8 @@ import pytest
 from reelpick import session
 from reelpick.operators import als, als_packets
 from reelpick.operators.als import AlsParams, BlockLimits
-from reelpick.operators.ratings import rating_pairs
+from reelpick.operators.factors import FactorModel
+from reelpick.operators.ratings import hold_out_latest, rating_pairs
 from reelpick.plans import evaluation, training
 from reelpick.sources import tables
 from reelpick.sources.scratch import materialize, scratch_path
@@ -128,3 +129,22 @@ def test_a_large_holdout_shuffles_the_vectors_only_to_predict(many_users, out, e
     found = evaluation.predict_holdout(many_users, out, params=WIDE_MODEL).collect()
     assert sorted(row.uid for row in found if np.isfinite(row.prediction)) == list(range(MANY_USERS))
     assert executed.shuffled_bytes() < 2 * MANY_USERS * WIDE_MODEL.rank * 8
+
+
+def test_many_ratings_are_held_out_in_bounded_tasks(many_users, small_tasks, executed):
+    ratings = many_users.read(tables.RATINGS)
+    holdout = hold_out_latest(ratings)
+    assert max(map(max, executed.shuffled_rows())) < 1.5 * small_tasks
+    assert_same_rows(holdout.test, ratings.where("ts = 5").drop("ts"))
+    assert_same_rows(holdout.training, rating_pairs(ratings.where("ts < 5")))
+
+
+def test_a_fitted_model_predicts_the_same_without_shuffling_widened_vectors(many_users, executed):
+    pairs = materialize(rating_pairs(many_users.read(tables.RATINGS)))
+    fitted, found, shuffled = als.fit(pairs, AlsParams(rank=WIDE_MODEL.rank, iterations=1)), [], []
+    for model in (fitted, FactorModel(fitted.users, fitted.movies)):
+        executed.forget()
+        found.append(sorted(model.predict(pairs).collect()))
+        shuffled.append(executed.shuffled_bytes())
+    assert found[0] == found[1] and len(found[0]) == 6 * MANY_USERS
+    assert shuffled[0] < 0.85 * shuffled[1]
