repeated_bytes: shuffle the places of texts, not their bytes

Symptom: Removing repeated bytes from 0.51 GB of documents shuffled 8.6 times that much.
Evidence: Of 4,384 MB, whole texts took 1,135 and passages 232. The suffix sort took 2,370, partly because passages were scattered by digest, each with its own copy of the overlap with its neighbours.
Fix: Store the texts once in blocks. Fold copies by digest and place, join neighbouring passages where they lie, and send the spans to cut back to the blocks.
Effect: at 0.6 GB of input CPU 801 -> 812 s, shuffle 5.40 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 6.11 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 118 MB; at 6 GB of input CPU 6818 -> 5787 s, shuffle 98.89 -> 45.96 GB, spill 1.15 -> 0.00 GB, read 89.68 -> 62.99 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 0.6 GB of input CPU 534 -> 549 s, shuffle 2.01 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 1.92 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 103 MB.

@@ -68,6 +68,22 @@ def finish(
     return _each_block(blocks, replies, lambda _, *columns: result(*columns), schema)
 
 
+def list_rows(blocks: DataFrame, result: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """The ordinary rows that `result(address, *columns)` makes of each block."""
+    return _each_block(blocks, None, result, schema)
+
+
+def meet_rows(blocks: DataFrame, rows: DataFrame, result: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """What `result(*columns, received)` makes of each block and the ordinary `rows` that have its `address`."""
+
+    def visit(block: pa.Table, received: pa.Table) -> pa.Table:
+        made = result(*columns_of(block), received)
+        release_memory()
+        return made
+
+    return blocks.groupBy("address").cogroup(rows.groupBy("address")).applyInArrow(visit, schema)
+
+
 def _each_block(
     blocks: DataFrame, replies: DataFrame | None, visit: Callable[..., pa.Table], schema: StructType | str
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Removing every long byte string that occurs more than once in a corpus, by a distributed suffix array."""
+"""Removing every long byte string that occurs more than once in a corpus, by a distributed suffix array.
+
+The texts are stored once, in blocks, and are never shuffled. A stretch of text travels as its *place*: the `address`
+of its block, and its `start` and `end` among the bytes of that block's texts.
+"""
 
 from dataclasses import dataclass
 from typing import Self
@@ -10,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelpick.llm import arrays
 from reelpick.llm.arrays import NOTHING, covered, from_bytes, offsets_of, runs_of, to_bytes
-from reelpick.llm.blocks import cut_into_blocks, finish, revise, total_size
+from reelpick.llm.blocks import cut_into_blocks, finish, list_rows, meet_rows, revise, total_size
 from reelpick.llm.difference_cover import SUFFIXES_PER_RANGE, Level, repeated_prefixes
+from reelpick.llm.packets import SCHEMA, as_rows
 from reelpick.llm.scratch import Scratch
 from reelpick.llm.witnesses import Witnesses, open_windows, ruled_out
 
@@ -20,6 +25,7 @@ BLOCK_BYTES = 4 << 20
 WINDOWS_PER_PASSAGE = 1 << 16
 STRINGS_PER_STEP = 1 << 15
 QUAD_MULTIPLIER = np.uint32(0x85EBCA6B)
+PLACE = "address long, start long, end long"
 
 # The share of a window that a witness fills. Longer ones rule out more, but more of them are needed.
 TEXT_WITNESS_SHARE = 2 / 3
@@ -46,37 +52,70 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must be at least 16")
     spark = docs.sparkSession
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")
-    texts = docs.select("doc_id", data).withColumn("digest", _digest("data"))
-    long_texts = texts.where(F.length("data") >= min_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), data).withColumn("digest", _digest("data"))
+    corpus = Scratch(spark).blocks(cut_into_blocks(texts, "data", block_bytes))
 
     with Scratch(spark) as scratch:
+        long_texts = scratch.table(_whole_texts(corpus).where(F.col("end") - F.col("start") >= min_bytes))
+        distinct_texts = scratch.table(_distinct(long_texts))
         with Scratch(spark) as filtering:
-            blocks = filtering.blocks(cut_into_blocks(_distinct(long_texts), "data", block_bytes))
+            blocks = filtering.blocks(_excerpts(corpus, distinct_texts, min_bytes, block_bytes))
             passages = _open_passages(blocks, min_bytes).withColumn("digest", _digest("data"))
-            passages = scratch.table(passages)
-        repeats = _repeated_spans(_distinct(passages), min_bytes, block_bytes // 2, range_size, scratch)
-        in_passages = passages.select("digest", "text", "offset").join(repeats.union(_copies(passages)), "digest")
-        in_texts = in_passages.select("text", *(F.col("offset") + F.col(edge) for edge in ("start", "end")))
-        spans = _copies(long_texts).union(in_texts).groupBy("digest")
-        spans = Scratch(spark).table(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-
-    marked = texts.join(spans, "digest", "left").select(F.col("doc_id").cast("long"), "data", "spans")
+            passages = scratch.table(passages.drop("data"))
+        distinct_passages = scratch.table(_distinct(passages))
+        excerpts = _excerpts(corpus, distinct_passages, min_bytes, block_bytes // 2)
+        repeats = _repeated_spans(excerpts, min_bytes, range_size, scratch)
+        copies = _copies(long_texts, distinct_texts).union(_copies(passages, distinct_passages))
+        spans = Scratch(spark).table(repeats.union(copies))
+
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return marked.mapInArrow(lambda batches: map(_cut, arrays.rebatch(batches, "data", block_bytes)), schema)
+    return meet_rows(corpus, spans, _cut, schema)
 
 
 def _digest(data: str) -> Column:
     return F.unhex(F.sha2(data, 256))
 
 
+def _whole_texts(corpus: DataFrame) -> DataFrame:
+    """The place and the `digest` of every text."""
+
+    def places(address: int, rows: pa.RecordBatch) -> pa.Table:
+        offsets, addresses = to_bytes(rows["data"])[1], np.full(len(rows), address)
+        return pa.table({"address": addresses, "start": offsets[:-1], "end": offsets[1:], "digest": rows["digest"]})
+
+    return list_rows(corpus, places, f"{PLACE}, digest binary")
+
+
 def _distinct(strings: DataFrame) -> DataFrame:
-    return strings.groupBy("digest").agg(F.first("data").alias("data"))
+    """Each `digest` with its `count` and its first place, so that passages that recur together stay side by side."""
+    first = F.min(F.struct("address", "start", "end")).alias("first")
+    return strings.groupBy("digest").agg(first, F.count("*").alias("count")).select("digest", "count", "first.*")
+
+
+def _copies(strings: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The place of each string that `_distinct` folded with another."""
+    return strings.join(distinct.where(F.col("count") > 1), "digest", "left_semi").select("address", "start", "end")
+
+
+def _excerpts(corpus: DataFrame, places: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """New blocks of (origin, offset, data) that hold exactly the windows at the `places`. Store them before use.
+
+    Places whose windows follow each other become one excerpt, so the bytes in which they overlap are sorted once.
+    """
+
+    def excerpts(rows: pa.RecordBatch, chosen: pa.Table) -> pa.Table:
+        data = to_bytes(rows["data"])[0]
+        starts, ends = arrays.merge_intervals(np.asarray(chosen["start"]), np.asarray(chosen["end"]) - width + 1)
+        origins = chosen["address"][: len(starts)].combine_chunks()
+        found = pa.record_batch({"origin": origins, "offset": starts, "data": _slices(data, starts, ends + width - 1)})
+        return as_rows(0, ((0, [batch]) for batch in arrays.rebatch([found], "data", block_bytes)))
+
+    blocks = meet_rows(corpus, places.select("address", "start", "end"), excerpts, SCHEMA)
+    return blocks.withColumn("address", F.monotonically_increasing_id())
 
 
-def _copies(strings: DataFrame) -> DataFrame:
-    """(digest, start, end) over the whole of each string that `_distinct` folds with another."""
-    counts = strings.groupBy("digest", F.length("data").cast("long").alias("end")).count()
-    return counts.where(F.col("count") > 1).select("digest", F.lit(0).cast("long").alias("start"), "end")
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
 
 
 @dataclass(frozen=True)
@@ -128,7 +167,7 @@ class _Syncmers:
 
 
 def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
-    """(text, offset, data): passages that hold each window that may be repeated exactly once.
+    """The places and the `data` of passages that hold each window that may be repeated exactly once.
 
     They are cut at their outermost witnesses and at common ones, so that what texts share gives equal passages,
     whatever surrounds it.
@@ -147,18 +186,19 @@ def _open_passages(blocks: DataFrame, width: int) -> DataFrame:
         cuts = cuts[is_open[cuts - 1] & is_open[cuts]]
         starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
         owners = np.searchsorted(offsets, starts, "right") - 1
-        content = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends + width - 1)], pa.binary())
-        return pa.table({"text": rows["digest"].take(owners), "offset": starts - offsets[owners], "data": content})
+        shifts, ends = (np.asarray(rows["offset"]) - offsets[:-1])[owners], ends + width - 1
+        places = {"address": rows["origin"].take(owners), "start": starts + shifts, "end": ends + shifts}
+        return pa.table({**places, "data": _slices(data, starts, ends)})
 
     unique = witnesses.ruled_out(blocks, with_common=True)
-    return finish(blocks, passages, unique, "text binary, offset long, data binary")
+    return finish(blocks, passages, unique, f"{PLACE}, data binary")
 
 
 def _open_strings(blocks: DataFrame, width: int) -> DataFrame:
     """Blocks of distinct passages as blocks for `difference_cover`, less the windows that are unique among them.
 
     Most of a folded passage has lost its only partner. A block ends with an index of its runs of open windows: where
-    each starts in the block, and the passage and the offset that it comes from.
+    each starts in the block, and the block of the corpus and the offset that it comes from.
     """
 
     def as_string(rows: pa.RecordBatch, firsts=NOTHING, counts=NOTHING) -> list:
@@ -166,42 +206,42 @@ def _open_strings(blocks: DataFrame, width: int) -> DataFrame:
         is_open = open_windows(offsets, width, firsts, counts)
         starts, ends = runs_of(is_open)
         owners, used = np.searchsorted(offsets, starts, "right") - 1, covered(len(data), starts, ends + width - 1)
-        wanted = is_open[used]
-        index = {"start": runs_of(wanted)[0], "digest": rows["digest"].take(owners), "offset": starts - offsets[owners]}
+        wanted, shifts = is_open[used], (np.asarray(rows["offset"]) - offsets[:-1])[owners]
+        index = {"start": runs_of(wanted)[0], "origin": rows["origin"].take(owners), "offset": starts + shifts}
         return [data[used], wanted, pa.record_batch(index)]
 
     return revise(blocks, as_string, _Syncmers.filling(PASSAGE_WITNESS_SHARE, width).ruled_out(blocks))
 
 
-def _repeated_spans(passages: DataFrame, width: int, block_bytes: int, range_size: int, scratch: Scratch) -> DataFrame:
-    """(digest, start, end) for each run of windows that occur twice in the passages."""
-    spark, schema = passages.sparkSession, "digest binary, start long, end long"
+def _repeated_spans(excerpts: DataFrame, width: int, range_size: int, scratch: Scratch) -> DataFrame:
+    """The place of each run of windows that occur twice in the blocks of excerpts."""
+    spark = excerpts.sparkSession
 
     def spans(symbols: np.ndarray, _, index: pa.RecordBatch, positions=NOTHING) -> pa.Table:
         starts, ends = runs_of(np.bincount(positions, minlength=len(symbols)) > 0)
         runs = index.take(np.searchsorted(index["start"], starts, "right") - 1)
         shifts = np.asarray(runs["offset"]) - np.asarray(runs["start"])
-        return pa.table({"digest": runs["digest"], "start": starts + shifts, "end": ends + width - 1 + shifts})
+        return pa.table({"address": runs["origin"], "start": starts + shifts, "end": ends + width - 1 + shifts})
 
     with Scratch(spark) as filtering:
-        blocks = filtering.blocks(cut_into_blocks(passages, "data", block_bytes))
+        blocks = filtering.blocks(excerpts)
         strings = scratch.blocks(_open_strings(blocks, width))
     if not (size := total_size(strings)):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], PLACE)
     with Scratch(spark) as sorting:
         repeated = repeated_prefixes(strings, Level(size, width, range_size=range_size), sorting)
-        return scratch.table(finish(strings, spans, repeated, schema))
+        return scratch.table(finish(strings, spans, repeated, PLACE))
 
 
-def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(rows: pa.RecordBatch, places: pa.Table) -> pa.Table:
     data, offsets = to_bytes(rows["data"])
-    found, owners = rows["spans"].flatten(), np.asarray(rows["spans"].value_parent_indices())
+    owners = np.searchsorted(offsets, np.asarray(places["start"]), "right") - 1
     # With a gap after each text, the spans of neighbours don't merge.
     apart = offsets + np.arange(len(offsets))
-    starts, ends = arrays.merge_intervals(*(np.asarray(found.field(edge)) + apart[owners] for edge in ("start", "end")))
+    starts, ends = arrays.merge_intervals(*(np.asarray(places[edge]) + owners for edge in ("start", "end")))
     owners, bounds = np.searchsorted(apart, starts, "right") - 1, np.searchsorted(starts, apart)
     spans = pa.StructArray.from_arrays([starts - apart[owners], ends - apart[owners]], ["start", "end"])
     remaining = data[~covered(len(data), starts - owners, ends - owners)]
     kept = from_bytes(remaining, offsets - offsets_of(ends - starts)[bounds]).cast(pa.binary())
     columns = [rows["doc_id"], np.diff(offsets), arrays.to_lists(spans, bounds), kept]
-    return pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])
+    return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"])

@@ -73,6 +73,16 @@ def test_a_part_of_a_folded_passage_is_still_found(table_of):
     assert_same_rows(remove_repeated_bytes(table_of(rows)), list(without_repeated_bytes(rows, 200)))
 
 
+def test_texts_are_not_shuffled_to_find_or_cut_their_repeats(spark, executed):
+    # Made-up texts of random digits, which hardly compress, beside null, empty and repeated rows and ids.
+    chooser = random.Random(0)
+    rows = [(n, chooser.randbytes(5000).hex()) for n in range(200)]
+    rows += [rows[0], (1, rows[2][1][100:400]), (None, rows[3][1][-250:]), (None, None), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert_same_rows(remove_repeated_bytes(docs), list(without_repeated_bytes(rows, 200)))
+    assert executed.shuffled_bytes() < sum(len(text or "") for _, text in rows) / 2
+
+
 def test_repeated_bytes_in_the_sample(spark, sample_dir, sample_documents):
     expected = without_repeated_bytes([row[:2] for row in sample_documents], 200)
     expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in expected]
